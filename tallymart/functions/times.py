@@ -34,12 +34,6 @@ def business_month(utc_time: Column | str) -> Column:
     return F.trunc(business_date(utc_time), "month")
 
 
-def hour_start(utc_time: str) -> Column:
-    """The start of a time's clock hour; ``date_trunc`` would go through the session's zone."""
-    day_start = F.col(utc_time).cast("date").cast("timestamp_ntz")
-    return day_start + F.make_dt_interval(hours=F.hour(utc_time))
-
-
 def seconds_between(start: Column, end: Column) -> Column:
     """Whole seconds from ``start`` to ``end``, floored, whatever the session's zone."""
     return F.floor((end - start).cast("decimal(18, 6)")).cast("bigint")

@@ -3,7 +3,7 @@
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tallymart.operators.calendar import in_order
+from tallymart.operators.calendar import in_order, with_moving_medians
 from tallymart.operators.reports import SHOP_DAY
 from tallymart.tables import MONITORED_METRICS, PER_SHOP
 
@@ -26,8 +26,8 @@ def deviations(history: DataFrame) -> DataFrame:
     """
     recent = in_order("run_date", PER_SHOP).rowsBetween(-_RECENT_RUNS, -1)
     levels = history.select(*SHOP_DAY, *(log_level(name).alias(name) for name in MONITORED_METRICS))
-    moves = levels.withColumns(
-        {name: F.col(name) - F.percentile(name, 0.5).over(recent) for name in MONITORED_METRICS}
+    moves = with_moving_medians(levels, MONITORED_METRICS, recent).selectExpr(
+        *SHOP_DAY, *(f"{name} - {name}_median AS {name}" for name in MONITORED_METRICS)
     )
     known = " + ".join(f"int({name} IS NOT NULL)" for name in MONITORED_METRICS)
     largest_first = F.sort_array(F.array(*MONITORED_METRICS), asc=False)

@@ -10,6 +10,8 @@ from datetime import date
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from tallymart.operators.groups import totals
+
 # A week has this share of the next one's weight. The weights form a geometric distribution.
 _DECAY = 0.8
 _MEAN_AGE = _DECAY / (1 - _DECAY)
@@ -27,7 +29,7 @@ def forecast_signups(daily: DataFrame, last_day: date, weeks: int = 4) -> DataFr
     week = Window.partitionBy()
     market = F.broadcast(
         weekdays.groupBy("weekday")
-        .agg(F.sum("level").alias("level"), F.sum("slope").alias("slope"))
+        .agg(*totals("level", "slope"))
         .select(
             "weekday",
             F.try_divide("level", F.sum("level").over(week)).alias("market_share"),
@@ -63,40 +65,27 @@ def _weekday_fits(past: DataFrame, last_day: date) -> DataFrame:
 
     Weekdays count back from ``last_day``. Sums are decimal so that their order cannot matter.
     """
-    days = past.withColumn("days_back", F.date_diff(F.lit(last_day), "signup_date")).selectExpr(
-        "shop_id",
-        "new_customers",
-        "days_back % 7 AS weekday",
-        "days_back DIV 7 AS age",
-        f"{1 - _DECAY} * pow({_DECAY}, age) AS weight",
-    )
-    # A campaign is not going to repeat, so a day counts only up to what chance could explain.
-    weekday = Window.partitionBy("shop_id", "weekday")
-    usual = F.try_divide(
-        F.sum(F.expr("weight * new_customers")).over(weekday), F.sum("weight").over(weekday)
+    days = (
+        past.repartition("shop_id")
+        .withColumn("days_back", F.date_diff(F.lit(last_day), "signup_date"))
+        .selectExpr("shop_id", "new_customers", "days_back % 7 AS weekday", "days_back DIV 7 age")
     )
-    signups = F.least("new_customers", F.expr("usual + 3 * sqrt(usual)"))
-    terms = (
-        days.repartition("shop_id")
-        .withColumn("usual", usual)
-        .withColumn("term", signups * F.col("weight"))
-    )
-    sums = terms.groupBy("shop_id", "weekday").agg(
-        F.struct(
-            F.sum(F.col("term").cast("decimal(22, 9)")).alias("level"),
-            F.sum(
-                F.expr(f"term * ({_MEAN_AGE} - age) / {_AGE_VARIANCE}").cast("decimal(22, 9)")
-            ).alias("slope"),
-        ).alias("fit")
+    # A campaign won't repeat, so a day counts little more than its weekday's neighbours do.
+    weeks = Window.partitionBy("shop_id", "weekday").orderBy("age")
+    nearby = F.greatest(F.lag("new_customers").over(weeks), F.lead("new_customers").over(weeks))
+    signups = "least(new_customers, 1.25 * nearby + 3 * sqrt(nearby))"
+    weighted = f"{signups} * {1 - _DECAY} * pow({_DECAY}, age)"
+    terms = days.withColumn("nearby", nearby).selectExpr(
+        "shop_id",
+        "weekday",
+        f"CAST({weighted} AS decimal(22, 9)) AS level",
+        f"CAST({weighted} * ({_MEAN_AGE} - age) / {_AGE_VARIANCE} AS decimal(22, 9)) AS slope",
     )
-    return (
-        sums.groupBy("shop_id")
-        .agg(F.map_from_entries(F.collect_list(F.struct("weekday", "fit"))).alias("fits"))
-        .selectExpr("*", "explode(sequence(0, 6)) AS weekday")
-        .selectExpr(
-            "shop_id",
-            "weekday",
-            "coalesce(fits[weekday].level, 0) AS level",
-            "coalesce(fits[weekday].slope, 0) AS slope",
-        )
+    every_weekday = (
+        terms.groupBy("shop_id", "weekday")
+        .agg(*totals("level", "slope"))
+        .selectExpr("*", "explode(sequence(0, 6)) AS slot")
+        .groupBy("shop_id", "slot")
+        .agg(*(F.expr(f"sum(if(weekday = slot, {n}, 0)) AS {n}") for n in ("level", "slope")))
     )
+    return every_weekday.withColumnRenamed("slot", "weekday")

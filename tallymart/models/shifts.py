@@ -1,10 +1,11 @@
 """Lasting shifts and slow drifts, which a three-day baseline absorbs and stops reporting.
 
-Each day, a metric's median over the fortnight ahead is compared with the fortnight behind; short
-faults move neither. Standing still and growing with the shop are both normal, and only movement
-beyond that is *unexplained*. Days on which it keeps one direction form a stretch, and a stretch
-is reported if it adds up to enough: as a ``shift`` if one step made most of it, else as a
-``drift``.
+A metric's level is its moving median over a fortnight of runs, which keeps steps sharp and ignores
+short faults. Each day, the level a week ahead is compared with the level a week behind.
+
+Standing still and growing with the shop are both normal; only movement beyond that is
+*unexplained*. Days on which it keeps one direction form a stretch, and a stretch is reported if it
+adds up to enough: as a ``shift`` if one step made most of it, otherwise as a ``drift``.
 """
 
 import math
@@ -13,12 +14,12 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from tallymart.models.deviations import log_level
-from tallymart.operators.calendar import days_between, in_order
+from tallymart.operators.calendar import in_order, with_moving_medians
 from tallymart.operators.metrics import per_metric
 from tallymart.operators.reports import SHOP_DAY
-from tallymart.tables import PER_SHOP
+from tallymart.tables import MONITORED_METRICS, PER_SHOP
 
-_SPAN_DAYS = 14
+_HALF_SPAN = 7
 # Unexplained movement below this per span neither starts nor continues a stretch.
 _SLACK = 0.02
 # The metric that says how much a shop has grown.
@@ -41,7 +42,7 @@ def level_shifts(history: DataFrame, least_change: float = 0.15) -> DataFrame:
             F.min_by("behind", "run_date").alias("level_before"),
             F.max_by("ahead", "run_date").alias("level_after"),
             # A change shows on every day of a span, so their sum counts it that many times.
-            F.expr(f"greatest(abs(sum(excess)) / {_SPAN_DAYS}, max(abs(excess))) AS amount"),
+            F.expr(f"greatest(abs(sum(excess)) / {2 * _HALF_SPAN}, max(abs(excess))) AS amount"),
             F.expr("max(struct(sign * step AS size, run_date)) AS step"),
         )
     )
@@ -65,21 +66,21 @@ def level_shifts(history: DataFrame, least_change: float = 0.15) -> DataFrame:
 
 def _unexplained_moves(history: DataFrame) -> DataFrame:
     """Per day and metric: the levels on both sides, the unexplained ``excess``, the day's step."""
+    runs = in_order("run_date", PER_SHOP)
+    around = runs.rowsBetween(-_HALF_SPAN, _HALF_SPAN)
+    smoothed = with_moving_medians(history, MONITORED_METRICS, around)
 
-    def median(first: int, last: int):
-        days = days_between("run_date", first, last, PER_SHOP)
-        enough = (last - first + 1) // 2
-        return lambda metric: F.when(
-            F.count(metric).over(days) >= enough, F.percentile(metric, 0.5).over(days)
-        )
+    def level(offset: int):
+        return lambda metric: F.lead(f"{metric}_median", offset).over(runs)
 
     levels = per_metric(
-        history,
+        smoothed,
         SHOP_DAY,
-        behind=median(-_SPAN_DAYS, -1),
-        ahead=median(0, _SPAN_DAYS - 1),
-        smooth=median(-3, 3),
-    ).dropna(subset=["behind", "ahead", "smooth"])
+        behind=level(-_HALF_SPAN),
+        yesterday=level(-1),
+        today=level(0),
+        ahead=level(_HALF_SPAN),
+    ).dropna(subset=["behind", "ahead"])
 
     size_move = F.when(F.col("metric_name") == _SIZE, F.col("move"))
     usual_growth = F.median(size_move).over(Window.partitionBy("shop_id"))
@@ -87,12 +88,11 @@ def _unexplained_moves(history: DataFrame) -> DataFrame:
     allowed = F.greatest(
         usual_growth, F.when(F.col("metric_name") != _SIZE, actual_growth), F.lit(0.0)
     )
-    smooth = log_level("smooth")
     return (
         levels.withColumn("move", log_level("ahead") - log_level("behind"))
         .withColumn("allowed", allowed)
         .withColumn("excess", F.expr("if(move < 0, move, greatest(move - allowed, 0))"))
-        .withColumn("step", smooth - F.lag(smooth).over(in_order("run_date", _SERIES)))
+        .withColumn("step", log_level("today") - log_level("yesterday"))
     )
 
 

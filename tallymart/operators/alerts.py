@@ -10,11 +10,11 @@ from dataclasses import dataclass
 from datetime import date, timedelta
 from typing import Protocol
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tallymart.operators.calendar import days_near
-from tallymart.operators.metrics import BASELINE_DAYS, day_baselines
+from tallymart.operators.metrics import BASELINE_DAYS, day_baselines, with_changes
 from tallymart.operators.settings import (
     CUMULATIVE,
     ROW,
@@ -56,8 +56,8 @@ class ThresholdRule:
     version = "v2_avg3d_thresholds"
 
     def judge(self, history: DataFrame, by: Sequence[str] = ()) -> DataFrame:
-        changes = day_baselines(history, by).join(active_settings(self.settings), "metric_name")
-        return _alert_rows(apply_settings(changes), self.version, by)
+        days = day_baselines(history, by).join(active_settings(self.settings), "metric_name")
+        return _alert_rows(apply_settings(days), self.version, by)
 
 
 @dataclass(frozen=True)
@@ -72,8 +72,8 @@ class ShopThresholdRule:
     version = ThresholdRule.version
 
     def judge(self, history: DataFrame, by: Sequence[str] = PER_SHOP) -> DataFrame:
-        changes = with_settings_in_force(day_baselines(history, by), self.edits, self.common)
-        return _alert_rows(apply_settings(changes), self.version, [*by, "edit_id"])
+        days = with_settings_in_force(day_baselines(history, by), self.edits, self.common)
+        return _alert_rows(apply_settings(days), self.version, [*by, "edit_id"])
 
 
 @dataclass(frozen=True)
@@ -84,8 +84,11 @@ class ThreeDayMeanRule:
     version = "v2_avg3d"
 
     def judge(self, history: DataFrame, by: Sequence[str] = ()) -> DataFrame:
-        changes = day_baselines(history, by)
-        return _alert_rows(_apply_limits(changes, "avg_3d", self.limits), self.version, by)
+        return _alert_rows(self.flag(day_baselines(history, by)), self.version, by)
+
+    def flag(self, baselines: DataFrame) -> DataFrame:
+        """Add this rule's flags and recorded thresholds."""
+        return _apply_limits(baselines, "avg_3d", "prev_value", self.limits)
 
 
 @dataclass(frozen=True)
@@ -96,9 +99,12 @@ class PreviousDayRule:
     version = "v1.1"
 
     def judge(self, history: DataFrame, by: Sequence[str] = ()) -> DataFrame:
-        changes = day_baselines(history, by, days=1)
-        judged = _apply_limits(changes, "prev_value", self.limits)
-        return _alert_rows(judged, self.version, by).drop(*_MEAN_COLUMNS)
+        days = day_baselines(history, by).withColumn("prev_value", F.col("yesterday_value"))
+        return _alert_rows(self.flag(days), self.version, by).drop(*_MEAN_COLUMNS)
+
+    def flag(self, baselines: DataFrame) -> DataFrame:
+        """Add this rule's flags and recorded thresholds."""
+        return _apply_limits(baselines, "yesterday_value", "yesterday_value", self.limits)
 
 
 def judge_date(rule: Rule, history: DataFrame, run_date: date, by: Sequence[str] = ()) -> DataFrame:
@@ -118,25 +124,37 @@ def judge_after(
     return rule.judge(history.join(needed, key, "left_semi"), by).join(affected, key, "left_semi")
 
 
-def apply_settings(changes: DataFrame) -> DataFrame:
+def apply_settings(baselines: DataFrame) -> DataFrame:
     """Add the live rule's flags to rows that carry their own metric type and thresholds."""
-    return _with_flags(changes, *_flag_expressions("avg_3d", settle_rate=True))
+    return _with_flags(baselines, *_spike_and_drop("avg_3d", "prev_value", settle_rate=True))
 
 
-def would_alert(mean: str, previous: str) -> Column:
-    """Whether the live rule finds an anomaly, were these two columns the baselines."""
-    spike, drop = _flag_expressions(mean, settle_rate=True, previous=previous)
-    return F.expr(f"({spike} OR {drop}) IS TRUE")
+def would_alert(mean: str, previous: str) -> str:
+    """SQL for whether the live rule finds an anomaly, were these two columns the baselines."""
+    spike, drop = _spike_and_drop(mean, previous, settle_rate=True)
+    return f"({spike} OR {drop}) IS TRUE"
 
 
-def _alert_rows(judged: DataFrame, rule_version: str, by: Sequence[str]) -> DataFrame:
-    return judged.withColumn("rule_version", F.lit(rule_version)).select(*by, *ALERT_COLUMNS)
+def _apply_limits(baselines: DataFrame, baseline: str, previous: str, limits: Limits) -> DataFrame:
+    """Flag by fixed limits. These rules record the row-count limits whichever pair applied."""
+    is_row = F.col("metric_type") == ROW
+    limited = baselines.withColumn("metric_type", default_type("metric_name")).withColumns(
+        {
+            "threshold_abs": F.when(is_row, limits.row_abs).otherwise(limits.error_abs),
+            "threshold_rate": F.when(is_row, limits.row_rate).otherwise(limits.error_rate),
+        }
+    )
+    flagged = _with_flags(limited, *_spike_and_drop(baseline, previous, settle_rate=False))
+    return flagged.withColumns(
+        {
+            "threshold_abs": F.lit(limits.row_abs).cast("bigint"),
+            "threshold_rate": F.lit(float(limits.row_rate)),
+        }
+    )
 
 
-def _flag_expressions(
-    baseline: str, settle_rate: bool, previous: str = "prev_value"
-) -> tuple[str, str]:
-    """SQL for a spike and a drop: reaching either threshold, upwards or downwards.
+def _spike_and_drop(baseline: str, previous: str, settle_rate: bool) -> tuple[str, str]:
+    """SQL for reaching either threshold, upwards and downwards. Without a baseline both are false.
 
     A cumulative metric may rise freely and alerts on any fall. With ``settle_rate`` a change that
     has no rate does not leave the answer open: at a zero baseline the count decides alone.
@@ -157,23 +175,11 @@ def _flag_expressions(
     )
 
 
-def _with_flags(changes: DataFrame, spike: str, drop: str) -> DataFrame:
-    flagged = changes.selectExpr("*", f"{spike} AS is_spike", f"{drop} AS is_drop")
+def _with_flags(baselines: DataFrame, spike: str, drop: str) -> DataFrame:
+    flagged = baselines.selectExpr("*", f"{spike} AS is_spike", f"{drop} AS is_drop")
     return flagged.selectExpr("*", "is_spike OR is_drop AS is_anomaly")
 
 
-def _apply_limits(changes: DataFrame, baseline: str, limits: Limits) -> DataFrame:
-    """Flag by fixed limits. These rules record the row-count limits whichever pair applied."""
-    is_row = F.col("metric_type") == ROW
-    limited = changes.withColumn("metric_type", default_type("metric_name")).withColumns(
-        {
-            "threshold_abs": F.when(is_row, limits.row_abs).otherwise(limits.error_abs),
-            "threshold_rate": F.when(is_row, limits.row_rate).otherwise(limits.error_rate),
-        }
-    )
-    return _with_flags(limited, *_flag_expressions(baseline, settle_rate=False)).withColumns(
-        {
-            "threshold_abs": F.lit(limits.row_abs).cast("bigint"),
-            "threshold_rate": F.lit(float(limits.row_rate)),
-        }
-    )
+def _alert_rows(flagged: DataFrame, rule_version: str, keep: Sequence[str]) -> DataFrame:
+    versioned = with_changes(flagged).withColumn("rule_version", F.lit(rule_version))
+    return versioned.select(*keep, *ALERT_COLUMNS)

@@ -42,3 +42,15 @@ def days_near(days: DataFrame, day: str, first: int, last: int) -> DataFrame:
     """The distinct rows that result from moving each row by ``first`` to ``last`` days."""
     nearby = F.sequence(F.date_add(day, first), F.date_add(day, last))
     return days.withColumn(day, F.explode(nearby)).distinct()
+
+
+def with_moving_medians(series: DataFrame, names: Sequence[str], frame: WindowSpec) -> DataFrame:
+    """Add ``<name>_median``: the median of a column's non-null values within a short frame.
+
+    Sorting a few values is about twice as fast as Spark's ``percentile``, which builds a map.
+    """
+    lists = {f"{name}_median": F.sort_array(F.collect_list(name).over(frame)) for name in names}
+    middle = "(get({0}, int((size({0}) - 1) / 2)) + get({0}, int(size({0}) / 2))) / 2"
+    return series.withColumns(lists).withColumns(
+        {column: F.expr(middle.format(column)) for column in lists}
+    )

@@ -8,12 +8,16 @@ Tasks see further than neighbours: each resolves whatever its own edges connect,
 Edges are never grouped by node for that, so a node of any degree costs no task more than another.
 """
 
+from collections.abc import Iterator
+from functools import partial
+
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tallymart.operators.groups import first_per_group
+from tallymart.session import runs_on_executors
 from tallymart.sources.folders import materialize
 
 EDGES_IN_MEMORY = 1_000_000
@@ -54,38 +58,40 @@ def _contracted(edges: DataFrame, contraction: DataFrame) -> DataFrame:
 def _representatives(edges: DataFrame, seed: int, edges_in_memory: int) -> DataFrame:
     """For each node, the node of least priority in any chunk-local component that holds it."""
 
-    def resolve(batches):
-        chunk = pa.Table.from_batches(batches)
-        ends = pa.concat_arrays(chunk["a"].chunks + chunk["b"].chunks).dictionary_encode()
-        nodes, codes = ends.dictionary, ends.indices.to_numpy()
-        priority = np.empty(len(nodes), np.int64)
-        priority[codes] = np.concatenate([chunk["priority_a"], chunk["priority_b"]])
-
-        # Union-find over nodes numbered by priority: hook roots onto smaller roots, then flatten.
-        order = np.argsort(priority)
-        a, b = np.split(np.argsort(order)[codes], 2)
-        root = np.arange(len(nodes))
-        while (root[a] != root[b]).any():
-            np.minimum.at(root, np.maximum(root[a], root[b]), np.minimum(root[a], root[b]))
-            while (root != root[root]).any():
-                root = root[root]
-        return pa.record_batch({"node": nodes.take(order), "component": nodes.take(order[root])})
-
-    def resolve_chunks(batches):
-        held = []
-        for batch in batches:
-            for start in range(0, batch.num_rows, edges_in_memory):
-                held.append(batch.slice(start, edges_in_memory))
-                if sum(map(len, held)) >= edges_in_memory:
-                    yield resolve(held)
-                    held = []
-        if held:
-            yield resolve(held)
-
-    def priority_of(node: str):
+    def priority_of(node: str) -> Column:
         return F.xxhash64(F.lit(seed), node)
 
     candidates = edges.withColumns(
         {"priority_a": priority_of("a"), "priority_b": priority_of("b")}
-    ).mapInArrow(resolve_chunks, "node string, component string")
+    ).mapInArrow(partial(_resolve_chunks, size=edges_in_memory), "node string, component string")
     return first_per_group(candidates, ["node"], [priority_of("component"), "component"])
+
+
+@runs_on_executors
+def _resolve_chunks(batches: Iterator[pa.RecordBatch], size: int) -> Iterator[pa.RecordBatch]:
+    held = []
+    for batch in batches:
+        for start in range(0, batch.num_rows, size):
+            held.append(batch.slice(start, size))
+            if sum(map(len, held)) >= size:
+                yield _resolve(pa.Table.from_batches(held))
+                held = []
+    if held:
+        yield _resolve(pa.Table.from_batches(held))
+
+
+def _resolve(chunk: pa.Table) -> pa.RecordBatch:
+    """Union-find over nodes numbered by priority: hook roots onto smaller roots, then flatten."""
+    ends = pa.concat_arrays(chunk["a"].chunks + chunk["b"].chunks).dictionary_encode()
+    nodes, codes = ends.dictionary, ends.indices.to_numpy()
+    priority = np.empty(len(nodes), np.int64)
+    priority[codes] = np.concatenate([chunk["priority_a"], chunk["priority_b"]])
+
+    order = np.argsort(priority)
+    a, b = np.split(np.argsort(order)[codes], 2)
+    root = np.arange(len(nodes))
+    while (root[a] != root[b]).any():
+        np.minimum.at(root, np.maximum(root[a], root[b]), np.minimum(root[a], root[b]))
+        while (root != root[root]).any():
+            root = root[root]
+    return pa.record_batch({"node": nodes.take(order), "component": nodes.take(order[root])})

@@ -7,6 +7,7 @@ from tallymart.functions.text import is_empty, normalized
 from tallymart.operators.clean import HEADER_TIME
 from tallymart.operators.groups import first_per_group, stacked, totals, with_group_leader
 from tallymart.operators.profiling import defect_counts
+from tallymart.sources.folders import materialize
 from tallymart.sources.uploads import content_lines, is_good_line, line_fields
 from tallymart.tables import RECORD_FIELDS
 
@@ -66,8 +67,9 @@ def resent_files(raw: DataFrame) -> DataFrame:
             F.struct(F.count("*").alias("record_count"), *sums).alias("fingerprint"),
         )
     )
+    first_loaded = F.struct("loaded_at", "file_id")
     return (
-        with_group_leader(files, "fingerprint", "file_id", F.struct("loaded_at", "file_id"))
+        with_group_leader(materialize(files, "files"), "fingerprint", "file_id", first_loaded)
         .where("file_id != leader.file_id")
         .selectExpr("file_id", "leader.file_id AS original_file_id", "fingerprint.record_count")
     )

@@ -40,7 +40,8 @@ def with_group_leader(rows: DataFrame, group: str, member: str, rank: Column) ->
     """Keep the rows whose group has others, adding ``group_size`` and its least rank, ``leader``.
 
     A window would put a whole group into one task, and so would a join with its aggregate. Here
-    rows are salted by ``member``; only the summaries of a group's salts ever meet.
+    rows are salted by ``member``; only the summaries of a group's salts ever meet. The rows are
+    read twice, so they should be stored ones.
     """
     salted = rows.withColumn("_salt", F.pmod(F.xxhash64(member), F.lit(SALTS)))
     whole_group = Window.partitionBy(group)

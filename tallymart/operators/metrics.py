@@ -57,21 +57,26 @@ def run_baselines(history: DataFrame, by: Sequence[str] = ()) -> DataFrame:
     )
 
 
-def day_baselines(
-    history: DataFrame, by: Sequence[str] = (), days: int = BASELINE_DAYS
-) -> DataFrame:
-    """Each value with the latest value and the mean of the calendar days before, and its changes.
+def day_baselines(history: DataFrame, by: Sequence[str] = ()) -> DataFrame:
+    """Each value with yesterday's, and the latest value and the mean of the three days before.
 
     A missing day shortens the baseline; nothing older takes its place.
     """
-    before = days_between("run_date", -days, -1, by)
-    return with_changes(
-        per_metric(
-            history,
-            [*by, "run_date"],
-            prev_value=lambda metric: F.last(metric).over(before),
-            avg_3d=lambda metric: F.avg(metric).over(before),
-        )
+    runs = in_order("run_date", by)
+    before = days_between("run_date", -BASELINE_DAYS, -1, by)
+    return per_metric(
+        history.withColumn("days_since", F.date_diff("run_date", F.lag("run_date").over(runs))),
+        [*by, "run_date", "days_since"],
+        last_value=lambda metric: F.lag(metric).over(runs),
+        avg_3d=lambda metric: F.avg(metric).over(before),
+    ).selectExpr(
+        *by,
+        "run_date",
+        "metric_name",
+        "metric_value",
+        "if(days_since = 1, last_value, NULL) AS yesterday_value",
+        f"if(days_since <= {BASELINE_DAYS}, last_value, NULL) AS prev_value",
+        "avg_3d",
     )
 
 

@@ -1,44 +1,51 @@
 """The live rule with anomalous days left out of later baselines.
 
 Each verdict then depends on the three before it, and through them on the whole history, which no
-window can express. But three verdicts have only eight combinations. Spark works out the day's
-verdict under each of them, and a scan along the sorted rows picks the one that applies. The scan
-keeps three bits of state, so no series is ever held in memory.
+window can express. But three verdicts have only eight combinations. A day's verdict under each of
+them is worked out for whole batches at once, and a scan along the sorted rows picks the one that
+applies. The scan keeps three bits of state, so no series is ever held in memory.
 """
 
-from collections.abc import Sequence
+from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame
+import pyarrow.compute as pc
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tallymart.operators.alerts import apply_settings, would_alert
+from tallymart.operators.alerts import apply_settings
 from tallymart.operators.calendar import in_order
 from tallymart.operators.metrics import BASELINE_DAYS, per_metric
-from tallymart.operators.settings import active_settings
+from tallymart.operators.settings import CUMULATIVE, active_settings
+from tallymart.session import runs_on_executors
+from tallymart.tables import PER_SHOP
 
 # Sets of the runs before a day are bit masks; bit 0 stands for the latest run.
 _BITS = range(BASELINE_DAYS)
-_MASKS = range(1 << BASELINE_DAYS)
-
-
-def judge_without_anomalies(
-    history: DataFrame, settings: DataFrame, by: Sequence[str]
-) -> DataFrame:
-    """Judge every date against those of the three days before that were not anomalous."""
-    days = _with_earlier_runs(history, by).join(active_settings(settings), "metric_name")
-    in_sequence = (
-        days.withColumn("alerts_if", _verdict_per_mask())
-        .repartition(*by, "metric_name")
-        .sortWithinPartitions(*by, "metric_name", "run_date")
+_ALL_RUNS = (1 << BASELINE_DAYS) - 1
+
+
+def judge_without_anomalies(history: DataFrame, settings: DataFrame) -> DataFrame:
+    """Judge every shop day against those of the three days before that were not anomalous."""
+    days = (
+        _with_earlier_runs(history.repartition("shop_id"))
+        .join(active_settings(settings), "metric_name")
+        .sortWithinPartitions("shop_id", "metric_name", "run_date")
     )
-    mean, previous, size = _baseline_without("anomalous")
-    baselines = _with_anomalous_runs(in_sequence).selectExpr(
-        "*", f"{previous} AS prev_value", f"{mean} AS avg_3d", f"{size} AS baseline_days"
+    remains = [f"getbit(left_out, {bit}) = 0" for bit in _BITS]
+    counts = [f"{remains[bit]} AND earlier_{bit} IS NOT NULL" for bit in _BITS]
+    size = " + ".join(f"int({counts[bit]})" for bit in _BITS)
+    total = " + ".join(f"if({counts[bit]}, double(earlier_{bit}), 0)" for bit in _BITS)
+    latest = " ".join(f"WHEN {remains[bit]} THEN earlier_{bit}" for bit in _BITS)
+    baselines = days.mapInArrow(_leave_out_anomalies, days.schema).selectExpr(
+        "*",
+        f"CASE {latest} END AS prev_value",
+        f"try_divide({total}, {size}) AS avg_3d",
+        f"{size} AS baseline_days",
     )
     return apply_settings(baselines).select(
-        *by,
+        "shop_id",
         "run_date",
         "metric_name",
         "metric_value",
@@ -51,54 +58,52 @@ def judge_without_anomalies(
     )
 
 
-def _with_earlier_runs(history: DataFrame, by: Sequence[str]) -> DataFrame:
-    """Each value with those of the three runs before; ``too_old`` masks runs out of reach."""
-    runs = in_order("run_date", by)
-    too_old = sum(
-        F.when(F.date_diff("run_date", F.lag("run_date", bit + 1).over(runs)) <= BASELINE_DAYS, 0)
-        .otherwise(1 << bit)
-        for bit in _BITS
-    )
+def _with_earlier_runs(history: DataFrame) -> DataFrame:
+    """Each value with those of the three runs before; ``left_out`` masks the runs out of reach."""
+    runs = in_order("run_date", PER_SHOP)
+    ages = [F.date_diff("run_date", F.lag("run_date", bit + 1).over(runs)) for bit in _BITS]
+    too_old = sum(F.when(ages[bit] <= BASELINE_DAYS, 0).otherwise(1 << bit) for bit in _BITS)
     earlier = {
         f"earlier_{bit}": lambda metric, back=bit + 1: F.lag(metric, back).over(runs)
         for bit in _BITS
     }
-    keep = [*by, "run_date", "too_old"]
-    return per_metric(history.withColumn("too_old", too_old), keep, **earlier)
-
-
-def _baseline_without(mask: int | str) -> tuple[str, str, str]:
-    """SQL for the mean, the latest value and the number of values that a mask leaves."""
-    remains = [f"getbit({mask} | too_old, {bit}) = 0" for bit in _BITS]
-    counts = [f"{remains[bit]} AND earlier_{bit} IS NOT NULL" for bit in _BITS]
-    size = " + ".join(f"int({counts[bit]})" for bit in _BITS)
-    total = " + ".join(f"if({counts[bit]}, double(earlier_{bit}), 0)" for bit in _BITS)
-    latest = " ".join(f"WHEN {remains[bit]} THEN earlier_{bit}" for bit in _BITS)
-    return f"try_divide({total}, {size})", f"CASE {latest} END", size
-
-
-def _verdict_per_mask() -> Column:
-    """A number whose bit ``m`` says whether the day alerts if the runs of mask ``m`` did."""
-    return sum(
-        would_alert(*_baseline_without(mask)[:2]).cast("int") * (1 << mask) for mask in _MASKS
-    )
+    keep = ["shop_id", "run_date", "left_out"]
+    return per_metric(history.withColumn("left_out", too_old), keep, **earlier)
 
 
-def _with_anomalous_runs(in_sequence: DataFrame) -> DataFrame:
-    """Replace ``alerts_if`` by the mask of the earlier runs that really were anomalous.
+@runs_on_executors
+def _leave_out_anomalies(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Add the runs that were anomalous to ``left_out``.
 
-    State may spill over from one series into the next: at its start all runs are too old anyway.
+    State may spill over from one series into the next: at its start all runs are left out anyway.
     """
-    all_runs = _MASKS[-1]
-
-    def scan(batches):
-        state = 0
-        for batch in batches:
-            states = np.empty(batch.num_rows, np.int32)
-            for row, alerts_if in enumerate(batch["alerts_if"].to_numpy().tolist()):
-                states[row] = state
-                state = (state << 1 | alerts_if >> state & 1) & all_runs
-            yield batch.drop_columns("alerts_if").append_column("anomalous", pa.array(states))
-
-    schema = in_sequence.drop("alerts_if").selectExpr("*", "int(NULL) AS anomalous").schema
-    return in_sequence.mapInArrow(scan, schema)
+    recent = 0
+    for batch in batches:
+        too_old = batch["left_out"].to_numpy()
+        verdicts = sum(_is_anomaly(batch, too_old | mask) << mask for mask in range(_ALL_RUNS))
+        anomalous = []
+        for verdict_per_mask in verdicts.tolist():
+            anomalous.append(recent)
+            recent = ((recent << 1) | ((verdict_per_mask >> recent) & 1)) & _ALL_RUNS
+        left_out = pa.array(too_old | np.array(anomalous, too_old.dtype))
+        yield batch.set_column(batch.schema.get_field_index("left_out"), "left_out", left_out)
+
+
+def _is_anomaly(batch: pa.RecordBatch, left_out: np.ndarray) -> np.ndarray:
+    """Where the live rule's ``is_anomaly`` is true without these runs; nulls compare as NaN."""
+
+    def numbers(column: str) -> np.ndarray:
+        return batch[column].to_numpy(zero_copy_only=False).astype(float)
+
+    value = numbers("metric_value")
+    earlier = np.stack([numbers(f"earlier_{bit}") for bit in _BITS])
+    remains = np.stack([(left_out >> bit) & 1 == 0 for bit in _BITS])
+    counts = remains & ~np.isnan(earlier)
+    mean = earlier.sum(axis=0, where=counts) / np.maximum(counts.sum(axis=0), 1)
+
+    change = np.abs(value - mean)
+    rate = np.nan_to_num(change) / np.where(mean == 0, np.nan, np.abs(mean))
+    is_far = (change >= numbers("threshold_abs")) | (rate >= numbers("threshold_rate"))
+    has_fallen = value < np.choose(remains.argmax(axis=0), earlier)
+    is_cumulative = np.asarray(pc.equal(batch["metric_type"], CUMULATIVE).fill_null(False))
+    return counts.any(axis=0) & np.where(is_cumulative, has_fallen, is_far)

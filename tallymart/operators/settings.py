@@ -68,11 +68,11 @@ def shop_settings(shops: DataFrame, edits: DataFrame, common: DataFrame) -> Data
         "shop_id", F.inline("common")
     )
     candidates = stacked(copies, edits.where("metric_name IS NOT NULL"))
-    current = first_per_group(candidates, _SHOP_METRIC, [F.isnull("edit_id"), *_latest_edit_first()])
-    return current.select(SHOP_THRESHOLDS.columns)
+    edits_first = [F.isnull("edit_id"), *_latest_edit_first()]
+    return first_per_group(candidates, _SHOP_METRIC, edits_first).select(SHOP_THRESHOLDS.columns)
 
 
-def with_settings_in_force(changes: DataFrame, edits: DataFrame, common: DataFrame) -> DataFrame:
+def with_settings_in_force(days: DataFrame, edits: DataFrame, common: DataFrame) -> DataFrame:
     """Attach to each shop, date and metric the setting of that day, and keep the enabled ones.
 
     An edit holds from its business date on. Each day's last edit is sorted in among the dates
@@ -92,13 +92,13 @@ def with_settings_in_force(changes: DataFrame, edits: DataFrame, common: DataFra
     )
     latest_edit = F.last("edit", ignorenulls=True).over(in_order("run_date", _SHOP_METRIC))
     return (
-        stacked(changes, daily_edits)
+        stacked(days, daily_edits)
         .withColumn("own", latest_edit)
         .where("edit IS NULL")
         .join(fallbacks, "metric_name", "left")
         .withColumn("setting", F.coalesce("own", "fallback"))
         .where("setting.is_enabled")
-        .select(*changes.columns, "setting.*")
+        .select(*days.columns, "setting.*")
     )
 
 

@@ -1,4 +1,4 @@
-"""Estimates that replace a shuffle of all ids or delays by a shuffle of small, mergeable sketches."""
+"""Estimates that shuffle small, mergeable sketches instead of all ids or delays."""
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -59,9 +59,12 @@ def hot_ids(raw: DataFrame) -> DataFrame:
             F.expr(f"approx_top_k_accumulate(customer_id, {_TRACKED_IDS}) AS sketch"),
         )
     )
+    # Combining no sketches at all is an error; under a constant key it gives no row instead.
     return (
-        sketches.selectExpr(
-            "sum(id_rows) AS total_rows", f"approx_top_k_combine(sketch, {_TRACKED_IDS}) AS sketch"
+        sketches.groupBy(F.lit("all"))
+        .agg(
+            F.sum("id_rows").alias("total_rows"),
+            F.expr(f"approx_top_k_combine(sketch, {_TRACKED_IDS}) AS sketch"),
         )
         .selectExpr(
             f"inline(approx_top_k_estimate(sketch, {_LISTED_IDS})) (customer_id, estimated_rows)",

@@ -1,13 +1,13 @@
 """Backtests over the shops' history, to choose rules and thresholds before they go live."""
 
-from collections.abc import Mapping, Sequence
+from collections.abc import Sequence
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tallymart.operators.alerts import Rule, apply_settings
+from tallymart.operators.alerts import PreviousDayRule, ThreeDayMeanRule, apply_settings
 from tallymart.operators.groups import stacked, totals
-from tallymart.operators.metrics import day_baselines
+from tallymart.operators.metrics import day_baselines, with_changes
 from tallymart.operators.settings import CUMULATIVE, active_settings, default_type
 from tallymart.tables import PER_SHOP
 
@@ -21,20 +21,19 @@ _VERDICT = """
     END"""
 
 
-def compare_rules(history: DataFrame, rules: Mapping[str, Rule]) -> DataFrame:
-    """Per metric, the shop days and shops with each combination of the named rules' verdicts."""
-    key = ["shop_id", "run_date", "metric_name"]
-    names = [f"{name}_verdict" for name in rules]
-    verdicts = stacked(
-        *(
-            rule.judge(history, PER_SHOP).selectExpr(*key, f"{_VERDICT} AS {name}")
-            for name, rule in zip(names, rules.values(), strict=True)
-        )
-    )
+def compare_rules(history: DataFrame, settings: DataFrame) -> DataFrame:
+    """Per metric, the shop days and shops with each combination of the three rules' verdicts.
+
+    The rules judge the same baselines one after the other, so nothing has to be joined up again.
+    """
+    days = day_baselines(history, PER_SHOP)
+    for name, rule in {"prev_day": PreviousDayRule(), "avg3d": ThreeDayMeanRule()}.items():
+        days = rule.flag(days).selectExpr(*days.columns, f"{_VERDICT} AS {name}_verdict")
+    judged = active_settings(settings).withColumn("is_judged", F.lit(True))
     return (
-        verdicts.groupBy(key)
-        .agg(*(F.expr(f"coalesce(max({name}), 'not_judged') AS {name}") for name in names))
-        .groupBy("metric_name", *names)
+        apply_settings(days.join(judged, "metric_name", "left"))
+        .withColumn("thresholds_verdict", F.expr(f"if(is_judged, {_VERDICT}, 'not_judged')"))
+        .groupBy("metric_name", "prev_day_verdict", "avg3d_verdict", "thresholds_verdict")
         .agg(F.count("*").alias("shop_days"), F.count_distinct("shop_id").alias("shops"))
     )
 
@@ -79,7 +78,7 @@ def calibrate_thresholds(history: DataFrame, quantile: float = 0.95) -> DataFram
         return f"percentile_disc({quantile}) WITHIN GROUP (ORDER BY abs({change}))"
 
     return (
-        day_baselines(history, PER_SHOP)
+        with_changes(day_baselines(history, PER_SHOP))
         .where(F.isnotnull("delta_from_avg") & (default_type("metric_name") != CUMULATIVE))
         .groupBy("shop_id", "metric_name")
         .agg(

@@ -2,8 +2,8 @@
 
 A version is a record that outranks all that were loaded before it, which is a running comparison
 in load order. An ordinary id needs one window for that. An id that floods raw, such as a guest
-account, is cut into load days that are worked on in parallel; only one summary row per day meets
-the id's other days. Both ways give the same rows.
+account, is cut into load hours that are worked on in parallel; only one summary row per hour
+meets the id's other hours. Both ways give the same rows.
 """
 
 from collections.abc import Sequence
@@ -12,36 +12,78 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from tallymart.operators.clean import cleaned_records, newest_first, precedence
-from tallymart.operators.groups import first_per_group
+from tallymart.operators.groups import first_per_group, stacked
+from tallymart.sources.folders import materialize
 
-FLOODING_ROWS = 1_000_000
-# Bounds the broadcast. Smaller floods beyond this many are handled like ordinary ids.
-_MOST_FLOODING_IDS = 10_000
+FLOODING_ROWS = 50_000
+# Bounds what is fetched and broadcast. Smaller floods beyond this many go the ordinary way.
+_MOST_FLOODING_IDS = 100_000
 
 # The id is wrapped in a struct so that joins match the null id with itself.
 _ID = ["id"]
-_ID_DAY = ["id", "load_day"]
+_ID_HOUR = ["id", "load_hour"]
 
 
 def version_history(raw: DataFrame, flooding_rows: int = FLOODING_ROWS) -> DataFrame:
     """Each customer's numbered versions with the load times between which they were in force."""
     identity = F.struct("customer_id").alias("id")
-    flooding = F.broadcast(
+    largest = (
         raw.groupBy("customer_id")
         .count()
         .where(F.col("count") > flooding_rows)
-        .orderBy(F.desc("count"), "customer_id")
+        .orderBy(F.desc("count"))
         .limit(_MOST_FLOODING_IDS)
-        .select(identity)
+        .toArrow()
     )
     records = cleaned_records(raw).select(identity, "email", "created_at", "loaded_at")
-    ordinary = _numbered(_improvements(records.join(flooding, _ID, "left_anti"), _ID), _ID)
-    flooded = _versions_day_by_day(records.join(flooding, _ID, "left_semi"))
-    return ordinary.unionByName(flooded.select(ordinary.columns)).selectExpr(
+    if largest.num_rows:
+        flooding = F.broadcast(raw.sparkSession.createDataFrame(largest).select(identity))
+        versions = stacked(
+            _versions(records.join(flooding, _ID, "left_anti")),
+            _versions_hour_by_hour(records.join(flooding, _ID, "left_semi")),
+        )
+    else:
+        versions = _versions(records)
+    return versions.selectExpr(
         "id.customer_id", "version", "email", "created_at", "loaded_at AS valid_from", "valid_to"
     )
 
 
+def _versions(records: DataFrame) -> DataFrame:
+    return _numbered(_improvements(records, _ID), _ID)
+
+
+def _versions_hour_by_hour(records: DataFrame) -> DataFrame:
+    by_hour = Window.partitionBy(*_ID).orderBy("load_hour")
+    earlier_hours = by_hour.rowsBetween(Window.unboundedPreceding, -1)
+
+    per_instant = first_per_group(records, [*_ID, "loaded_at"], newest_first())
+    hourly = per_instant.withColumn("load_hour", F.window("loaded_at", "1 hour").start)
+    candidates = materialize(_improvements(hourly, _ID_HOUR), "versions")
+    best_before = (
+        candidates.groupBy(_ID_HOUR)
+        .agg(F.min(precedence()).alias("best"))
+        .withColumn("best", F.min("best").over(earlier_hours))
+    )
+    versions = _beating_best(candidates.join(best_before, _ID_HOUR))
+
+    other_hours = (
+        versions.groupBy(_ID_HOUR)
+        .agg(F.count("*").alias("versions"), F.min("loaded_at").alias("first_load"))
+        .select(
+            *_ID_HOUR,
+            F.sum("versions").over(earlier_hours).alias("versions_before"),
+            F.lead("first_load").over(by_hour).alias("next_load"),
+        )
+    )
+    return (
+        _numbered(versions, _ID_HOUR)
+        .join(other_hours, _ID_HOUR)
+        .withColumn("version", F.expr("version + coalesce(versions_before, 0)"))
+        .withColumn("valid_to", F.coalesce("valid_to", "next_load"))
+    )
+
+
 def _improvements(records: DataFrame, scope: Sequence[str]) -> DataFrame:
     """The records that outrank all others loaded in their scope before or at the same instant."""
     earlier = (
@@ -64,33 +106,3 @@ def _numbered(versions: DataFrame, scope: Sequence[str]) -> DataFrame:
             "valid_to": F.lead("loaded_at").over(by_load),
         }
     )
-
-
-def _versions_day_by_day(records: DataFrame) -> DataFrame:
-    by_day = Window.partitionBy(*_ID).orderBy("load_day")
-    earlier_days = by_day.rowsBetween(Window.unboundedPreceding, -1)
-
-    per_instant = first_per_group(records, [*_ID, "loaded_at"], newest_first())
-    candidates = _improvements(per_instant.withColumn("load_day", F.to_date("loaded_at")), _ID_DAY)
-    best_before = (
-        candidates.groupBy(_ID_DAY)
-        .agg(F.min(precedence()).alias("best"))
-        .withColumn("best", F.min("best").over(earlier_days))
-    )
-    versions = _beating_best(candidates.join(best_before, _ID_DAY))
-
-    other_days = (
-        versions.groupBy(_ID_DAY)
-        .agg(F.count("*").alias("versions"), F.min("loaded_at").alias("first_load"))
-        .select(
-            *_ID_DAY,
-            F.sum("versions").over(earlier_days).alias("versions_before"),
-            F.lead("first_load").over(by_day).alias("next_load"),
-        )
-    )
-    return (
-        _numbered(versions, _ID_DAY)
-        .join(other_days, _ID_DAY)
-        .withColumn("version", F.expr("version + coalesce(versions_before, 0)"))
-        .withColumn("valid_to", F.coalesce("valid_to", "next_load"))
-    )

@@ -11,8 +11,9 @@ from pyspark.sql import DataFrame
 from tallymart.functions.times import business_today
 from tallymart.plans.customers import add_records, rebuild_clean
 from tallymart.plans.ingest import append_inbox, load_uploads
-from tallymart.plans.marts import derive_marts, refresh_marts
+from tallymart.plans.marts import derive_marts, refresh_marts, refresh_shop_marts
 from tallymart.plans.monitoring import raise_alerts, record_quality
+from tallymart.plans.shops import raise_shop_alerts, record_shop_quality
 from tallymart.sources.warehouse import Warehouse
 
 DAILY_STEPS = ("load", "clean", "marts", "quality", "alerts")
@@ -48,6 +49,16 @@ def run_monitoring(
     return raise_alerts(warehouse, run_date, run_time)
 
 
+def run_shops(
+    warehouse: Warehouse, run_date: date | None = None, run_time: datetime | None = None
+) -> DataFrame:
+    """Refresh every shop's marts, record its quality and raise its alerts, which are returned."""
+    run_date = run_date or business_today()
+    refresh_shop_marts(warehouse)
+    record_shop_quality(warehouse, run_date)
+    return raise_shop_alerts(warehouse, run_date, run_time)
+
+
 def run_incremental(warehouse: Warehouse, inbox: str) -> None:
     """Bring raw, clean and the marts up to date with new uploads, without reading older raw rows.
 

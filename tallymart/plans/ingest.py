@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tallymart.operators.profiling import defective_rows
-from tallymart.sources.uploads import list_inbox, parse_lines, read_lines
+from tallymart.sources.uploads import list_inbox, parse_lines, read_lines, with_origin
 from tallymart.sources.warehouse import Draft, Warehouse
 from tallymart.tables import LOADED_FILES, QUARANTINE, RAW, REJECTED_LINES
 
@@ -29,13 +29,14 @@ def append_files(draft: Draft, names: DataFrame, lines: DataFrame) -> DataFrame:
     """
     is_first_load = not draft.has(LOADED_FILES)
     unseen = names.join(draft.read(LOADED_FILES), "inbox_name", "left_anti")
-    new_files = draft.append(LOADED_FILES, unseen.hint("rebalance"))
+    new_files = draft.append(LOADED_FILES, with_origin(unseen.hint("rebalance")))
     if not is_first_load:
         # Names start with the upload time, so this bound keeps older files from being opened.
         oldest = new_files.agg(F.min("inbox_name")).first()[0]
         lines = lines.where(F.col("inbox_name") >= oldest)
-    parsed = parse_lines(lines.join(new_files, "inbox_name", "left_semi")).hint("rebalance")
-    return draft.append_split(parsed, F.isnull("problem"), RAW, REJECTED_LINES)
+    # Rebalancing turns a great many small uploads into few Parquet files of a good size.
+    new_lines = lines.join(new_files, "inbox_name").drop("inbox_name").hint("rebalance")
+    return draft.append_split(parse_lines(new_lines), F.isnull("problem"), RAW, REJECTED_LINES)
 
 
 def quarantine_defects(warehouse: Warehouse) -> DataFrame:

@@ -51,6 +51,28 @@ def seed_settings(warehouse: Warehouse, run_time: datetime | None = None) -> Non
         _merge_defaults(draft, run_time)
 
 
+def change_setting(
+    warehouse: Warehouse,
+    metric_name: str,
+    threshold_abs: int | None = None,
+    threshold_rate: float | None = None,
+    is_enabled: bool | None = None,
+) -> DataFrame:
+    """Change the given values of one stored setting; the next alert run applies them."""
+    given = {
+        "threshold_abs": threshold_abs,
+        "threshold_rate": threshold_rate,
+        "is_enabled": is_enabled,
+    }
+    values = {name: F.lit(value) for name, value in given.items() if value is not None}
+    with warehouse.draft() as draft:
+        setting = draft.read(THRESHOLDS).where(F.col("metric_name") == metric_name)
+        if setting.isEmpty():
+            raise KeyError(f"there is no setting for {metric_name}")
+        changed = setting.withColumns({**values, "updated_at": time_literal(utc_now())})
+        return draft.merge(THRESHOLDS, changed)
+
+
 def record_quality(warehouse: Warehouse, run_date: date | None = None) -> DataFrame:
     """Measure the layers as published and store the record, replacing one of the same date."""
     with warehouse.draft() as draft:

@@ -129,7 +129,7 @@ def alerts_baseline_without_anomalies(spark: SparkSession, data_dir: str) -> Dat
     """Judge each shop day against sound days only, so that a recovery raises no second alert."""
     data = Extracts(spark, data_dir)
     history, settings = data.read("shop_quality_history"), data.read("alert_thresholds")
-    return recovery.judge_without_anomalies(history, settings, PER_SHOP)
+    return recovery.judge_without_anomalies(history, settings)
 
 
 def alerts_rejudge_late_reports(spark: SparkSession, data_dir: str) -> DataFrame:

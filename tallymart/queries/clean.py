@@ -52,7 +52,7 @@ def clean_version_history(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def id_variant_groups(spark: SparkSession, data_dir: str) -> DataFrame:
     """Find customers that clean keeps more than once because of case or padding in their id."""
-    return duplicates.id_variants(clean.clean_customers(_raw(spark, data_dir)))
+    return duplicates.id_variants(clean_customers(spark, data_dir))
 
 
 def shared_emails(spark: SparkSession, data_dir: str) -> DataFrame:

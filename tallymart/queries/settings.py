@@ -5,7 +5,6 @@ from datetime import datetime
 from pyspark.sql import DataFrame, SparkSession
 
 from tallymart.operators import settings, tuning
-from tallymart.operators.alerts import PreviousDayRule, ThreeDayMeanRule, ThresholdRule
 from tallymart.plans.monitoring import seed_settings
 from tallymart.plans.shops import refresh_shop_settings
 from tallymart.sources.extracts import Extracts
@@ -40,12 +39,7 @@ def threshold_config_audit(spark: SparkSession, data_dir: str) -> DataFrame:
 def alert_rule_comparison(spark: SparkSession, data_dir: str) -> DataFrame:
     """Backtest the three rules side by side, to see where a change of rule changes the verdict."""
     data = Extracts(spark, data_dir)
-    rules = {
-        "prev_day": PreviousDayRule(),
-        "avg3d": ThreeDayMeanRule(),
-        "thresholds": ThresholdRule(data.read("alert_thresholds")),
-    }
-    return tuning.compare_rules(data.read("shop_quality_history"), rules)
+    return tuning.compare_rules(data.read("shop_quality_history"), data.read("alert_thresholds"))
 
 
 def threshold_sweep(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -1,8 +1,14 @@
-"""The Spark session of the command line."""
+"""Spark session settings, and getting Python code to the executors."""
 
+import sys
+from collections.abc import Callable, Iterator
+from contextlib import contextmanager
+
+from pyspark import cloudpickle
 from pyspark.sql import SparkSession
 
 _STATE_STORE = "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
+_LISTING_TASKS = "spark.sql.sources.parallelPartitionDiscovery.parallelism"
 
 
 def session_builder() -> SparkSession.Builder:
@@ -18,3 +24,20 @@ def session_builder() -> SparkSession.Builder:
         .config("spark.sql.streaming.stateStore.providerClass", _STATE_STORE)
         .config("spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled", "true")
     )
+
+
+@contextmanager
+def one_listing_task_per_core(spark: SparkSession) -> Iterator[None]:
+    """For the length of a block, keep a file stream from starting a task per file to look it up."""
+    before = spark.conf.get(_LISTING_TASKS)
+    spark.conf.set(_LISTING_TASKS, spark.sparkContext.defaultParallelism)
+    try:
+        yield
+    finally:
+        spark.conf.set(_LISTING_TASKS, before)
+
+
+def runs_on_executors(function: Callable) -> Callable:
+    """Ship a function and its module's helpers with the task, so executors need no installation."""
+    cloudpickle.register_pickle_by_value(sys.modules[function.__module__])
+    return function

@@ -10,7 +10,7 @@ from tallymart.sources.folders import scratch_path
 from tallymart.sources.warehouse import Warehouse
 from tallymart.tables import Table
 
-_SCHEMAS = {
+SCHEMAS = {
     "raw_customers": tables.RAW.schema,
     "customer_files": (
         "file_id bigint, shop_id bigint, file_name string, uploaded_at timestamp_ntz, "
@@ -52,7 +52,7 @@ class Extracts:
 
     def read(self, name: str) -> DataFrame:
         """An extract under its declared schema, which saves the job that would infer it."""
-        return self.spark.read.schema(_SCHEMAS[name]).parquet(self.path(name))
+        return self.spark.read.schema(SCHEMAS[name]).parquet(self.path(name))
 
     def warehouse(self, *starting_tables: Table) -> Warehouse:
         """A new warehouse in scratch space in which these tables start as their extracts."""
@@ -79,5 +79,5 @@ class Extracts:
         if files < max(batches, 2):
             folder, files = scratch_path(self.spark, "replay"), batches
             rows.repartition(files).write.parquet(folder)
-        reader = self.spark.readStream.schema(_SCHEMAS[name])
+        reader = self.spark.readStream.schema(SCHEMAS[name])
         return reader.option("maxFilesPerTrigger", math.ceil(files / batches)).parquet(folder)

@@ -8,10 +8,16 @@ Files are read as lines and checked against the layout before the CSV parser see
 itself, that parser repairs wrong quoting and skips lines of spaces; both should be set aside.
 """
 
-from pyspark.sql import Column, DataFrame, DataFrameReader, SparkSession
+import uuid
+from collections.abc import Iterable
+from functools import partial
+
+from pyarrow.fs import FileSystem
+from pyspark.sql import Column, DataFrame, DataFrameReader, Row, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamReader
 
+from tallymart.session import runs_on_executors
 from tallymart.sources.folders import Folder
 from tallymart.tables import RECORD_FIELDS
 
@@ -25,7 +31,8 @@ _SHORT_LINE = rf"^{_FIELD}(?:,{_FIELD})?\z"
 _WELL_QUOTED_LINE = rf"^{_FIELD}(?:,{_FIELD})*+\z"
 
 _CSV_SCHEMA = ", ".join(f"{field} string" for field in RECORD_FIELDS)
-_CSV_OPTIONS = {"escape": '"'}
+# The parser's second escape character defaults to NUL and swallows it; no line holds a line feed.
+_CSV_OPTIONS = {"escape": '"', "charToEscapeQuoteEscaping": "\n"}
 
 
 def is_good_line(line: Column) -> Column:
@@ -45,7 +52,7 @@ def content_lines(content: Column) -> Column:
 
 def list_inbox(spark: SparkSession, inbox: str) -> DataFrame:
     """The ``inbox_name`` of every upload that has content, without opening any."""
-    files = spark.read.format("binaryFile").option("pathGlobFilter", _NAME_GLOB).load(inbox)
+    files = spark.read.format("binaryFile").option("pathGlobFilter", _NAME_GLOB).load(str(inbox))
     return files.selectExpr("_metadata.file_name AS inbox_name")
 
 
@@ -54,14 +61,26 @@ def read_lines(reader: DataFrameReader | DataStreamReader, inbox: str) -> DataFr
 
     The text source ends lines at LF, CRLF or CR, drops a byte order mark and splits large files.
     """
-    lines = reader.option("pathGlobFilter", _NAME_GLOB).text(inbox)
+    lines = reader.option("pathGlobFilter", _NAME_GLOB).text(str(inbox))
     return lines.selectExpr("_metadata.file_name AS inbox_name", "value AS line").where(
         "line != ''"
     )
 
 
+def with_origin(names: DataFrame) -> DataFrame:
+    """Add the shop, file id and upload time that each ``inbox_name`` states."""
+    uploaded_at = F.substring_index("inbox_name", "_", 1)
+    return names.withColumns(
+        {
+            "shop_id": F.regexp_extract("inbox_name", r"_shop(-?\d+)_", 1).cast("bigint"),
+            "file_id": F.regexp_extract("inbox_name", r"_file(-?\d+)\.", 1).cast("bigint"),
+            "loaded_at": F.to_timestamp_ntz(uploaded_at, F.lit(_NAME_TIME)),
+        }
+    )
+
+
 def parse_lines(lines: DataFrame) -> DataFrame:
-    """Turn good lines into raw rows; bad ones keep their ``line`` and get a ``problem``."""
+    """Split good lines into their fields; bad ones keep their ``line`` and get a ``problem``."""
     line = F.col("line")
     problem = (
         F.when(is_good_line(line), None)
@@ -69,18 +88,11 @@ def parse_lines(lines: DataFrame) -> DataFrame:
         .when(line.rlike(_WELL_QUOTED_LINE), "too_many_fields")
         .otherwise("bad_quoting")
     )
-    uploaded_at = F.substring_index("inbox_name", "_", 1)
     return (
         lines.withColumn("problem", problem)
         .withColumn("record", line_fields(F.when(F.isnull("problem"), line)))
-        .select(
-            "record.*",
-            F.regexp_extract("inbox_name", r"_shop(-?\d+)", 1).cast("bigint").alias("shop_id"),
-            F.regexp_extract("inbox_name", r"_file(-?\d+)", 1).cast("bigint").alias("file_id"),
-            F.to_timestamp_ntz(uploaded_at, F.lit(_NAME_TIME)).alias("loaded_at"),
-            F.when(F.isnotnull("problem"), line).alias("line"),
-            "problem",
-        )
+        .withColumn("line", F.when(F.isnotnull("problem"), line))
+        .select("record.*", *lines.columns, "problem")
     )
 
 
@@ -94,19 +106,18 @@ def deliver(uploads: DataFrame, inbox: str) -> None:
     folder.make()
     address = folder.uri.removeprefix("file:").replace("s3a://", "s3://", 1)
 
-    def write_files(rows):
-        from uuid import uuid4
-
-        from pyarrow.fs import FileSystem
-
-        files, path = FileSystem.from_uri(address)
-        for name, content in rows:
-            unfinished = f"{path}/.{uuid4().hex}"
-            with files.open_output_stream(unfinished) as stream:
-                stream.write(content or b"")
-            files.move(unfinished, f"{path}/{name}")
-
     # Casting keeps the time as it is, where date_format would pass it through the session's zone.
     stamp = F.translate(F.col("uploaded_at").cast("string"), " -:", "T")
     name = F.format_string("%s_shop%d_file%d.csv", stamp, "shop_id", "file_id")
-    uploads.select(name, F.encode("content", "utf-8")).foreachPartition(write_files)
+    files = uploads.select(name, F.col("content").cast("binary"))
+    files.foreachPartition(partial(_write_files, address))
+
+
+@runs_on_executors
+def _write_files(address: str, files: Iterable[Row]) -> None:
+    store, path = FileSystem.from_uri(address)
+    for name, content in files:
+        unfinished = f"{path}/.{uuid.uuid4().hex}"
+        with store.open_output_stream(unfinished) as stream:
+            stream.write(content or b"")
+        store.move(unfinished, f"{path}/{name}")

@@ -6,7 +6,7 @@ manifest that says which folders make up each table::
 
     <root>/_manifests/0000000007.json
     <root>/clean/<unique id>/part-*.parquet
-    <root>/shop_alerts/<unique id>/month=2024-12/part-*.parquet
+    <root>/shop_alerts/<unique id>/month=202412/part-*.parquet
 
 Files are never changed or removed, so a reader keeps a consistent view for as long as it needs,
 and a job that dies leaves nothing that anyone reads.
@@ -24,9 +24,10 @@ from datetime import date
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tallymart.operators.groups import totals
 from tallymart.operators.merge import require_unique_keys, with_stored_values
 from tallymart.sources.folders import Folder
-from tallymart.tables import Table
+from tallymart.tables import BY_NAME, Table
 
 _MANIFESTS = "_manifests"
 _PUBLISHING = threading.Lock()
@@ -46,6 +47,10 @@ def _overlaps(folder: str, months: Collection[str | None]) -> bool:
     return _month_of(folder) in (None, *months)
 
 
+def _partitions(root: Folder, folder: str) -> list[str]:
+    return [f"{folder}/{name}" for name in root.names(folder) if "=" in name]
+
+
 class Snapshot:
     """All tables as one manifest describes them."""
 
@@ -73,7 +78,7 @@ class Snapshot:
         """
         folders = self._parts(table)
         if covering is not None:
-            months = {day.isoformat()[:7] for day in covering}
+            months = {str(day.year * 100 + day.month) for day in covering}
             folders = [folder for folder in folders if _overlaps(folder, months)]
         return self._scan(table, folders)
 
@@ -90,7 +95,7 @@ class Snapshot:
 class Draft(Snapshot):
     """Changes to any number of tables, visible to this object alone until they are published.
 
-    Each writing method returns the rows that it wrote, read back from their files.
+    Rows that a method returns are those that it wrote, read back from their files.
     """
 
     def snapshot(self) -> Snapshot:
@@ -99,6 +104,8 @@ class Draft(Snapshot):
 
     def adopt(self, table: Table, path: str) -> None:
         """Start a table from existing Parquet files, without copying or ever changing them."""
+        if self.has(table):
+            raise ValueError(f"table {table.name} already exists")
         self.manifest[table.name] = [Folder(self.spark, path).uri]
 
     def clear(self, table: Table) -> None:
@@ -142,15 +149,23 @@ class Draft(Snapshot):
         if check_keys:
             require_unique_keys(written, table.key)
 
-        months = {_month_of(folder) for folder in added}
-        touched = [folder for folder in self._parts(table) if _overlaps(folder, months)]
-        kept = [folder for folder in self._parts(table) if folder not in touched]
+        touched, kept = self._split_by(table, added)
         if touched:
             unmatched = self._scan(table, touched).join(written, list(table.key), "left_anti")
             kept += self._write(table, unmatched)
         self.manifest[table.name] = kept + added
         return written
 
+    def accumulate(self, table: Table, counts: DataFrame) -> None:
+        """Add counts to those stored under the same key, rewriting only the months concerned."""
+        added = self._write(table, counts)
+        touched, kept = self._split_by(table, added)
+        if touched:
+            sums = totals(*(column for column in table.columns if column not in table.key))
+            both = self._scan(table, touched + added)
+            added = self._write(table, both.groupBy(*table.key).agg(*sums))
+        self.manifest[table.name] = kept + added
+
     def claim_batch(self, stream: str, batch_id: int) -> bool:
         """Record that this draft applies a stream's batch; false if it was applied before."""
         entry = f"stream {stream}"
@@ -159,6 +174,12 @@ class Draft(Snapshot):
         self.manifest[entry] = batch_id
         return True
 
+    def _split_by(self, table: Table, added: list[str]) -> tuple[list[str], list[str]]:
+        """The stored folders that may share keys with the added ones, and the others."""
+        months = {_month_of(folder) for folder in added}
+        touched = [folder for folder in self._parts(table) if added and _overlaps(folder, months)]
+        return touched, [folder for folder in self._parts(table) if folder not in touched]
+
     def _add(self, table: Table, folders: list[str]) -> DataFrame:
         self.manifest[table.name] = self._parts(table) + folders
         return self._scan(table, folders)
@@ -171,11 +192,9 @@ class Draft(Snapshot):
         if table.monthly_by is None:
             typed.write.parquet(self._root.resolve(folder))
             return [folder]
-        month = F.col(table.monthly_by).cast("date").cast("string").substr(1, 7)
-        typed.withColumn("month", month).write.partitionBy("month").parquet(
-            self._root.resolve(folder)
-        )
-        return [f"{folder}/{name}" for name in self._root.names(folder) if "=" in name]
+        month = f"year({table.monthly_by}) * 100 + month({table.monthly_by}) AS month"
+        typed.selectExpr("*", month).write.partitionBy("month").parquet(self._root.resolve(folder))
+        return _partitions(self._root, folder)
 
 
 class Warehouse:
@@ -213,6 +232,24 @@ class Warehouse:
         if changes:
             self._publish(start, changes)
 
+    def unused_folders(self, keep_versions: int) -> list[str]:
+        """The table folders that none of the latest versions use, for a retention job to remove.
+
+        Ask while no job is writing, since unpublished folders count as unused.
+        """
+        latest, _ = self._latest()
+        versions = range(max(latest - keep_versions, 0) + 1, latest + 1) or [latest]
+        snapshots = [Snapshot(self.root, self._manifest(version)) for version in versions]
+        used = {
+            folder
+            for snapshot in snapshots
+            for table in BY_NAME.values()
+            for folder in snapshot.folders(table)
+        }
+        written = [f"{table}/{name}" for table in BY_NAME for name in self.root.names(table)]
+        parts = [part for folder in written for part in _partitions(self.root, folder) or [folder]]
+        return [folder for folder in map(self.root.resolve, parts) if folder not in used]
+
     def _publish(self, start: dict, changes: dict) -> None:
         with _PUBLISHING:
             while True:
@@ -229,7 +266,10 @@ class Warehouse:
         while self.root.exists(_manifest_name(version + 1)):
             version += 1
         self._version = version
-        return version, json.loads(self.root.read_text(_manifest_name(version))) if version else {}
+        return version, self._manifest(version)
+
+    def _manifest(self, version: int) -> dict:
+        return json.loads(self.root.read_text(_manifest_name(version))) if version else {}
 
 
 def _manifest_name(version: int) -> str:

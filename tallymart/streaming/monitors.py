@@ -10,7 +10,6 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
 
 from tallymart.functions.text import is_empty
-from tallymart.functions.times import hour_start
 from tallymart.operators.groups import stacked, totals
 from tallymart.operators.profiling import defect_counts
 from tallymart.plans.shops import merge_reports, rejudge_days
@@ -20,13 +19,16 @@ from tallymart.tables import SHOP_DUPLICATES, SHOP_HOURLY_QUALITY
 
 
 def count_hourly_defects(warehouse: Warehouse, raw_stream: DataFrame) -> DataStreamWriter:
-    """Keep each shop's rows, empty ids and invalid times per hour of loading."""
-    hours = raw_stream.groupBy("shop_id", hour_start("loaded_at").alias("hour_start"))
+    """Keep each shop's rows, empty ids and invalid times per hour of loading.
 
-    def apply(draft: Draft, changed_hours: DataFrame) -> None:
-        draft.merge(SHOP_HOURLY_QUALITY, changed_hours, check_keys=False)
+    Counts add up, so the stored table is all the state there is and no hour is ever closed.
+    """
+
+    def apply(draft: Draft, batch: DataFrame) -> None:
+        hours = batch.groupBy("shop_id", F.window("loaded_at", "1 hour").start.alias("hour_start"))
+        draft.accumulate(SHOP_HOURLY_QUALITY, hours.agg(*defect_counts()))
 
-    return into_warehouse(hours.agg(*defect_counts()), warehouse, "hourly_quality", apply)
+    return into_warehouse(raw_stream, warehouse, "hourly_quality", apply)
 
 
 def count_duplicates(warehouse: Warehouse, raw_stream: DataFrame) -> DataStreamWriter:

@@ -63,7 +63,7 @@ _FIGURES = {**_counts(*QUALITY_COUNTS), **dict.fromkeys(QUALITY_FLAGS, "boolean"
 
 RECORD_FIELDS = ("customer_id", "email", "created_at")
 RAW = Table("raw", {**dict.fromkeys(RECORD_FIELDS, "string"), **_ORIGIN})
-LOADED_FILES = Table("loaded_files", {"inbox_name": "string"}, ("inbox_name",))
+LOADED_FILES = Table("loaded_files", {"inbox_name": "string", **_ORIGIN}, ("inbox_name",))
 REJECTED_LINES = Table("rejected_lines", {**_ORIGIN, "line": "string", "problem": "string"})
 QUARANTINE = Table("quarantine", {**RAW.types, "id_problem": "string", "time_problem": "string"})
 
@@ -176,3 +176,5 @@ SHOP_DUPLICATES = Table(
     ("shop_id",),
 )
 INCIDENT_MODEL = Table("incident_model", {"feature": "string", "weight": "double"}, ("feature",))
+
+BY_NAME = {table.name: table for table in list(vars().values()) if isinstance(table, Table)}
