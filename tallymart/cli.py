@@ -54,6 +54,12 @@ def _adopt(warehouse: Warehouse, table: str, path: str) -> None:
         draft.adopt(BY_NAME[table], path)
 
 
+def _compact(warehouse: Warehouse, table: str) -> None:
+    """Combine the small folders of a table that is often appended to."""
+    with warehouse.draft() as draft:
+        draft.compact(BY_NAME[table])
+
+
 def _sql(warehouse: Warehouse, statement: str) -> DataFrame:
     """Run Spark SQL on the published tables."""
     snapshot = warehouse.snapshot()
@@ -114,6 +120,7 @@ def _parser() -> argparse.ArgumentParser:
     adopt.add_argument("table", choices=BY_NAME)
     adopt.add_argument("path")
     command("sql", _sql, "warehouse", "statement")
+    command("compact", _compact, "warehouse").add_argument("table", choices=BY_NAME)
     old = command("unused-folders", _unused_folders, "warehouse")
     old.add_argument("--keep-versions", type=int, default=100)
     command("query", _query, "name", "data_dir")

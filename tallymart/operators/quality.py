@@ -20,6 +20,15 @@ _FLAGS = (
     "clean_created_at_null_count > 0 AS alert_clean_created_at_null",
 )
 
+# What holds within every record whose layers were built from one another.
+_INVARIANTS = {
+    "clean_exceeds_raw": "clean_row_count <= raw_row_count - raw_duplicate_customer_id_rows",
+    "undated_exceed_invalid": "clean_created_at_null_count <= raw_created_at_invalid_count",
+    "keys_exceed_rows": "raw_duplicate_customer_id_keys <= raw_duplicate_customer_id_rows",
+    "marts_out_of_step": "mart_latest_cumulative = clean_row_count - clean_created_at_null_count",
+    "recent_exceed_total": "mart_daily_signups_sum_90d <= mart_latest_cumulative",
+}
+
 
 def raw_counts(raw: DataFrame) -> DataFrame:
     """One row: raw's rows, headers included, and those without an id or a valid time."""
@@ -118,5 +127,15 @@ def with_flags(counts: DataFrame, by: Sequence[str] = ()) -> DataFrame:
     return counts.selectExpr(*by, "run_date", *QUALITY_COUNTS, *_FLAGS)
 
 
+def contradictions(history: DataFrame, by: Sequence[str] = ()) -> DataFrame:
+    """One row per record and way in which its counts cannot all be right; nulls prove nothing.
+
+    This needs no baseline, so it finds a stale or short layer on its first day and its hundredth.
+    """
+    broken = ", ".join(f"if(NOT ({holds}), '{name}', NULL)" for name, holds in _INVARIANTS.items())
+    problems = history.selectExpr(*by, "run_date", f"explode(array({broken})) AS problem")
+    return problems.where("problem IS NOT NULL")
+
+
 def _first_recent_day(run_date: date) -> date:
     return run_date - timedelta(days=RECENT_DAYS)

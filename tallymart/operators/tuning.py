@@ -87,3 +87,22 @@ def calibrate_thresholds(history: DataFrame, quantile: float = 0.95) -> DataFram
             F.expr(percentile("rate_from_avg")).alias(f"rate_p{quantile * 100:.0f}"),
         )
     )
+
+
+def alert_accuracy(alerts: DataFrame, labels: DataFrame) -> DataFrame:
+    """Per metric, how its alerts compare with the verdicts on the shop days that have one."""
+    return (
+        alerts.join(labels, ["shop_id", "run_date"])
+        .groupBy("metric_name")
+        .agg(
+            F.count("*").alias("labelled_days"),
+            F.expr("count_if(is_anomaly AND is_incident) AS true_alerts"),
+            F.expr("count_if(is_anomaly AND NOT is_incident) AS false_alerts"),
+            F.expr("count_if(is_anomaly IS NOT TRUE AND is_incident) AS missed_incidents"),
+        )
+        .selectExpr(
+            "*",
+            "try_divide(true_alerts, true_alerts + false_alerts) AS alert_precision",
+            "try_divide(true_alerts, true_alerts + missed_incidents) AS incident_recall",
+        )
+    )

@@ -13,7 +13,7 @@ from tallymart.plans.customers import add_records, rebuild_clean
 from tallymart.plans.ingest import append_inbox, load_uploads
 from tallymart.plans.marts import derive_marts, refresh_marts, refresh_shop_marts
 from tallymart.plans.monitoring import raise_alerts, record_quality
-from tallymart.plans.shops import raise_shop_alerts, record_shop_quality
+from tallymart.plans.shops import own_settings_rule, raise_shop_alerts, record_shop_quality
 from tallymart.sources.warehouse import Warehouse
 
 DAILY_STEPS = ("load", "clean", "marts", "quality", "alerts")
@@ -56,7 +56,7 @@ def run_shops(
     run_date = run_date or business_today()
     refresh_shop_marts(warehouse)
     record_shop_quality(warehouse, run_date)
-    return raise_shop_alerts(warehouse, run_date, run_time)
+    return raise_shop_alerts(warehouse, run_date, run_time, own_settings_rule(warehouse.snapshot()))
 
 
 def run_incremental(warehouse: Warehouse, inbox: str) -> None:

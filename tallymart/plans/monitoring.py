@@ -3,7 +3,7 @@
 ``run_date`` defaults to today in Tokyo and ``run_time`` to the current UTC time.
 """
 
-from datetime import date, datetime
+from datetime import date, datetime, timedelta
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -128,14 +128,18 @@ def rebuild_monitoring(warehouse: Warehouse, run_time: datetime | None = None) -
         return store_alerts(draft, ALERTS, rule.judge(_merge_every_day(draft)), run_time)
 
 
-def update_id_sketches(warehouse: Warehouse) -> DataFrame:
-    """Sketch the ids of the load dates from the last sketched one on; returns all sketches."""
+def update_id_sketches(warehouse: Warehouse, since: date | None = None) -> DataFrame:
+    """Sketch the ids of the load dates from ``since`` on, and return all stored sketches.
+
+    The default is the last sketched date, which may have been incomplete.
+    """
     with warehouse.draft() as draft:
+        if since is None and draft.has(ID_SKETCHES):
+            since = draft.read(ID_SKETCHES).agg(F.max("load_date")).first()[0]
         raw = draft.read(RAW)
-        if draft.has(ID_SKETCHES):
-            last_complete = draft.read(ID_SKETCHES).selectExpr("max(load_date) - 1").first()[0]
-            if last_complete is not None:
-                raw = raw.where(F.col("loaded_at") >= time_literal(business_day_end(last_complete)))
+        if since is not None:
+            start = business_day_end(since - timedelta(days=1))
+            raw = raw.where(F.col("loaded_at") >= time_literal(start))
         draft.merge(ID_SKETCHES, daily_id_sketches(raw), check_keys=False)
         return draft.read(ID_SKETCHES)
 

@@ -8,11 +8,17 @@ from pyspark.sql import functions as F
 from tallymart.functions.times import business_today
 from tallymart.models import incidents
 from tallymart.operators import reports, settings
-from tallymart.operators.alerts import Rule, ThresholdRule, judge_after, judge_date
+from tallymart.operators.alerts import (
+    Rule,
+    ShopThresholdRule,
+    ThresholdRule,
+    judge_after,
+    judge_date,
+)
 from tallymart.operators.metrics import BASELINE_DAYS
 from tallymart.operators.quality import measure_shops
 from tallymart.plans.monitoring import store_alerts
-from tallymart.sources.warehouse import Draft, Warehouse
+from tallymart.sources.warehouse import Draft, Snapshot, Warehouse
 from tallymart.tables import (
     INCIDENT_MODEL,
     PER_SHOP,
@@ -62,27 +68,37 @@ def backfill_shop_alerts(
         return store_alerts(draft, SHOP_ALERTS, alerts, run_time, check_keys=False)
 
 
-def merge_reports(draft: Draft, batch: DataFrame) -> DataFrame:
+def merge_reports(
+    draft: Draft, batch: DataFrame, rule: Rule | None = None, run_time: datetime | None = None
+) -> DataFrame:
     """Merge a batch of reports into the history and return those that took effect.
 
     A stored row remembers its report, so an older report loses even if it comes in a later batch.
-    Reports that lack a shop or a date are set aside.
+    Reports that lack a shop or a date are set aside. With a ``rule``, the changed days and the
+    days whose baseline they are part of get new alerts.
     """
-    keyless = batch.where(~reports.has_full_key()).distinct()
-    draft.append(
-        REJECTED_REPORTS, keyless.join(draft.read(REJECTED_REPORTS), "report_id", "left_anti")
-    )
-    history = draft.read(SHOP_QUALITY, covering=_dates(batch))
-    winners = reports.newer_than_stored(reports.latest_reports(batch), history)
-    return draft.merge(SHOP_QUALITY, winners, check_keys=False)
-
-
-def rejudge_days(draft: Draft, changed: DataFrame, run_time: datetime | None = None) -> DataFrame:
-    """Store new alerts for changed shop days and for the days whose baseline they are part of."""
-    reach = [day + shift for day in _dates(changed) for shift in (-_REACH, _REACH)]
-    history = draft.read(SHOP_QUALITY, covering=reach)
-    alerts = judge_after(ThresholdRule(draft.read(THRESHOLDS)), history, changed, PER_SHOP)
-    return store_alerts(draft, SHOP_ALERTS, alerts, run_time, check_keys=False)
+    # The calendar bounds the number of dates. None stands for the reports without a full key.
+    distinct_dates = batch.select(F.when(reports.has_full_key(), F.col("run_date"))).distinct()
+    dates = {day for (day,) in distinct_dates.collect()}
+    if None in dates:
+        keyless = batch.where(~reports.has_full_key()).distinct()
+        known = draft.read(REJECTED_REPORTS)
+        draft.append(REJECTED_REPORTS, keyless.join(known, "report_id", "left_anti"))
+
+    reach = [day + shift for day in dates - {None} for shift in (-_REACH, _REACH)]
+    stored = draft.read(SHOP_QUALITY, covering=reach)
+    winners = reports.newer_than_stored(reports.latest_reports(batch), stored)
+    applied = draft.merge(SHOP_QUALITY, winners, check_keys=False)
+    if rule is not None:
+        alerts = judge_after(rule, draft.read(SHOP_QUALITY, covering=reach), applied, PER_SHOP)
+        store_alerts(draft, SHOP_ALERTS, alerts, run_time, check_keys=False)
+    return applied
+
+
+def own_settings_rule(tables: Snapshot) -> Rule:
+    """The live rule with each shop's stored edits over the common settings."""
+    edits = tables.read(SHOP_THRESHOLDS).where("edit_id IS NOT NULL")
+    return ShopThresholdRule(tables.read(THRESHOLDS), edits)
 
 
 def refresh_shop_settings(warehouse: Warehouse, edits: DataFrame) -> DataFrame:
@@ -103,10 +119,7 @@ def train_incident_model(warehouse: Warehouse, reviews: DataFrame, before: date)
 def score_incidents(warehouse: Warehouse, since: date) -> DataFrame:
     """Score the shop days from a date on with the stored model."""
     tables = warehouse.snapshot()
+    if not tables.has(INCIDENT_MODEL):
+        raise LookupError("no incident model has been trained yet")
     scores = incidents.incident_scores(tables.read(SHOP_QUALITY), tables.read(INCIDENT_MODEL))
     return scores.where(F.col("run_date") >= since)
-
-
-def _dates(rows: DataFrame) -> list[date]:
-    """The distinct run dates of some rows; the calendar bounds their number."""
-    return [row.run_date for row in rows.select("run_date").dropna().distinct().collect()]

@@ -12,7 +12,7 @@ from tallymart.plans.customers import rebuild_clean
 from tallymart.plans.marts import refresh_marts
 from tallymart.queries import LAST_RECORDED_DAY, UPLOAD_DAY
 from tallymart.sources.extracts import Extracts
-from tallymart.tables import QUALITY, RAW, SHOP_QUALITY
+from tallymart.tables import PER_SHOP, QUALITY, RAW, SHOP_QUALITY
 
 
 def raw_counts(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -91,3 +91,8 @@ def merge_key_conflicts(spark: SparkSession, data_dir: str) -> DataFrame:
 def missing_run_gaps(spark: SparkSession, data_dir: str) -> DataFrame:
     """Find the stretches in which a shop's quality run did not happen and no alert could fire."""
     return triage.run_gaps(Extracts(spark, data_dir).read("shop_quality_history"))
+
+
+def quality_contradictions(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Find shop days whose counts contradict each other, such as marts that lag behind clean."""
+    return quality.contradictions(Extracts(spark, data_dir).read("shop_quality_history"), PER_SHOP)

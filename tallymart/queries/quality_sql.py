@@ -132,3 +132,16 @@ MISSING_RUN_GAPS = """
         count(*)::INTEGER AS missed_days, max(run_date) = (FROM horizon) AS is_open,
         count(*) >= 3 AS loses_baseline
     FROM missed GROUP BY shop_id, gap"""
+
+_CONTRADICTIONS = {
+    "clean_exceeds_raw": "clean_row_count + raw_duplicate_customer_id_rows > raw_row_count",
+    "undated_exceed_invalid": "clean_created_at_null_count > raw_created_at_invalid_count",
+    "keys_exceed_rows": "raw_duplicate_customer_id_keys > raw_duplicate_customer_id_rows",
+    "marts_out_of_step": "mart_latest_cumulative + clean_created_at_null_count <> clean_row_count",
+    "recent_exceed_total": "mart_daily_signups_sum_90d > mart_latest_cumulative",
+}
+
+QUALITY_CONTRADICTIONS = " UNION ALL ".join(
+    f"SELECT shop_id, run_date, '{problem}' AS problem FROM shop_quality_history WHERE {test}"
+    for problem, test in _CONTRADICTIONS.items()
+)

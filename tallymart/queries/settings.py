@@ -4,11 +4,13 @@ from datetime import datetime
 
 from pyspark.sql import DataFrame, SparkSession
 
+from tallymart.models.incidents import incident_labels
 from tallymart.operators import settings, tuning
+from tallymart.operators.alerts import ThresholdRule
 from tallymart.plans.monitoring import seed_settings
 from tallymart.plans.shops import refresh_shop_settings
 from tallymart.sources.extracts import Extracts
-from tallymart.tables import SHOP_QUALITY, THRESHOLDS
+from tallymart.tables import PER_SHOP, SHOP_QUALITY, THRESHOLDS
 
 
 def thresholds_seed_merge(
@@ -51,3 +53,11 @@ def threshold_sweep(spark: SparkSession, data_dir: str) -> DataFrame:
 def threshold_calibration(spark: SparkSession, data_dir: str) -> DataFrame:
     """Propose thresholds for each shop and metric from its own history."""
     return tuning.calibrate_thresholds(Extracts(spark, data_dir).read("shop_quality_history"))
+
+
+def alert_accuracy(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Hold each metric's live alerts against operators' verdicts, to see which ones cry wolf."""
+    data = Extracts(spark, data_dir)
+    rule = ThresholdRule(data.read("alert_thresholds"))
+    alerts = rule.judge(data.read("shop_quality_history"), PER_SHOP)
+    return tuning.alert_accuracy(alerts, incident_labels(data.read("incident_reviews")))

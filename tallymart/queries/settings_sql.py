@@ -21,7 +21,8 @@ SHOP_THRESHOLDS_MERGE = f"""
         SELECT DISTINCT ON (shop_id, metric_name) * FROM threshold_edits
         WHERE metric_name IS NOT NULL ORDER BY shop_id, metric_name, updated_at DESC, edit_id DESC),
     copies AS (
-        SELECT shop_id, unnest((SELECT list(common) FROM alert_thresholds common), recursive := true)
+        SELECT shop_id,
+            unnest((SELECT list(common) FROM alert_thresholds common), recursive := true)
         FROM {_SHOPS})
     FROM copies ANTI JOIN edited USING (shop_id, metric_name) UNION ALL BY NAME FROM edited"""
 
@@ -91,3 +92,16 @@ THRESHOLD_CALIBRATION = f"""
         {_percentile_95("rate_from_avg")} AS rate_p95
     FROM {alerts_sql.changes()} WHERE metric_name <> 'mart_latest_cumulative'
     GROUP BY shop_id, metric_name HAVING observed_days > 0"""
+
+ALERT_ACCURACY = f"""
+    WITH labels AS (
+        SELECT shop_id, run_date, last(is_incident ORDER BY reviewed_at, review_id) AS is_incident
+        FROM incident_reviews WHERE is_incident IS NOT NULL GROUP BY ALL)
+    SELECT metric_name, count(*) AS labelled_days,
+        count(*) FILTER (is_anomaly AND is_incident) AS true_alerts,
+        count(*) FILTER (is_anomaly) - true_alerts AS false_alerts,
+        count(*) FILTER (is_incident) - true_alerts AS missed_incidents,
+        true_alerts / nullif(count(*) FILTER (is_anomaly), 0) AS alert_precision,
+        true_alerts / nullif(count(*) FILTER (is_incident), 0) AS incident_recall
+    FROM ({alerts_sql.ALERTS_BACKFILL_THRESHOLDS}) JOIN labels USING (shop_id, run_date)
+    GROUP BY metric_name"""

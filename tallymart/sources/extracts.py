@@ -5,7 +5,7 @@ import math
 from pyspark.sql import DataFrame, SparkSession
 
 from tallymart import tables
-from tallymart.sources import uploads
+from tallymart.sources.delivery import deliver
 from tallymart.sources.folders import scratch_path
 from tallymart.sources.warehouse import Warehouse
 from tallymart.tables import Table
@@ -38,6 +38,8 @@ _EXTRACT_OF_TABLE = {
     tables.SHOP_QUALITY.name: "shop_quality_history",
 }
 
+_FILES_PER_BATCH = 4
+
 
 class Extracts:
     """Read-only access to one data folder."""
@@ -65,19 +67,22 @@ class Extracts:
     def inbox(self) -> str:
         """A new inbox in scratch space that holds the waiting uploads as CSV files."""
         inbox = scratch_path(self.spark, "inbox")
-        uploads.deliver(self.read("customer_files"), inbox)
+        deliver(self.read("customer_files"), inbox)
         return inbox
 
     def replay(self, name: str, batches: int) -> DataFrame:
         """An extract as a stream of about this many batches.
 
         A file stream cannot split a file between batches, so an extract of too few files is
-        first spread over more. Any other is streamed from where it lies.
+        first cut into more. Any other is streamed from where it lies.
         """
         rows, folder = self.read(name), self.path(name)
-        files = len(rows.inputFiles())
-        if files < max(batches, 2):
-            folder, files = scratch_path(self.spark, "replay"), batches
-            rows.repartition(files).write.parquet(folder)
+        enough_files = batches * _FILES_PER_BATCH
+        if len(rows.inputFiles()) < enough_files:
+            folder = scratch_path(self.spark, "replay")
+            rows_per_file = math.ceil(rows.count() / enough_files)
+            rows.write.option("maxRecordsPerFile", rows_per_file).parquet(folder)
+            rows = self.spark.read.schema(SCHEMAS[name]).parquet(folder)
+        files_per_batch = math.ceil(len(rows.inputFiles()) / batches)
         reader = self.spark.readStream.schema(SCHEMAS[name])
-        return reader.option("maxFilesPerTrigger", math.ceil(files / batches)).parquet(folder)
+        return reader.option("maxFilesPerTrigger", files_per_batch).parquet(folder)

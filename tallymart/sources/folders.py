@@ -42,6 +42,11 @@ class Folder:
         """Whether there is an entry of this name."""
         return self._files.exists(self._child(name))
 
+    def move(self, name: str, new_name: str) -> None:
+        """Give an entry another name on the same file system."""
+        if not self._files.rename(self._child(name), self._child(new_name)):
+            raise OSError(f"cannot move {self.resolve(name)} to {self.resolve(new_name)}")
+
     def read_text(self, name: str) -> str:
         """The content of a small UTF-8 file."""
         stream = self._files.open(self._child(name))

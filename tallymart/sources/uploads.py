@@ -8,19 +8,13 @@ Files are read as lines and checked against the layout before the CSV parser see
 itself, that parser repairs wrong quoting and skips lines of spaces; both should be set aside.
 """
 
-import uuid
-from collections.abc import Iterable
-from functools import partial
-
-from pyarrow.fs import FileSystem
-from pyspark.sql import Column, DataFrame, DataFrameReader, Row, SparkSession
+from pyspark.sql import Column, DataFrame, DataFrameReader, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamReader
 
-from tallymart.session import runs_on_executors
-from tallymart.sources.folders import Folder
 from tallymart.tables import RECORD_FIELDS
 
+_NAME = "_metadata.file_name AS inbox_name"
 _NAME_GLOB = "*_shop*_file*.csv"
 _NAME_TIME = "yyyyMMdd'T'HHmmss[.SSSSSS]"
 
@@ -53,7 +47,7 @@ def content_lines(content: Column) -> Column:
 def list_inbox(spark: SparkSession, inbox: str) -> DataFrame:
     """The ``inbox_name`` of every upload that has content, without opening any."""
     files = spark.read.format("binaryFile").option("pathGlobFilter", _NAME_GLOB).load(str(inbox))
-    return files.selectExpr("_metadata.file_name AS inbox_name")
+    return files.selectExpr(_NAME)
 
 
 def read_lines(reader: DataFrameReader | DataStreamReader, inbox: str) -> DataFrame:
@@ -62,9 +56,14 @@ def read_lines(reader: DataFrameReader | DataStreamReader, inbox: str) -> DataFr
     The text source ends lines at LF, CRLF or CR, drops a byte order mark and splits large files.
     """
     lines = reader.option("pathGlobFilter", _NAME_GLOB).text(str(inbox))
-    return lines.selectExpr("_metadata.file_name AS inbox_name", "value AS line").where(
-        "line != ''"
-    )
+    return lines.where("value != ''").selectExpr(_NAME, "value AS line")
+
+
+def inbox_name() -> Column:
+    """The name of an upload in the inbox, from its ``uploaded_at``, ``shop_id`` and ``file_id``."""
+    # Casting keeps the time as it is, where date_format would pass it through the session's zone.
+    stamp = F.translate(F.col("uploaded_at").cast("string"), " -:", "T")
+    return F.format_string("%s_shop%s_file%s.csv", stamp, "shop_id", "file_id")
 
 
 def with_origin(names: DataFrame) -> DataFrame:
@@ -94,30 +93,3 @@ def parse_lines(lines: DataFrame) -> DataFrame:
         .withColumn("line", F.when(F.isnotnull("problem"), line))
         .select("record.*", *lines.columns, "problem")
     )
-
-
-def deliver(uploads: DataFrame, inbox: str) -> None:
-    """Write uploads that are held as table rows into the inbox, one file each.
-
-    Spark's writers cannot name files, so the executors write them through Arrow. A file gets its
-    name only once it is complete, and a retried task writes the same files again.
-    """
-    folder = Folder(uploads.sparkSession, inbox)
-    folder.make()
-    address = folder.uri.removeprefix("file:").replace("s3a://", "s3://", 1)
-
-    # Casting keeps the time as it is, where date_format would pass it through the session's zone.
-    stamp = F.translate(F.col("uploaded_at").cast("string"), " -:", "T")
-    name = F.format_string("%s_shop%d_file%d.csv", stamp, "shop_id", "file_id")
-    files = uploads.select(name, F.col("content").cast("binary"))
-    files.foreachPartition(partial(_write_files, address))
-
-
-@runs_on_executors
-def _write_files(address: str, files: Iterable[Row]) -> None:
-    store, path = FileSystem.from_uri(address)
-    for name, content in files:
-        unfinished = f"{path}/.{uuid.uuid4().hex}"
-        with store.open_output_stream(unfinished) as stream:
-            stream.write(content or b"")
-        store.move(unfinished, f"{path}/{name}")

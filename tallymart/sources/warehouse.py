@@ -166,6 +166,13 @@ class Draft(Snapshot):
             added = self._write(table, both.groupBy(*table.key).agg(*sums))
         self.manifest[table.name] = kept + added
 
+    def compact(self, table: Table, small_bytes: int = 1 << 30) -> None:
+        """Rewrite the small folders that many appends have left as one; the rows stay the same."""
+        small = [folder for folder in self._parts(table) if self._root.size(folder) < small_bytes]
+        if len(small) > 1:
+            self.manifest[table.name] = sorted(set(self._parts(table)) - set(small))
+            self.append(table, self._scan(table, small).hint("rebalance"))
+
     def claim_batch(self, stream: str, batch_id: int) -> bool:
         """Record that this draft applies a stream's batch; false if it was applied before."""
         entry = f"stream {stream}"

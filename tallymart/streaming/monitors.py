@@ -10,12 +10,13 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
 
 from tallymart.functions.text import is_empty
+from tallymart.operators.alerts import ThresholdRule
 from tallymart.operators.groups import stacked, totals
 from tallymart.operators.profiling import defect_counts
-from tallymart.plans.shops import merge_reports, rejudge_days
+from tallymart.plans.shops import merge_reports
 from tallymart.sources.warehouse import Draft, Warehouse
 from tallymart.streaming.sink import into_warehouse
-from tallymart.tables import SHOP_DUPLICATES, SHOP_HOURLY_QUALITY
+from tallymart.tables import SHOP_DUPLICATES, SHOP_HOURLY_QUALITY, THRESHOLDS
 
 
 def count_hourly_defects(warehouse: Warehouse, raw_stream: DataFrame) -> DataStreamWriter:
@@ -61,9 +62,9 @@ def count_duplicates(warehouse: Warehouse, raw_stream: DataFrame) -> DataStreamW
 def judge_reports(
     warehouse: Warehouse, report_stream: DataFrame, run_time: datetime | None = None
 ) -> DataStreamWriter:
-    """Merge quality reports into the shops' history and judge every day that they bear on."""
+    """Merge reports into the shops' history and judge their days by the common settings."""
 
     def apply(draft: Draft, reports: DataFrame) -> None:
-        rejudge_days(draft, merge_reports(draft, reports), run_time)
+        merge_reports(draft, reports, ThresholdRule(draft.read(THRESHOLDS)), run_time)
 
     return into_warehouse(report_stream, warehouse, "reports", apply)

@@ -12,13 +12,13 @@ from tallymart.sources.extracts import SCHEMAS
 from tallymart.tables import MONITORED_METRICS, QUALITY_COUNTS, QUALITY_FLAGS
 from tests.support import arrow_table
 
-IDS = [None, "", " ", "　", "\t ", "NULL", "c1", " C1", "C1 ", "É1", "é1", "𠮷", "ｱ"]
+IDS = [None, "", " ", "\u3000", "\t\u00a0", "NULL", "c1", " C1", "C1\u2003", "É1", "é1", "𠮷", "ｱ"]
 IDS += [f"C{number}" for number in range(150)]
 EMAILS = [None, "", " ", "none@example.com", " NONE@example.com\u0085", "𠮷@x.test", "ｱ@x.test"]
 BAD_TIMES = [
     None,
     "",
-    "　",
+    "\u3000",
     "created_at",
     " CREATED_AT",
     "2024-02-30 10:00:00",
@@ -35,11 +35,12 @@ EDGE_TIMES = [
     "2024-03-10 02:30:00",
     "2024-11-03 01:30:00",
     "2024-9-30 14:59:59",
-    "\t2024-09-30 15:0:0 ",
+    "\t2024-09-30 15:0:0\u00a0",
     "2024-10-01 14:59:59",
     "2024-10-01 15:00:00",
     "2024-02-29 23:00:00\n",
 ]
+ODD_LINES = ["", " ", "a,b", "a,b,c,d", 'a,"b,c', 'a,b"b,c', '"a""","b,c",""', ",,", "#,\\,\0"]
 METRICS = [*MONITORED_METRICS, "Raw_Row_Count", "raw_row_count ", "raw_duplicate_customer_id_keys"]
 LAST_DAY = date(2024, 12, 31)
 
@@ -98,15 +99,14 @@ class _Maker(random.Random):
             return self.choice([value or "", value or "", quoted])
 
         def line():
-            odd = ["", " ", "a,b", "a,b,c,d", 'a,"b,c', 'a,b"b,c', '"a""","b,c",""', ",,", "#,\\,\0"]
-            return self.choice([self.choice(odd), *[",".join(map(field, self.record()))] * 3])
+            return self.choice([self.choice(ODD_LINES), *[",".join(map(field, self.record()))] * 3])
 
         def content():
             headers = ["customer_id,email,created_at", ' EMAIL,"customer_id",created_at', "a;b;c"]
             lines = [self.choice(headers), *(line() for _ in range(self.randrange(12)))]
-            return self.choice(["", "﻿"]) + self.choice(["\n", "\r\n", "\r"]).join(lines)
+            return self.choice(["", "\ufeff"]) + self.choice(["\n", "\r\n", "\r"]).join(lines)
 
-        contents = [None, "", "﻿", "\n\r\n", "﻿﻿a,b,c\n﻿d,e,f"]
+        contents = [None, "", "\ufeff", "\n\r\n", "\ufeff\ufeffa,b,c\n\ufeffd,e,f"]
         contents += [content() for _ in range(12)] * 2
         return [
             (file_id, self.randrange(-1, 4), "members.csv", self.instant(2), text)

@@ -11,12 +11,14 @@ from tests.awkward import write_awkward_folder
 @pytest.fixture(scope="session")
 def spark(tmp_path_factory):
     """A session in a zone with summer time, since no result may depend on the zone."""
+    mounted = tmp_path_factory.mktemp("mounted").as_uri()
     session = (
         session_builder()
         .master("local[*]")
         .config("spark.sql.shuffle.partitions", "8")
         .config("spark.sql.session.timeZone", "America/New_York")
         .config("spark.checkpoint.dir", str(tmp_path_factory.mktemp("shared")))
+        .config("spark.hadoop.fs.viewfs.mounttable.cluster.link./data", mounted)
         .getOrCreate()
     )
     session.sparkContext.setLogLevel("OFF")

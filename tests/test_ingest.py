@@ -4,8 +4,12 @@ import csv
 import random
 
 from tallymart.plans.ingest import load_uploads
+from tallymart.queries import raw_sql
+from tallymart.sources.delivery import deliver
+from tallymart.sources.extracts import Extracts
+from tallymart.sources.warehouse import Warehouse
 from tallymart.tables import LOADED_FILES, RAW, RECORD_FIELDS, REJECTED_LINES
-from tests.support import at, bag, upload
+from tests.support import at, bag, run_sql, upload
 
 
 def test_good_lines_load_unchanged_and_bad_ones_are_set_aside(warehouse, inbox):
@@ -26,7 +30,7 @@ def test_good_lines_load_unchanged_and_bad_ones_are_set_aside(warehouse, inbox):
 
 def test_whatever_a_csv_writer_writes_comes_back(warehouse, inbox):
     chance = random.Random(3)
-    letters = ['"', '"', ",", " ", "\t", "\\", "\0", "#", "'", "a", "é", "😀", "\u2028", "\ufeff"]
+    letters = "\"\", \t\\\0#'aé😀\u2028\ufeff"
     records = [("first", "line", '"x' * 100_000)] + [
         tuple("".join(chance.choices(letters, k=chance.randrange(5))) for _ in range(3))
         for _ in range(5_000)
@@ -51,3 +55,10 @@ def test_each_file_loads_once_even_if_it_lands_late(warehouse, inbox):
     assert bag(load_uploads(warehouse, inbox), "file_id") == bag([(2,)])
     assert bag(warehouse.read(RAW), "file_id") == bag([(1,), (2,)])
     assert bag(warehouse.read(LOADED_FILES), "file_id") == bag([(1,), (2,), (3,)])
+
+
+def test_a_file_system_that_only_hadoop_knows(spark, awkward_dir):
+    deliver(Extracts(spark, awkward_dir).read("customer_files"), "viewfs://cluster/data/inbox")
+    warehouse = Warehouse(spark, "viewfs://cluster/data/warehouse")
+    loaded = load_uploads(warehouse, "viewfs://cluster/data/inbox")
+    assert bag(loaded) == bag(run_sql(raw_sql.RAW_CSV_LOAD, awkward_dir))

@@ -2,6 +2,7 @@
 
 import importlib
 import inspect
+from concurrent.futures import ThreadPoolExecutor
 
 import pytest
 
@@ -20,36 +21,42 @@ def _stated_queries():
 
 
 STATED = dict(_stated_queries())
+ON_EMPTY_TABLES = (
+    "daily_run_restart",
+    "identity_clusters",
+    "missed_runs_catch_up",
+    "quality_daily",
+    "shop_quality_daily",
+    "stream_csv_ingest",
+    "stream_shop_alerts",
+)
+CASES = [(name, data) for data in ("sample", "awkward") for name in STATED]
+CASES += [(name, "empty") for name in ON_EMPTY_TABLES]
 
 
-def check(spark, name, data_dir):
-    query, statement = STATED[name]
-    actual, expected = query(spark, str(data_dir)).toArrow(), run_sql(statement, data_dir)
-    assert actual.schema.names == expected.schema.names
-    assert actual.schema.types == expected.schema.types
-    assert bag(actual) == bag(expected)
+@pytest.fixture(scope="module")
+def folders(data_root, awkward_dir, empty_dir):
+    return {"sample": str(data_root / "sf0.01"), "awkward": awkward_dir, "empty": empty_dir}
 
 
-@pytest.mark.parametrize("name", STATED)
-def test_sample_data(spark, data_root, name):
-    check(spark, name, data_root / "sf0.001")
+@pytest.fixture(scope="module")
+def running(request, spark, folders):
+    """The selected cases, started several at a time since one alone leaves most cores idle."""
 
+    def run(name, data):
+        query, _ = STATED[name]
+        return query(spark, folders[data]).toArrow()
 
-@pytest.mark.parametrize("name", STATED)
-def test_awkward_data(spark, awkward_dir, name):
-    check(spark, name, awkward_dir)
+    selected = [item.callspec.params for item in request.session.items if item.path == request.path]
+    pool = ThreadPoolExecutor(6)
+    yield {(case["name"], case["data"]): pool.submit(run, **case) for case in selected}
+    pool.shutdown(cancel_futures=True)
 
 
-@pytest.mark.parametrize(
-    "name",
-    [
-        "daily_run_restart",
-        "identity_clusters",
-        "missed_runs_catch_up",
-        "quality_daily",
-        "shop_quality_daily",
-        "stream_csv_ingest",
-    ],
-)
-def test_empty_tables(spark, empty_dir, name):
-    check(spark, name, empty_dir)
+@pytest.mark.parametrize(("name", "data"), CASES)
+def test_query_matches_its_statement(running, folders, name, data):
+    _, statement = STATED[name]
+    actual, expected = running[name, data].result(), run_sql(statement, folders[data])
+    assert actual.schema.names == expected.schema.names
+    assert actual.schema.types == expected.schema.types
+    assert bag(actual) == bag(expected)
