@@ -4,8 +4,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tallymart.operators.calendar import in_order, with_moving_medians
-from tallymart.operators.reports import SHOP_DAY
-from tallymart.tables import MONITORED_METRICS, PER_SHOP
+from tallymart.tables import MONITORED_METRICS, PER_SHOP, SHOP_DAY
 
 # Added to a count before taking its logarithm, so that going from 1 to 2 is not a doubling.
 _SMALL_COUNT = 10

@@ -9,50 +9,49 @@ adds up to enough: as a ``shift`` if one step made most of it, otherwise as a ``
 """
 
 import math
+from collections.abc import Callable
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tallymart.models.deviations import log_level
 from tallymart.operators.calendar import in_order, with_moving_medians
 from tallymart.operators.metrics import per_metric
-from tallymart.operators.reports import SHOP_DAY
-from tallymart.tables import MONITORED_METRICS, PER_SHOP
+from tallymart.tables import MONITORED_METRICS, PER_SHOP, SHOP_DAY, SHOP_METRIC
 
-_HALF_SPAN = 7
-# Unexplained movement below this per span neither starts nor continues a stretch.
+_WEEK = 7
+# Unexplained movement below this per fortnight neither starts nor continues a stretch.
 _SLACK = 0.02
 # The metric that says how much a shop has grown.
 _SIZE = "raw_row_count"
 
-_SERIES = ["shop_id", "metric_name"]
-
 
 def level_shifts(history: DataFrame, least_change: float = 0.15) -> DataFrame:
     """One row per shift or drift whose unexplained part is at least this share of the level.
 
-    A shift starts and ends on the day of its step. It is found about a week later, once it lasts.
+    A shift starts and ends on the day of its step. It is found a week later, once it has lasted.
     """
     stretches = (
-        _stretch_days(_unexplained_moves(history))
-        .groupBy(*_SERIES, "sign", "stretch")
+        _stretch_days(_unexplained_moves(_levels(history)))
+        .groupBy(*SHOP_METRIC, "sign", "stretch")
         .agg(
+            F.count("*").alias("runs"),
             F.min("run_date").alias("first_day"),
             F.max("run_date").alias("last_day"),
             F.min_by("behind", "run_date").alias("level_before"),
             F.max_by("ahead", "run_date").alias("level_after"),
-            # A change shows on every day of a span, so their sum counts it that many times.
-            F.expr(f"greatest(abs(sum(excess)) / {2 * _HALF_SPAN}, max(abs(excess))) AS amount"),
+            # A change shows on every day of a fortnight, so their sum counts it that many times.
+            F.expr(f"greatest(abs(sum(excess)) / {2 * _WEEK}, max(abs(excess))) AS amount"),
             F.expr("max(struct(sign * step AS size, run_date)) AS step"),
         )
     )
     beyond_chance = "amount * sqrt(greatest(level_before, level_after)) >= 2"
     return (
-        stretches.where(F.col("amount") >= math.log1p(least_change))
+        stretches.where((F.col("amount") >= math.log1p(least_change)) & (F.col("runs") > _WEEK))
         .where(beyond_chance)
         .withColumn("is_shift", F.expr("step.size >= amount / 2"))
         .selectExpr(
-            *_SERIES,
+            *SHOP_METRIC,
             "if(is_shift, 'shift', 'drift') AS kind",
             "if(sign > 0, 'up', 'down') AS direction",
             "if(is_shift, step.run_date, first_day) AS start_date",
@@ -64,32 +63,36 @@ def level_shifts(history: DataFrame, least_change: float = 0.15) -> DataFrame:
     )
 
 
-def _unexplained_moves(history: DataFrame) -> DataFrame:
-    """Per day and metric: the levels on both sides, the unexplained ``excess``, the day's step."""
+def _levels(history: DataFrame) -> DataFrame:
+    """Per day and metric, its level on that day, on the run before and a week to either side."""
     runs = in_order("run_date", PER_SHOP)
-    around = runs.rowsBetween(-_HALF_SPAN, _HALF_SPAN)
-    smoothed = with_moving_medians(history, MONITORED_METRICS, around)
+    smoothed = with_moving_medians(history, MONITORED_METRICS, runs.rowsBetween(-_WEEK, _WEEK))
 
-    def level(offset: int):
+    def level(offset: int) -> Callable[[str], Column]:
         return lambda metric: F.lead(f"{metric}_median", offset).over(runs)
 
-    levels = per_metric(
-        smoothed,
-        SHOP_DAY,
-        behind=level(-_HALF_SPAN),
-        yesterday=level(-1),
-        today=level(0),
-        ahead=level(_HALF_SPAN),
-    ).dropna(subset=["behind", "ahead"])
-
-    size_move = F.when(F.col("metric_name") == _SIZE, F.col("move"))
-    usual_growth = F.median(size_move).over(Window.partitionBy("shop_id"))
-    actual_growth = F.max(size_move).over(Window.partitionBy(SHOP_DAY))
+    offsets = {"behind": -_WEEK, "yesterday": -1, "today": 0, "ahead": _WEEK}
+    measures = {name: level(offset) for name, offset in offsets.items()}
+    return per_metric(smoothed, SHOP_DAY, **measures).dropna(subset=["behind", "ahead"])
+
+
+def _unexplained_moves(levels: DataFrame) -> DataFrame:
+    """Add the fortnight's ``excess`` over normal growth, and the day's own ``step``.
+
+    Normal is the shop's usual gain in rows or, for all other metrics, its actual gain if larger.
+    """
+    is_size = F.col("metric_name") == _SIZE
+    gain = F.when(is_size, F.expr("ahead - behind"))
+    shop, shop_day = Window.partitionBy("shop_id"), Window.partitionBy(SHOP_DAY)
+    usual_move = F.when(is_size, log_level("behind + usual_gain") - log_level("behind"))
     allowed = F.greatest(
-        usual_growth, F.when(F.col("metric_name") != _SIZE, actual_growth), F.lit(0.0)
+        F.max(usual_move).over(shop_day),
+        F.when(~is_size, F.max(F.when(is_size, F.col("move"))).over(shop_day)),
+        F.lit(0.0),
     )
     return (
-        levels.withColumn("move", log_level("ahead") - log_level("behind"))
+        levels.withColumn("usual_gain", F.median(gain).over(shop))
+        .withColumn("move", log_level("ahead") - log_level("behind"))
         .withColumn("allowed", allowed)
         .withColumn("excess", F.expr("if(move < 0, move, greatest(move - allowed, 0))"))
         .withColumn("step", log_level("today") - log_level("yesterday"))
@@ -98,7 +101,7 @@ def _unexplained_moves(history: DataFrame) -> DataFrame:
 
 def _stretch_days(moves: DataFrame) -> DataFrame:
     """The days with unexplained movement, numbered by the stretch that they belong to."""
-    days = in_order("run_date", _SERIES)
+    days = in_order("run_date", SHOP_METRIC)
     return (
         moves.withColumn("sign", F.expr(f"if(abs(excess) >= {_SLACK}, sign(excess), 0)"))
         .withColumn("turns", F.col("sign") != F.lag("sign").over(days))

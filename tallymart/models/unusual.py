@@ -4,8 +4,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from tallymart.models.deviations import deviations
-from tallymart.operators.reports import SHOP_DAY
-from tallymart.tables import MONITORED_METRICS
+from tallymart.tables import MONITORED_METRICS, SHOP_DAY
 
 # Added to every spread, so that a metric that never moved doesn't make its first move infinite.
 _LEAST_SPREAD = 0.002

@@ -129,12 +129,6 @@ def apply_settings(baselines: DataFrame) -> DataFrame:
     return _with_flags(baselines, *_spike_and_drop("avg_3d", "prev_value", settle_rate=True))
 
 
-def would_alert(mean: str, previous: str) -> str:
-    """SQL for whether the live rule finds an anomaly, were these two columns the baselines."""
-    spike, drop = _spike_and_drop(mean, previous, settle_rate=True)
-    return f"({spike} OR {drop}) IS TRUE"
-
-
 def _apply_limits(baselines: DataFrame, baseline: str, previous: str, limits: Limits) -> DataFrame:
     """Flag by fixed limits. These rules record the row-count limits whichever pair applied."""
     is_row = F.col("metric_type") == ROW

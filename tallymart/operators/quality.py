@@ -3,7 +3,7 @@
 from collections.abc import Sequence
 from datetime import date, timedelta
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tallymart.functions.text import is_empty
@@ -11,7 +11,16 @@ from tallymart.functions.times import business_date, parse_time
 from tallymart.operators.clean import is_record
 from tallymart.operators.groups import stacked
 from tallymart.operators.marts import RECENT_DAYS
-from tallymart.tables import QUALITY_COUNTS
+from tallymart.tables import PER_SHOP, QUALITY_COUNTS
+
+# Raw's counts from one summary per id. Surplus rows are null, not 0, where there is no id at all.
+_RAW_FIGURES = (
+    "coalesce(sum(raw_rows), 0) AS raw_row_count",
+    "coalesce(sum(raw_rows) FILTER (WHERE no_id), 0) AS customer_id_empty_count",
+    "coalesce(sum(raw_rows - valid_rows), 0) AS raw_created_at_invalid_count",
+    "count_if(NOT no_id AND raw_rows > 1) AS raw_duplicate_customer_id_keys",
+    "sum(raw_rows - 1) FILTER (WHERE NOT no_id) AS raw_duplicate_customer_id_rows",
+)
 
 _FLAGS = (
     "raw_row_count = 0 AS alert_raw_zero",
@@ -30,28 +39,26 @@ _INVARIANTS = {
 }
 
 
-def raw_counts(raw: DataFrame) -> DataFrame:
-    """One row: raw's rows, headers included, and those without an id or a valid time."""
-    return raw.agg(
-        F.count("*").alias("raw_row_count"),
-        F.count_if(is_empty("customer_id")).alias("customer_id_empty_count"),
-        (F.count("*") - F.count(parse_time("created_at"))).alias("raw_created_at_invalid_count"),
-    )
-
-
-def duplicate_counts(raw: DataFrame) -> DataFrame:
-    """One row: the ids with several raw rows, and their surplus rows (null without any id)."""
+def id_summaries(raw: DataFrame, by: Sequence[Column | str] = ()) -> DataFrame:
+    """Per id, all that the counts need: its rows, whether it reaches clean, its signup date."""
     return (
-        raw.where(~is_empty("customer_id"))
-        .groupBy("customer_id")
-        .count()
-        .selectExpr(
-            "count_if(count > 1) AS raw_duplicate_customer_id_keys",
-            "sum(count - 1) AS raw_duplicate_customer_id_rows",
+        raw.withColumn("time", parse_time("created_at"))
+        .groupBy("customer_id", *by)
+        .agg(
+            F.count("*").alias("raw_rows"),
+            F.count("time").alias("valid_rows"),
+            F.bool_or(is_record()).alias("has_record"),
+            business_date(F.max("time")).alias("signup_date"),
         )
+        .withColumn("no_id", is_empty("customer_id"))
     )
 
 
+def raw_counts(raw: DataFrame) -> DataFrame:
+    """One row from one scan: raw's rows, headers included, its defects and its duplicates."""
+    return id_summaries(raw).selectExpr(*_RAW_FIGURES)
+
+
 def clean_counts(clean: DataFrame) -> DataFrame:
     """One row: the customers, and those without an id or a time."""
     return clean.agg(
@@ -80,10 +87,7 @@ def measure_layers(
     The layers' counts are stacked and added up, so empty ids count in raw and again in clean.
     """
     counts = stacked(
-        raw_counts(raw),
-        duplicate_counts(raw),
-        clean_counts(clean),
-        mart_counts(daily, cumulative, run_date),
+        raw_counts(raw), clean_counts(clean), mart_counts(daily, cumulative, run_date)
     ).selectExpr(*(f"sum({name}) AS {name}" for name in QUALITY_COUNTS))
     return with_flags(counts.withColumn("run_date", F.lit(run_date)))
 
@@ -94,32 +98,23 @@ def measure_shops(raw: DataFrame, known_shops: DataFrame, run_date: date) -> Dat
     One summary per shop and id stands in for the shop's clean table and marts. Shops among
     ``known_shops`` that sent nothing get the record of empty layers.
     """
-    ids = (
-        raw.withColumn("time", parse_time("created_at"))
-        .groupBy("shop_id", "customer_id")
-        .agg(
-            F.count("*").alias("raw_rows"),
-            F.count("time").alias("valid_rows"),
-            F.bool_or(is_record()).alias("in_clean"),
-            business_date(F.max("time")).alias("signup_date"),
-        )
-        .withColumn("no_id", is_empty("customer_id"))
-        .withColumn("is_recent", F.col("signup_date") >= _first_recent_day(run_date))
+    ids = id_summaries(raw, PER_SHOP).withColumn(
+        "is_recent", F.col("signup_date") >= _first_recent_day(run_date)
     )
-    figures = (
-        "coalesce(sum(raw_rows), 0) AS raw_row_count",
-        "count_if(in_clean) AS clean_row_count",
-        "coalesce(sum(raw_rows - valid_rows), 0) AS raw_created_at_invalid_count",
-        "count_if(in_clean AND signup_date IS NULL) AS clean_created_at_null_count",
-        "sum(if(no_id, raw_rows, 0)) + count_if(no_id AND in_clean) AS customer_id_empty_count",
-        "count_if(NOT no_id AND raw_rows > 1) AS raw_duplicate_customer_id_keys",
-        "sum(raw_rows - 1) FILTER (WHERE NOT no_id) AS raw_duplicate_customer_id_rows",
+    later_layers = (
+        "count_if(has_record) AS clean_row_count",
+        "count_if(has_record AND no_id) AS clean_empty_ids",
+        "count_if(has_record AND signup_date IS NULL) AS clean_created_at_null_count",
         "count_if(is_recent) AS mart_daily_signups_sum_90d",
         "count(signup_date) AS mart_latest_cumulative",
     )
-    shops = stacked(ids, known_shops.select("shop_id")).groupBy("shop_id")
-    counts = shops.agg(*map(F.expr, figures)).withColumn("run_date", F.lit(run_date))
-    return with_flags(counts, ["shop_id"])
+    counts = (
+        stacked(ids, known_shops.select("shop_id"))
+        .groupBy("shop_id")
+        .agg(*map(F.expr, _RAW_FIGURES + later_layers))
+        .withColumn("customer_id_empty_count", F.expr("customer_id_empty_count + clean_empty_ids"))
+    )
+    return with_flags(counts.withColumn("run_date", F.lit(run_date)), PER_SHOP)
 
 
 def with_flags(counts: DataFrame, by: Sequence[str] = ()) -> DataFrame:

@@ -9,13 +9,11 @@ no more rows to its window than the calendar has days.
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from tallymart.functions.text import is_empty
-from tallymart.functions.times import business_date, parse_time
+from tallymart.functions.times import business_date
 from tallymart.operators.calendar import fill_days, in_order
-from tallymart.operators.clean import is_record
 from tallymart.operators.groups import totals
 from tallymart.operators.marts import RECENT_DAYS, net_moves
-from tallymart.operators.quality import with_flags
+from tallymart.operators.quality import id_summaries, with_flags
 from tallymart.tables import QUALITY_COUNTS
 
 # By how much the loads of one id on one day change each count. Signups of the last 90 days also
@@ -36,22 +34,15 @@ def _id_days(raw: DataFrame) -> DataFrame:
     """Per id and load date: what arrived, and the id's state before (old) and after (new)."""
     earlier = in_order("load_date", ["customer_id"]).rowsBetween(Window.unboundedPreceding, -1)
     return (
-        raw.withColumn("time", parse_time("created_at"))
-        .groupBy("customer_id", business_date("loaded_at").alias("load_date"))
-        .agg(
-            F.count("*").alias("raw_rows"),
-            F.count("time").alias("valid_rows"),
-            F.bool_or(is_record()).alias("has_record"),
-            business_date(F.max("time")).alias("latest_date"),
-        )
+        id_summaries(raw, [business_date("loaded_at").alias("load_date")])
         .withColumns(
             {
                 "old_rows": F.coalesce(F.sum("raw_rows").over(earlier), F.lit(0)),
                 "had_record": F.max("has_record").over(earlier),
-                "old_date": F.max("latest_date").over(earlier),
+                "old_date": F.max("signup_date").over(earlier),
             }
         )
-        .withColumn("new_date", F.greatest("old_date", "latest_date"))
+        .withColumn("new_date", F.greatest("old_date", "signup_date"))
     )
 
 
@@ -82,7 +73,6 @@ def quality_by_day(raw: DataFrame) -> DataFrame:
                  old_expiry, false, 1) AS (run_date, is_load, mart_daily_signups_sum_90d)"""
     deltas = (
         _id_days(raw)
-        .withColumn("no_id", is_empty("customer_id"))
         .selectExpr(
             "*",
             "int(has_record IS TRUE AND had_record IS NOT TRUE) AS enters_clean",

@@ -4,9 +4,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tallymart.operators.groups import first_per_group
-from tallymart.tables import QUALITY_COUNTS
-
-SHOP_DAY = ["shop_id", "run_date"]
+from tallymart.tables import QUALITY_COUNTS, SHOP_DAY
 
 
 def has_full_key() -> Column:

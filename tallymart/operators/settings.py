@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 from tallymart.functions.times import business_date, time_literal
 from tallymart.operators.calendar import in_order
 from tallymart.operators.groups import first_per_group, stacked
-from tallymart.tables import MONITORED_METRICS, SHOP_THRESHOLDS
+from tallymart.tables import MONITORED_METRICS, SHOP_METRIC, SHOP_THRESHOLDS
 
 ROW = "row"
 ERROR_OR_KPI = "error_or_kpi"
@@ -28,7 +28,6 @@ DEFAULTS = (
 )
 
 _SETTING = ("metric_name", "metric_type", "threshold_abs", "threshold_rate")
-_SHOP_METRIC = ["shop_id", "metric_name"]
 
 
 def default_settings(spark: SparkSession, run_time: datetime) -> DataFrame:
@@ -69,7 +68,7 @@ def shop_settings(shops: DataFrame, edits: DataFrame, common: DataFrame) -> Data
     )
     candidates = stacked(copies, edits.where("metric_name IS NOT NULL"))
     edits_first = [F.isnull("edit_id"), *_latest_edit_first()]
-    return first_per_group(candidates, _SHOP_METRIC, edits_first).select(SHOP_THRESHOLDS.columns)
+    return first_per_group(candidates, SHOP_METRIC, edits_first).select(SHOP_THRESHOLDS.columns)
 
 
 def with_settings_in_force(days: DataFrame, edits: DataFrame, common: DataFrame) -> DataFrame:
@@ -83,14 +82,14 @@ def with_settings_in_force(days: DataFrame, edits: DataFrame, common: DataFrame)
         "run_date", business_date("updated_at")
     )
     daily_edits = first_per_group(
-        dated_edits, [*_SHOP_METRIC, "run_date"], _latest_edit_first()
-    ).select(*_SHOP_METRIC, "run_date", setting.alias("edit"))
+        dated_edits, [*SHOP_METRIC, "run_date"], _latest_edit_first()
+    ).select(*SHOP_METRIC, "run_date", setting.alias("edit"))
     fallbacks = (
         active_settings(common)
         .selectExpr("*", "true AS is_enabled", "bigint(NULL) AS edit_id")
         .select("metric_name", setting.alias("fallback"))
     )
-    latest_edit = F.last("edit", ignorenulls=True).over(in_order("run_date", _SHOP_METRIC))
+    latest_edit = F.last("edit", ignorenulls=True).over(in_order("run_date", SHOP_METRIC))
     return (
         stacked(days, daily_edits)
         .withColumn("own", latest_edit)
@@ -124,7 +123,7 @@ def setting_problems(shops: DataFrame, settings: DataFrame) -> DataFrame:
         settings.selectExpr(
             "*", "true AS is_set", f"NOT metric_type <=> '{CUMULATIVE}' AS needs_thresholds"
         )
-        .join(expected, _SHOP_METRIC, "full")
-        .selectExpr(*_SHOP_METRIC, f"explode({problems}) AS problem")
+        .join(expected, SHOP_METRIC, "full")
+        .selectExpr(*SHOP_METRIC, f"explode({problems}) AS problem")
         .where("problem IS NOT NULL")
     )

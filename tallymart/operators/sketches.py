@@ -1,36 +1,36 @@
 """Estimates that shuffle small, mergeable sketches instead of all ids or delays."""
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tallymart.functions.text import is_empty
 from tallymart.functions.times import business_date, parse_time, seconds_between
 from tallymart.operators.calendar import in_order
 
+_TASKS_PER_MERGE = 1_000
+
 # 2**14 HyperLogLog registers give a standard error of 0.8%.
 _REGISTER_BITS = 14
 
 # A frequent-items sketch of this size overcounts by at most 0.022% of the rows, and never
-# undercounts. So few ids can reach the hot share that the longest list below holds them all.
+# undercounts. So few ids can reach the hot share that a list of this length holds them all.
 HOT_SHARE = 0.001
 _TRACKED_IDS = 10_000
 _LISTED_IDS = 2_000
-_MERGE_GROUPS = 512
 
-# The rank of a reported quantile is off by at most one in this many rows.
-_QUANTILE_ACCURACY = 2_000
+# A KLL sketch of this size misses a quantile's rank by less than 0.1% in 99 cases of 100.
+_QUANTILE_SKETCH_SIZE = 3_000
 
 
 def daily_id_sketches(raw: DataFrame) -> DataFrame:
     """Per load date, the number of rows with an id and a sketch of those ids."""
-    return (
-        raw.where(~is_empty("customer_id"))
-        .groupBy(business_date("loaded_at").alias("load_date"))
-        .agg(
-            F.count("*").alias("id_rows"),
-            F.hll_sketch_agg("customer_id", _REGISTER_BITS).alias("sketch"),
-        )
-    )
+    return _sketch(
+        raw.where(~is_empty("customer_id")),
+        key=business_date("loaded_at"),
+        value=F.col("customer_id"),
+        build=f"hll_sketch_agg(value, {_REGISTER_BITS})",
+        merge="hll_union_agg(sketch)",
+    ).toDF("load_date", "id_rows", "sketch")
 
 
 def distinct_id_estimates(sketches: DataFrame) -> DataFrame:
@@ -46,50 +46,48 @@ def distinct_id_estimates(sketches: DataFrame) -> DataFrame:
 
 
 def hot_ids(raw: DataFrame) -> DataFrame:
-    """Every id that holds 0.1% of the rows with an id, and perhaps some just below that.
-
-    The tasks' sketches are merged in two levels, so the last merge is small on any cluster.
-    """
-    sketches = (
-        raw.where(~is_empty("customer_id"))
-        .withColumn("merge_group", F.spark_partition_id() % _MERGE_GROUPS)
-        .groupBy("merge_group")
-        .agg(
-            F.count("*").alias("id_rows"),
-            F.expr(f"approx_top_k_accumulate(customer_id, {_TRACKED_IDS}) AS sketch"),
-        )
-    )
-    # Combining no sketches at all is an error; under a constant key it gives no row instead.
-    return (
-        sketches.groupBy(F.lit("all"))
-        .agg(
-            F.sum("id_rows").alias("total_rows"),
-            F.expr(f"approx_top_k_combine(sketch, {_TRACKED_IDS}) AS sketch"),
-        )
-        .selectExpr(
-            f"inline(approx_top_k_estimate(sketch, {_LISTED_IDS})) (customer_id, estimated_rows)",
-            "total_rows",
-        )
-        .where(f"estimated_rows >= {HOT_SHARE} * total_rows")
+    """Every id that holds 0.1% of the rows with an id, and perhaps some just below that."""
+    sketch = _sketch(
+        raw.where(~is_empty("customer_id")),
+        key=F.lit("all"),
+        value=F.col("customer_id"),
+        build=f"approx_top_k_accumulate(value, {_TRACKED_IDS})",
+        merge=f"approx_top_k_combine(sketch, {_TRACKED_IDS})",
     )
+    return sketch.selectExpr(
+        f"inline(approx_top_k_estimate(sketch, {_LISTED_IDS})) AS (customer_id, estimated_rows)",
+        "row_count AS total_rows",
+    ).where(f"estimated_rows >= {HOT_SHARE} * total_rows")
 
 
 def load_delay_quantiles(raw: DataFrame) -> DataFrame:
     """Per shop, the median, 90th and 99th percentile of the seconds from record time to load."""
-    delay = seconds_between(parse_time("created_at"), F.col("loaded_at"))
+    sketches = _sketch(
+        raw,
+        key=F.col("shop_id"),
+        value=seconds_between(parse_time("created_at"), F.col("loaded_at")),
+        build=f"kll_sketch_agg_bigint(value, {_QUANTILE_SKETCH_SIZE})",
+        merge=f"kll_merge_agg_bigint(sketch, {_QUANTILE_SKETCH_SIZE})",
+    )
+    quantiles = (
+        f"kll_sketch_get_quantile_bigint(sketch, {percent} / 100) AS p{percent}_seconds"
+        for percent in (50, 90, 99)
+    )
+    return sketches.selectExpr("key AS shop_id", "row_count", *quantiles)
+
+
+def _sketch(rows: DataFrame, key: Column, value: Column, build: str, merge: str) -> DataFrame:
+    """For each ``key`` with non-null values: their ``row_count`` and their ``sketch``.
+
+    Every task makes a sketch of a dominant key. Merging them in two levels keeps the hundreds of
+    thousands of a large scan from all meeting in one task.
+    """
+    neighbours = F.expr(f"spark_partition_id() DIV {_TASKS_PER_MERGE} AS neighbours")
     return (
-        raw.select("shop_id", delay.alias("delay"))
-        .groupBy("shop_id")
-        .agg(
-            F.count("delay").alias("row_count"),
-            F.percentile_approx("delay", [0.5, 0.9, 0.99], _QUANTILE_ACCURACY).alias("quantiles"),
-        )
+        rows.select(key.alias("key"), value.alias("value"), neighbours)
+        .groupBy("key", "neighbours")
+        .agg(F.count("value").alias("row_count"), F.expr(build).alias("sketch"))
         .where("row_count > 0")
-        .selectExpr(
-            "shop_id",
-            "row_count",
-            "quantiles[0] AS p50_seconds",
-            "quantiles[1] AS p90_seconds",
-            "quantiles[2] AS p99_seconds",
-        )
+        .groupBy("key")
+        .agg(F.sum("row_count").alias("row_count"), F.expr(merge).alias("sketch"))
     )

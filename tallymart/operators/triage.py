@@ -7,21 +7,19 @@ from tallymart.operators.alerts import Rule, judge_after
 from tallymart.operators.calendar import in_order
 from tallymart.operators.groups import stacked
 from tallymart.operators.metrics import BASELINE_DAYS
-from tallymart.operators.reports import SHOP_DAY, latest_reports, with_reports
-from tallymart.tables import PER_SHOP
-
-_SERIES = ["shop_id", "metric_name"]
+from tallymart.operators.reports import latest_reports, with_reports
+from tallymart.tables import PER_SHOP, SHOP_DAY, SHOP_METRIC
 
 
 def episodes(alerts: DataFrame, history: DataFrame) -> DataFrame:
     """One row per unbroken stretch of days on which a shop's metric was anomalous."""
     # Along consecutive days, the date minus its position stays the same.
-    stretch = F.date_sub("run_date", F.row_number().over(in_order("run_date", _SERIES)))
+    stretch = F.date_sub("run_date", F.row_number().over(in_order("run_date", SHOP_METRIC)))
     last_runs = history.groupBy("shop_id").agg(F.max("run_date").alias("last_run"))
     return (
         alerts.where("is_anomaly")
         .withColumn("stretch", stretch)
-        .groupBy(*_SERIES, "stretch")
+        .groupBy(*SHOP_METRIC, "stretch")
         .agg(
             F.min("run_date").alias("start_date"),
             F.max("run_date").alias("end_date"),
@@ -44,7 +42,7 @@ def daily_digest(alerts: DataFrame, history: DataFrame) -> DataFrame:
         return F.array_join(F.sort_array(names), ",")
 
     anomalies = alerts.where("is_anomaly").withColumn(
-        "last_anomaly", F.lag("run_date").over(in_order("run_date", _SERIES))
+        "last_anomaly", F.lag("run_date").over(in_order("run_date", SHOP_METRIC))
     )
     empty_days = history.where("alert_raw_zero OR alert_clean_zero").select(SHOP_DAY)
     return (

@@ -9,7 +9,7 @@ from tallymart.operators.alerts import PreviousDayRule, ThreeDayMeanRule, apply_
 from tallymart.operators.groups import stacked, totals
 from tallymart.operators.metrics import day_baselines, with_changes
 from tallymart.operators.settings import CUMULATIVE, active_settings, default_type
-from tallymart.tables import PER_SHOP
+from tallymart.tables import PER_SHOP, SHOP_DAY, SHOP_METRIC
 
 SWEEP_PERCENTS = (25, 50, 100, 200, 400)
 
@@ -80,7 +80,7 @@ def calibrate_thresholds(history: DataFrame, quantile: float = 0.95) -> DataFram
     return (
         with_changes(day_baselines(history, PER_SHOP))
         .where(F.isnotnull("delta_from_avg") & (default_type("metric_name") != CUMULATIVE))
-        .groupBy("shop_id", "metric_name")
+        .groupBy(SHOP_METRIC)
         .agg(
             F.count("*").alias("observed_days"),
             F.expr(f"floor({percentile('delta_from_avg')}) + 1 AS proposed_abs"),
@@ -92,7 +92,7 @@ def calibrate_thresholds(history: DataFrame, quantile: float = 0.95) -> DataFram
 def alert_accuracy(alerts: DataFrame, labels: DataFrame) -> DataFrame:
     """Per metric, how its alerts compare with the verdicts on the shop days that have one."""
     return (
-        alerts.join(labels, ["shop_id", "run_date"])
+        alerts.join(labels, SHOP_DAY)
         .groupBy("metric_name")
         .agg(
             F.count("*").alias("labelled_days"),

@@ -7,11 +7,10 @@ from pyspark.sql import DataFrame, SparkSession
 from tallymart.models import forecast, incidents, shifts, unusual
 from tallymart.operators import marts
 from tallymart.operators.clean import customer_times
-from tallymart.operators.reports import SHOP_DAY
 from tallymart.plans import shops
 from tallymart.sources.extracts import Extracts
 from tallymart.sources.folders import materialize
-from tallymart.tables import PER_SHOP, SHOP_QUALITY
+from tallymart.tables import PER_SHOP, SHOP_DAY, SHOP_QUALITY
 
 
 def signup_forecast(

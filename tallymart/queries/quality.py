@@ -7,6 +7,7 @@ from pyspark.sql import DataFrame, SparkSession
 from tallymart.operators import marts, quality, reports, triage
 from tallymart.operators.clean import customer_times
 from tallymart.operators.merge import with_merge_action
+from tallymart.operators.profiling import defect_counts
 from tallymart.plans import monitoring, shops
 from tallymart.plans.customers import rebuild_clean
 from tallymart.plans.marts import refresh_marts
@@ -16,13 +17,15 @@ from tallymart.tables import PER_SHOP, QUALITY, RAW, SHOP_QUALITY
 
 
 def raw_counts(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Count raw's rows, empty ids and invalid times; a quick check that needs no other layer."""
-    return quality.raw_counts(Extracts(spark, data_dir).read("raw_customers"))
+    """Count raw's rows, empty ids and invalid times; a quick check that shuffles no ids."""
+    counts = Extracts(spark, data_dir).read("raw_customers").agg(*defect_counts())
+    return counts.toDF("raw_row_count", "customer_id_empty_count", "raw_created_at_invalid_count")
 
 
 def duplicate_counts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Count raw's repeated ids and their surplus rows."""
-    return quality.duplicate_counts(Extracts(spark, data_dir).read("raw_customers"))
+    counts = quality.raw_counts(Extracts(spark, data_dir).read("raw_customers"))
+    return counts.select("raw_duplicate_customer_id_keys", "raw_duplicate_customer_id_rows")
 
 
 def clean_counts(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -77,12 +77,11 @@ class Extracts:
         first cut into more. Any other is streamed from where it lies.
         """
         rows, folder = self.read(name), self.path(name)
-        enough_files = batches * _FILES_PER_BATCH
-        if len(rows.inputFiles()) < enough_files:
+        if len(rows.inputFiles()) <= batches:
             folder = scratch_path(self.spark, "replay")
-            rows_per_file = math.ceil(rows.count() / enough_files)
+            rows_per_file = math.ceil(rows.count() / (batches * _FILES_PER_BATCH))
             rows.write.option("maxRecordsPerFile", rows_per_file).parquet(folder)
             rows = self.spark.read.schema(SCHEMAS[name]).parquet(folder)
-        files_per_batch = math.ceil(len(rows.inputFiles()) / batches)
+        files_per_batch = max(len(rows.inputFiles()) // batches, 1)
         reader = self.spark.readStream.schema(SCHEMAS[name])
         return reader.option("maxFilesPerTrigger", files_per_batch).parquet(folder)

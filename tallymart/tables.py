@@ -28,6 +28,9 @@ class Table:
 # Pass as ``by`` to make an operator treat every shop as a marketplace of its own.
 PER_SHOP = ("shop_id",)
 
+SHOP_DAY = ["shop_id", "run_date"]
+SHOP_METRIC = ["shop_id", "metric_name"]
+
 # The figures of a daily quality record.
 QUALITY_COUNTS = (
     "raw_row_count",

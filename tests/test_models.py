@@ -102,13 +102,15 @@ def test_shifts_and_drifts_are_found_but_faults_and_growth_are_not(spark):
         2: ("customer_id_empty_count", lambda number: 1.006 ** min(max(number - 40, 0), 70)),
         3: ("raw_row_count", lambda number: 2 if number >= 90 else 1),
         4: ("clean_row_count", lambda number: 0 if 50 <= number <= 53 else 1),
+        5: ("raw_row_count", lambda number: 1),
+        6: ("clean_row_count", lambda number: 0 if number > 146 else 1),
     }
     chance = random.Random(5)
     records = []
     for shop_id, (changed, factor) in changes.items():
         for number in range(1, 151):
-            level = 20_000 + 80 * number
-            counts = {name: level + chance.randrange(40) for name in MONITORED_METRICS}
+            level = (0 if shop_id == 5 else 20_000) + 80 * number
+            counts = {name: level + chance.randint(0, level // 500) for name in MONITORED_METRICS}
             counts[changed] = None if number % 23 == 0 else int(counts[changed] * factor(number))
             if number % 17:
                 records.append({"shop_id": shop_id, "run_date": day(number), **counts})

@@ -81,3 +81,21 @@ def test_delay_quantiles(spark, data_dir):
             assert delay in delays
             assert bisect_right(delays, delay) >= (quantile - 0.005) * len(delays)
             assert bisect_left(delays, delay) <= (quantile + 0.005) * len(delays)
+
+
+def test_bounds_hold_when_sketches_merge_in_two_levels(spark, monkeypatch):
+    monkeypatch.setattr(sketches, "_TASKS_PER_MERGE", 3)
+    total = 200_000
+    raw = spark.range(total, numPartitions=20).selectExpr(
+        "if(id % 3 = 0, 'GUEST', string(id)) AS customer_id",
+        "string(TIMESTAMP_NTZ '2024-01-01' - id * INTERVAL 1 SECOND) AS created_at",
+        "1 AS shop_id",
+        "TIMESTAMP_NTZ '2024-01-01' AS loaded_at",
+    )
+    counts = {name: count for (name,), count in bag(raw, "customer_id").items()}
+    assert_hot_ids(sketches.hot_ids(raw).collect(), counts)
+
+    estimate = sketches.distinct_id_estimates(sketches.daily_id_sketches(raw)).first()
+    assert estimate.distinct_ids == pytest.approx(len(counts), rel=0.05)
+    quantiles = [delay / total for delay in sketches.load_delay_quantiles(raw).first()[2:]]
+    assert quantiles == pytest.approx([0.5, 0.9, 0.99], abs=0.005)
