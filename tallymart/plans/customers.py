@@ -1,4 +1,4 @@
-"""Keeping the clean table: by a full rebuild, or batch by batch.
+"""Keeping the clean table and its daily signups: by a full rebuild, or batch by batch.
 
 A batch touches customers all over the table, so rewriting it per batch would cost as much for ten
 records as for ten billion. Batches are appended to ``clean_changes`` instead, readers take each
@@ -8,8 +8,7 @@ customer's newest row of both tables, and the changes are folded in once they ar
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tallymart.operators import clean
-from tallymart.operators.marts import adjusted_signups
+from tallymart.operators import clean, marts
 from tallymart.sources.folders import materialize
 from tallymart.sources.warehouse import Draft, Snapshot, Warehouse
 from tallymart.tables import CLEAN, CLEAN_CHANGES, DAILY_SIGNUPS, RAW
@@ -34,6 +33,7 @@ def current_clean(snapshot: Snapshot, among: DataFrame | None = None) -> DataFra
 def rebuild_clean(warehouse: Warehouse) -> DataFrame:
     """Replace the clean table by one made from all of raw."""
     with warehouse.draft() as draft:
+        draft.mark_built_from(CLEAN, RAW)
         return _replace_clean(draft, clean.clean_customers(draft.read(RAW)))
 
 
@@ -46,24 +46,42 @@ def merge_records(warehouse: Warehouse, raw_rows: DataFrame) -> DataFrame:
         return merged
 
 
-def add_records(draft: Draft, raw_rows: DataFrame, *, adjust_signups: bool = False) -> None:
-    """Bring a batch into the clean table; applying it again changes nothing that readers see.
+def add_records(draft: Draft, raw_rows: DataFrame) -> DataFrame:
+    """Bring a batch into the clean table and return the batch's own customers.
 
-    With ``adjust_signups`` the batch's customers also move within the daily signups mart, which
-    must agree with clean beforehand. By then the batch is written and Spark knows its size, so a
-    small one is broadcast to pick its customers out of the table instead of shuffling that.
+    Applying a batch again changes nothing that readers see.
     """
-    before = draft.snapshot()
-    incoming = draft.append(
-        CLEAN_CHANGES if draft.has(CLEAN) else CLEAN, clean.clean_customers(raw_rows)
-    )
-    if adjust_signups:
-        moves = clean.later_times(current_clean(before, among=incoming), incoming)
-        draft.replace(DAILY_SIGNUPS, adjusted_signups(draft.read(DAILY_SIGNUPS), moves))
-
+    target = CLEAN_CHANGES if draft.has(CLEAN) else CLEAN
+    incoming = draft.append(target, clean.clean_customers(raw_rows))
     many = len(draft.folders(CLEAN_CHANGES)) >= _FOLD_BATCHES
     if many or draft.size(CLEAN_CHANGES) > _FOLD_SHARE * draft.size(CLEAN):
         _replace_clean(draft, current_clean(draft))
+    return incoming
+
+
+def add_records_and_signups(draft: Draft, raw_rows: DataFrame) -> None:
+    """Bring a batch into the clean table and move its customers within the daily signups mart.
+
+    Spark knows the size of the written batch, so it broadcasts a small one to pick its customers
+    out of the table instead of shuffling that. A mart that lagged behind clean is counted anew.
+    """
+    before = draft.snapshot()
+    incoming = add_records(draft, raw_rows)
+    if before.is_built_from(DAILY_SIGNUPS, CLEAN, CLEAN_CHANGES):
+        moves = clean.later_times(current_clean(before, among=incoming), incoming)
+        _replace_signups(draft, marts.adjusted_signups(before.read(DAILY_SIGNUPS), moves))
+    else:
+        recount_signups(draft)
+
+
+def recount_signups(draft: Draft) -> DataFrame:
+    """Replace the daily signups mart by one counted from the whole clean table."""
+    return _replace_signups(draft, marts.daily_signups(current_clean(draft)))
+
+
+def _replace_signups(draft: Draft, daily: DataFrame) -> DataFrame:
+    draft.mark_built_from(DAILY_SIGNUPS, CLEAN, CLEAN_CHANGES)
+    return draft.replace(DAILY_SIGNUPS, daily)
 
 
 def _replace_clean(draft: Draft, customers: DataFrame) -> DataFrame:

@@ -9,12 +9,13 @@ from datetime import date, datetime
 from pyspark.sql import DataFrame
 
 from tallymart.functions.times import business_today
-from tallymart.plans.customers import add_records, rebuild_clean
-from tallymart.plans.ingest import append_inbox, load_uploads
+from tallymart.plans.customers import add_records_and_signups, rebuild_clean
+from tallymart.plans.ingest import load_uploads
 from tallymart.plans.marts import derive_marts, refresh_marts, refresh_shop_marts
 from tallymart.plans.monitoring import raise_alerts, record_quality
 from tallymart.plans.shops import own_settings_rule, raise_shop_alerts, record_shop_quality
 from tallymart.sources.warehouse import Warehouse
+from tallymart.tables import CLEAN, RAW
 
 DAILY_STEPS = ("load", "clean", "marts", "quality", "alerts")
 
@@ -60,10 +61,12 @@ def run_shops(
 
 
 def run_incremental(warehouse: Warehouse, inbox: str) -> None:
-    """Bring raw, clean and the marts up to date with new uploads, without reading older raw rows.
+    """Load new uploads, then update clean and the marts from the raw rows that clean hasn't seen.
 
-    All are published together, so no upload can be marked as loaded and miss the later layers.
+    Those include rows that another job or a stream has loaded. Older raw rows are not read.
     """
+    load_uploads(warehouse, inbox)
     with warehouse.draft() as draft:
-        add_records(draft, append_inbox(draft, inbox), adjust_signups=True)
+        add_records_and_signups(draft, draft.read_new_to(CLEAN, RAW))
+        draft.mark_built_from(CLEAN, RAW)
         derive_marts(draft)

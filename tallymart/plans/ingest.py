@@ -10,32 +10,32 @@ from tallymart.tables import LOADED_FILES, QUARANTINE, RAW, REJECTED_LINES
 
 
 def load_uploads(warehouse: Warehouse, inbox: str) -> DataFrame:
-    """Append the inbox's new files to raw and return the rows that they added."""
-    with warehouse.draft() as draft:
-        return append_inbox(draft, inbox)
-
-
-def append_inbox(draft: Draft, inbox: str) -> DataFrame:
-    """``load_uploads`` as part of a larger change."""
-    names = list_inbox(draft.spark, inbox)
-    return append_files(draft, names, read_lines(draft.spark.read, inbox))
-
-
-def append_files(draft: Draft, names: DataFrame, lines: DataFrame) -> DataFrame:
-    """Append the lines of those named files that were not loaded before.
+    """Append the inbox's new files to raw and return the rows that they added.
 
     Good lines, bad lines and the list of loaded files are published together, so no stop can
     lose a file or load it twice.
     """
-    is_first_load = not draft.has(LOADED_FILES)
+    with warehouse.draft() as draft:
+        has_loaded_before = draft.has(LOADED_FILES)
+        new_files = register_files(draft, list_inbox(draft.spark, inbox))
+        lines = read_lines(draft.spark.read, inbox)
+        if has_loaded_before:
+            # Names start with the upload time, so this bound keeps older files from being opened.
+            oldest = new_files.agg(F.min("inbox_name")).first()[0]
+            lines = lines.where(F.col("inbox_name") >= oldest)
+        return append_lines(draft, new_files, lines)
+
+
+def register_files(draft: Draft, names: DataFrame) -> DataFrame:
+    """Add the names that are new to the list of loaded files, and return those files."""
     unseen = names.join(draft.read(LOADED_FILES), "inbox_name", "left_anti")
-    new_files = draft.append(LOADED_FILES, with_origin(unseen.hint("rebalance")))
-    if not is_first_load:
-        # Names start with the upload time, so this bound keeps older files from being opened.
-        oldest = new_files.agg(F.min("inbox_name")).first()[0]
-        lines = lines.where(F.col("inbox_name") >= oldest)
+    return draft.append(LOADED_FILES, with_origin(unseen.hint("rebalance")))
+
+
+def append_lines(draft: Draft, files: DataFrame, lines: DataFrame) -> DataFrame:
+    """Append these files' good lines to raw and set their bad lines aside."""
     # Rebalancing turns a great many small uploads into few Parquet files of a good size.
-    new_lines = lines.join(new_files, "inbox_name").drop("inbox_name").hint("rebalance")
+    new_lines = lines.join(files, "inbox_name").drop("inbox_name").hint("rebalance")
     return draft.append_split(parse_lines(new_lines), F.isnull("problem"), RAW, REJECTED_LINES)
 
 

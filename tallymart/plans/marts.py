@@ -2,7 +2,7 @@
 
 from tallymart.operators import marts
 from tallymart.operators.clean import customer_times
-from tallymart.plans.customers import current_clean
+from tallymart.plans.customers import recount_signups
 from tallymart.sources.warehouse import Draft, Warehouse
 from tallymart.tables import (
     DAILY_CUMULATIVE,
@@ -19,7 +19,7 @@ from tallymart.tables import (
 def refresh_marts(warehouse: Warehouse) -> None:
     """Replace all four marts from one scan of the clean table; they always agree."""
     with warehouse.draft() as draft:
-        draft.replace(DAILY_SIGNUPS, marts.daily_signups(current_clean(draft)))
+        recount_signups(draft)
         derive_marts(draft)
 
 

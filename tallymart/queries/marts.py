@@ -8,7 +8,7 @@ from tallymart import tables
 from tallymart.operators import marts, replay
 from tallymart.operators.clean import customer_times
 from tallymart.operators.groups import stacked
-from tallymart.plans.customers import rebuild_clean
+from tallymart.plans.customers import rebuild_clean, recount_signups
 from tallymart.plans.daily import run_incremental
 from tallymart.plans.marts import refresh_marts
 from tallymart.sources.extracts import Extracts
@@ -62,7 +62,9 @@ def daily_signups_incremental(spark: SparkSession, data_dir: str) -> DataFrame:
     """Update the stored daily mart from the waiting uploads alone, and compare it with before."""
     data = Extracts(spark, data_dir)
     warehouse = data.warehouse(tables.RAW)
-    before = warehouse.replace(tables.DAILY_SIGNUPS, marts.daily_signups(rebuild_clean(warehouse)))
+    rebuild_clean(warehouse)
+    with warehouse.draft() as draft:
+        before = recount_signups(draft)
     run_incremental(warehouse, data.inbox())
     return marts.compare_signups(before, warehouse.read(tables.DAILY_SIGNUPS))
 

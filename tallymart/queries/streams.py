@@ -37,7 +37,7 @@ def stream_daily_signups(spark: SparkSession, data_dir: str, batches: int = BATC
     data = Extracts(spark, data_dir)
     warehouse = data.warehouse()
     raw = data.replay("raw_customers", batches)
-    drain(layers.maintain_clean(warehouse, raw, adjust_signups=True))
+    drain(layers.maintain_clean(warehouse, raw, with_signups=True))
     return warehouse.read(tables.DAILY_SIGNUPS)
 
 

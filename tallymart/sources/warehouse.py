@@ -82,8 +82,17 @@ class Snapshot:
             folders = [folder for folder in folders if _overlaps(folder, months)]
         return self._scan(table, folders)
 
-    def _parts(self, table: Table) -> list[str]:
-        return self.manifest.get(table.name, [])
+    def is_built_from(self, table: Table, *sources: Table) -> bool:
+        """Whether a table was last marked as built from exactly these tables' present files."""
+        return self.manifest.get(f"sources of {table.name}") == self._parts(*sources)
+
+    def read_new_to(self, table: Table, source: Table) -> DataFrame:
+        """The rows in those folders of ``source`` that ``table`` is not marked as built from."""
+        used = set(self.manifest.get(f"sources of {table.name}", []))
+        return self._scan(source, [folder for folder in self._parts(source) if folder not in used])
+
+    def _parts(self, *tables: Table) -> list[str]:
+        return [folder for table in tables for folder in self.manifest.get(table.name, [])]
 
     def _scan(self, table: Table, folders: list[str]) -> DataFrame:
         if not folders:
@@ -173,6 +182,10 @@ class Draft(Snapshot):
             self.manifest[table.name] = sorted(set(self._parts(table)) - set(small))
             self.append(table, self._scan(table, small).hint("rebalance"))
 
+    def mark_built_from(self, table: Table, *sources: Table) -> None:
+        """Record that a table reflects these tables as they are now, for incremental jobs."""
+        self.manifest[f"sources of {table.name}"] = self._parts(*sources)
+
     def claim_batch(self, stream: str, batch_id: int) -> bool:
         """Record that this draft applies a stream's batch; false if it was applied before."""
         entry = f"stream {stream}"

@@ -1,12 +1,10 @@
 """Raw, clean and the daily mart, kept current as uploads and records arrive."""
 
-from functools import partial
-
 from pyspark.sql import DataFrame
 from pyspark.sql.streaming import DataStreamWriter
 
-from tallymart.plans.customers import add_records
-from tallymart.plans.ingest import append_files
+from tallymart.plans.customers import add_records, add_records_and_signups
+from tallymart.plans.ingest import append_lines, register_files
 from tallymart.sources.uploads import read_lines
 from tallymart.sources.warehouse import Draft, Warehouse
 from tallymart.streaming.sink import into_warehouse
@@ -18,7 +16,12 @@ def ingest_uploads(
     """Append uploads to raw as they land, except those that a batch load has already taken."""
 
     def apply(draft: Draft, lines: DataFrame) -> None:
-        append_files(draft, lines.select("inbox_name").distinct(), lines)
+        lines.persist()
+        try:
+            new_files = register_files(draft, lines.select("inbox_name").distinct())
+            append_lines(draft, new_files, lines)
+        finally:
+            lines.unpersist()
 
     reader = warehouse.spark.readStream.option("maxFilesPerTrigger", files_per_batch)
     # By default the source ignores files that are a week older than the newest it has seen.
@@ -27,11 +30,11 @@ def ingest_uploads(
 
 
 def maintain_clean(
-    warehouse: Warehouse, raw_stream: DataFrame, *, adjust_signups: bool = False
+    warehouse: Warehouse, raw_stream: DataFrame, *, with_signups: bool = False
 ) -> DataStreamWriter:
     """Keep the clean table current and, if asked, the daily signups mart with it.
 
     The clean table is the only state. Records are ranked by their own time, so none is too late.
     """
-    apply = partial(add_records, adjust_signups=adjust_signups)
+    apply = add_records_and_signups if with_signups else add_records
     return into_warehouse(raw_stream, warehouse, "clean", apply)

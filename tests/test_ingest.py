@@ -7,6 +7,7 @@ from tallymart.plans.ingest import load_uploads
 from tallymart.queries import raw_sql
 from tallymart.sources.delivery import deliver
 from tallymart.sources.extracts import Extracts
+from tallymart.sources.uploads import read_lines
 from tallymart.sources.warehouse import Warehouse
 from tallymart.tables import LOADED_FILES, RAW, RECORD_FIELDS, REJECTED_LINES
 from tests.support import at, bag, run_sql, upload
@@ -62,3 +63,11 @@ def test_a_file_system_that_only_hadoop_knows(spark, awkward_dir):
     warehouse = Warehouse(spark, "viewfs://cluster/data/warehouse")
     loaded = load_uploads(warehouse, "viewfs://cluster/data/inbox")
     assert bag(loaded) == bag(run_sql(raw_sql.RAW_CSV_LOAD, awkward_dir))
+
+
+def test_a_bound_on_the_name_keeps_older_files_closed(spark, inbox):
+    old = upload(inbox, 1, "a,b,c", uploaded_at="20230101T000000")
+    upload(inbox, 2, "d,e,f")
+    lines = read_lines(spark.read, inbox)
+    old.unlink()
+    assert bag(lines.where("inbox_name >= '2024'"), "line") == bag([("d,e,f",)])

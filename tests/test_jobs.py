@@ -82,10 +82,18 @@ def test_incremental_runs_equal_a_rebuild(seeded, inbox):
     assert bag(seeded.read(tables.CLEAN)) == clean
 
 
+@pytest.mark.parametrize("last_step", ["load", "clean"])
+def test_an_incremental_run_completes_what_another_job_left(seeded, inbox, last_step):
+    daily.run_daily(seeded, inbox, stop_after=last_step)
+    daily.run_incremental(seeded, inbox)
+    assert bag(seeded.read(tables.DAILY_SIGNUPS)) == bag([(day(1), 1), (day(3), 1)])
+    assert seeded.snapshot().read_new_to(tables.CLEAN, tables.RAW).isEmpty()
+
+
 def test_a_small_batch_leaves_the_clean_tables_files_alone(spark, warehouse):
     def add(records):
         with warehouse.draft() as draft:
-            customers.add_records(draft, raw_frame(spark, records), adjust_signups=True)
+            customers.add_records_and_signups(draft, raw_frame(spark, records))
         return warehouse.snapshot()
 
     first = add([(f"C{number}", None, "2024-01-02 00:00:00") for number in range(5_000)])
