@@ -75,11 +75,17 @@ def _unused_folders(warehouse: Warehouse, keep_versions: int) -> None:
         print(folder)
 
 
-def _query(spark: SparkSession, name: str, data_dir: str) -> DataFrame:
+def _query(spark: SparkSession, query: Callable, data_dir: str) -> DataFrame:
     """Run a ready-made query, such as marts.monthly_growth, on a data folder."""
+    return query(spark, data_dir)
+
+
+def _query_named(name: str) -> Callable:
     area, _, function = name.partition(".")
-    module = importlib.import_module(f"tallymart.queries.{area}")
-    return getattr(module, function)(spark, data_dir)
+    try:
+        return getattr(importlib.import_module(f"tallymart.queries.{area}"), function)
+    except (ModuleNotFoundError, AttributeError):
+        raise argparse.ArgumentTypeError(f"tallymart.queries has no {name}") from None
 
 
 def _parser() -> argparse.ArgumentParser:
@@ -123,5 +129,7 @@ def _parser() -> argparse.ArgumentParser:
     command("compact", _compact, "warehouse").add_argument("table", choices=BY_NAME)
     old = command("unused-folders", _unused_folders, "warehouse")
     old.add_argument("--keep-versions", type=int, default=100)
-    command("query", _query, "name", "data_dir")
+    query = command("query", _query)
+    query.add_argument("query", type=_query_named)
+    query.add_argument("data_dir")
     return parser

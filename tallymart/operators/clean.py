@@ -74,7 +74,7 @@ def clean_with_origin(raw: DataFrame) -> DataFrame:
 
 
 def loaded_by(raw: DataFrame, day: date) -> DataFrame:
-    """What raw held at the end of a business day; the bound is pushed down to the scan."""
+    """What raw held at the end of a business day."""
     return raw.where(F.col("loaded_at") < time_literal(business_day_end(day)))
 
 

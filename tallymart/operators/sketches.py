@@ -33,6 +33,15 @@ def daily_id_sketches(raw: DataFrame) -> DataFrame:
     ).toDF("load_date", "id_rows", "sketch")
 
 
+def extend_id_sketches(sketches: DataFrame, raw_rows: DataFrame) -> DataFrame:
+    """Daily sketches with further raw rows added, whichever dates those were loaded on."""
+    return (
+        sketches.unionByName(daily_id_sketches(raw_rows))
+        .groupBy("load_date")
+        .agg(F.sum("id_rows").alias("id_rows"), F.hll_union_agg("sketch").alias("sketch"))
+    )
+
+
 def distinct_id_estimates(sketches: DataFrame) -> DataFrame:
     """The distinct ids of each load date and up to it, from the daily sketches alone."""
     so_far = in_order("load_date")

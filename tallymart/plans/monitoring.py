@@ -3,17 +3,17 @@
 ``run_date`` defaults to today in Tokyo and ``run_time`` to the current UTC time.
 """
 
-from datetime import date, datetime, timedelta
+from datetime import date, datetime
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tallymart.functions.times import business_day_end, business_today, time_literal, utc_now
+from tallymart.functions.times import business_today, time_literal, utc_now
 from tallymart.operators.alerts import Rule, ThresholdRule, judge_after, judge_date
 from tallymart.operators.quality import measure_layers
 from tallymart.operators.replay import quality_by_day
 from tallymart.operators.settings import default_settings
-from tallymart.operators.sketches import daily_id_sketches
+from tallymart.operators.sketches import daily_id_sketches, extend_id_sketches
 from tallymart.plans.customers import current_clean
 from tallymart.sources.warehouse import Draft, Warehouse
 from tallymart.tables import (
@@ -128,20 +128,19 @@ def rebuild_monitoring(warehouse: Warehouse, run_time: datetime | None = None) -
         return store_alerts(draft, ALERTS, rule.judge(_merge_every_day(draft)), run_time)
 
 
-def update_id_sketches(warehouse: Warehouse, since: date | None = None) -> DataFrame:
-    """Sketch the ids of the load dates from ``since`` on, and return all stored sketches.
+def update_id_sketches(warehouse: Warehouse) -> DataFrame:
+    """Add the newly loaded ids to the stored daily sketches, and return all of those.
 
-    The default is the last sketched date, which may have been incomplete.
+    Earlier raw files are not opened unless raw has been rewritten in the meantime.
     """
     with warehouse.draft() as draft:
-        if since is None and draft.has(ID_SKETCHES):
-            since = draft.read(ID_SKETCHES).agg(F.max("load_date")).first()[0]
-        raw = draft.read(RAW)
-        if since is not None:
-            start = business_day_end(since - timedelta(days=1))
-            raw = raw.where(F.col("loaded_at") >= time_literal(start))
-        draft.merge(ID_SKETCHES, daily_id_sketches(raw), check_keys=False)
-        return draft.read(ID_SKETCHES)
+        if draft.has_only_grown(ID_SKETCHES, RAW):
+            new_rows = draft.read_new_to(ID_SKETCHES, RAW)
+            sketches = extend_id_sketches(draft.read(ID_SKETCHES), new_rows)
+        else:
+            sketches = daily_id_sketches(draft.read(RAW))
+        draft.mark_built_from(ID_SKETCHES, RAW)
+        return draft.replace(ID_SKETCHES, sketches)
 
 
 def _merge_defaults(draft: Draft, run_time: datetime | None) -> DataFrame:

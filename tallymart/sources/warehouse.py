@@ -83,14 +83,22 @@ class Snapshot:
         return self._scan(table, folders)
 
     def is_built_from(self, table: Table, *sources: Table) -> bool:
-        """Whether a table was last marked as built from exactly these tables' present files."""
-        return self.manifest.get(f"sources of {table.name}") == self._parts(*sources)
+        """Whether a table is marked as built from exactly these tables' present folders."""
+        return self._used_by(table) == self._parts(*sources)
+
+    def has_only_grown(self, table: Table, source: Table) -> bool:
+        """Whether ``source`` still has all folders that ``table`` is marked as built from."""
+        used = self._used_by(table)
+        return used is not None and set(used) <= set(self._parts(source))
 
     def read_new_to(self, table: Table, source: Table) -> DataFrame:
         """The rows in those folders of ``source`` that ``table`` is not marked as built from."""
-        used = set(self.manifest.get(f"sources of {table.name}", []))
+        used = set(self._used_by(table) or ())
         return self._scan(source, [folder for folder in self._parts(source) if folder not in used])
 
+    def _used_by(self, table: Table) -> list[str] | None:
+        return self.manifest.get(f"sources of {table.name}")
+
     def _parts(self, *tables: Table) -> list[str]:
         return [folder for table in tables for folder in self.manifest.get(table.name, [])]
 
@@ -148,8 +156,8 @@ class Draft(Snapshot):
 
         Columns that ``rows`` lack keep their stored values, and a null key matches nothing. Only
         the monthly partitions that receive rows are rewritten. Rows that share a key raise
-        ``DuplicateKeyError``; ``check_keys=False`` saves that shuffle where the key is unique by
-        construction.
+        ``DuplicateKeyError`` before the table changes; ``check_keys=False`` saves that shuffle
+        where the key is unique by construction.
         """
         if not set(table.columns) <= set(rows.columns):
             rows = with_stored_values(rows, self.read(table), table.key)

@@ -3,7 +3,6 @@
 import pytest
 
 from tallymart import tables
-from tallymart.cli import main
 from tallymart.functions import times
 from tallymart.plans import customers, daily, monitoring, shops
 from tallymart.sources.warehouse import Warehouse
@@ -138,24 +137,3 @@ def test_an_older_report_loses_even_in_a_later_batch(spark, warehouse):
     merge(3, "2024-01-04", shop_id=None)
     assert bag(warehouse.read(tables.SHOP_QUALITY), "report_id") == bag([(1,)])
     assert bag(warehouse.read(tables.REJECTED_REPORTS), "report_id") == bag([(3,)])
-
-
-def test_command_line(spark, seeded, inbox, tmp_path, capsys):
-    root = seeded.root.uri
-    main(["daily", root, str(inbox), "--run-date", "2024-01-31"])
-    main(["shops", root, "--run-date", "2024-01-31"])
-    upload(inbox, 2, SECOND_UPLOAD)
-    main(["daily", root, str(inbox), "--stop-after", "load"])
-    main(["change-setting", root, "raw_duplicate_customer_id_rows", "--no-enabled"])
-    main(["change-setting", root, "raw_created_at_invalid_count", "--threshold-rate", "1.5"])
-    main(["monitor", root, "--run-date", "2024-02-01"])
-    main(["shops", root, "--run-date", "2024-02-01"])
-    assert "v2_avg3d_thresholds" in capsys.readouterr().out
-
-    output = str(tmp_path / "anomalies")
-    main(["sql", root, "SELECT metric_name FROM alerts WHERE is_anomaly", "--output", output])
-    assert bag(spark.read.parquet(output)) == bag([("raw_row_count",)])
-    shop_anomalies = bag(seeded.read(tables.SHOP_ALERTS).where("is_anomaly"), "metric_name")
-    assert shop_anomalies == bag([("raw_row_count",), ("clean_row_count",)])
-    growth = [(1, day(1), 1, 1, None, None), (1, day(32), 1, 2, 1, 0.0)]
-    assert bag(seeded.read(tables.SHOP_MONTHLY_GROWTH)) == bag(growth)

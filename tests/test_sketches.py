@@ -31,15 +31,28 @@ def test_distinct_ids(spark, data_dir):
         assert estimate[3:] == pytest.approx((len(set(ids)), len(seen)), rel=0.05, abs=2)
 
 
-def test_new_days_need_no_earlier_raw_rows(spark, warehouse):
-    def sketch(*loads):
-        records = [(name, None, None, 1, 1, at(f"2024-01-0{number}")) for name, number in loads]
-        warehouse.replace(RAW, raw_frame(spark, records))
-        return update_id_sketches(warehouse)
-
-    sketch(("A", 1), ("B", 2))
-    estimates = sketches.distinct_id_estimates(sketch(("B", 2), ("C", 2), ("A", 3)))
-    assert bag(estimates) == bag([(day(1), 1, 1, 1, 1), (day(2), 2, 3, 2, 3), (day(3), 1, 4, 1, 3)])
+def test_new_loads_need_no_earlier_raw_rows(spark, warehouse, tmp_path):
+    def loads(*ids):
+        return raw_frame(spark, [(name, None, None, 1, 1, at(f"2024-01-0{n}")) for name, n in ids])
+
+    def estimates():
+        return bag(sketches.distinct_id_estimates(update_id_sketches(warehouse)))
+
+    archive = tmp_path / "archive"
+    loads(("A", 1), ("B", 2)).write.parquet(str(archive))
+    with warehouse.draft() as draft:
+        draft.adopt(RAW, archive)
+    estimates()
+    for file in archive.glob("*.parquet"):
+        file.write_text("made unreadable for the test")
+
+    with warehouse.draft() as draft:
+        draft.append(RAW, loads(("C", 1), ("A", 3)))
+    expected = bag([(day(1), 2, 2, 2, 2), (day(2), 1, 3, 1, 3), (day(3), 1, 4, 1, 3)])
+    assert estimates() == estimates() == expected
+
+    warehouse.replace(RAW, loads(("A", 1)))
+    assert estimates() == bag([(day(1), 1, 1, 1, 1)])
 
 
 def assert_hot_ids(found, counts):
