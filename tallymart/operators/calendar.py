@@ -50,7 +50,7 @@ def with_moving_medians(series: DataFrame, names: Sequence[str], frame: WindowSp
     Sorting a few values is about twice as fast as Spark's ``percentile``, which builds a map.
     """
     lists = {f"{name}_median": F.sort_array(F.collect_list(name).over(frame)) for name in names}
-    middle = "(get({0}, int((size({0}) - 1) / 2)) + get({0}, int(size({0}) / 2))) / 2"
+    middle = "get({0}, int((size({0}) - 1) / 2)) / 2 + get({0}, int(size({0}) / 2)) / 2"
     return series.withColumns(lists).withColumns(
         {column: F.expr(middle.format(column)) for column in lists}
     )

@@ -18,7 +18,7 @@ from tallymart.operators.alerts import (
 from tallymart.operators.metrics import BASELINE_DAYS
 from tallymart.operators.quality import measure_shops
 from tallymart.plans.monitoring import store_alerts
-from tallymart.sources.warehouse import Draft, Snapshot, Warehouse
+from tallymart.sources.warehouse import Draft, Snapshot, Warehouse, month_key
 from tallymart.tables import (
     INCIDENT_MODEL,
     PER_SHOP,
@@ -30,8 +30,6 @@ from tallymart.tables import (
     THRESHOLDS,
 )
 
-_REACH = timedelta(days=BASELINE_DAYS)
-
 
 def record_shop_quality(warehouse: Warehouse, run_date: date | None = None) -> DataFrame:
     """Measure and store the day's record of every shop that has raw rows or a history."""
@@ -51,9 +49,10 @@ def raise_shop_alerts(
 ) -> DataFrame:
     """Judge one date of every shop, by default with the live rule, and store the alerts."""
     run_date = run_date or business_today()
+    first_day = run_date - timedelta(days=BASELINE_DAYS)
     with warehouse.draft() as draft:
         rule = rule or ThresholdRule(draft.read(THRESHOLDS))
-        history = draft.read(SHOP_QUALITY, covering=[run_date - _REACH, run_date])
+        history = draft.read(SHOP_QUALITY, {month_key(first_day), month_key(run_date)})
         alerts = judge_date(rule, history, run_date, PER_SHOP)
         return store_alerts(draft, SHOP_ALERTS, alerts, run_time, check_keys=False)
 
@@ -77,20 +76,17 @@ def merge_reports(
     Reports that lack a shop or a date are set aside. With a ``rule``, the changed days and the
     days whose baseline they are part of get new alerts.
     """
-    # The calendar bounds the number of dates. None stands for the reports without a full key.
-    distinct_dates = batch.select(F.when(reports.has_full_key(), F.col("run_date"))).distinct()
-    dates = {day for (day,) in distinct_dates.collect()}
-    if None in dates:
+    months = _months_within_reach(batch)
+    if None in months:
         keyless = batch.where(~reports.has_full_key()).distinct()
         known = draft.read(REJECTED_REPORTS)
         draft.append(REJECTED_REPORTS, keyless.join(known, "report_id", "left_anti"))
 
-    reach = [day + shift for day in dates - {None} for shift in (-_REACH, _REACH)]
-    stored = draft.read(SHOP_QUALITY, covering=reach)
+    stored = draft.read(SHOP_QUALITY, months)
     winners = reports.newer_than_stored(reports.latest_reports(batch), stored)
     applied = draft.merge(SHOP_QUALITY, winners, check_keys=False)
     if rule is not None:
-        alerts = judge_after(rule, draft.read(SHOP_QUALITY, covering=reach), applied, PER_SHOP)
+        alerts = judge_after(rule, draft.read(SHOP_QUALITY, months), applied, PER_SHOP)
         store_alerts(draft, SHOP_ALERTS, alerts, run_time, check_keys=False)
     return applied
 
@@ -123,3 +119,10 @@ def score_incidents(warehouse: Warehouse, since: date) -> DataFrame:
         raise LookupError("no incident model has been trained yet")
     scores = incidents.incident_scores(tables.read(SHOP_QUALITY), tables.read(INCIDENT_MODEL))
     return scores.where(F.col("run_date") >= since)
+
+
+def _months_within_reach(batch: DataFrame) -> set[int | None]:
+    """The months that hold the reported days or their neighbours; None for a keyless report."""
+    day = F.when(reports.has_full_key(), F.col("run_date"))
+    ends = [month_key(F.date_add(day, days)) for days in (-BASELINE_DAYS, BASELINE_DAYS)]
+    return {month for (month,) in batch.select(F.explode(F.array(ends))).distinct().collect()}

@@ -37,14 +37,22 @@ class ConcurrentWriteError(RuntimeError):
     """Another job published the same table while this one was preparing it."""
 
 
-def _month_of(folder: str) -> str | None:
+def month_key(day: Column | date) -> Column | int:
+    """The monthly partition of a date or of a date column, such as 202412."""
+    if isinstance(day, date):
+        return day.year * 100 + day.month
+    return F.year(day) * 100 + F.month(day)
+
+
+def _month_of(folder: str) -> int | None:
     """The month that a folder holds, or None if it may hold any."""
-    found = re.search(r"/month=([^/]+)$", folder)
-    return found.group(1) if found else None
+    found = re.search(r"/month=(\d+)$", folder)
+    return int(found.group(1)) if found else None
 
 
-def _overlaps(folder: str, months: Collection[str | None]) -> bool:
-    return _month_of(folder) in (None, *months)
+def _overlaps(folder: str, months: Collection[int | None]) -> bool:
+    month = _month_of(folder)
+    return month is None or month in months
 
 
 def _partitions(root: Folder, folder: str) -> list[str]:
@@ -71,14 +79,10 @@ class Snapshot:
         """A table's bytes on disk."""
         return sum(self._root.size(folder) for folder in self._parts(table))
 
-    def read(self, table: Table, covering: Collection[date] | None = None) -> DataFrame:
-        """A table's rows; a missing table has none.
-
-        With ``covering``, monthly partitions that hold none of these dates are not opened.
-        """
+    def read(self, table: Table, months: Collection[int] | None = None) -> DataFrame:
+        """A table's rows; a missing table has none. With ``months``, other partitions stay shut."""
         folders = self._parts(table)
-        if covering is not None:
-            months = {str(day.year * 100 + day.month) for day in covering}
+        if months is not None:
             folders = [folder for folder in folders if _overlaps(folder, months)]
         return self._scan(table, folders)
 
@@ -217,11 +221,12 @@ class Draft(Snapshot):
         typed = rows.selectExpr(
             *(f"CAST({column} AS {kind}) AS {column}" for column, kind in table.types.items())
         )
+        path = self._root.resolve(folder)
         if table.monthly_by is None:
-            typed.write.parquet(self._root.resolve(folder))
+            typed.write.parquet(path)
             return [folder]
-        month = f"year({table.monthly_by}) * 100 + month({table.monthly_by}) AS month"
-        typed.selectExpr("*", month).write.partitionBy("month").parquet(self._root.resolve(folder))
+        by_month = typed.withColumn("month", month_key(F.col(table.monthly_by)))
+        by_month.write.partitionBy("month").parquet(path)
         return _partitions(self._root, folder)
 
 

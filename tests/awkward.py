@@ -156,7 +156,11 @@ class _Maker(random.Random):
             }
             for report_id in range(60)
         ]
-        return reports + reports[:10] + [reports[0] | {"report_id": 99}]
+        at_the_ends = [
+            reports[0] | {"report_id": 100 + number, "shop_id": 1, "run_date": day}
+            for number, day in enumerate([date.min, date.max])
+        ]
+        return reports + reports[:10] + at_the_ends + [reports[0] | {"report_id": 99}]
 
     def threshold_edits(self):
         edits = [

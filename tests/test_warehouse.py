@@ -1,6 +1,5 @@
 """Atomic publishing and keyed merges."""
 
-from datetime import date
 from pathlib import Path
 from types import SimpleNamespace
 
@@ -103,7 +102,7 @@ def test_only_months_that_receive_rows_are_rewritten(spark, warehouse):
     assert january in tables.folders(DAYS)
     assert february not in tables.folders(DAYS)
     assert bag(tables.read(DAYS)) == bag([(day(1), 1), (day(40), 1), (day(41), 7), (day(70), 5)])
-    assert bag(tables.read(DAYS, covering=[date(2024, 3, 31)])) == bag([(day(70), 5)])
+    assert bag(tables.read(DAYS, months=[202403])) == bag([(day(70), 5)])
 
 
 def test_adopted_files_stay_untouched(spark, warehouse, tmp_path):
