@@ -2,6 +2,7 @@
 
 import argparse
 import importlib
+import logging
 from collections.abc import Callable, Sequence
 from datetime import date
 
@@ -23,6 +24,8 @@ def main(argv: Sequence[str] | None = None) -> None:
     """Run one command; its rows, if it has any, are shown or written to ``--output``."""
     options = vars(_parser().parse_args(argv))
     job, root, output = options.pop("job"), options.pop("warehouse", None), options.pop("output")
+    logging.basicConfig(format="%(asctime)s %(message)s")
+    logging.getLogger("tallymart").setLevel(logging.INFO)
     spark = session_builder().getOrCreate()
     rows = job(Warehouse(spark, root) if root else spark, **options)
     if rows is None:
@@ -105,6 +108,7 @@ def _parser() -> argparse.ArgumentParser:
 
     run = command("daily", daily.run_daily, "warehouse", "inbox", dated=True)
     run.add_argument("--stop-after", choices=daily.DAILY_STEPS, default=daily.DAILY_STEPS[-1])
+    run.add_argument("--resume", action="store_true", help="keep a clean table that is up to date")
     command("incremental", daily.run_incremental, "warehouse", "inbox")
     command("monitor", daily.run_monitoring, "warehouse", dated=True)
     command("shops", daily.run_shops, "warehouse", dated=True)

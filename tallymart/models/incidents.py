@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 
 from tallymart.models.deviations import deviations
 from tallymart.operators.groups import first_per_group
-from tallymart.sources.folders import materialize
+from tallymart.scratch import materialize
 from tallymart.tables import MONITORED_METRICS, SHOP_DAY
 
 INTERCEPT = "intercept"

@@ -21,7 +21,7 @@ def days_between(day: str, first: int, last: int, by: Sequence[str] = ()) -> Win
 
 
 def fill_days(
-    series: DataFrame, day: str, counts: Sequence[str], by: Sequence[str] = ()
+    series: DataFrame, day: str, counts: Sequence[str] = (), by: Sequence[str] = ()
 ) -> DataFrame:
     """Add the dates that are missing between a series' first and last.
 

@@ -17,8 +17,8 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tallymart.operators.groups import first_per_group
+from tallymart.scratch import materialize
 from tallymart.session import runs_on_executors
-from tallymart.sources.folders import materialize
 
 EDGES_IN_MEMORY = 1_000_000
 

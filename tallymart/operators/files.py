@@ -3,12 +3,12 @@
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from tallymart.functions.csv_lines import content_lines, is_good_line, line_fields
 from tallymart.functions.text import is_empty, normalized
 from tallymart.operators.clean import HEADER_TIME
 from tallymart.operators.groups import first_per_group, stacked, totals, with_group_leader
 from tallymart.operators.profiling import defect_counts
-from tallymart.sources.folders import materialize
-from tallymart.sources.uploads import content_lines, is_good_line, line_fields
+from tallymart.scratch import materialize
 from tallymart.tables import RECORD_FIELDS
 
 

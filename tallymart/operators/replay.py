@@ -11,7 +11,6 @@ from pyspark.sql import functions as F
 
 from tallymart.functions.times import business_date
 from tallymart.operators.calendar import fill_days, in_order
-from tallymart.operators.groups import totals
 from tallymart.operators.marts import RECENT_DAYS, net_moves
 from tallymart.operators.quality import id_summaries, with_flags
 from tallymart.tables import QUALITY_COUNTS
@@ -65,35 +64,40 @@ def signup_restatements(raw: DataFrame) -> DataFrame:
 
 def quality_by_day(raw: DataFrame) -> DataFrame:
     """The quality record of every date from the first load to the last, as raw stood then."""
-    # A signup date counts as recent from the load that brings it until it expires. A load that
-    # replaces the date takes back the rest of that span; a span that is already over is empty.
-    span_ends = """
+    so_far = in_order("run_date")
+    all_days = so_far.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
+    counts = _deltas_per_date(_id_days(raw)).select(
+        "run_date",
+        *(F.sum(name).over(so_far).alias(name) for name in QUALITY_COUNTS),
+        F.max("last_load").over(all_days).alias("last_load"),
+    )
+    return with_flags(fill_days(counts.where("run_date <= last_load"), "run_date"))
+
+
+def _deltas_per_date(id_days: DataFrame) -> DataFrame:
+    """By how much each count changes on each date, through a load or through an expiry.
+
+    A customer counts as a recent signup from the load that dates them until that date expires.
+    Every load cancels the expiry of the old date and books that of the new one. An expiry that
+    already lies in the past takes effect on the load date.
+    """
+    transitions = id_days.selectExpr(
+        "*",
+        "int(has_record IS TRUE AND had_record IS NOT TRUE) AS enters_clean",
+        "int(old_date IS NULL AND new_date IS NOT NULL) AS enters_marts",
+    )
+    events = f"""
         stack(3, load_date, true, enters_marts,
-                 new_expiry, false, -1,
-                 old_expiry, false, 1) AS (run_date, is_load, mart_daily_signups_sum_90d)"""
-    deltas = (
-        _id_days(raw)
-        .selectExpr(
-            "*",
-            "int(has_record IS TRUE AND had_record IS NOT TRUE) AS enters_clean",
-            "int(old_date IS NULL AND new_date IS NOT NULL) AS enters_marts",
-            f"date_add(old_date, {RECENT_DAYS + 1}) AS old_expiry",
-            f"date_add(new_date, {RECENT_DAYS + 1}) AS new_expiry",
-        )
-        .selectExpr("*", span_ends)
-        .where("run_date IS NOT NULL")
-        .groupBy(F.greatest("run_date", "load_date").alias("run_date"))
+                 old_date + {RECENT_DAYS + 1}, false, 1,
+                 new_date + {RECENT_DAYS + 1}, false, -1) AS (due_date, is_load, recent_signups)"""
+    on_load = [f"sum({delta}) FILTER (WHERE is_load) AS {name}" for name, delta in _DELTAS.items()]
+    return (
+        transitions.selectExpr("*", events)
+        .where("due_date IS NOT NULL")
+        .groupBy(F.greatest("due_date", "load_date").alias("run_date"))
         .agg(
-            *(F.expr(f"sum({d}) FILTER (WHERE is_load) AS {name}") for name, d in _DELTAS.items()),
-            *totals("mart_daily_signups_sum_90d"),
+            *map(F.expr, on_load),
+            F.sum("recent_signups").alias("mart_daily_signups_sum_90d"),
             F.max("load_date").alias("last_load"),
         )
     )
-    days = in_order("run_date")
-    all_days = days.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
-    counts = deltas.select(
-        "run_date",
-        *(F.sum(name).over(days).alias(name) for name in QUALITY_COUNTS),
-        F.max("last_load").over(all_days).alias("last_load"),
-    )
-    return with_flags(fill_days(counts.where("run_date <= last_load"), "run_date", counts=[]))

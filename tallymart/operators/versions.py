@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 
 from tallymart.operators.clean import cleaned_records, newest_first, precedence
 from tallymart.operators.groups import first_per_group, stacked
-from tallymart.sources.folders import materialize
+from tallymart.scratch import materialize
 
 FLOODING_ROWS = 50_000
 # Bounds what is fetched and broadcast. Smaller floods beyond this many go the ordinary way.

@@ -9,7 +9,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tallymart.operators import clean, marts
-from tallymart.sources.folders import materialize
+from tallymart.scratch import materialize
 from tallymart.sources.warehouse import Draft, Snapshot, Warehouse
 from tallymart.tables import CLEAN, CLEAN_CHANGES, DAILY_SIGNUPS, RAW
 

@@ -4,12 +4,13 @@ Every step publishes all of its tables or none, and repeating it does no harm. A
 or was stopped is therefore resumed by starting it again.
 """
 
+import logging
 from datetime import date, datetime
 
 from pyspark.sql import DataFrame
 
 from tallymart.functions.times import business_today
-from tallymart.plans.customers import add_records_and_signups, rebuild_clean
+from tallymart.plans.customers import add_records_and_signups, current_clean, rebuild_clean
 from tallymart.plans.ingest import load_uploads
 from tallymart.plans.marts import derive_marts, refresh_marts, refresh_shop_marts
 from tallymart.plans.monitoring import raise_alerts, record_quality
@@ -19,6 +20,8 @@ from tallymart.tables import CLEAN, RAW
 
 DAILY_STEPS = ("load", "clean", "marts", "quality", "alerts")
 
+_LOG = logging.getLogger(__name__)
+
 
 def run_daily(
     warehouse: Warehouse,
@@ -26,19 +29,31 @@ def run_daily(
     run_date: date | None = None,
     run_time: datetime | None = None,
     stop_after: str = DAILY_STEPS[-1],
+    resume: bool = False,
 ) -> DataFrame | None:
-    """Run from the uploads to the day's alerts, or only up to a step; returns that step's rows."""
+    """Run from the uploads to the day's alerts, or only up to a step; returns that step's rows.
+
+    With ``resume``, a clean table that already reflects all of raw is not rebuilt.
+    """
     run_date = run_date or business_today()
+
+    def clean() -> DataFrame:
+        tables = warehouse.snapshot()
+        if resume and tables.is_built_from(CLEAN, RAW):
+            return current_clean(tables)
+        return rebuild_clean(warehouse)
+
     steps = {
         "load": lambda: load_uploads(warehouse, inbox),
-        "clean": lambda: rebuild_clean(warehouse),
+        "clean": clean,
         "marts": lambda: refresh_marts(warehouse),
         "quality": lambda: record_quality(warehouse, run_date),
         "alerts": lambda: raise_alerts(warehouse, run_date, run_time),
     }
-    for name in DAILY_STEPS[: DAILY_STEPS.index(stop_after)]:
-        steps[name]()
-    return steps[stop_after]()
+    for name in DAILY_STEPS[: DAILY_STEPS.index(stop_after) + 1]:
+        _LOG.info("daily run of %s: %s", run_date, name)
+        rows = steps[name]()
+    return rows
 
 
 def run_monitoring(

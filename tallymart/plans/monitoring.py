@@ -116,7 +116,7 @@ def catch_up(warehouse: Warehouse, run_time: datetime | None = None) -> DataFram
 
 
 def backfill_quality(warehouse: Warehouse) -> DataFrame:
-    """Recompute and store the record of every day on which raw had begun to fill."""
+    """Recompute and store the record of every day from raw's first load to its last."""
     with warehouse.draft() as draft:
         return _merge_every_day(draft)
 

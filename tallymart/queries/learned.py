@@ -8,8 +8,8 @@ from tallymart.models import forecast, incidents, shifts, unusual
 from tallymart.operators import marts
 from tallymart.operators.clean import customer_times
 from tallymart.plans import shops
+from tallymart.scratch import materialize
 from tallymart.sources.extracts import Extracts
-from tallymart.sources.folders import materialize
 from tallymart.tables import PER_SHOP, SHOP_DAY, SHOP_QUALITY
 
 

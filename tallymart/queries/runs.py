@@ -26,7 +26,8 @@ def daily_run_restart(spark: SparkSession, data_dir: str) -> DataFrame:
     data = Extracts(spark, data_dir)
     root, inbox = data.warehouse(RAW, *_MONITORING).root.uri, data.inbox()
     for last_step in ("load", "quality", "alerts"):
-        daily.run_daily(Warehouse(spark, root), inbox, UPLOAD_DAY, stop_after=last_step)
+        reopened = Warehouse(spark, root)
+        daily.run_daily(reopened, inbox, UPLOAD_DAY, stop_after=last_step, resume=True)
     written = Warehouse(spark, root).snapshot()
     return stacked(
         *(

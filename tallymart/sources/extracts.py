@@ -5,8 +5,8 @@ import math
 from pyspark.sql import DataFrame, SparkSession
 
 from tallymart import tables
+from tallymart.scratch import scratch_path
 from tallymart.sources.delivery import deliver
-from tallymart.sources.folders import scratch_path
 from tallymart.sources.warehouse import Warehouse
 from tallymart.tables import Table
 

@@ -1,9 +1,8 @@
-"""Folders on whichever file system Spark is set up for, and shared scratch space."""
+"""Folders on whichever file system Spark is set up for."""
 
-import tempfile
 import uuid
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import SparkSession
 
 
 class Folder:
@@ -71,27 +70,3 @@ class Folder:
         if not self._files.exists(target):
             raise OSError(f"cannot create {self.resolve(name)}")
         return False
-
-
-def scratch_path(spark: SparkSession, purpose: str) -> str:
-    """An unused path under ``spark.checkpoint.dir``, which every executor can reach."""
-    context = spark.sparkContext
-    shared = spark.conf.get("spark.checkpoint.dir", None) or context.getCheckpointDir()
-    if not shared:
-        if not context.master.startswith("local"):
-            raise RuntimeError("set spark.checkpoint.dir to a folder that all executors share")
-        context.setCheckpointDir(tempfile.mkdtemp(prefix="tallymart-"))
-        shared = context.getCheckpointDir()
-    return f"{shared.rstrip('/')}/{purpose}-{uuid.uuid4().hex}"
-
-
-def materialize(rows: DataFrame, purpose: str) -> DataFrame:
-    """Compute rows once into scratch space.
-
-    The copy outlives any executor, cuts the lineage and has a size that Spark knows when it
-    chooses between a broadcast and a shuffle.
-    """
-    spark = rows.sparkSession
-    path = scratch_path(spark, purpose)
-    rows.write.parquet(path)
-    return spark.read.schema(rows.schema).parquet(path)

@@ -4,45 +4,20 @@ A file's name says when it was uploaded (UTC), by which shop and under which id:
 
     20250101T083000.000000_shop17_file1000042.csv
 
-Files are read as lines and checked against the layout before the CSV parser sees them. Left to
-itself, that parser repairs wrong quoting and skips lines of spaces; both should be set aside.
+Files are read as lines, and good lines are parsed as CSV under a schema of three strings. Spark's
+CSV file source would skip lines of spaces and mend wrong quoting; both are to be set aside.
 """
 
 from pyspark.sql import Column, DataFrame, DataFrameReader, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamReader
 
-from tallymart.tables import RECORD_FIELDS
+from tallymart.functions.csv_lines import line_fields, line_problem
 
 _NAME = "_metadata.file_name AS inbox_name"
 _NAME_GLOB = "*_shop*_file*.csv"
 _NAME_TIME = "yyyyMMdd'T'HHmmss[.SSSSSS]"
 
-# Possessive repeats keep the match linear and off the stack, however long a field is.
-_FIELD = r'(?:"[^"]*+(?:""[^"]*+)*+"|[^",]*+)'
-_GOOD_LINE = rf"^{_FIELD},{_FIELD},{_FIELD}\z"
-_SHORT_LINE = rf"^{_FIELD}(?:,{_FIELD})?\z"
-_WELL_QUOTED_LINE = rf"^{_FIELD}(?:,{_FIELD})*+\z"
-
-_CSV_SCHEMA = ", ".join(f"{field} string" for field in RECORD_FIELDS)
-# The parser's second escape character defaults to NUL and swallows it; no line holds a line feed.
-_CSV_OPTIONS = {"escape": '"', "charToEscapeQuoteEscaping": "\n"}
-
-
-def is_good_line(line: Column) -> Column:
-    """True for exactly three fields, each either free of quotes or wholly quoted."""
-    return line.rlike(_GOOD_LINE)
-
-
-def line_fields(good_line: Column) -> Column:
-    """The three fields of a good line as a struct of unchanged text; an empty field is null."""
-    return F.from_csv(good_line, _CSV_SCHEMA, _CSV_OPTIONS)
-
-
-def content_lines(content: Column) -> Column:
-    """The non-empty lines of a whole file's text, as reading it from the inbox would give them."""
-    return F.regexp_extract_all(F.regexp_replace(content, "^\ufeff", ""), F.lit(r"[^\r\n]+"), 0)
-
 
 def list_inbox(spark: SparkSession, inbox: str) -> DataFrame:
     """The ``inbox_name`` of every upload that has content, without opening any."""
@@ -81,14 +56,8 @@ def with_origin(names: DataFrame) -> DataFrame:
 def parse_lines(lines: DataFrame) -> DataFrame:
     """Split good lines into their fields; bad ones keep their ``line`` and get a ``problem``."""
     line = F.col("line")
-    problem = (
-        F.when(is_good_line(line), None)
-        .when(line.rlike(_SHORT_LINE), "too_few_fields")
-        .when(line.rlike(_WELL_QUOTED_LINE), "too_many_fields")
-        .otherwise("bad_quoting")
-    )
     return (
-        lines.withColumn("problem", problem)
+        lines.withColumn("problem", line_problem(line))
         .withColumn("record", line_fields(F.when(F.isnull("problem"), line)))
         .withColumn("line", F.when(F.isnotnull("problem"), line))
         .select("record.*", *lines.columns, "problem")

@@ -71,3 +71,11 @@ def test_a_bound_on_the_name_keeps_older_files_closed(spark, inbox):
     lines = read_lines(spark.read, inbox)
     old.unlink()
     assert bag(lines.where("inbox_name >= '2024'"), "line") == bag([("d,e,f",)])
+
+
+def test_a_large_file_is_split_between_tasks(spark, inbox):
+    lines = [f"﻿{number},{'x' * 90},é" for number in range(100_000)]
+    upload(inbox, 1, "﻿" + "\r\n".join(lines))
+    read = read_lines(spark.read, inbox).selectExpr("line", "spark_partition_id() task").toArrow()
+    assert len(bag(read, "task")) > 1
+    assert bag(read, "line") == bag([(line,) for line in lines])

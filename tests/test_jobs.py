@@ -36,11 +36,14 @@ def test_a_failed_run_resumes_and_a_repeated_one_changes_nothing(seeded, inbox,
     with monkeypatch.context() as patch, pytest.raises(OSError, match="storage is gone"):
         patch.setattr(daily, "refresh_marts", fail)
         daily.run_daily(seeded, inbox, day(5), RUN_TIME)
-    assert seeded.snapshot().has(tables.CLEAN)
-    assert not seeded.snapshot().has(tables.QUALITY)
+    interrupted = seeded.snapshot()
+    assert interrupted.has(tables.CLEAN)
+    assert not interrupted.has(tables.QUALITY)
 
-    alerts = daily.run_daily(Warehouse(seeded.spark, seeded.root.uri), inbox, day(5), RUN_TIME)
+    reopened = Warehouse(seeded.spark, seeded.root.uri)
+    alerts = daily.run_daily(reopened, inbox, day(5), RUN_TIME, resume=True)
     stored = contents(seeded)
+    assert seeded.snapshot().folders(tables.CLEAN) == interrupted.folders(tables.CLEAN)
     assert bag(alerts, "is_anomaly") == {(False,): 8}
     assert stored["clean"] == bag(
         [("A", "ann@example.com", at("2024-01-01 10:00")), ("B", None, at("2024-01-02 15:00"))]

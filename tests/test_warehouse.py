@@ -7,7 +7,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from tallymart.operators.merge import DuplicateKeyError
-from tallymart.sources.folders import scratch_path
+from tallymart.scratch import scratch_path
 from tallymart.sources.warehouse import ConcurrentWriteError, Warehouse
 from tallymart.tables import DAILY_SIGNUPS, Table
 from tests.support import bag, day, frame
