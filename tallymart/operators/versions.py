@@ -6,8 +6,6 @@ account, is cut into load hours that are worked on in parallel; only one summary
 meets the id's other hours. Both ways give the same rows.
 """
 
-from collections.abc import Sequence
-
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -19,75 +17,73 @@ FLOODING_ROWS = 50_000
 # Bounds what is fetched and broadcast. Smaller floods beyond this many go the ordinary way.
 _MOST_FLOODING_IDS = 100_000
 
-# The id is wrapped in a struct so that joins match the null id with itself.
-_ID = ["id"]
-_ID_HOUR = ["id", "load_hour"]
-
 
 def version_history(raw: DataFrame, flooding_rows: int = FLOODING_ROWS) -> DataFrame:
     """Each customer's numbered versions with the load times between which they were in force."""
-    identity = F.struct("customer_id").alias("id")
-    largest = (
-        raw.groupBy("customer_id")
+    floods = (
+        raw.groupBy(F.col("customer_id").alias("flooding_id"))
         .count()
         .where(F.col("count") > flooding_rows)
         .orderBy(F.desc("count"))
         .limit(_MOST_FLOODING_IDS)
         .toArrow()
     )
-    records = cleaned_records(raw).select(identity, "email", "created_at", "loaded_at")
-    if largest.num_rows:
-        flooding = F.broadcast(raw.sparkSession.createDataFrame(largest).select(identity))
+    records = cleaned_records(raw).select("customer_id", "email", "created_at", "loaded_at")
+    if floods.num_rows:
+        flooding = F.broadcast(raw.sparkSession.createDataFrame(floods))
+        same_id = F.expr("customer_id <=> flooding_id")
         versions = stacked(
-            _versions(records.join(flooding, _ID, "left_anti")),
-            _versions_hour_by_hour(records.join(flooding, _ID, "left_semi")),
+            _versions(records.join(flooding, same_id, "left_anti")),
+            _versions_hour_by_hour(records.join(flooding, same_id, "left_semi")),
         )
     else:
         versions = _versions(records)
     return versions.selectExpr(
-        "id.customer_id", "version", "email", "created_at", "loaded_at AS valid_from", "valid_to"
+        "customer_id", "version", "email", "created_at", "loaded_at AS valid_from", "valid_to"
     )
 
 
 def _versions(records: DataFrame) -> DataFrame:
-    return _numbered(_improvements(records, _ID), _ID)
+    return _numbered(_improvements(records, "customer_id"), "customer_id")
 
 
 def _versions_hour_by_hour(records: DataFrame) -> DataFrame:
-    by_hour = Window.partitionBy(*_ID).orderBy("load_hour")
+    # As a struct, the key matches itself in joins even where the id is null.
+    id_hour = F.struct("customer_id", F.window("loaded_at", "1 hour").start.alias("hour"))
+    by_hour = Window.partitionBy("id_hour.customer_id").orderBy("id_hour.hour")
     earlier_hours = by_hour.rowsBetween(Window.unboundedPreceding, -1)
 
-    per_instant = first_per_group(records, [*_ID, "loaded_at"], newest_first())
-    hourly = per_instant.withColumn("load_hour", F.window("loaded_at", "1 hour").start)
-    candidates = materialize(_improvements(hourly, _ID_HOUR), "versions")
+    per_instant = first_per_group(records, ["customer_id", "loaded_at"], newest_first())
+    hourly = per_instant.withColumn("id_hour", id_hour)
+    candidates = materialize(_improvements(hourly, "id_hour"), "versions")
     best_before = (
-        candidates.groupBy(_ID_HOUR)
+        candidates.groupBy("id_hour")
         .agg(F.min(precedence()).alias("best"))
         .withColumn("best", F.min("best").over(earlier_hours))
     )
-    versions = _beating_best(candidates.join(best_before, _ID_HOUR))
+    versions = _beating_best(candidates.join(best_before, "id_hour"))
 
     other_hours = (
-        versions.groupBy(_ID_HOUR)
+        versions.groupBy("id_hour")
         .agg(F.count("*").alias("versions"), F.min("loaded_at").alias("first_load"))
         .select(
-            *_ID_HOUR,
+            "id_hour",
             F.sum("versions").over(earlier_hours).alias("versions_before"),
             F.lead("first_load").over(by_hour).alias("next_load"),
         )
     )
     return (
-        _numbered(versions, _ID_HOUR)
-        .join(other_hours, _ID_HOUR)
+        _numbered(versions, "id_hour")
+        .join(other_hours, "id_hour")
         .withColumn("version", F.expr("version + coalesce(versions_before, 0)"))
         .withColumn("valid_to", F.coalesce("valid_to", "next_load"))
     )
 
 
-def _improvements(records: DataFrame, scope: Sequence[str]) -> DataFrame:
+def _improvements(records: DataFrame, scope: str) -> DataFrame:
     """The records that outrank all others loaded in their scope before or at the same instant."""
     earlier = (
-        Window.partitionBy(*scope)
+        Window.partitionBy(scope)
         .orderBy("loaded_at", *newest_first())
         .rowsBetween(Window.unboundedPreceding, -1)
     )
@@ -98,8 +94,8 @@ def _beating_best(records: DataFrame) -> DataFrame:
     return records.where(F.isnull("best") | (precedence() < F.col("best"))).drop("best")
 
 
-def _numbered(versions: DataFrame, scope: Sequence[str]) -> DataFrame:
-    by_load = Window.partitionBy(*scope).orderBy("loaded_at")
+def _numbered(versions: DataFrame, scope: str) -> DataFrame:
+    by_load = Window.partitionBy(scope).orderBy("loaded_at")
     return versions.withColumns(
         {
             "version": F.row_number().over(by_load).cast("bigint"),
