@@ -40,6 +40,11 @@ EDGE_TIMES = [
     "2024-10-01 15:00:00",
     "2024-02-29 23:00:00\n",
 ]
+EDGE_LOADS = [
+    datetime(2024, 3, 10, 2, 30),
+    datetime(2024, 9, 30, 14, 59, 59, 999_999),
+    datetime(2024, 9, 30, 15),
+]
 ODD_LINES = ["", " ", "a,b", "a,b,c,d", 'a,"b,c', 'a,b"b,c', '"a""","b,c",""', ",,", "#,\\,\0"]
 METRICS = [*MONITORED_METRICS, "Raw_Row_Count", "raw_row_count ", "raw_duplicate_customer_id_keys"]
 LAST_DAY = date(2024, 12, 31)
@@ -91,7 +96,7 @@ class _Maker(random.Random):
         for file_id, records in enumerate(files):
             shop_id, loads = self.randrange(-1, 4), [self.instant(200), self.instant(200)]
             rows += [(*record, shop_id, file_id, self.choice(loads)) for record in records]
-        return [*rows, ("x", None, None, 1, 900, datetime(2024, 3, 10, 2, 30))]
+        return rows + [(str(load), None, "soon", 1, 900, load) for load in EDGE_LOADS]
 
     def customer_files(self):
         def field(value):

@@ -1,5 +1,7 @@
 """The alert rules on five days whose verdicts were worked out by hand."""
 
+import itertools
+
 import pytest
 
 from tallymart.operators.alerts import (
@@ -12,7 +14,7 @@ from tallymart.operators.alerts import (
 from tallymart.operators.groups import stacked
 from tallymart.operators.recovery import judge_without_anomalies
 from tallymart.operators.settings import default_settings
-from tallymart.tables import QUALITY
+from tallymart.tables import QUALITY, THRESHOLDS
 from tests.support import SHOP_HISTORY, at, bag, day, frame
 
 SERIES = {
@@ -93,3 +95,26 @@ def test_recovery_is_calm_and_a_lasting_shift_alerts_three_times(spark, rules):
     judged = judge_without_anomalies(records, rules["live"].settings)
     rows = bag(judged.where("metric_name = 'raw_row_count'"), "run_date", "is_anomaly")
     assert [flag for _, flag in sorted(rows)] == [False] * 3 + (alerts * repeats)[3:]
+
+
+def test_exactly_the_flagged_days_leave_the_baseline(spark):
+    """The scan decides in NumPy what the flags decide in SQL, so try both on every odd case."""
+    limits = [(5, 0.5), (5, None), (None, 0.5), (None, None), (0, 9.0), (99, 0.0), (99, -1.0)]
+    settings = [(None, *pair) for pair in limits] + [("cumulative", 0, 0.0)]
+    named = [(name, *setting, True) for name, setting in zip(SERIES, settings, strict=True)]
+    pairs = list(itertools.product([None, -10, 0, 4, 5, 10, 15], repeat=2))
+    records = [
+        {"shop_id": shop_id, "run_date": day(number)} | dict.fromkeys(SERIES, value)
+        for shop_id, pair in enumerate(pairs)
+        for number, value in enumerate([*pair, 1], start=1)
+    ]
+    judged = judge_without_anomalies(
+        frame(spark, SHOP_HISTORY, records), frame(spark, THRESHOLDS, named)
+    )
+
+    rows = {(row.shop_id, row.metric_name, row.run_date): row for row in judged.collect()}
+    for (shop_id, pair), name in itertools.product(enumerate(pairs), SERIES):
+        remaining = pair[:1] if rows[shop_id, name, day(2)].is_anomaly else pair
+        last = rows[shop_id, name, day(3)]
+        assert last.prev_value == remaining[-1]
+        assert last.baseline_days == len(remaining) - remaining.count(None)
