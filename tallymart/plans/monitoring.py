@@ -29,16 +29,11 @@ from tallymart.tables import (
 
 
 def store_alerts(
-    draft: Draft,
-    table: Table,
-    alerts: DataFrame,
-    run_time: datetime | None,
-    *,
-    check_keys: bool = True,
+    draft: Draft, table: Table, alerts: DataFrame, run_time: datetime | None, **merge_options
 ) -> DataFrame:
     """Merge alerts under their run time, and return them as stored, with their own columns."""
     stamped = alerts.withColumn("created_at", time_literal(run_time or utc_now()))
-    stored = draft.merge(table, stamped, check_keys=check_keys)
+    stored = draft.merge(table, stamped, **merge_options)
     return stored.select([column for column in table.columns if column in alerts.columns])
 
 

@@ -33,12 +33,12 @@ from tallymart.tables import (
 
 def record_shop_quality(warehouse: Warehouse, run_date: date | None = None) -> DataFrame:
     """Measure and store the day's record of every shop that has raw rows or a history."""
+    run_date = run_date or business_today()
     with warehouse.draft() as draft:
-        records = measure_shops(
-            draft.read(RAW), draft.read(SHOP_QUALITY), run_date or business_today()
-        )
+        records = measure_shops(draft.read(RAW), draft.read(SHOP_QUALITY), run_date)
         unreported = records.selectExpr("*", "NULL AS report_id", "NULL AS measured_at")
-        return draft.merge(SHOP_QUALITY, unreported, check_keys=False).select(records.columns)
+        stored = draft.merge(SHOP_QUALITY, unreported, check_keys=False, day=run_date)
+        return stored.select(records.columns)
 
 
 def raise_shop_alerts(
@@ -54,7 +54,7 @@ def raise_shop_alerts(
         rule = rule or ThresholdRule(draft.read(THRESHOLDS))
         history = draft.read(SHOP_QUALITY, {month_key(first_day), month_key(run_date)})
         alerts = judge_date(rule, history, run_date, PER_SHOP)
-        return store_alerts(draft, SHOP_ALERTS, alerts, run_time, check_keys=False)
+        return store_alerts(draft, SHOP_ALERTS, alerts, run_time, check_keys=False, day=run_date)
 
 
 def backfill_shop_alerts(

@@ -155,13 +155,17 @@ class Draft(Snapshot):
         attach(bad)
         return attach(good)
 
-    def merge(self, table: Table, rows: DataFrame, *, check_keys: bool = True) -> DataFrame:
+    def merge(
+        self, table: Table, rows: DataFrame, *, check_keys: bool = True, day: date | None = None
+    ) -> DataFrame:
         """Insert rows or let them replace the stored rows with their key; nothing is deleted.
 
-        Columns that ``rows`` lack keep their stored values, and a null key matches nothing. Only
-        the monthly partitions that receive rows are rewritten. Rows that share a key raise
-        ``DuplicateKeyError`` before the table changes; ``check_keys=False`` saves that shuffle
-        where the key is unique by construction.
+        Columns that ``rows`` lack keep their stored values, and a null key matches nothing. Rows
+        that share a key raise ``DuplicateKeyError`` before the table changes; ``check_keys=False``
+        saves that shuffle where the key is unique by construction.
+
+        Of a monthly table only the months that receive rows are rewritten. If all rows belong to
+        one ``day``, say so: then only folders that hold this day are, and for a new day none.
         """
         if not set(table.columns) <= set(rows.columns):
             rows = with_stored_values(rows, self.read(table), table.key)
@@ -170,29 +174,32 @@ class Draft(Snapshot):
         if check_keys:
             require_unique_keys(written, table.key)
 
-        touched, kept = self._split_by(table, added)
+        touched = self._sharing_months(table, added)
+        if day is not None:
+            on_day = F.col(table.monthly_by) == day
+            touched = [old for old in touched if self._scan(table, [old]).where(on_day).take(1)]
         if touched:
             unmatched = self._scan(table, touched).join(written, list(table.key), "left_anti")
-            kept += self._write(table, unmatched)
-        self.manifest[table.name] = kept + added
+            self._exchange(table, touched, self._write(table, unmatched))
+        self._exchange(table, [], added)
         return written
 
     def accumulate(self, table: Table, counts: DataFrame) -> None:
         """Add counts to those stored under the same key, rewriting only the months concerned."""
         added = self._write(table, counts)
-        touched, kept = self._split_by(table, added)
+        touched = self._sharing_months(table, added)
         if touched:
             sums = totals(*(column for column in table.columns if column not in table.key))
             both = self._scan(table, touched + added)
             added = self._write(table, both.groupBy(*table.key).agg(*sums))
-        self.manifest[table.name] = kept + added
+        self._exchange(table, touched, added)
 
     def compact(self, table: Table, small_bytes: int = 1 << 30) -> None:
         """Rewrite the small folders that many appends have left as one; the rows stay the same."""
         small = [folder for folder in self._parts(table) if self._root.size(folder) < small_bytes]
         if len(small) > 1:
-            self.manifest[table.name] = sorted(set(self._parts(table)) - set(small))
-            self.append(table, self._scan(table, small).hint("rebalance"))
+            combined = self._write(table, self._scan(table, small).hint("rebalance"))
+            self._exchange(table, small, combined)
 
     def mark_built_from(self, table: Table, *sources: Table) -> None:
         """Record that a table reflects these tables as they are now, for incremental jobs."""
@@ -206,16 +213,19 @@ class Draft(Snapshot):
         self.manifest[entry] = batch_id
         return True
 
-    def _split_by(self, table: Table, added: list[str]) -> tuple[list[str], list[str]]:
-        """The stored folders that may share keys with the added ones, and the others."""
+    def _sharing_months(self, table: Table, added: list[str]) -> list[str]:
+        """The stored folders that may share keys with the added ones."""
         months = {_month_of(folder) for folder in added}
-        touched = [folder for folder in self._parts(table) if added and _overlaps(folder, months)]
-        return touched, [folder for folder in self._parts(table) if folder not in touched]
+        return [folder for folder in self._parts(table) if added and _overlaps(folder, months)]
 
     def _add(self, table: Table, folders: list[str]) -> DataFrame:
-        self.manifest[table.name] = self._parts(table) + folders
+        self._exchange(table, [], folders)
         return self._scan(table, folders)
 
+    def _exchange(self, table: Table, old: list[str], new: list[str]) -> None:
+        kept = [folder for folder in self._parts(table) if folder not in old]
+        self.manifest[table.name] = kept + new
+
     def _write(self, table: Table, rows: DataFrame) -> list[str]:
         folder = f"{table.name}/{uuid.uuid4().hex}"
         typed = rows.selectExpr(

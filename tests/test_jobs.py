@@ -5,6 +5,7 @@ import pytest
 from tallymart import tables
 from tallymart.functions import times
 from tallymart.plans import customers, daily, monitoring, shops
+from tallymart.sources.extracts import Extracts
 from tallymart.sources.warehouse import Warehouse
 from tests.support import at, bag, day, frame, raw_frame, upload
 
@@ -140,3 +141,28 @@ def test_an_older_report_loses_even_in_a_later_batch(spark, warehouse):
     merge(3, "2024-01-04", shop_id=None)
     assert bag(warehouse.read(tables.SHOP_QUALITY), "report_id") == bag([(1,)])
     assert bag(warehouse.read(tables.REJECTED_REPORTS), "report_id") == bag([(3,)])
+
+
+def test_the_shop_jobs_can_be_repeated(spark, awkward_dir):
+    data = Extracts(spark, awkward_dir)
+    warehouse = data.warehouse(tables.RAW, tables.SHOP_QUALITY, tables.THRESHOLDS)
+    written = (tables.SHOP_QUALITY, tables.SHOP_ALERTS, tables.REJECTED_REPORTS)
+
+    def run():
+        shops.record_shop_quality(warehouse, day(366))
+        with warehouse.draft() as draft:
+            shops.merge_reports(draft, data.read("quality_reports"))
+        shops.backfill_shop_alerts(warehouse, RUN_TIME)
+        return contents(warehouse, written)
+
+    assert run() == run()
+    for table in written:
+        assert set(bag(warehouse.read(table), *table.key).values()) == {1}
+
+
+def test_merging_the_same_records_again_keeps_every_customer(spark, awkward_dir):
+    data = Extracts(spark, awkward_dir)
+    warehouse, raw = data.warehouse(tables.CLEAN), data.read("raw_customers")
+    merged = bag(customers.merge_records(warehouse, raw), *tables.CLEAN.columns)
+    assert set(bag(customers.merge_records(warehouse, raw), "action")) == {("kept",)}
+    assert bag(warehouse.read(tables.CLEAN)) == merged

@@ -105,6 +105,18 @@ def test_only_months_that_receive_rows_are_rewritten(spark, warehouse):
     assert bag(tables.read(DAYS, months=[202403])) == bag([(day(70), 5)])
 
 
+def test_a_merge_of_one_day_leaves_other_days_files_alone(spark, warehouse):
+    def merge_day(number, value):
+        with warehouse.draft() as draft:
+            draft.merge(DAYS, frame(spark, DAYS, [(day(number), value)]), day=day(number))
+        return warehouse.snapshot().folders(DAYS)
+
+    (first,) = merge_day(1, 1)
+    assert merge_day(2, 1)[0] == first
+    assert merge_day(2, 5)[0] == first
+    assert bag(warehouse.read(DAYS)) == bag([(day(1), 1), (day(2), 5)])
+
+
 def test_adopted_files_stay_untouched(spark, warehouse, tmp_path):
     source = tmp_path / "export"
     frame(spark, PAIRS, [("x", 1, 2)]).write.parquet(str(source))
