@@ -3,7 +3,7 @@
 A metric's level is its moving median over a fortnight of runs, which keeps steps sharp and ignores
 short faults. Each day, the level a week ahead is compared with the level a week behind.
 
-Standing still and growing with the shop are both normal; only movement beyond that is
+Growing with the shop is normal, and for most metrics so is standing still; all other movement is
 *unexplained*. Days on which it keeps one direction form a stretch, and a stretch is reported if it
 adds up to enough: as a ``shift`` if one step made most of it, otherwise as a ``drift``.
 """
@@ -24,6 +24,8 @@ _WEEK = 7
 _SLACK = 0.02
 # The metric that says how much a shop has grown.
 _SIZE = "raw_row_count"
+# These must grow when the shop does; if they stand still, a layer is no longer being refreshed.
+_KEEP_PACE = ("clean_row_count", "mart_latest_cumulative")
 
 
 def level_shifts(history: DataFrame, least_change: float = 0.15) -> DataFrame:
@@ -77,24 +79,25 @@ def _levels(history: DataFrame) -> DataFrame:
 
 
 def _unexplained_moves(levels: DataFrame) -> DataFrame:
-    """Add the fortnight's ``excess`` over normal growth, and the day's own ``step``.
+    """Add by how much the fortnight's move leaves the normal range, and the day's own ``step``.
 
-    Normal is the shop's usual gain in rows or, for all other metrics, its actual gain if larger.
+    The range reaches up to the shop's usual growth in rows or, for the other metrics, to its
+    actual growth if that is larger.
     """
+
+    def of_shop_size(value: Column) -> Column:
+        return F.max(F.when(is_size, value)).over(Window.partitionBy(SHOP_DAY))
+
     is_size = F.col("metric_name") == _SIZE
     gain = F.when(is_size, F.expr("ahead - behind"))
-    shop, shop_day = Window.partitionBy("shop_id"), Window.partitionBy(SHOP_DAY)
-    usual_move = F.when(is_size, log_level("behind + usual_gain") - log_level("behind"))
-    allowed = F.greatest(
-        F.max(usual_move).over(shop_day),
-        F.when(~is_size, F.max(F.when(is_size, F.col("move"))).over(shop_day)),
-        F.lit(0.0),
-    )
+    most = f"greatest(0, usual, if(metric_name = '{_SIZE}', 0, actual))"
+    least = f"if(metric_name IN {_KEEP_PACE}, greatest(0, least(usual, actual)), 0)"
     return (
-        levels.withColumn("usual_gain", F.median(gain).over(shop))
+        levels.withColumn("usual_gain", F.median(gain).over(Window.partitionBy("shop_id")))
         .withColumn("move", log_level("ahead") - log_level("behind"))
-        .withColumn("allowed", allowed)
-        .withColumn("excess", F.expr("if(move < 0, move, greatest(move - allowed, 0))"))
+        .withColumn("usual", of_shop_size(log_level("behind + usual_gain") - log_level("behind")))
+        .withColumn("actual", of_shop_size(F.col("move")))
+        .withColumn("excess", F.expr(f"move - greatest({least}, least(move, {most}))"))
         .withColumn("step", log_level("today") - log_level("yesterday"))
     )
 

@@ -20,6 +20,7 @@ from tallymart.operators.groups import first_per_group
 from tallymart.scratch import materialize
 from tallymart.session import runs_on_executors
 
+# A task resolves its edges in chunks of about this size.
 EDGES_IN_MEMORY = 1_000_000
 
 

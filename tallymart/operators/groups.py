@@ -5,6 +5,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+# A dominant group is split into this many parts, which is also the most that meet in one window.
 SALTS = 2048
 
 

@@ -13,6 +13,7 @@ from tallymart.operators.clean import cleaned_records, newest_first, precedence
 from tallymart.operators.groups import first_per_group, stacked
 from tallymart.scratch import materialize
 
+# An id with more raw rows than this is split.
 FLOODING_ROWS = 50_000
 # Bounds what is fetched and broadcast. Smaller floods beyond this many go the ordinary way.
 _MOST_FLOODING_IDS = 100_000

@@ -34,6 +34,7 @@ def register_files(draft: Draft, names: DataFrame) -> DataFrame:
 
 def append_lines(draft: Draft, files: DataFrame, lines: DataFrame) -> DataFrame:
     """Append these files' good lines to raw and set their bad lines aside."""
+    # Spark broadcasts a short list of files, and otherwise splits the join of an outsized file.
     # Rebalancing turns a great many small uploads into few Parquet files of a good size.
     new_lines = lines.join(files, "inbox_name").drop("inbox_name").hint("rebalance")
     return draft.append_split(parse_lines(new_lines), F.isnull("problem"), RAW, REJECTED_LINES)

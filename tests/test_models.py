@@ -104,6 +104,7 @@ def test_shifts_and_drifts_are_found_but_faults_and_growth_are_not(spark):
         4: ("clean_row_count", lambda number: 0 if 50 <= number <= 53 else 1),
         5: ("raw_row_count", lambda number: 1),
         6: ("clean_row_count", lambda number: 0 if number > 146 else 1),
+        7: ("mart_latest_cumulative", lambda number: min(1, 22_400 / (20_000 + 80 * number))),
     }
     chance = random.Random(5)
     records = []
@@ -115,10 +116,12 @@ def test_shifts_and_drifts_are_found_but_faults_and_growth_are_not(spark):
             if number % 17:
                 records.append({"shop_id": shop_id, "run_date": day(number), **counts})
 
-    step, drift, doubling = sorted(level_shifts(frame(spark, SHOP_HISTORY, records)).collect())
+    found = level_shifts(frame(spark, SHOP_HISTORY, records))
+    step, drift, doubling, frozen = sorted(found.collect())
     assert step[:6] == (1, "clean_row_count", "shift", "down", day(60), day(60))
     assert step.unexplained_change == pytest.approx(-0.4, abs=0.05)
     assert drift[:4] == (2, "customer_id_empty_count", "drift", "up")
     assert day(30) <= drift.start_date <= day(50) and day(100) <= drift.end_date <= day(120)
     assert drift.unexplained_change == pytest.approx(0.52, abs=0.05)
     assert doubling[:5] == (3, "raw_row_count", "shift", "up", day(90))
+    assert frozen[:4] == (7, "mart_latest_cumulative", "drift", "down")
