@@ -3,13 +3,13 @@
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tallymart.operators.calendar import in_order, with_moving_medians
+from tallymart.operators.calendar import days_between, with_moving_medians
 from tallymart.tables import MONITORED_METRICS, PER_SHOP, SHOP_DAY
 
 # Added to a count before taking its logarithm, so that going from 1 to 2 is not a doubling.
 _SMALL_COUNT = 10
-# The median of this many runs ignores faults of up to three days.
-_RECENT_RUNS = 7
+# The median of this many days ignores faults of up to three.
+LOOKBACK_DAYS = 7
 
 
 def log_level(count: str) -> Column:
@@ -20,10 +20,10 @@ def log_level(count: str) -> Column:
 def deviations(history: DataFrame) -> DataFrame:
     """Per shop day, each monitored metric's relative deviation; null where it cannot be told.
 
-    The level is the median of the runs before, so nothing later is used. Growth that the metrics
+    The level is the median of the week before, so nothing later is used. Growth that the metrics
     share is taken off: a campaign lifts them all alike, while a fault pulls them apart.
     """
-    recent = in_order("run_date", PER_SHOP).rowsBetween(-_RECENT_RUNS, -1)
+    recent = days_between("run_date", -LOOKBACK_DAYS, -1, PER_SHOP)
     levels = history.select(*SHOP_DAY, *(log_level(name).alias(name) for name in MONITORED_METRICS))
     moves = with_moving_medians(levels, MONITORED_METRICS, recent).selectExpr(
         *SHOP_DAY, *(f"{name} - {name}_median AS {name}" for name in MONITORED_METRICS)

@@ -120,8 +120,14 @@ def judge_after(
     """The alerts of the ``changed`` dates and of the dates whose baseline holds one of them."""
     key = [*by, "run_date"]
     affected = days_near(changed.select(key), "run_date", 0, BASELINE_DAYS)
+    return rule.judge(history_around(history, changed, by), by).join(affected, key, "left_semi")
+
+
+def history_around(history: DataFrame, changed: DataFrame, by: Sequence[str] = ()) -> DataFrame:
+    """The records that it takes to judge all dates that the ``changed`` ones bear on."""
+    key = [*by, "run_date"]
     needed = days_near(changed.select(key), "run_date", -BASELINE_DAYS, BASELINE_DAYS)
-    return rule.judge(history.join(needed, key, "left_semi"), by).join(affected, key, "left_semi")
+    return history.join(needed, key, "left_semi")
 
 
 def apply_settings(baselines: DataFrame) -> DataFrame:

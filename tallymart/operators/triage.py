@@ -3,7 +3,7 @@
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tallymart.operators.alerts import Rule, judge_after
+from tallymart.operators.alerts import Rule, history_around
 from tallymart.operators.calendar import in_order
 from tallymart.operators.groups import stacked
 from tallymart.operators.metrics import BASELINE_DAYS
@@ -65,16 +65,17 @@ def changed_verdicts(rule: Rule, history: DataFrame, reports: DataFrame) -> Data
     """
     latest = latest_reports(reports)
     reported = latest.selectExpr(*SHOP_DAY, "true AS day_reported")
+    nearby = history_around(history, reported, PER_SHOP)
     key = [*SHOP_DAY, "metric_name"]
 
     def verdicts(records: DataFrame, side: str) -> DataFrame:
-        return judge_after(rule, records, reported, PER_SHOP).selectExpr(
+        return rule.judge(records, PER_SHOP).selectExpr(
             *key, f"metric_value AS {side}_value", f"is_anomaly AS {side}_alert"
         )
 
     return (
-        verdicts(history, "old")
-        .join(verdicts(with_reports(history, latest), "new"), key, "right")
+        verdicts(nearby, "old")
+        .join(verdicts(with_reports(nearby, latest), "new"), key, "right")
         .where("(old_alert IS TRUE) != (new_alert IS TRUE)")
         .join(reported, SHOP_DAY, "left")
         .selectExpr(

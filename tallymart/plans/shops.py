@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from tallymart.functions.times import business_today
 from tallymart.models import incidents
+from tallymart.models.deviations import LOOKBACK_DAYS
 from tallymart.operators import reports, settings
 from tallymart.operators.alerts import (
     Rule,
@@ -113,12 +114,13 @@ def train_incident_model(warehouse: Warehouse, reviews: DataFrame, before: date)
 
 
 def score_incidents(warehouse: Warehouse, since: date) -> DataFrame:
-    """Score the shop days from a date on with the stored model."""
+    """Score the shop days from a date on with the stored model, reading only a week before."""
     tables = warehouse.snapshot()
     if not tables.has(INCIDENT_MODEL):
         raise LookupError("no incident model has been trained yet")
-    scores = incidents.incident_scores(tables.read(SHOP_QUALITY), tables.read(INCIDENT_MODEL))
-    return scores.where(F.col("run_date") >= since)
+    day = F.col("run_date")
+    recent = tables.read(SHOP_QUALITY).where(day >= since - timedelta(days=LOOKBACK_DAYS))
+    return incidents.incident_scores(recent, tables.read(INCIDENT_MODEL)).where(day >= since)
 
 
 def _months_within_reach(batch: DataFrame) -> set[int | None]:

@@ -1,4 +1,7 @@
-"""The ways that only large or lopsided data takes, forced here with small limits."""
+"""The ways that only large or lopsided data takes, forced here with small limits.
+
+The ids and emails are made up.
+"""
 
 import random
 

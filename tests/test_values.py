@@ -1,4 +1,4 @@
-"""What counts as white space, as a valid time and as a business date."""
+"""What counts as white space, as a valid time and as a business date; all text is made up."""
 
 import unicodedata
 from datetime import date, datetime, timedelta, timezone
