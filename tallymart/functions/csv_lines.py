@@ -4,20 +4,27 @@ A line is checked against the layout before Spark's CSV parser sees it, because
 parser would repair wrong quoting instead of reporting it.
 """
 
+from functools import reduce
+from operator import or_
+
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 from tallymart.tables import RECORD_FIELDS
 
+_BYTE_ORDER_MARK = "\ufeff"
+
 # Possessive repeats keep the match linear and off the stack, however long a field is.
 _FIELD = r'(?:"[^"]*+(?:""[^"]*+)*+"|[^",]*+)'
-_GOOD_LINE = rf"^{_FIELD},{_FIELD},{_FIELD}\z"
+_GOOD_LINE = rf"^({_FIELD}),({_FIELD}),({_FIELD})\z"
 _SHORT_LINE = rf"^{_FIELD}(?:,{_FIELD})?\z"
 _WELL_QUOTED_LINE = rf"^{_FIELD}(?:,{_FIELD})*+\z"
 
 _CSV_SCHEMA = ", ".join(f"{field} string" for field in RECORD_FIELDS)
-# The parser's second escape character defaults to NUL and swallows it; no line holds a line feed.
-_CSV_OPTIONS = {"escape": '"', "charToEscapeQuoteEscaping": "\n"}
+_CSV_OPTIONS = {"escape": '"'}
+# The parser takes these for an escape, a byte order mark and the end of its input. The last one
+# also garbles the next line that the task parses.
+_MISREAD_CHARACTERS = ("\0", _BYTE_ORDER_MARK, "\uffff")
 
 
 def is_good_line(line: Column) -> Column:
@@ -37,9 +44,20 @@ def line_problem(line: Column) -> Column:
 
 def line_fields(good_line: Column) -> Column:
     """The three fields of a good line as a struct of unchanged text; an empty field is null."""
-    return F.from_csv(good_line, _CSV_SCHEMA, _CSV_OPTIONS)
+    is_misread = reduce(or_, (good_line.contains(char) for char in _MISREAD_CHARACTERS))
+    parsed = F.from_csv(good_line, _CSV_SCHEMA, _CSV_OPTIONS)
+    return F.when(is_misread, _matched_fields(good_line)).otherwise(parsed)
+
+
+def _matched_fields(good_line: Column) -> Column:
+    def value(group: int) -> Column:
+        unquoted = F.regexp_replace(F.regexp_extract(good_line, _GOOD_LINE, group), r'^"|"\z', "")
+        return F.nullif(F.regexp_replace(unquoted, '""', '"'), F.lit(""))
+
+    return F.struct(*(value(group).alias(name) for group, name in enumerate(RECORD_FIELDS, 1)))
 
 
 def content_lines(content: Column) -> Column:
     """The non-empty lines of a whole file's text, as reading it from the inbox would give them."""
-    return F.regexp_extract_all(F.regexp_replace(content, "^\ufeff", ""), F.lit(r"[^\r\n]+"), 0)
+    text = F.regexp_replace(content, f"^{_BYTE_ORDER_MARK}", "")
+    return F.regexp_extract_all(text, F.lit(r"[^\r\n]+"), 0)

@@ -31,7 +31,7 @@ def test_good_lines_load_unchanged_and_bad_ones_are_set_aside(warehouse, inbox):
 
 def test_whatever_a_csv_writer_writes_comes_back(warehouse, inbox):
     chance = random.Random(3)
-    letters = "\"\", \t\\\0#'aé😀\u2028\ufeff"
+    letters = "\"\", \t\\\0#'aé😀\u2028\ufeff\uffff"
     records = [("first", "line", '"x' * 100_000)] + [
         tuple("".join(chance.choices(letters, k=chance.randrange(5))) for _ in range(3))
         for _ in range(5_000)
@@ -44,6 +44,12 @@ def test_whatever_a_csv_writer_writes_comes_back(warehouse, inbox):
     assert bag(load_uploads(warehouse, inbox), *RECORD_FIELDS) == bag(expected * 2)
 
 
+def test_only_the_files_own_byte_order_mark_is_dropped(warehouse, inbox):
+    upload(inbox, 1, "\ufeff\ufeffa,b,c\n\ufeff,e,f")
+    expected = [("\ufeffa", "b", "c"), ("\ufeff", "e", "f")]
+    assert bag(load_uploads(warehouse, inbox), *RECORD_FIELDS) == bag(expected)
+
+
 def test_each_file_loads_once_even_if_it_lands_late(warehouse, inbox):
     assert load_uploads(warehouse, inbox).isEmpty()
     upload(inbox, 1, "a,b,c")
@@ -74,8 +80,8 @@ def test_a_bound_on_the_name_keeps_older_files_closed(spark, inbox):
 
 
 def test_a_large_file_is_split_between_tasks(spark, inbox):
-    lines = [f"﻿{number},{'x' * 90},é" for number in range(100_000)]
-    upload(inbox, 1, "﻿" + "\r\n".join(lines))
+    lines = [f"\ufeff{number},{'x' * 90},é" for number in range(100_000)]
+    upload(inbox, 1, "\ufeff" + "\r\n".join(lines))
     read = read_lines(spark.read, inbox).selectExpr("line", "spark_partition_id() task").toArrow()
     assert len(bag(read, "task")) > 1
     assert bag(read, "line") == bag([(line,) for line in lines])
