@@ -1,9 +1,18 @@
 """The corpus operators with their production settings, applied to a folder of Parquet tables."""
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tallymart.llm import merge_dropout, mixing, quality_rules, token_counts
+from tallymart.llm import (
+    licences,
+    merge_dropout,
+    mixing,
+    ordinal_quality,
+    quality_rules,
+    simhash,
+    token_counts,
+    toxicity,
+)
 from tallymart.llm.pieces import load_model
 
 SOURCE_WEIGHTS = (5, 2, 1)
@@ -15,6 +24,50 @@ def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     return spark.read.parquet(f"{str(data_dir).rstrip('/')}/{name}.parquet")
 
 
+def is_held_out() -> Column:
+    """A fixed quarter of the documents, whose labels no model here learns from."""
+    return F.coalesce(F.crc32(F.col("doc_id").cast("string")) % 4 == 2, F.lit(False))
+
+
+def trained_toxicity_model(spark: SparkSession, data_dir: str) -> toxicity.ToxicityModel:
+    """A toxicity model from the folder's labelled documents that are not held out."""
+    labels = read_table(spark, data_dir, "labels").where(~is_held_out())
+    return toxicity.fit_toxicity_model(read_table(spark, data_dir, "documents"), labels)
+
+
+def quality_grades(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each document's expected grade, and whether it is likely enough to be prose to keep it.
+
+    The two labels make three grades: 0 for junk, 1 for toxic prose and 2 for clean prose.
+    """
+    docs = read_table(spark, data_dir, "documents")
+    labels = read_table(spark, data_dir, "labels").where(~is_held_out())
+    ratings = labels.selectExpr("doc_id", "if(quality = 0, 0, quality + 1 - toxic) AS grade")
+    model = ordinal_quality.fit_ordinal_model(docs, ratings, grades=3)
+    return ordinal_quality.grade_documents(docs, model).select(
+        "doc_id", "kept", "expected_grade", "tail_probability", is_held_out().alias("held_out")
+    )
+
+
+def toxicity_scores(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each document's toxicity score and verdict."""
+    docs = read_table(spark, data_dir, "documents")
+    scored = toxicity.score_toxicity(docs, trained_toxicity_model(spark, data_dir))
+    return scored.select("doc_id", is_held_out().alias("held_out"), "score", "predicted")
+
+
+def licence_findings(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The licence phrases and notices in each document."""
+    scanned = licences.scan_licences(read_table(spark, data_dir, "documents"))
+    base = ["n_base", "first_word", "last_word", "base_labels"]
+    return scanned.select("doc_id", "n_words", *base, "labels", "score")
+
+
+def near_duplicates(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each document's SimHash and the smallest id among its near copies."""
+    return simhash.near_duplicate_groups(read_table(spark, data_dir, "documents"))
+
+
 def quality_verdicts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each document's counts, and whether the base rules and its source's fences keep it."""
     judged = quality_rules.judge_documents(read_table(spark, data_dir, "documents"), ["doc_id"])
