@@ -10,6 +10,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tallymart.operators.groups import SALTS, stacked
+from tallymart.scratch import materialize
 
 # A word is a run of anything but ASCII white space.
 WORD = r"[^\x20\x09-\x0D]+"
@@ -64,20 +65,27 @@ def look_up(
 def labelled_sample(
     docs: DataFrame, labels: DataFrame, classes: int, per_class: int, seed: int
 ) -> DataFrame:
-    """``doc_id``, ``text`` and ``label`` of at most ``per_class`` documents of each class.
+    """``doc_id``, ``label``, ``weight`` and ``text`` of at most ``per_class`` documents per class.
 
     ``labels`` has ``doc_id`` and ``label``; labels outside 0 to ``classes`` - 1, null ones and null
     ids are ignored. Of an id's labels the highest counts, and of its texts the greatest. The ids
-    with the least seeded hash are taken, whatever the partitioning.
+    with the least seeded hash are taken, whatever the partitioning. The weights average 1 and give
+    the classes back the shares that they have among all labelled documents.
     """
-    usable = (
+    usable = materialize(
         labels.where(F.col("label").between(0, classes - 1))
         .groupBy("doc_id")
         .agg(F.max("label").cast("int").alias("label"))
-        .join(docs.select("doc_id"), "doc_id", "left_semi")
+        .join(docs.select("doc_id"), "doc_id", "left_semi"),
+        "labels",
     )
+    is_class = [F.col("label") == label for label in range(classes)]
+    totals = usable.agg(*map(F.count_if, is_class)).first()
+    share = sum(min(total, per_class) for total in totals) / max(sum(totals), 1)
+    weight = F.lit([share * max(total / per_class, 1) for total in totals])[F.col("label")]
+
     order = [F.xxhash64(F.lit(seed), "doc_id"), "doc_id"]
-    by_class = [usable.where(F.col("label") == label) for label in range(classes)]
-    chosen = stacked(*(rows.orderBy(*order).limit(per_class) for rows in by_class))
+    chosen = stacked(*(usable.where(test).orderBy(*order).limit(per_class) for test in is_class))
     texts = docs.select("doc_id", "text").join(F.broadcast(chosen), "doc_id")
-    return texts.groupBy("doc_id", "label").agg(F.max(whole_text()).alias("text"))
+    by_document = texts.groupBy("doc_id", "label", weight.alias("weight"))
+    return by_document.agg(F.max(whole_text()).alias("text"))

@@ -60,16 +60,15 @@ def fit_ordinal_model(
     if grades < 2:
         raise ValueError("need at least two grades")
     labels = ratings.select("doc_id", F.col("grade").alias("label"))
-    totals = labels.agg(*(F.count_if(F.col("label") == grade) for grade in range(grades))).first()
     features = sliced_udf(partial(_feature_lists, buckets), "bucket array<int>, value array<float>")
     sample = (
         labelled_sample(docs, labels, grades, max_per_grade, seed)
-        .select("doc_id", "label", features("text").alias("features"))
-        .select("doc_id", "label", "features.*")
+        .select("doc_id", "label", "weight", features("text").alias("features"))
+        .select("doc_id", "label", "weight", "features.*")
         .toArrow()
         .sort_by("doc_id")
     )
-    return _fit(sample, np.array(totals), buckets, ridge)
+    return _fit(sample, grades, buckets, ridge)
 
 
 def grade_documents(
@@ -122,13 +121,12 @@ def _grade(model: OrdinalModel, min_grade: int, min_probability: float, texts: p
     return to_struct(expected_grade=expected, tail_probability=tail, kept=tail >= min_probability)
 
 
-def _fit(sample: pa.Table, totals: np.ndarray, buckets: int, ridge: float) -> OrdinalModel:
+def _fit(sample: pa.Table, grades: int, buckets: int, ridge: float) -> OrdinalModel:
     """The thresholds stay ordered because the logarithms of their gaps are what is fitted."""
-    grade, grades = sample["label"].to_numpy(), len(totals)
+    grade, importance = sample["label"].to_numpy(), sample["weight"].to_numpy()
     text = pc.list_parent_indices(sample["bucket"]).to_numpy()
     bucket = pc.list_flatten(sample["bucket"]).to_numpy().astype(np.int64)
     value = pc.list_flatten(sample["value"]).to_numpy()
-    importance = totals[grade] / np.bincount(grade)[grade] * len(grade) / max(totals.sum(), 1)
 
     def unpack(point: np.ndarray) -> OrdinalModel:
         first, log_gaps = point[buckets], point[buckets + 1 :]

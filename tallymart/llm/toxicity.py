@@ -14,7 +14,7 @@ scored without visiting the landmarks, once for all its occurrences in a task an
 import math
 import string
 from collections.abc import Callable, Iterator
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 from functools import cached_property, partial
 
 import numpy as np
@@ -37,7 +37,7 @@ from tallymart.llm.buffers import (
     to_bytes,
     to_struct,
 )
-from tallymart.llm.fitting import minimise
+from tallymart.llm.fitting import minimise, sigmoid
 from tallymart.llm.frames import WORD, flatten, labelled_sample, let, paired, whole_text
 from tallymart.llm.string_kernel import BUCKETS, kernel_matrix, project, vectors
 from tallymart.scratch import materialize
@@ -55,7 +55,7 @@ _STEM_BITS = 40
 _TELLING_RATIO = 20
 # So many of the commonest toxic words are also taught with a character inserted at each place.
 _VARIED_WORDS = 32
-# The log odds of a word are linear in its margin.
+# The log odds of a word are linear in its margin; the offset is fitted, starting from this one.
 _ODDS_SLOPE, _ODDS_OFFSET = 5.0, 3.0
 # Large slices repeat more of their words.
 _SCORED_BYTES = 1 << 22
@@ -63,11 +63,12 @@ _SCORED_BYTES = 1 << 22
 
 @dataclass(frozen=True)
 class ToxicityModel:
-    """The weighted sum of the landmarks' feature vectors, and the bias."""
+    """The weighted sum of the landmarks' feature vectors, the bias and the odds' offset."""
 
     buckets: np.ndarray
     weights: np.ndarray
     bias: float
+    odds_offset: float = _ODDS_OFFSET
 
     def margins(self, words: pa.BinaryArray) -> np.ndarray:
         """The machine's decision value for each word."""
@@ -121,11 +122,11 @@ def fit_toxicity_model(
         toxic, clean = _worst_words(sentences, judge, max_per_class)
         toxic_words |= toxic
         if not toxic_words:
-            break
+            return model
         clean_words = {w: n for w, n in (clean | clean_words).items() if w not in toxic_words}
         model = _fit_machine(toxic_words, clean_words, landmarks, cost)
         judge, sentences = model.margins, sentences.where("label = 0")
-    return model
+    return _calibrated(model, sample)
 
 
 def score_toxicity(
@@ -151,10 +152,28 @@ def drop_toxic(docs: DataFrame, model: ToxicityModel, threshold: float = THRESHO
 
 
 def _score(model: ToxicityModel) -> Column:
-    compute = partial(_text_scores, _Remembered(model.margins))
+    return 1 - 1 / (1 + _mean_odds(model) * math.exp(model.odds_offset))
+
+
+def _mean_odds(model: ToxicityModel) -> Column:
+    compute = partial(_pooled_odds, _Remembered(model.margins))
     return sliced_udf(compute, "double", _SCORED_BYTES)(whole_text())
 
 
+def _calibrated(model: ToxicityModel, sample: DataFrame) -> ToxicityModel:
+    """Fit the offset to the labels of whole texts; it falls if clean ones hold doubtful words."""
+    rows = sample.select("doc_id", "label", "weight", _mean_odds(model).alias("odds")).toArrow()
+    rows = rows.filter(pc.field("odds") > 0).sort_by("doc_id")
+    _, label, weight, odds = (column.to_numpy() for column in rows.columns)
+
+    def objective(shift: np.ndarray) -> tuple[float, np.ndarray]:
+        logits = np.log(odds) + _ODDS_OFFSET + shift
+        loss = weight @ (np.logaddexp(0, logits) - label * logits) + shift @ shift / 2
+        return loss, weight @ (sigmoid(logits) - label) + shift
+
+    return replace(model, odds_offset=_ODDS_OFFSET + minimise(objective, np.zeros(1)).item())
+
+
 def _without_copies(sample: DataFrame) -> DataFrame:
     """Drop texts that share a MinHash with an earlier one of their label.
 
@@ -282,11 +301,10 @@ def _words(texts: pa.Array) -> tuple[pa.BinaryArray, np.ndarray]:
     return from_bytes(data, offsets).cast(pa.binary()), per_text
 
 
-def _text_scores(judge: Callable, texts: pa.Array) -> pa.Array:
+def _pooled_odds(judge: Callable, texts: pa.Array) -> pa.Array:
     words, per_text = _words(texts)
-    odds = np.exp(_ODDS_SLOPE * judge(words) + _ODDS_OFFSET)
-    total = np.bincount(owners(per_text), odds, len(texts))
-    return pa.array(total / (total + np.maximum(np.diff(per_text), 1)))
+    total = np.bincount(owners(per_text), np.exp(_ODDS_SLOPE * judge(words)), len(texts))
+    return pa.array(total / np.maximum(np.diff(per_text), 1))
 
 
 def _find_worst(judge: Callable, texts: pa.Array) -> pa.StructArray:
