@@ -1,105 +1,42 @@
 """Every version that a customer's clean record has had.
 
 A version is a record that outranks all that were loaded before it, which is a running comparison
-in load order. An ordinary id needs one window for that. An id that floods raw, such as a guest
-account, is cut into load hours that are worked on in parallel; only one summary row per hour
-meets the id's other hours. Both ways give the same rows.
+in load order. A record that loses it within any part of its id's records loses it among all. So it
+is made twice: within each load day and share of the input, which spreads even an id that floods
+raw, and then among the few records of an id that are left.
 """
 
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from tallymart.operators.clean import cleaned_records, newest_first, precedence
-from tallymart.operators.groups import first_per_group, stacked
-from tallymart.scratch import materialize
 
-# An id with more raw rows than this is split.
-FLOODING_ROWS = 50_000
-# Bounds what is fetched and broadcast. Smaller floods beyond this many go the ordinary way.
-_MOST_FLOODING_IDS = 100_000
+# One id's records of one day are cut into this many parts at most.
+_SHARES = 64
 
 
-def version_history(raw: DataFrame, flooding_rows: int = FLOODING_ROWS) -> DataFrame:
+def version_history(raw: DataFrame) -> DataFrame:
     """Each customer's numbered versions with the load times between which they were in force."""
-    floods = (
-        raw.groupBy(F.col("customer_id").alias("flooding_id"))
-        .count()
-        .where(F.col("count") > flooding_rows)
-        .orderBy(F.desc("count"))
-        .limit(_MOST_FLOODING_IDS)
-        .toArrow()
+    part = F.struct(F.col("loaded_at").cast("date"), F.spark_partition_id() % _SHARES).alias("part")
+    records = cleaned_records(raw).select("customer_id", "email", "created_at", "loaded_at", part)
+    versions = _improvements(_improvements(records, "customer_id", "part"), "customer_id")
+    by_load = Window.partitionBy("customer_id").orderBy("loaded_at")
+    return versions.select(
+        "customer_id",
+        F.row_number().over(by_load).cast("bigint").alias("version"),
+        "email",
+        "created_at",
+        F.col("loaded_at").alias("valid_from"),
+        F.lead("loaded_at").over(by_load).alias("valid_to"),
     )
-    records = cleaned_records(raw).select("customer_id", "email", "created_at", "loaded_at")
-    if floods.num_rows:
-        flooding = F.broadcast(raw.sparkSession.createDataFrame(floods))
-        same_id = F.expr("customer_id <=> flooding_id")
-        versions = stacked(
-            _versions(records.join(flooding, same_id, "left_anti")),
-            _versions_hour_by_hour(records.join(flooding, same_id, "left_semi")),
-        )
-    else:
-        versions = _versions(records)
-    return versions.selectExpr(
-        "customer_id", "version", "email", "created_at", "loaded_at AS valid_from", "valid_to"
-    )
-
-
-def _versions(records: DataFrame) -> DataFrame:
-    return _numbered(_improvements(records, "customer_id"), "customer_id")
-
 
-def _versions_hour_by_hour(records: DataFrame) -> DataFrame:
-    # As a struct, the key matches itself in joins even where the id is null.
-    id_hour = F.struct("customer_id", F.window("loaded_at", "1 hour").start.alias("hour"))
-    by_hour = Window.partitionBy("id_hour.customer_id").orderBy("id_hour.hour")
-    earlier_hours = by_hour.rowsBetween(Window.unboundedPreceding, -1)
 
-    per_instant = first_per_group(records, ["customer_id", "loaded_at"], newest_first())
-    hourly = per_instant.withColumn("id_hour", id_hour)
-    candidates = materialize(_improvements(hourly, "id_hour"), "versions")
-    best_before = (
-        candidates.groupBy("id_hour")
-        .agg(F.min(precedence()).alias("best"))
-        .withColumn("best", F.min("best").over(earlier_hours))
-    )
-    versions = _beating_best(candidates.join(best_before, "id_hour"))
-
-    other_hours = (
-        versions.groupBy("id_hour")
-        .agg(F.count("*").alias("versions"), F.min("loaded_at").alias("first_load"))
-        .select(
-            "id_hour",
-            F.sum("versions").over(earlier_hours).alias("versions_before"),
-            F.lead("first_load").over(by_hour).alias("next_load"),
-        )
-    )
-    return (
-        _numbered(versions, "id_hour")
-        .join(other_hours, "id_hour")
-        .withColumn("version", F.expr("version + coalesce(versions_before, 0)"))
-        .withColumn("valid_to", F.coalesce("valid_to", "next_load"))
-    )
-
-
-def _improvements(records: DataFrame, scope: str) -> DataFrame:
+def _improvements(records: DataFrame, *scope: str) -> DataFrame:
     """The records that outrank all others loaded in their scope before or at the same instant."""
     earlier = (
-        Window.partitionBy(scope)
+        Window.partitionBy(*scope)
         .orderBy("loaded_at", *newest_first())
         .rowsBetween(Window.unboundedPreceding, -1)
     )
-    return _beating_best(records.withColumn("best", F.min(precedence()).over(earlier)))
-
-
-def _beating_best(records: DataFrame) -> DataFrame:
-    return records.where(F.isnull("best") | (precedence() < F.col("best"))).drop("best")
-
-
-def _numbered(versions: DataFrame, scope: str) -> DataFrame:
-    by_load = Window.partitionBy(scope).orderBy("loaded_at")
-    return versions.withColumns(
-        {
-            "version": F.row_number().over(by_load).cast("bigint"),
-            "valid_to": F.lead("loaded_at").over(by_load),
-        }
-    )
+    rivalled = records.withColumn("best", F.min(precedence()).over(earlier))
+    return rivalled.where(F.isnull("best") | (precedence() < F.col("best"))).drop("best")

@@ -4,7 +4,9 @@ The ids and emails are made up.
 """
 
 import random
+from datetime import timedelta
 
+import pyarrow.parquet as pq
 import pytest
 
 from tallymart.operators import clean, marts
@@ -15,14 +17,25 @@ from tallymart.operators.versions import version_history
 from tallymart.queries import clean_sql
 from tallymart.sources.extracts import Extracts
 from tallymart.tables import PER_SHOP
-from tests.support import bag, day, frame, raw_frame, run_sql
+from tests.support import at, bag, day, frame, raw_frame, run_sql
 
 
-@pytest.mark.parametrize("flooding_rows", [0, 50])
-def test_flooding_ids_get_the_same_versions(spark, awkward_dir, flooding_rows):
-    raw = Extracts(spark, awkward_dir).read("raw_customers")
-    expected = run_sql(clean_sql.CLEAN_VERSION_HISTORY, awkward_dir)
-    assert bag(version_history(raw, flooding_rows)) == bag(expected)
+def test_versions_when_one_id_holds_a_third_of_the_rows(spark, tmp_path, plan_of):
+    chance = random.Random(2)
+
+    def record(number):
+        customer = None if number % 3 == 0 else f"C{chance.randrange(900)}"
+        loaded_at = at("2024-01-01") + timedelta(hours=chance.randrange(200))
+        created_at = loaded_at - timedelta(hours=chance.randrange(30))
+        return customer, chance.choice([None, "a", "b"]), str(created_at), 1, 1, loaded_at
+
+    raw = raw_frame(spark, list(map(record, range(9_000))))
+    pq.write_table(raw.toArrow(), tmp_path / "raw_customers.parquet")
+    raw.repartition(7).write.parquet(str(tmp_path / "spread"))
+    versions = version_history(spark.read.parquet(str(tmp_path / "spread")))
+    plan = plan_of(versions)
+    assert (plan.count(") Scan parquet"), plan.count(") Exchange")) == (1, 2)
+    assert bag(versions) == bag(run_sql(clean_sql.CLEAN_VERSION_HISTORY, tmp_path))
 
 
 def test_components_across_many_chunks(spark):
