@@ -135,6 +135,11 @@ def apply_settings(baselines: DataFrame) -> DataFrame:
     return _with_flags(baselines, *_spike_and_drop("avg_3d", "prev_value", settle_rate=True))
 
 
+def live_anomaly(value: str, mean: str, previous: str) -> str:
+    """SQL for the live rule's verdict on these operands, by the row's type and thresholds."""
+    return " OR ".join(_spike_and_drop(mean, previous, settle_rate=True, value=value))
+
+
 def _apply_limits(baselines: DataFrame, baseline: str, previous: str, limits: Limits) -> DataFrame:
     """Flag by fixed limits. These rules record the row-count limits whichever pair applied."""
     is_row = F.col("metric_type") == ROW
@@ -153,7 +158,9 @@ def _apply_limits(baselines: DataFrame, baseline: str, previous: str, limits: Li
     )
 
 
-def _spike_and_drop(baseline: str, previous: str, settle_rate: bool) -> tuple[str, str]:
+def _spike_and_drop(
+    baseline: str, previous: str, settle_rate: bool, value: str = "metric_value"
+) -> tuple[str, str]:
     """SQL for reaching either threshold, upwards and downwards. Without a baseline both are false.
 
     A cumulative metric may rise freely and alerts on any fall. With ``settle_rate`` a change that
@@ -170,8 +177,8 @@ def _spike_and_drop(baseline: str, previous: str, settle_rate: bool) -> tuple[st
         return f"({baseline} IS NOT NULL AND {by_type})"
 
     return (
-        flag(f"metric_value - {baseline}", if_cumulative="false"),
-        flag(f"{baseline} - metric_value", if_cumulative=f"metric_value < {previous}"),
+        flag(f"{value} - {baseline}", if_cumulative="false"),
+        flag(f"{baseline} - {value}", if_cumulative=f"{value} < {previous}"),
     )
 
 

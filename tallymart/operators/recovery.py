@@ -1,24 +1,17 @@
 """The live rule with anomalous days left out of later baselines.
 
 Each verdict then depends on the three before it, and through them on the whole history, which no
-window can express. But three verdicts have only eight combinations. A day's verdict under each of
-them is worked out for whole batches at once, and a scan along the sorted rows picks the one that
-applies. The scan keeps three bits of state, so no series is ever held in memory.
+window can express. So each series of a shop and metric, whose length the calendar bounds, becomes
+an array, and a fold along it carries the last three verdicts.
 """
 
-from collections.abc import Iterator
-
-import numpy as np
-import pyarrow as pa
-import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tallymart.operators.alerts import apply_settings
+from tallymart.operators.alerts import apply_settings, live_anomaly
 from tallymart.operators.calendar import in_order
 from tallymart.operators.metrics import BASELINE_DAYS, per_metric
-from tallymart.operators.settings import CUMULATIVE, active_settings
-from tallymart.session import runs_on_executors
+from tallymart.operators.settings import active_settings
 from tallymart.tables import PER_SHOP
 
 # Sets of the runs before a day are bit masks; bit 0 stands for the latest run.
@@ -28,23 +21,18 @@ _ALL_RUNS = (1 << BASELINE_DAYS) - 1
 
 def judge_without_anomalies(history: DataFrame, settings: DataFrame) -> DataFrame:
     """Judge every shop day against those of the three days before that were not anomalous."""
-    days = (
-        _with_earlier_runs(history.repartition("shop_id"))
-        .join(active_settings(settings), "metric_name")
-        .sortWithinPartitions("shop_id", "metric_name", "run_date")
-    )
-    remains = [f"getbit(left_out, {bit}) = 0" for bit in _BITS]
-    counts = [f"{remains[bit]} AND earlier_{bit} IS NOT NULL" for bit in _BITS]
-    size = " + ".join(f"int({counts[bit]})" for bit in _BITS)
-    total = " + ".join(f"if({counts[bit]}, double(earlier_{bit}), 0)" for bit in _BITS)
-    latest = " ".join(f"WHEN {remains[bit]} THEN earlier_{bit}" for bit in _BITS)
-    baselines = days.mapInArrow(_leave_out_anomalies, days.schema).selectExpr(
-        "*",
-        f"CASE {latest} END AS prev_value",
-        f"try_divide({total}, {size}) AS avg_3d",
-        f"{size} AS baseline_days",
+    active = active_settings(settings)
+    day = F.struct("run_date", "metric_value", "left_out", *(f"earlier_{bit}" for bit in _BITS))
+    series = (
+        _with_earlier_runs(history)
+        .join(active, "metric_name")
+        .groupBy("shop_id", *active.columns)
+        .agg(F.sort_array(F.collect_list(day)).alias("day"))
+        .withColumn("recent", F.expr(_recent_anomalies()))
     )
-    return apply_settings(baselines).select(
+    days = series.select("shop_id", *active.columns, F.inline(F.arrays_zip("day", "recent")))
+    baseline = (f"{sql} AS {name}" for name, sql in _baseline("day", "int(recent)").items())
+    return apply_settings(days.selectExpr("*", "day.*", *baseline)).select(
         "shop_id",
         "run_date",
         "metric_name",
@@ -58,6 +46,34 @@ def judge_without_anomalies(history: DataFrame, settings: DataFrame) -> DataFram
     )
 
 
+def _baseline(day: str, anomalous: str) -> dict[str, str]:
+    """SQL for a day's baselines without the runs that are anomalous or out of reach."""
+    remains = [f"getbit({day}.left_out | {anomalous}, {bit}) = 0" for bit in _BITS]
+    values = [f"if({remains[bit]}, double({day}.earlier_{bit}), NULL)" for bit in _BITS]
+    size = " + ".join(f"int({value} IS NOT NULL)" for value in values)
+    total = " + ".join(f"coalesce({value}, 0)" for value in values)
+    latest = " ".join(f"WHEN {remains[bit]} THEN {day}.earlier_{bit}" for bit in _BITS)
+    return {
+        "prev_value": f"CASE {latest} END",
+        "avg_3d": f"try_divide({total}, {size})",
+        "baseline_days": size,
+    }
+
+
+def _recent_anomalies() -> str:
+    """SQL for each day's mask of anomalous earlier runs, which the fold notes down as digits."""
+    baseline = _baseline("this", "trail.recent")
+    judged = f"struct({baseline['prev_value']} AS previous, {baseline['avg_3d']} AS mean)"
+    is_anomaly = live_anomaly("this.metric_value", "it.mean", "it.previous")
+    verdict = f"exists(array({judged}), it -> {is_anomaly}) IS TRUE"
+    step = f"(trail.recent << 1 | int({verdict})) & {_ALL_RUNS}"
+    return f"""aggregate(
+        day,
+        named_struct('recent', 0, 'digits', ''),
+        (trail, this) -> named_struct('recent', {step}, 'digits', trail.digits || trail.recent),
+        trail -> split(trail.digits, ''))"""
+
+
 def _with_earlier_runs(history: DataFrame) -> DataFrame:
     """Each value with those of the three runs before; ``left_out`` masks the runs out of reach."""
     runs = in_order("run_date", PER_SHOP)
@@ -69,41 +85,3 @@ def _with_earlier_runs(history: DataFrame) -> DataFrame:
     }
     keep = ["shop_id", "run_date", "left_out"]
     return per_metric(history.withColumn("left_out", too_old), keep, **earlier)
-
-
-@runs_on_executors
-def _leave_out_anomalies(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """Add the runs that were anomalous to ``left_out``.
-
-    State may spill over from one series into the next: at its start all runs are left out anyway.
-    """
-    recent = 0
-    for batch in batches:
-        too_old = batch["left_out"].to_numpy()
-        verdicts = sum(_is_anomaly(batch, too_old | mask) << mask for mask in range(_ALL_RUNS))
-        anomalous = []
-        for verdict_per_mask in verdicts.tolist():
-            anomalous.append(recent)
-            recent = ((recent << 1) | ((verdict_per_mask >> recent) & 1)) & _ALL_RUNS
-        left_out = pa.array(too_old | np.array(anomalous, too_old.dtype))
-        yield batch.set_column(batch.schema.get_field_index("left_out"), "left_out", left_out)
-
-
-def _is_anomaly(batch: pa.RecordBatch, left_out: np.ndarray) -> np.ndarray:
-    """Where the live rule's ``is_anomaly`` is true without these runs; nulls compare as NaN."""
-
-    def numbers(column: str) -> np.ndarray:
-        return batch[column].to_numpy(zero_copy_only=False).astype(float)
-
-    value = numbers("metric_value")
-    earlier = np.stack([numbers(f"earlier_{bit}") for bit in _BITS])
-    remains = np.stack([(left_out >> bit) & 1 == 0 for bit in _BITS])
-    counts = remains & ~np.isnan(earlier)
-    mean = earlier.sum(axis=0, where=counts) / np.maximum(counts.sum(axis=0), 1)
-
-    change = np.abs(value - mean)
-    rate = np.nan_to_num(change) / np.where(mean == 0, np.nan, np.abs(mean))
-    is_far = (change >= numbers("threshold_abs")) | (rate >= numbers("threshold_rate"))
-    has_fallen = value < np.choose(remains.argmax(axis=0), earlier)
-    is_cumulative = np.asarray(pc.equal(batch["metric_type"], CUMULATIVE).fill_null(False))
-    return counts.any(axis=0) & np.where(is_cumulative, has_fallen, is_far)
