@@ -4,20 +4,21 @@ import argparse
 import importlib
 import logging
 from collections.abc import Callable, Sequence
+from dataclasses import fields
 from datetime import date
 
 from pyspark.sql import DataFrame, SparkSession
 
-from tallymart.operators.alerts import PreviousDayRule, ThreeDayMeanRule
-from tallymart.plans import daily, monitoring
-from tallymart.plans.customers import current_clean
+from tallymart.operators.alerts import Limits, PreviousDayRule, ThreeDayMeanRule
+from tallymart.operators.settings import CUMULATIVE, ERROR_OR_KPI, ROW
+from tallymart.plans import daily, ingest, marts, monitoring
 from tallymart.session import one_listing_task_per_core, session_builder
 from tallymart.sources.warehouse import Warehouse
 from tallymart.streaming.layers import ingest_uploads
 from tallymart.streaming.sink import drain
-from tallymart.tables import BY_NAME, CLEAN, MONITORED_METRICS
+from tallymart.tables import BY_NAME
 
-_ARCHIVED_RULES = {"avg3d": ThreeDayMeanRule(), "prev-day": PreviousDayRule()}
+_ARCHIVED_RULES = {"avg3d": ThreeDayMeanRule, "prev-day": PreviousDayRule}
 
 
 def main(argv: Sequence[str] | None = None) -> None:
@@ -36,14 +37,23 @@ def main(argv: Sequence[str] | None = None) -> None:
         rows.show(truncate=40)
 
 
-def _alerts(warehouse: Warehouse, run_date: date | None, archived_rule: str | None) -> DataFrame:
+def _alerts(
+    warehouse: Warehouse, run_date: date | None, archived_rule: str | None, **limits: float
+) -> DataFrame:
     """Judge one date of the stored history again, by the live rule or an archived one."""
-    return monitoring.raise_alerts(warehouse, run_date, rule=_ARCHIVED_RULES.get(archived_rule))
+    rule = archived_rule and _ARCHIVED_RULES[archived_rule](Limits(**limits))
+    return monitoring.raise_alerts(warehouse, run_date, rule=rule)
 
 
-def _stream_uploads(warehouse: Warehouse, inbox: str, every: str | None) -> None:
+def _change_setting(warehouse: Warehouse, metric_name: str, **values: object) -> DataFrame:
+    """Change the given values of a metric's setting, or add a setting for it."""
+    given = {name: value for name, value in values.items() if value is not None}
+    return monitoring.change_settings(warehouse, {metric_name: given})
+
+
+def _stream_uploads(warehouse: Warehouse, inbox: str, every: str | None, subfolders: str) -> None:
     """Load uploads into raw as a stream: what is there now, or on and on at an interval."""
-    writer = ingest_uploads(warehouse, inbox)
+    writer = ingest_uploads(warehouse, inbox, subfolders=subfolders)
     with one_listing_task_per_core(warehouse.spark):
         if every:
             writer.trigger(processingTime=every).start().awaitTermination()
@@ -67,8 +77,8 @@ def _sql(warehouse: Warehouse, statement: str) -> DataFrame:
     """Run Spark SQL on the published tables."""
     snapshot = warehouse.snapshot()
     for name, table in BY_NAME.items():
-        rows = current_clean(snapshot) if table is CLEAN else snapshot.read(table)
-        rows.createOrReplaceTempView(name)
+        snapshot.read(table).createOrReplaceTempView(name)
+    marts.name_marts(warehouse)
     return warehouse.spark.sql(statement)
 
 
@@ -109,19 +119,29 @@ def _parser() -> argparse.ArgumentParser:
     run = command("daily", daily.run_daily, "warehouse", "inbox", dated=True)
     run.add_argument("--stop-after", choices=daily.DAILY_STEPS, default=daily.DAILY_STEPS[-1])
     run.add_argument("--resume", action="store_true", help="keep a clean table that is up to date")
-    command("incremental", daily.run_incremental, "warehouse", "inbox")
+    incremental = command("incremental", daily.run_incremental, "warehouse", "inbox")
+    for publisher in (run, incremental):
+        publisher.add_argument("--database", help="also publish the marts as views in it")
+    load = command("load", ingest.load_uploads, "warehouse", "inbox")
+    load.add_argument("--reopen", action="store_true", help="search closed day folders too")
+    command("quarantine", ingest.quarantine_defects, "warehouse")
+    command("replay-quarantine", daily.replay_quarantine, "warehouse")
     command("monitor", daily.run_monitoring, "warehouse", dated=True)
     command("shops", daily.run_shops, "warehouse", dated=True)
     alerts = command("alerts", _alerts, "warehouse", dated=True)
     alerts.add_argument("--archived-rule", choices=_ARCHIVED_RULES)
+    for limit in fields(Limits):
+        option, summary = f"--{limit.name.replace('_', '-')}", "a limit of the archived rules"
+        alerts.add_argument(option, type=limit.type, default=limit.default, help=summary)
     command("catch-up", monitoring.catch_up, "warehouse")
     command("rebuild-monitoring", monitoring.rebuild_monitoring, "warehouse")
     stream = command("stream-uploads", _stream_uploads, "warehouse", "inbox")
     stream.add_argument("--every", help="for example '1 minute'")
+    stream.add_argument("--subfolders", default="", help="watch only these, such as '2025-01-*'")
 
     command("seed-settings", monitoring.seed_settings, "warehouse")
-    setting = command("change-setting", monitoring.change_setting, "warehouse")
-    setting.add_argument("metric_name", choices=MONITORED_METRICS)
+    setting = command("change-setting", _change_setting, "warehouse", "metric_name")
+    setting.add_argument("--metric-type", choices=(ROW, ERROR_OR_KPI, CUMULATIVE))
     setting.add_argument("--threshold-abs", type=int)
     setting.add_argument("--threshold-rate", type=float)
     setting.add_argument("--enabled", dest="is_enabled", action=argparse.BooleanOptionalAction)

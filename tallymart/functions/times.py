@@ -16,6 +16,13 @@ _TIME_LAYOUT = (
     r"((?!0000)\d{4}-\d\d?-\d\d? \d\d?:\d\d?:\d\d?)"
     r"\p{IsWhite_Space}*+\z"
 )
+# What other exports make of that layout: slashes, a T, a fraction and a zone.
+_FOREIGN_LAYOUT = (
+    r"^\p{IsWhite_Space}*+"
+    r"(\d{4})([-/])(\d\d?)\2(\d\d?)[ T](\d\d?:\d\d?:\d\d?)(?:\.\d++)?"
+    r"(?:Z|([-+](?:(?:0\d|1[0-3]):[0-5]\d|14:00)))?"
+    r"\p{IsWhite_Space}*+\z"
+)
 
 
 def parse_time(column: Column | str) -> Column:
@@ -24,6 +31,17 @@ def parse_time(column: Column | str) -> Column:
     return F.nullif(text, F.lit("")).try_cast("timestamp_ntz")
 
 
+def repair_time(column: Column | str) -> Column:
+    """Read a time that may also look like ``2024/03/09T07:05:00.25+09:00``, as UTC.
+
+    Fractions are cut off. Anything else, and a time that leaves the years 1 to 9999, is null.
+    """
+    local = parse_time(F.regexp_replace(column, _FOREIGN_LAYOUT, "$1-$3-$4 $5"))
+    offset = F.nullif(F.regexp_extract(column, _FOREIGN_LAYOUT, 6), F.lit(""))
+    utc = local - F.coalesce(offset, F.lit("0:00")).cast("interval hour to minute")
+    return F.when(F.year(utc).between(1, 9999), utc)
+
+
 def business_date(utc_time: Column | str) -> Column:
     """The Tokyo date of a UTC time."""
     return (as_column(utc_time) + F.expr(f"INTERVAL {TOKYO_HOURS_AHEAD} HOURS")).cast("date")

@@ -6,7 +6,7 @@ window over one series is small even where it has no partition key.
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame, Window, WindowSpec
+from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
 
@@ -30,9 +30,12 @@ def fill_days(
     """
     until = F.coalesce(F.date_sub(F.lead(day).over(in_order(day, by)), 1), F.col(day))
     zeroed = {count: F.expr(f"if(_day = {day}, {count}, 0)") for count in counts}
+    spans = series.withColumn("_until", until)
+    if by:
+        # Spark sizes tasks by what they read, and these rows grow many times over after that.
+        spans = spans.repartition(series.sparkSession.sparkContext.defaultParallelism, *by)
     return (
-        series.withColumn("_until", until)
-        .withColumn("_day", F.explode(F.sequence(day, "_until")))
+        spans.withColumn("_day", F.explode(F.sequence(day, "_until")))
         .withColumns({**zeroed, day: F.col("_day")})
         .select(series.columns)
     )
@@ -50,7 +53,10 @@ def with_moving_medians(series: DataFrame, names: Sequence[str], frame: WindowSp
     Sorting a few values is about twice as fast as Spark's ``percentile``, which builds a map.
     """
     lists = {f"{name}_median": F.sort_array(F.collect_list(name).over(frame)) for name in names}
-    middle = "get({0}, int((size({0}) - 1) / 2)) / 2 + get({0}, int(size({0}) / 2)) / 2"
-    return series.withColumns(lists).withColumns(
-        {column: F.expr(middle.format(column)) for column in lists}
-    )
+    return series.withColumns(lists).withColumns({column: middle_of(column) for column in lists})
+
+
+def middle_of(values: str) -> Column:
+    """The median of a sorted array; null if it is empty."""
+    low, high = f"int((size({values}) - 1) / 2)", f"int(size({values}) / 2)"
+    return F.expr(f"get({values}, {low}) / 2 + get({values}, {high}) / 2")

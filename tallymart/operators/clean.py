@@ -11,13 +11,15 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tallymart.functions.text import normalized
-from tallymart.functions.times import business_day_end, parse_time, time_literal
+from tallymart.functions.times import business_day_end, parse_time, repair_time, time_literal
 from tallymart.operators.groups import first_per_group
 from tallymart.tables import RECORD_FIELDS
 
 # What a header line has in the place of a time.
 HEADER_TIME = "created_at"
 
+_BOTH_SIDES = ("old_email", "old_created_at", "new_email", "new_created_at")
+
 
 def is_record() -> Column:
     """True for the raw rows that reach clean; false for a header, null without a time text."""
@@ -92,12 +94,16 @@ def _paired(old: DataFrame, new: DataFrame, how: str) -> DataFrame:
     return _sided(old, "old").join(_sided(new, "new"), F.expr("old_id <=> new_id"), how)
 
 
+def _new_side_wins() -> Column:
+    outranks = precedence("new_created_at", "new_email") < precedence("old_created_at", "old_email")
+    return F.isnotnull("in_new") & (F.isnull("in_old") | outranks)
+
+
 def merge_newest(stored: DataFrame, incoming: DataFrame) -> DataFrame:
     """Merge two clean tables; ``action`` says what became of each id. A tie keeps what's stored."""
-    outranks = precedence("new_created_at", "new_email") < precedence("old_created_at", "old_email")
     return (
         _paired(stored, incoming, "full")
-        .withColumn("wins", F.isnotnull("in_new") & (F.isnull("in_old") | outranks))
+        .withColumn("wins", _new_side_wins())
         .selectExpr(
             "coalesce(old_id, new_id) AS customer_id",
             "if(wins, new_email, old_email) AS email",
@@ -107,13 +113,22 @@ def merge_newest(stored: DataFrame, incoming: DataFrame) -> DataFrame:
     )
 
 
-def later_times(stored: DataFrame, incoming: DataFrame) -> DataFrame:
-    """The old and new time of each incoming customer whose time is their first or a later one."""
-    return (
-        _paired(stored, incoming, "right")
-        .where("coalesce(new_created_at > old_created_at, new_created_at IS NOT NULL)")
-        .select("old_created_at", "new_created_at")
-    )
+def winning_records(stored: DataFrame, incoming: DataFrame) -> DataFrame:
+    """The incoming customers that are new or outrank their stored row, with both sides' values.
+
+    The stored rows are narrowed first: that join can broadcast a small batch, an outer one cannot.
+    """
+    wanted = incoming.selectExpr("customer_id AS wanted_id")
+    concerned = stored.join(wanted, F.expr("customer_id <=> wanted_id"), "left_semi")
+    winners = _paired(concerned, incoming, "right").where(_new_side_wins())
+    return winners.selectExpr("new_id AS customer_id", *_BOTH_SIDES)
+
+
+def repaired_rows(raw: DataFrame) -> DataFrame:
+    """The raw rows whose time is invalid only in its layout, with that time in the agreed one."""
+    invalid = raw.where(F.isnull(parse_time("created_at")))
+    repaired = invalid.withColumn("created_at", repair_time("created_at").cast("string"))
+    return repaired.where("created_at IS NOT NULL")
 
 
 def differences(old: DataFrame, new: DataFrame) -> DataFrame:
@@ -126,12 +141,7 @@ def differences(old: DataFrame, new: DataFrame) -> DataFrame:
     return (
         _paired(old, new, "full")
         .selectExpr(
-            "coalesce(old_id, new_id) AS customer_id",
-            f"{change_type} AS change_type",
-            "old_email",
-            "old_created_at",
-            "new_email",
-            "new_created_at",
+            "coalesce(old_id, new_id) AS customer_id", f"{change_type} AS change_type", *_BOTH_SIDES
         )
         .where("change_type IS NOT NULL")
     )

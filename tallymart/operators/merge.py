@@ -24,6 +24,16 @@ def with_stored_values(source: DataFrame, target: DataFrame, key: Sequence[str])
     return source.join(target.select(*key, *missing), list(key), "left")
 
 
+def upserted(
+    target: DataFrame, source: DataFrame, key: Sequence[str], nulls_match: bool = False
+) -> DataFrame:
+    """The source's rows, and those of the target whose key is not among them."""
+    equals = "<=>" if nulls_match else "="
+    same_key = F.expr(" AND ".join(f"{column} {equals} new_{column}" for column in key))
+    new_keys = source.selectExpr(*(f"{column} AS new_{column}" for column in key))
+    return target.join(new_keys, same_key, "left_anti").unionByName(source)
+
+
 def with_merge_action(
     merged: DataFrame, before: DataFrame, source: DataFrame, key: Sequence[str]
 ) -> DataFrame:

@@ -1,5 +1,7 @@
 """Alert settings: the defaults, each shop's edits over the common table, and their audit."""
 
+import json
+from collections.abc import Mapping
 from datetime import datetime
 
 import pyarrow as pa
@@ -9,7 +11,7 @@ from pyspark.sql import functions as F
 from tallymart.functions.times import business_date, time_literal
 from tallymart.operators.calendar import in_order
 from tallymart.operators.groups import first_per_group, stacked
-from tallymart.tables import MONITORED_METRICS, SHOP_METRIC, SHOP_THRESHOLDS
+from tallymart.tables import MONITORED_METRICS, SHOP_METRIC, SHOP_THRESHOLDS, THRESHOLDS
 
 ROW = "row"
 ERROR_OR_KPI = "error_or_kpi"
@@ -27,6 +29,8 @@ DEFAULTS = (
     ("mart_latest_cumulative", CUMULATIVE, 0, 0.0),
 )
 
+SETTING_VALUES = ("metric_type", "threshold_abs", "threshold_rate", "is_enabled")
+
 _SETTING = ("metric_name", "metric_type", "threshold_abs", "threshold_rate")
 
 
@@ -38,6 +42,25 @@ def default_settings(spark: SparkSession, run_time: datetime) -> DataFrame:
     )
 
 
+def changed_settings(
+    stored: DataFrame, changes: Mapping[str, Mapping], run_time: datetime
+) -> DataFrame:
+    """The settings of the metrics in ``changes``: the values named there, and else those stored."""
+    if unknown := {name for values in changes.values() for name in values} - set(SETTING_VALUES):
+        raise ValueError(f"a setting has no {', '.join(sorted(unknown))}")
+    fields = ", ".join(f"{name}: {THRESHOLDS.types[name]}" for name in SETTING_VALUES)
+    schema = f"array<struct<metric_name: string, named: array<string>, new: struct<{fields}>>>"
+    rows = [{"metric_name": m, "named": list(new), "new": dict(new)} for m, new in changes.items()]
+    edits = F.from_json(F.lit(json.dumps(rows)), schema, {"mode": "FAILFAST"})
+    values = (f"if(array_contains(named, '{v}'), new.{v}, {v}) AS {v}" for v in SETTING_VALUES)
+    return (
+        stored.sparkSession.tvf.inline(edits)
+        .join(stored, "metric_name", "left")
+        .selectExpr("metric_name", *values)
+        .withColumn("updated_at", time_literal(run_time))
+    )
+
+
 def default_type(metric_name: str) -> Column:
     """The type that a metric has by default."""
     cases = " ".join(f"WHEN '{name}' THEN '{kind}'" for name, kind, *_ in DEFAULTS)

@@ -106,3 +106,22 @@ def alert_accuracy(alerts: DataFrame, labels: DataFrame) -> DataFrame:
             "try_divide(true_alerts, true_alerts + missed_incidents) AS incident_recall",
         )
     )
+
+
+def edit_impact(history: DataFrame, old: DataFrame, new: DataFrame) -> DataFrame:
+    """The new settings, each with the past alerts that it would raise and withdraw.
+
+    One pass over the shops' history judges each day by both settings of its metric.
+    """
+
+    def judged(days: DataFrame, settings: DataFrame, verdict: str) -> DataFrame:
+        active = active_settings(settings).withColumn("is_active", F.lit(True))
+        flagged = apply_settings(days.join(active, "metric_name", "left"))
+        return flagged.selectExpr(*days.columns, f"(is_active AND is_anomaly) IS TRUE AS {verdict}")
+
+    both = judged(judged(day_baselines(history, PER_SHOP), old, "before"), new, "after")
+    counts = both.groupBy("metric_name").agg(
+        F.expr("count_if(after AND NOT before) AS raised_alerts"),
+        F.expr("count_if(before AND NOT after) AS withdrawn_alerts"),
+    )
+    return new.join(counts, "metric_name", "left").fillna(0, ["raised_alerts", "withdrawn_alerts"])

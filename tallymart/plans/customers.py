@@ -1,89 +1,66 @@
 """Keeping the clean table and its daily signups: by a full rebuild, or batch by batch.
 
-A batch touches customers all over the table, so rewriting it per batch would cost as much for ten
-records as for ten billion. Batches are appended to ``clean_changes`` instead, readers take each
-customer's newest row of both tables, and the changes are folded in once they are worth a rewrite.
+The table is partitioned by a hash of the id. A batch reads the partitions of its customers and
+rewrites those in which one of its records wins, so the stored table is always complete.
 """
 
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
 
 from tallymart.operators import clean, marts
 from tallymart.scratch import materialize
-from tallymart.sources.warehouse import Draft, Snapshot, Warehouse
-from tallymart.tables import CLEAN, CLEAN_CHANGES, DAILY_SIGNUPS, RAW
-
-# Changes are folded in when they reach this share of the table's size, or this many batches.
-_FOLD_SHARE = 0.5
-_FOLD_BATCHES = 200
-
-
-def current_clean(snapshot: Snapshot, among: DataFrame | None = None) -> DataFrame:
-    """The clean table with its pending changes; with ``among``, only that frame's customers."""
-    has_changes = snapshot.has(CLEAN_CHANGES)
-    rows = snapshot.read(CLEAN)
-    if has_changes:
-        rows = rows.unionByName(snapshot.read(CLEAN_CHANGES).select(CLEAN.columns))
-    if among is not None:
-        wanted = among.selectExpr("customer_id AS wanted_id")
-        rows = rows.join(wanted, F.expr("customer_id <=> wanted_id"), "left_semi")
-    return clean.newest_per_customer(rows) if has_changes else rows
+from tallymart.sources.warehouse import Draft, Warehouse, parts_of
+from tallymart.tables import CLEAN, DAILY_SIGNUPS, RAW, RAW_RECORDS, REPAIRED
 
 
 def rebuild_clean(warehouse: Warehouse) -> DataFrame:
-    """Replace the clean table by one made from all of raw."""
+    """Replace the clean table by one made from all of raw and its repaired rows."""
     with warehouse.draft() as draft:
         draft.mark_built_from(CLEAN, RAW)
-        return _replace_clean(draft, clean.clean_customers(draft.read(RAW)))
+        rows = draft.read(RAW_RECORDS).unionByName(draft.read(REPAIRED))
+        return draft.replace(CLEAN, clean.clean_customers(rows))
 
 
 def merge_records(warehouse: Warehouse, raw_rows: DataFrame) -> DataFrame:
     """Rewrite the clean table with a large batch merged in; returns it with each id's action."""
     with warehouse.draft() as draft:
-        merged = clean.merge_newest(current_clean(draft), clean.clean_customers(raw_rows))
+        merged = clean.merge_newest(draft.read(CLEAN), clean.clean_customers(raw_rows))
         merged = materialize(merged, "merged")
-        _replace_clean(draft, merged)
+        draft.replace(CLEAN, merged)
         return merged
 
 
 def add_records(draft: Draft, raw_rows: DataFrame) -> DataFrame:
-    """Bring a batch into the clean table and return the batch's own customers.
+    """Upsert a batch into the clean table; returns the old and new values of whoever changed.
 
-    Applying a batch again changes nothing that readers see.
+    Applying a batch again changes no file.
     """
-    target = CLEAN_CHANGES if draft.has(CLEAN) else CLEAN
-    incoming = draft.append(target, clean.clean_customers(raw_rows))
-    many = len(draft.folders(CLEAN_CHANGES)) >= _FOLD_BATCHES
-    if many or draft.size(CLEAN_CHANGES) > _FOLD_SHARE * draft.size(CLEAN):
-        _replace_clean(draft, current_clean(draft))
-    return incoming
+    incoming = materialize(clean.clean_customers(raw_rows), "incoming")
+    stored = draft.read(CLEAN, parts_of(CLEAN, incoming))
+    changes = materialize(clean.winning_records(stored, incoming), "changes")
+    winners = changes.selectExpr("customer_id", "new_email email", "new_created_at created_at")
+    draft.merge(CLEAN, winners, check_keys=False, nulls_match=True)
+    return changes
 
 
-def add_records_and_signups(draft: Draft, raw_rows: DataFrame) -> None:
-    """Bring a batch into the clean table and move its customers within the daily signups mart.
+def add_records_and_signups(draft: Draft, raw_rows: DataFrame) -> DataFrame:
+    """``add_records``, and move the changed customers within the daily signups mart.
 
-    Spark knows the size of the written batch, so it broadcasts a small one to pick its customers
-    out of the table instead of shuffling that. A mart that lagged behind clean is counted anew.
+    A mart that lagged behind the clean table is counted anew.
     """
-    before = draft.snapshot()
-    incoming = add_records(draft, raw_rows)
-    if before.is_built_from(DAILY_SIGNUPS, CLEAN, CLEAN_CHANGES):
-        moves = clean.later_times(current_clean(before, among=incoming), incoming)
-        _replace_signups(draft, marts.adjusted_signups(before.read(DAILY_SIGNUPS), moves))
-    else:
+    was_in_step = draft.is_built_from(DAILY_SIGNUPS, CLEAN)
+    changes = add_records(draft, raw_rows)
+    if not was_in_step:
         recount_signups(draft)
+    elif not draft.is_built_from(DAILY_SIGNUPS, CLEAN):
+        _replace_signups(draft, marts.adjusted_signups(draft.read(DAILY_SIGNUPS), changes))
+    return changes
 
 
 def recount_signups(draft: Draft) -> DataFrame:
     """Replace the daily signups mart by one counted from the whole clean table."""
-    return _replace_signups(draft, marts.daily_signups(current_clean(draft)))
+    return _replace_signups(draft, marts.daily_signups(draft.read(CLEAN)))
 
 
 def _replace_signups(draft: Draft, daily: DataFrame) -> DataFrame:
-    draft.mark_built_from(DAILY_SIGNUPS, CLEAN, CLEAN_CHANGES)
+    draft.mark_built_from(DAILY_SIGNUPS, CLEAN)
     return draft.replace(DAILY_SIGNUPS, daily)
-
-
-def _replace_clean(draft: Draft, customers: DataFrame) -> DataFrame:
-    draft.clear(CLEAN_CHANGES)
-    return draft.replace(CLEAN, customers)

@@ -10,13 +10,14 @@ from datetime import date, datetime
 from pyspark.sql import DataFrame
 
 from tallymart.functions.times import business_today
-from tallymart.plans.customers import add_records_and_signups, current_clean, rebuild_clean
+from tallymart.operators.clean import repaired_rows
+from tallymart.plans.customers import add_records_and_signups, rebuild_clean
 from tallymart.plans.ingest import load_uploads
-from tallymart.plans.marts import derive_marts, refresh_marts, refresh_shop_marts
+from tallymart.plans.marts import derive_marts, name_marts, refresh_marts, refresh_shop_marts
 from tallymart.plans.monitoring import raise_alerts, record_quality
 from tallymart.plans.shops import own_settings_rule, raise_shop_alerts, record_shop_quality
 from tallymart.sources.warehouse import Warehouse
-from tallymart.tables import CLEAN, RAW
+from tallymart.tables import CLEAN, QUARANTINE, RAW, REPAIRED
 
 DAILY_STEPS = ("load", "clean", "marts", "quality", "alerts")
 
@@ -30,23 +31,30 @@ def run_daily(
     run_time: datetime | None = None,
     stop_after: str = DAILY_STEPS[-1],
     resume: bool = False,
+    database: str | None = None,
 ) -> DataFrame | None:
     """Run from the uploads to the day's alerts, or only up to a step; returns that step's rows.
 
-    With ``resume``, a clean table that already reflects all of raw is not rebuilt.
+    With ``resume``, a clean table that already reflects all of raw is not rebuilt. With a
+    ``database``, the marts are also published there by name.
     """
     run_date = run_date or business_today()
 
     def clean() -> DataFrame:
         tables = warehouse.snapshot()
         if resume and tables.is_built_from(CLEAN, RAW):
-            return current_clean(tables)
+            return tables.read(CLEAN)
         return rebuild_clean(warehouse)
 
+    def marts() -> None:
+        refresh_marts(warehouse)
+        if database:
+            name_marts(warehouse, database)
+
     steps = {
-        "load": lambda: load_uploads(warehouse, inbox),
+        "load": lambda: load_uploads(warehouse, inbox, run_time),
         "clean": clean,
-        "marts": lambda: refresh_marts(warehouse),
+        "marts": marts,
         "quality": lambda: record_quality(warehouse, run_date),
         "alerts": lambda: raise_alerts(warehouse, run_date, run_time),
     }
@@ -75,7 +83,7 @@ def run_shops(
     return raise_shop_alerts(warehouse, run_date, run_time, own_settings_rule(warehouse.snapshot()))
 
 
-def run_incremental(warehouse: Warehouse, inbox: str) -> None:
+def run_incremental(warehouse: Warehouse, inbox: str, database: str | None = None) -> None:
     """Load new uploads, then update clean and the marts from the raw rows that clean hasn't seen.
 
     Those include rows that another job or a stream has loaded. Older raw rows are not read.
@@ -85,3 +93,20 @@ def run_incremental(warehouse: Warehouse, inbox: str) -> None:
         add_records_and_signups(draft, draft.read_new_to(CLEAN, RAW))
         draft.mark_built_from(CLEAN, RAW)
         derive_marts(draft)
+    if database:
+        name_marts(warehouse, database)
+
+
+def replay_quarantine(warehouse: Warehouse) -> DataFrame:
+    """Bring the quarantined rows whose time was only in another format into clean and the marts.
+
+    Returns the customers that changed. Raw stays as it was sent; the repaired rows are kept beside
+    it, so that they also count when the clean table is next rebuilt.
+    """
+    with warehouse.draft() as draft:
+        if not draft.is_built_from(REPAIRED, QUARANTINE):
+            draft.mark_built_from(REPAIRED, QUARANTINE)
+            draft.replace(REPAIRED, repaired_rows(draft.read(QUARANTINE)))
+        changes = add_records_and_signups(draft, draft.read(REPAIRED))
+        derive_marts(draft)
+        return changes

@@ -1,45 +1,112 @@
-"""Loading uploads into raw, each file exactly once."""
+"""Loading uploads into raw, each file exactly once, with a ledger of all files.
 
+An inbox is never emptied, so a busy one should have a subfolder per arrival day, named like
+``2025-01-01``. A day that has been loaded is closed once two later days exist, and is not listed
+again. A run then costs what the last days hold, however old the inbox is.
+"""
+
+import hashlib
+import re
+from collections.abc import Sequence
+from datetime import datetime
+
+import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from tallymart.functions.times import utc_now
+from tallymart.operators.groups import stacked, totals
 from tallymart.operators.profiling import defective_rows
-from tallymart.sources.uploads import list_inbox, parse_lines, read_lines, with_origin
+from tallymart.sources.folders import Folder
+from tallymart.sources.uploads import (
+    file_problem,
+    parse_lines,
+    read_lines,
+    source_path,
+    with_origin,
+)
 from tallymart.sources.warehouse import Draft, Warehouse
 from tallymart.tables import LOADED_FILES, QUARANTINE, RAW, REJECTED_LINES
 
+_DAY_FOLDER = re.compile(r"\d{4}-\d\d-\d\d")
+_OPEN_DAYS = 2
+
+_STATUS = """
+    CASE WHEN problem IS NOT NULL THEN 'unusable'
+         WHEN loaded_rows + rejected_lines = 0 THEN 'empty'
+         WHEN rejected_lines = 0 THEN 'loaded'
+         WHEN loaded_rows = 0 THEN 'rejected'
+         ELSE 'partial'
+    END"""
+
 
-def load_uploads(warehouse: Warehouse, inbox: str) -> DataFrame:
+def load_uploads(
+    warehouse: Warehouse, inbox: str, load_time: datetime | None = None, reopen: bool = False
+) -> DataFrame:
     """Append the inbox's new files to raw and return the rows that they added.
 
-    Good lines, bad lines and the list of loaded files are published together, so no stop can
-    lose a file or load it twice.
+    Good lines, bad lines and the ledger are published together, so no stop can lose a file or load
+    it twice. With ``reopen``, closed days are searched as well.
     """
+    folder = Folder(warehouse.spark, inbox)
+    closed_entry = f"closed days of {folder.uri}"
     with warehouse.draft() as draft:
-        has_loaded_before = draft.has(LOADED_FILES)
-        new_files = register_files(draft, list_inbox(draft.spark, inbox))
-        lines = read_lines(draft.spark.read, inbox)
-        if has_loaded_before:
-            # Names start with the upload time, so this bound keeps older files from being opened.
-            oldest = new_files.agg(F.min("inbox_name")).first()[0]
-            lines = lines.where(F.col("inbox_name") >= oldest)
-        return append_lines(draft, new_files, lines)
+        entries = [name for name in folder.names("") if not name.startswith((".", "_"))]
+        closed = set() if reopen else set(draft.manifest.get(closed_entry, ()))
+        lines = read_lines(folder, sorted(set(entries) - closed)) if closed else read_lines(folder)
+        draft.manifest[closed_entry] = list(filter(_DAY_FOLDER.fullmatch, entries))[:-_OPEN_DAYS]
 
+        addresses = pa.table({"address": pa.array(lines.inputFiles(), pa.string())})
+        paths = draft.spark.createDataFrame(addresses).select(source_path(folder, F.col("address")))
+        files, readable = new_files(draft, folder, paths)
+        if len(readable) < len(addresses):
+            lines = _only_from(lines, readable)
+        return append_files(draft, files, lines, load_time)
 
-def register_files(draft: Draft, names: DataFrame) -> DataFrame:
-    """Add the names that are new to the list of loaded files, and return those files."""
-    unseen = names.join(draft.read(LOADED_FILES), "inbox_name", "left_anti")
-    return draft.append(LOADED_FILES, with_origin(unseen.hint("rebalance")))
 
+def new_files(draft: Draft, inbox: Folder, paths: DataFrame) -> tuple[DataFrame, list[str]]:
+    """Of one listing's ``source_path``, the files that the ledger lacks, and those to be opened."""
+    listed = paths.withColumn("inbox", F.lit(inbox.uri))
+    key = list(LOADED_FILES.key)
+    # Narrowing the ledger first lets Spark broadcast the listing instead of shuffling the ledger.
+    known = draft.read(LOADED_FILES).join(listed, key, "left_semi")
+    files = listed.join(known, key, "left_anti").withColumn("problem", file_problem()).toArrow()
+    readable = files.filter(files["problem"].is_null())["source_path"].to_pylist()
+    return draft.spark.createDataFrame(files), readable
 
-def append_lines(draft: Draft, files: DataFrame, lines: DataFrame) -> DataFrame:
-    """Append these files' good lines to raw and set their bad lines aside."""
-    # Spark broadcasts a short list of files, and otherwise splits the join of an outsized file.
+
+def append_files(
+    draft: Draft, files: DataFrame, lines: DataFrame, load_time: datetime | None = None
+) -> DataFrame:
+    """Append and return the good lines, set the bad ones aside and put the files in the ledger."""
+    load_time = load_time or utc_now()
     # Rebalancing turns a great many small uploads into few Parquet files of a good size.
-    new_lines = lines.join(files, "inbox_name").drop("inbox_name").hint("rebalance")
-    return draft.append_split(parse_lines(new_lines), F.isnull("problem"), RAW, REJECTED_LINES)
+    parsed = parse_lines(with_origin(lines, load_time).hint("rebalance"))
+    good, bad = draft.append_split(parsed, F.isnull("problem"), RAW, REJECTED_LINES)
+
+    ledger = (
+        stacked(
+            files,
+            good.selectExpr("source_path", "1 AS loaded_rows"),
+            bad.selectExpr("source_path", "1 AS rejected_lines"),
+        )
+        .groupBy("source_path")
+        .agg(
+            F.max("inbox").alias("inbox"),
+            F.max("problem").alias("problem"),
+            *totals("loaded_rows", "rejected_lines"),
+        )
+    )
+    draft.append(LOADED_FILES, with_origin(ledger, load_time).withColumn("status", F.expr(_STATUS)))
+    return good
 
 
 def quarantine_defects(warehouse: Warehouse) -> DataFrame:
     """Replace the quarantine table by a copy of raw's defective rows; raw keeps them too."""
     return warehouse.replace(QUARANTINE, defective_rows(warehouse.read(RAW)))
+
+
+def _only_from(lines: DataFrame, paths: Sequence[str]) -> DataFrame:
+    """A filter on constants, unlike a join, keeps other files from being opened."""
+    digests = ", ".join(f"'{hashlib.sha1(path.encode()).hexdigest()}'" for path in ["", *paths])
+    return lines.where(f"sha1(source_path) IN ({digests})")

@@ -7,6 +7,7 @@ from tallymart.sources.warehouse import Draft, Warehouse
 from tallymart.tables import (
     DAILY_CUMULATIVE,
     DAILY_SIGNUPS,
+    MART_NAMES,
     MONTHLY_GROWTH,
     MONTHLY_SIGNUPS,
     PER_SHOP,
@@ -23,8 +24,28 @@ def refresh_marts(warehouse: Warehouse) -> None:
         derive_marts(draft)
 
 
+def name_marts(warehouse: Warehouse, database: str | None = None) -> None:
+    """Let SQL find the published marts as ``customer_daily_signups`` and so on.
+
+    The names are views in a ``database`` of the session's catalog, or else temporary ones. Each
+    moves from one complete edition to the next, whose files never change.
+    """
+    spark, published = warehouse.spark, warehouse.snapshot()
+    for name, mart in MART_NAMES.items():
+        if database is None:
+            published.read(mart).createOrReplaceTempView(name)
+            continue
+        (folder,) = published.folders(mart)
+        view = f"{database}.{name}"
+        verb = "ALTER" if spark.catalog.tableExists(view) else "CREATE"
+        spark.sql(f"{verb} VIEW {view} AS SELECT * FROM parquet.`{folder.replace('`', '``')}`")
+
+
 def derive_marts(draft: Draft) -> None:
-    """Replace the three marts that follow from the daily signups."""
+    """Replace the three marts that follow from the daily signups, unless they already do."""
+    if draft.is_built_from(MONTHLY_GROWTH, DAILY_SIGNUPS):
+        return
+    draft.mark_built_from(MONTHLY_GROWTH, DAILY_SIGNUPS)
     daily = draft.read(DAILY_SIGNUPS)
     draft.replace(DAILY_CUMULATIVE, marts.daily_cumulative(daily))
     monthly = draft.replace(MONTHLY_SIGNUPS, marts.monthly_signups(daily))

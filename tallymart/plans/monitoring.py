@@ -3,21 +3,21 @@
 ``run_date`` defaults to today in Tokyo and ``run_time`` to the current UTC time.
 """
 
+from collections.abc import Mapping
 from datetime import date, datetime
 
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
 
 from tallymart.functions.times import business_today, time_literal, utc_now
 from tallymart.operators.alerts import Rule, ThresholdRule, judge_after, judge_date
 from tallymart.operators.quality import measure_layers
 from tallymart.operators.replay import quality_by_day
-from tallymart.operators.settings import default_settings
+from tallymart.operators.settings import changed_settings, default_settings
 from tallymart.operators.sketches import daily_id_sketches, extend_id_sketches
-from tallymart.plans.customers import current_clean
 from tallymart.sources.warehouse import Draft, Warehouse
 from tallymart.tables import (
     ALERTS,
+    CLEAN,
     DAILY_CUMULATIVE,
     DAILY_SIGNUPS,
     ID_SKETCHES,
@@ -46,25 +46,16 @@ def seed_settings(warehouse: Warehouse, run_time: datetime | None = None) -> Non
         _merge_defaults(draft, run_time)
 
 
-def change_setting(
-    warehouse: Warehouse,
-    metric_name: str,
-    threshold_abs: int | None = None,
-    threshold_rate: float | None = None,
-    is_enabled: bool | None = None,
+def change_settings(
+    warehouse: Warehouse, changes: Mapping[str, Mapping], run_time: datetime | None = None
 ) -> DataFrame:
-    """Change the given values of one stored setting; the next alert run applies them."""
-    given = {
-        "threshold_abs": threshold_abs,
-        "threshold_rate": threshold_rate,
-        "is_enabled": is_enabled,
-    }
-    values = {name: F.lit(value) for name, value in given.items() if value is not None}
+    """Set the named values of some metrics' settings, and return those settings.
+
+    A metric without a setting gets one whose other values are null. All else stays as it was
+    edited. The next alert run applies the changes.
+    """
     with warehouse.draft() as draft:
-        setting = draft.read(THRESHOLDS).where(F.col("metric_name") == metric_name)
-        if setting.isEmpty():
-            raise KeyError(f"there is no setting for {metric_name}")
-        changed = setting.withColumns({**values, "updated_at": time_literal(utc_now())})
+        changed = changed_settings(draft.read(THRESHOLDS), changes, run_time or utc_now())
         return draft.merge(THRESHOLDS, changed)
 
 
@@ -73,7 +64,7 @@ def record_quality(warehouse: Warehouse, run_date: date | None = None) -> DataFr
     with warehouse.draft() as draft:
         record = measure_layers(
             draft.read(RAW),
-            current_clean(draft),
+            draft.read(CLEAN),
             draft.read(DAILY_SIGNUPS),
             draft.read(DAILY_CUMULATIVE),
             run_date or business_today(),

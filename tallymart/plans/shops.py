@@ -1,4 +1,4 @@
-"""Monitoring of each shop on its own. Its tables grow with the shops and are split by month."""
+"""Monitoring of each shop on its own. Its tables grow with the shops and are split by day."""
 
 from datetime import date, datetime, timedelta
 
@@ -19,7 +19,7 @@ from tallymart.operators.alerts import (
 from tallymart.operators.metrics import BASELINE_DAYS
 from tallymart.operators.quality import measure_shops
 from tallymart.plans.monitoring import store_alerts
-from tallymart.sources.warehouse import Draft, Snapshot, Warehouse, month_key
+from tallymart.sources.warehouse import Draft, Snapshot, Warehouse, parts_of
 from tallymart.tables import (
     INCIDENT_MODEL,
     PER_SHOP,
@@ -29,6 +29,7 @@ from tallymart.tables import (
     SHOP_QUALITY,
     SHOP_THRESHOLDS,
     THRESHOLDS,
+    UNDATED,
 )
 
 
@@ -38,7 +39,7 @@ def record_shop_quality(warehouse: Warehouse, run_date: date | None = None) -> D
     with warehouse.draft() as draft:
         records = measure_shops(draft.read(RAW), draft.read(SHOP_QUALITY), run_date)
         unreported = records.selectExpr("*", "NULL AS report_id", "NULL AS measured_at")
-        stored = draft.merge(SHOP_QUALITY, unreported, check_keys=False, day=run_date)
+        stored = draft.merge(SHOP_QUALITY, unreported, check_keys=False)
         return stored.select(records.columns)
 
 
@@ -50,12 +51,12 @@ def raise_shop_alerts(
 ) -> DataFrame:
     """Judge one date of every shop, by default with the live rule, and store the alerts."""
     run_date = run_date or business_today()
-    first_day = run_date - timedelta(days=BASELINE_DAYS)
+    days = {str(run_date - timedelta(days=back)) for back in range(BASELINE_DAYS + 1)}
     with warehouse.draft() as draft:
         rule = rule or ThresholdRule(draft.read(THRESHOLDS))
-        history = draft.read(SHOP_QUALITY, {month_key(first_day), month_key(run_date)})
+        history = draft.read(SHOP_QUALITY, days)
         alerts = judge_date(rule, history, run_date, PER_SHOP)
-        return store_alerts(draft, SHOP_ALERTS, alerts, run_time, check_keys=False, day=run_date)
+        return store_alerts(draft, SHOP_ALERTS, alerts, run_time, check_keys=False)
 
 
 def backfill_shop_alerts(
@@ -65,7 +66,7 @@ def backfill_shop_alerts(
     with warehouse.draft() as draft:
         rule = rule or ThresholdRule(draft.read(THRESHOLDS))
         alerts = rule.judge(draft.read(SHOP_QUALITY), PER_SHOP)
-        return store_alerts(draft, SHOP_ALERTS, alerts, run_time, check_keys=False)
+        return store_alerts(draft, SHOP_ALERTS, alerts, run_time, check_keys=False, bulk=True)
 
 
 def merge_reports(
@@ -77,17 +78,17 @@ def merge_reports(
     Reports that lack a shop or a date are set aside. With a ``rule``, the changed days and the
     days whose baseline they are part of get new alerts.
     """
-    months = _months_within_reach(batch)
-    if None in months:
+    days = _days_within_reach(batch)
+    if UNDATED in days:
         keyless = batch.where(~reports.has_full_key()).distinct()
         known = draft.read(REJECTED_REPORTS)
         draft.append(REJECTED_REPORTS, keyless.join(known, "report_id", "left_anti"))
 
-    stored = draft.read(SHOP_QUALITY, months)
+    stored = draft.read(SHOP_QUALITY, days)
     winners = reports.newer_than_stored(reports.latest_reports(batch), stored)
     applied = draft.merge(SHOP_QUALITY, winners, check_keys=False)
     if rule is not None:
-        alerts = judge_after(rule, draft.read(SHOP_QUALITY, months), applied, PER_SHOP)
+        alerts = judge_after(rule, draft.read(SHOP_QUALITY, days), applied, PER_SHOP)
         store_alerts(draft, SHOP_ALERTS, alerts, run_time, check_keys=False)
     return applied
 
@@ -123,8 +124,8 @@ def score_incidents(warehouse: Warehouse, since: date) -> DataFrame:
     return incidents.incident_scores(recent, tables.read(INCIDENT_MODEL)).where(day >= since)
 
 
-def _months_within_reach(batch: DataFrame) -> set[int | None]:
-    """The months that hold the reported days or their neighbours; None for a keyless report."""
+def _days_within_reach(batch: DataFrame) -> set[str]:
+    """The partitions of the reported days and their neighbours; a keyless report is undated."""
     day = F.when(reports.has_full_key(), F.col("run_date"))
-    ends = [month_key(F.date_add(day, days)) for days in (-BASELINE_DAYS, BASELINE_DAYS)]
-    return {month for (month,) in batch.select(F.explode(F.array(ends))).distinct().collect()}
+    near = F.sequence(F.date_sub(day, BASELINE_DAYS), F.date_add(day, BASELINE_DAYS))
+    return parts_of(SHOP_QUALITY, batch.select(F.explode_outer(near).alias("run_date")))

@@ -5,7 +5,7 @@ from datetime import date
 from pyspark.sql import DataFrame, SparkSession
 
 from tallymart.operators import clean, duplicates, identity, versions
-from tallymart.plans import customers, ingest
+from tallymart.plans import customers, daily, ingest
 from tallymart.sources.extracts import Extracts
 from tallymart.tables import CLEAN, RAW
 
@@ -40,6 +40,14 @@ def clean_replace_diff(spark: SparkSession, data_dir: str) -> DataFrame:
     return clean.differences(published, customers.rebuild_clean(warehouse))
 
 
+def quarantine_replay(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Repair quarantined times that were only in another format, and list the customers changed."""
+    warehouse = Extracts(spark, data_dir).warehouse(RAW)
+    customers.rebuild_clean(warehouse)
+    ingest.quarantine_defects(warehouse)
+    return daily.replay_quarantine(warehouse)
+
+
 def clean_as_of(spark: SparkSession, data_dir: str, day: date = date(2024, 9, 30)) -> DataFrame:
     """Reproduce the clean table as it stood at the end of a day, with each record's origin."""
     return clean.clean_with_origin(clean.loaded_by(_raw(spark, data_dir), day))

@@ -7,6 +7,7 @@ from tallymart.queries.common_sql import (
     customers,
     tokyo_date,
     trimmed,
+    typed_rows,
 )
 
 CLEAN_CUSTOMERS = f"SELECT * FROM {CUSTOMERS}"
@@ -94,3 +95,29 @@ PERSON_MONTHLY_SIGNUPS = f"""
     SELECT signup_month, count(*) AS new_accounts, count(*) FILTER (nth = 1) AS new_persons,
         (sum(new_persons) OVER (ORDER BY signup_month))::BIGINT AS cumulative_persons
     FROM accounts GROUP BY signup_month"""
+
+_ZONE = r"(Z|[-+]\d\d:[0-5]\d)$"
+_RESPELT_ROWS = typed_rows(rf"""(
+    SELECT customer_id, email, loaded_at, regexp_extract(time_text, '{_ZONE}') AS zone,
+        regexp_replace(
+            regexp_replace(regexp_replace(time_text, '{_ZONE}', ''), '\.\d+$', ''),
+            '^(\d+)/(\d+)/', '\1-\2-').replace('T', ' ') AS created_at
+    FROM {ROWS} WHERE moment IS NULL)""")
+
+QUARANTINE_REPLAY = f"""
+    WITH repaired AS (
+        SELECT customer_id, address, is_record,
+            if(length(zone) < 6, 0, (zone[1] || '1')::INT * (zone[2:3]::INT * 60 + zone[5:6]::INT))
+                AS ahead,
+            moment - to_minutes(ahead) AS utc
+        FROM {_RESPELT_ROWS} WHERE time_text = created_at),
+    all_rows AS (
+        SELECT customer_id, address, is_record, moment FROM {ROWS}
+        UNION ALL
+        SELECT customer_id, address, is_record, utc FROM repaired
+        WHERE abs(ahead) <= 14 * 60 AND year(utc) BETWEEN 1 AND 9999)
+    SELECT before.customer_id, before.email AS old_email, before.created_at AS old_created_at,
+        after.email AS new_email, after.created_at AS new_created_at
+    FROM {CUSTOMERS} before JOIN {customers("all_rows")} after
+        ON before.customer_id IS NOT DISTINCT FROM after.customer_id
+    WHERE old_email IS DISTINCT FROM new_email OR old_created_at IS DISTINCT FROM new_created_at"""

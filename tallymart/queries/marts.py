@@ -8,9 +8,10 @@ from tallymart import tables
 from tallymart.operators import marts, replay
 from tallymart.operators.clean import customer_times
 from tallymart.operators.groups import stacked
-from tallymart.plans.customers import rebuild_clean, recount_signups
+from tallymart.plans.customers import merge_records, rebuild_clean, recount_signups
 from tallymart.plans.daily import run_incremental
-from tallymart.plans.marts import refresh_marts
+from tallymart.plans.marts import name_marts, refresh_marts
+from tallymart.scratch import materialize
 from tallymart.sources.extracts import Extracts
 from tallymart.tables import PER_SHOP
 
@@ -58,6 +59,26 @@ def marts_refresh(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
+def marts_publish_by_name(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Publish the marts before and after raw is merged in, and list what SQL read by name."""
+    data = Extracts(spark, data_dir)
+    warehouse = data.warehouse(tables.CLEAN)
+
+    def publish_and_read(edition: int) -> DataFrame:
+        refresh_marts(warehouse)
+        name_marts(warehouse)
+        select = "SELECT {0} AS edition, '{1}' AS table_name, * FROM {1}"
+        readings = (
+            spark.sql(select.format(edition, name)).withColumnRenamed(mart.key[0], "period_start")
+            for name, mart in tables.MART_NAMES.items()
+        )
+        return materialize(stacked(*readings), "reading")
+
+    first = publish_and_read(1)
+    merge_records(warehouse, data.read("raw_customers"))
+    return first.unionByName(publish_and_read(2))
+
+
 def daily_signups_incremental(spark: SparkSession, data_dir: str) -> DataFrame:
     """Update the stored daily mart from the waiting uploads alone, and compare it with before."""
     data = Extracts(spark, data_dir)

@@ -132,3 +132,13 @@ _SHOP_SIGNUPS = f"""(
 
 SHOP_DAILY_CUMULATIVE = f"SELECT * FROM {_every_day(_SHOP_SIGNUPS)}"
 SHOP_MONTHLY_GROWTH = f"SELECT * FROM {_growth(_SHOP_SIGNUPS)}"
+
+_MERGED_CUSTOMERS = f"""(
+    SELECT max(created_at) AS created_at
+    FROM (FROM stored_customers UNION ALL FROM {CUSTOMERS}) GROUP BY customer_id)"""
+
+MARTS_PUBLISH_BY_NAME = " UNION ALL BY NAME ".join(
+    f"SELECT {edition} AS edition, 'customer_{name}' AS table_name, * FROM ({rows}) t(period_start)"
+    for edition, clean in enumerate(["stored_customers", _MERGED_CUSTOMERS], 1)
+    for name, rows in marts(clean).items()
+)

@@ -9,11 +9,11 @@ from tallymart.operators.clean import customer_times
 from tallymart.operators.merge import with_merge_action
 from tallymart.operators.profiling import defect_counts
 from tallymart.plans import monitoring, shops
-from tallymart.plans.customers import rebuild_clean
-from tallymart.plans.marts import refresh_marts
+from tallymart.plans.customers import rebuild_clean, recount_signups
 from tallymart.queries import LAST_RECORDED_DAY, UPLOAD_DAY
 from tallymart.sources.extracts import Extracts
-from tallymart.tables import PER_SHOP, QUALITY, RAW, SHOP_QUALITY
+from tallymart.sources.warehouse import Warehouse
+from tallymart.tables import DAILY_CUMULATIVE, PER_SHOP, QUALITY, RAW, SHOP_QUALITY
 
 
 def raw_counts(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -44,18 +44,16 @@ def mart_counts(
 def quality_daily(
     spark: SparkSession, data_dir: str, run_date: date | None = LAST_RECORDED_DAY
 ) -> DataFrame:
-    """Build clean and the marts, then measure and store the day's quality record."""
+    """Build clean and the daily marts, then measure and store the day's quality record."""
     warehouse = Extracts(spark, data_dir).warehouse(RAW)
-    rebuild_clean(warehouse)
-    refresh_marts(warehouse)
+    _build_measured_layers(warehouse)
     return monitoring.record_quality(warehouse, run_date)
 
 
 def quality_history_merge(spark: SparkSession, data_dir: str) -> DataFrame:
     """Record the last day again and the next for the first time; returns the whole history."""
     warehouse = Extracts(spark, data_dir).warehouse(RAW, QUALITY)
-    rebuild_clean(warehouse)
-    refresh_marts(warehouse)
+    _build_measured_layers(warehouse)
     for run_date in (LAST_RECORDED_DAY, UPLOAD_DAY):
         monitoring.record_quality(warehouse, run_date)
     return warehouse.read(QUALITY)
@@ -99,3 +97,9 @@ def missing_run_gaps(spark: SparkSession, data_dir: str) -> DataFrame:
 def quality_contradictions(spark: SparkSession, data_dir: str) -> DataFrame:
     """Find shop days whose counts contradict each other, such as marts that lag behind clean."""
     return quality.contradictions(Extracts(spark, data_dir).read("shop_quality_history"), PER_SHOP)
+
+
+def _build_measured_layers(warehouse: Warehouse) -> None:
+    rebuild_clean(warehouse)
+    with warehouse.draft() as draft:
+        draft.replace(DAILY_CUMULATIVE, marts.daily_cumulative(recount_signups(draft)))

@@ -15,7 +15,7 @@ def _raw(spark: SparkSession, data_dir: str) -> DataFrame:
 def raw_csv_load(spark: SparkSession, data_dir: str) -> DataFrame:
     """Load the waiting CSV uploads into an empty raw table as unchecked text."""
     data = Extracts(spark, data_dir)
-    return ingest.load_uploads(data.warehouse(), data.inbox())
+    return ingest.load_uploads(data.warehouse(), data.inbox()).drop("source_path")
 
 
 def csv_rejected_lines(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -23,7 +23,7 @@ def csv_rejected_lines(spark: SparkSession, data_dir: str) -> DataFrame:
     data = Extracts(spark, data_dir)
     warehouse = data.warehouse()
     ingest.load_uploads(warehouse, data.inbox())
-    return warehouse.read(REJECTED_LINES)
+    return warehouse.read(REJECTED_LINES).drop("source_path")
 
 
 def csv_file_validation(spark: SparkSession, data_dir: str) -> DataFrame:

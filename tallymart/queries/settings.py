@@ -1,5 +1,6 @@
 """Keeping alert settings, and trying them out on history."""
 
+from collections.abc import Mapping
 from datetime import datetime
 
 from pyspark.sql import DataFrame, SparkSession
@@ -7,11 +8,22 @@ from pyspark.sql import DataFrame, SparkSession
 from tallymart.models.incidents import incident_labels
 from tallymart.operators import settings, tuning
 from tallymart.operators.alerts import ThresholdRule
-from tallymart.plans.monitoring import seed_settings
+from tallymart.plans.monitoring import change_settings, seed_settings
 from tallymart.plans.shops import refresh_shop_settings
 from tallymart.sources.extracts import Extracts
 from tallymart.tables import PER_SHOP, SHOP_QUALITY, THRESHOLDS
 
+PROPOSED_CHANGES = {
+    "raw_created_at_invalid_count": {
+        "metric_type": settings.ERROR_OR_KPI,
+        "threshold_abs": 5,
+        "threshold_rate": 0.5,
+        "is_enabled": True,
+    },
+    "clean_row_count": {"metric_type": settings.CUMULATIVE},
+    "mart_daily_signups_sum_90d": {"is_enabled": False},
+}
+
 
 def thresholds_seed_merge(
     spark: SparkSession, data_dir: str, run_time: datetime | None = datetime(2025, 1, 1)
@@ -22,6 +34,19 @@ def thresholds_seed_merge(
     return warehouse.read(THRESHOLDS)
 
 
+def threshold_edit_impact(
+    spark: SparkSession,
+    data_dir: str,
+    changes: Mapping[str, Mapping] = PROPOSED_CHANGES,
+    run_time: datetime | None = datetime(2025, 1, 1),
+) -> DataFrame:
+    """Change single settings, and count the past alerts that each would raise or withdraw."""
+    warehouse = Extracts(spark, data_dir).warehouse(THRESHOLDS, SHOP_QUALITY)
+    before = warehouse.read(THRESHOLDS)
+    change_settings(warehouse, changes, run_time)
+    return tuning.edit_impact(warehouse.read(SHOP_QUALITY), before, warehouse.read(THRESHOLDS))
+
+
 def shop_thresholds_merge(spark: SparkSession, data_dir: str) -> DataFrame:
     """Store each shop's current settings: its edits over the common ones."""
     data = Extracts(spark, data_dir)

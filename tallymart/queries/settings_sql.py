@@ -105,3 +105,23 @@ ALERT_ACCURACY = f"""
         true_alerts / nullif(count(*) FILTER (is_incident), 0) AS incident_recall
     FROM ({alerts_sql.ALERTS_BACKFILL_THRESHOLDS}) JOIN labels USING (shop_id, run_date)
     GROUP BY metric_name"""
+
+THRESHOLD_EDIT_IMPACT = f"""
+    WITH changes (metric_name, kind, count, rate, enabled, moment) AS (VALUES
+        ('raw_created_at_invalid_count', 'error_or_kpi', 5, 0.5, true, TIMESTAMP '2025-01-01'),
+        ('clean_row_count', 'cumulative', NULL, NULL, NULL, TIMESTAMP '2025-01-01'),
+        ('mart_daily_signups_sum_90d', NULL, NULL, NULL, false, TIMESTAMP '2025-01-01')),
+    edited AS (
+        SELECT metric_name, coalesce(kind, metric_type) AS metric_type,
+            coalesce(count, threshold_abs) AS threshold_abs,
+            coalesce(rate, threshold_rate) AS threshold_rate,
+            coalesce(enabled, is_enabled) AS is_enabled, coalesce(moment, updated_at) AS updated_at
+        FROM alert_thresholds FULL JOIN changes USING (metric_name)),
+    net AS (
+        SELECT metric_name, sum(side) AS change
+        FROM (SELECT *, 1 AS side FROM ({alerts_sql.live_rule("shop_quality_history", "edited")})
+              UNION ALL SELECT *, -1 FROM ({alerts_sql.ALERTS_BACKFILL_THRESHOLDS}))
+        WHERE is_anomaly GROUP BY shop_id, run_date, metric_name)
+    SELECT edited.*, count(*) FILTER (change = 1) AS raised_alerts,
+        count(*) FILTER (change = -1) AS withdrawn_alerts
+    FROM edited LEFT JOIN net USING (metric_name) GROUP BY ALL"""

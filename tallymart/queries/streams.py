@@ -5,7 +5,6 @@ import math
 from pyspark.sql import DataFrame, SparkSession
 
 from tallymart import tables
-from tallymart.plans.customers import current_clean
 from tallymart.session import one_listing_task_per_core
 from tallymart.sources.extracts import Extracts
 from tallymart.streaming import layers, monitors
@@ -21,7 +20,7 @@ def stream_csv_ingest(spark: SparkSession, data_dir: str, batches: int = BATCHES
     files_per_batch = math.ceil(data.read("customer_files").count() / batches) or 1
     with one_listing_task_per_core(spark):
         drain(layers.ingest_uploads(warehouse, data.inbox(), files_per_batch))
-    return warehouse.read(tables.RAW)
+    return warehouse.read(tables.RAW_RECORDS)
 
 
 def stream_clean_customers(spark: SparkSession, data_dir: str, batches: int = BATCHES) -> DataFrame:
@@ -29,7 +28,7 @@ def stream_clean_customers(spark: SparkSession, data_dir: str, batches: int = BA
     data = Extracts(spark, data_dir)
     warehouse = data.warehouse()
     drain(layers.maintain_clean(warehouse, data.replay("raw_customers", batches)))
-    return current_clean(warehouse.snapshot())
+    return warehouse.read(tables.CLEAN)
 
 
 def stream_daily_signups(spark: SparkSession, data_dir: str, batches: int = BATCHES) -> DataFrame:

@@ -12,21 +12,22 @@ _LISTING_TASKS = "spark.sql.sources.parallelPartitionDiscovery.parallelism"
 
 
 def session_builder() -> SparkSession.Builder:
-    """Return a builder with recommended settings; results are the same in any other session.
-
-    Stream state lives in RocksDB because it holds one entry per customer and never expires.
-    """
+    """Return a builder with recommended settings; results are the same in any other session."""
     return (
         SparkSession.builder.appName("tallymart")
         .config("spark.ui.enabled", "false")
         .config("spark.ui.showConsoleProgress", "false")
         .config("spark.python.sql.dataFrameDebugging.enabled", "false")
         .config("spark.sql.codegen.cache.maxEntries", "1000")
-        .config("spark.sql.streaming.stateStore.providerClass", _STATE_STORE)
-        .config("spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled", "true")
     )
 
 
+def keep_stream_state_on_disk(spark: SparkSession) -> None:
+    """Let streams that start with a new checkpoint hold their state in RocksDB, not on the heap."""
+    spark.conf.set("spark.sql.streaming.stateStore.providerClass", _STATE_STORE)
+    spark.conf.set("spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled", "true")
+
+
 @contextmanager
 def one_listing_task_per_core(spark: SparkSession) -> Iterator[None]:
     """For the length of a block, keep a file stream from starting a task per file to look it up."""

@@ -1,51 +1,51 @@
 """Putting uploads that are held as table rows into an inbox, one CSV file each."""
 
+import posixpath
 import uuid
 from collections.abc import Iterable
 from functools import partial
 
 from pyarrow import ArrowException
 from pyarrow.fs import FileSystem
-from pyspark.sql import DataFrame, Row
+from pyspark.sql import Column, DataFrame, Row
 from pyspark.sql import functions as F
 
 from tallymart.session import runs_on_executors
 from tallymart.sources.folders import Folder
-from tallymart.sources.uploads import inbox_name
+from tallymart.sources.uploads import stating_path
 
 
-def deliver(uploads: DataFrame, inbox: str) -> None:
-    """Write the files from the executors; each gets its name only once it is complete.
+def deliver(uploads: DataFrame, inbox: str, path: Column | None = None) -> None:
+    """Write each ``content`` from the executors; a file gets its path only once it is complete.
 
     Spark's writers cannot name files, so Arrow writes them wherever it can reach the file system.
-    Elsewhere Spark writes a folder per upload and the files are renamed, which is much slower.
+    Elsewhere Spark writes each upload as a folder of that name.
     """
     folder = Folder(uploads.sparkSession, inbox)
     folder.make()
-    files = uploads.select(inbox_name().alias("name"), F.coalesce("content", F.lit("")))
+    path = stating_path() if path is None else path
+    files = uploads.select(path.alias("upload"), F.coalesce("content", F.lit("")))
     address = folder.uri.removeprefix("file:").replace("s3a://", "s3://", 1)
     try:
-        store, path = FileSystem.from_uri(address)
-        store.get_file_info(path)
+        store, root = FileSystem.from_uri(address)
+        store.get_file_info(root)
     except (ArrowException, OSError):
-        _write_and_rename(files, folder)
+        by_name = files.withColumns(
+            {
+                "folder": F.regexp_extract("upload", "(.*)/", 1),
+                "upload": F.substring_index("upload", "/", -1),
+            }
+        )
+        by_name.write.mode("append").partitionBy("folder", "upload").text(folder.uri)
     else:
-        files.foreachPartition(partial(_write_files, store, path))
+        files.foreachPartition(partial(_write_files, store, root))
 
 
 @runs_on_executors
-def _write_files(store: FileSystem, path: str, files: Iterable[Row]) -> None:
-    for name, content in files:
-        unfinished = f"{path}/.{uuid.uuid4().hex}"
+def _write_files(store: FileSystem, root: str, files: Iterable[Row]) -> None:
+    for path, content in files:
+        unfinished, finished = f"{root}/.{uuid.uuid4().hex}", f"{root}/{path}"
         with store.open_output_stream(unfinished) as stream:
             stream.write(content.encode())
-        store.move(unfinished, f"{path}/{name}")
-
-
-def _write_and_rename(files: DataFrame, inbox: Folder) -> None:
-    unfinished = f".{uuid.uuid4().hex}"
-    files.write.partitionBy("name").text(inbox.resolve(unfinished))
-    for upload in inbox.names(unfinished):
-        if upload.startswith("name="):
-            (part,) = inbox.names(f"{unfinished}/{upload}")
-            inbox.move(f"{unfinished}/{upload}/{part}", upload.removeprefix("name="))
+        store.create_dir(posixpath.dirname(finished))
+        store.move(unfinished, finished)

@@ -11,7 +11,7 @@ from tallymart.sources.warehouse import Warehouse
 from tallymart.tables import Table
 
 SCHEMAS = {
-    "raw_customers": tables.RAW.schema,
+    "raw_customers": tables.RAW_RECORDS.schema,
     "customer_files": (
         "file_id bigint, shop_id bigint, file_name string, uploaded_at timestamp_ntz, "
         "content string"
@@ -21,6 +21,7 @@ SCHEMAS = {
     "alert_thresholds": tables.THRESHOLDS.schema,
     "alert_history": tables.ALERTS.schema,
     "shop_quality_history": f"shop_id bigint, {tables.QUALITY.schema}",
+    "migrated_quality_history": f"shop_id bigint, {tables.QUALITY.schema}",
     "quality_reports": tables.SHOP_QUALITY.schema,
     "threshold_edits": tables.SHOP_THRESHOLDS.schema,
     "incident_reviews": (

@@ -1,58 +1,94 @@
 """CSV uploads in an inbox folder.
 
-A file's name says when it was uploaded (UTC), by which shop and under which id::
+Files may have any name and lie in any subfolder; their ``source_path`` within the inbox identifies
+them. Only names that start with a dot or an underscore are passed over, as uploads that are not
+finished. A name may say when the file was uploaded (UTC), by which shop and under which id::
 
-    20250101T083000.000000_shop17_file1000042.csv
+    2025-01-01/20250101T083000.000000_shop17_file1000042.csv
 
 Files are read as lines, and good lines are parsed as CSV under a schema of three strings. Spark's
 CSV file source would skip lines of spaces and mend wrong quoting; both are to be set aside.
 """
 
-from pyspark.sql import Column, DataFrame, DataFrameReader, SparkSession
+import re
+from collections.abc import Sequence
+from datetime import datetime
+
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.streaming import DataStreamReader
 
 from tallymart.functions.csv_lines import line_fields, line_problem
+from tallymart.functions.times import time_literal
+from tallymart.sources.folders import Folder
 
-_NAME = "_metadata.file_name AS inbox_name"
-_NAME_GLOB = "*_shop*_file*.csv"
-_NAME_TIME = "yyyyMMdd'T'HHmmss[.SSSSSS]"
-
+# The shop of a file whose name does not state one.
+UNKNOWN_SHOP = -1
 
-def list_inbox(spark: SparkSession, inbox: str) -> DataFrame:
-    """The ``inbox_name`` of every upload that has content, without opening any."""
-    files = spark.read.format("binaryFile").option("pathGlobFilter", _NAME_GLOB).load(str(inbox))
-    return files.selectExpr(_NAME)
+# The stated name is that of a file, or of a folder that holds the parts of one upload.
+_STATED_ORIGIN = r"(?:^|[/=])(\d{8}T[\d.]+)_shop(-?\d+)_file(-?\d+)\.(?i:csv)(?:/[^/]+)?\z"
+# Hadoop unpacks files with these endings as it reads them, and fails the job if it cannot.
+_PACKED = r"(?i)\.(bz2|deflate|gz|gzip|lz4|snappy|zip|zst|zstd)\z"
 
 
-def read_lines(reader: DataFrameReader | DataStreamReader, inbox: str) -> DataFrame:
-    """The non-empty lines of the uploads, each with its ``inbox_name``.
+def read_lines(inbox: Folder, entries: Sequence[str] = ("",)) -> DataFrame:
+    """The non-empty lines, with their ``source_path``, of an inbox or some of its entries.
 
-    The text source ends lines at LF, CRLF or CR, drops a byte order mark and splits large files.
+    The files are listed once, here, and a filter on the path keeps other files closed. The text
+    source ends lines at LF, CRLF or CR, drops a byte order mark and splits large files.
     """
-    lines = reader.option("pathGlobFilter", _NAME_GLOB).text(str(inbox))
-    return lines.where("value != ''").selectExpr(_NAME, "value AS line")
+    paths = [without_wildcards(f"{inbox.uri}/{entry}") for entry in entries]
+    lines = inbox.spark.read.option("recursiveFileLookup", True).text(paths)
+    path = source_path(inbox, F.col("_metadata.file_path"))
+    return lines.where("value != ''").select(path, F.col("value").alias("line"))
+
+
+def without_wildcards(path: str) -> str:
+    """A path that Spark's readers take as it is."""
+    return re.sub(r"[\\{}\[\]*?]", r"\\\g<0>", path)
+
+
+def source_path(inbox: Folder, address: Column) -> Column:
+    """The path within an inbox of a file whose address is percent-encoded, as Spark gives it."""
+    decoded = F.url_decode(F.replace(address, F.lit("+"), F.lit("%2B")))
+    leading = len([segment for segment in inbox.uri.split("/") if segment])
+    return F.regexp_replace(decoded, f"^(?:[^/]+/+){{{leading}}}", "").alias("source_path")
 
 
-def inbox_name() -> Column:
-    """The name of an upload in the inbox, from its ``uploaded_at``, ``shop_id`` and ``file_id``."""
+def stating_path() -> Column:
+    """Where to put an upload so that its ``uploaded_at``, ``shop_id`` and ``file_id`` are known."""
     # Casting keeps the time as it is, where date_format would pass it through the session's zone.
-    stamp = F.translate(F.col("uploaded_at").cast("string"), " -:", "T")
-    return F.format_string("%s_shop%s_file%s.csv", stamp, "shop_id", "file_id")
+    time = F.col("uploaded_at").cast("string")
+    day, stamp = F.substring_index(time, " ", 1), F.translate(time, " -:", "T")
+    return F.format_string("%s/%s_shop%s_file%s.csv", day, stamp, "shop_id", "file_id")
 
 
-def with_origin(names: DataFrame) -> DataFrame:
-    """Add the shop, file id and upload time that each ``inbox_name`` states."""
-    uploaded_at = F.substring_index("inbox_name", "_", 1)
-    return names.withColumns(
+def with_origin(rows: DataFrame, load_time: datetime) -> DataFrame:
+    """Add the shop, file id and time that each ``source_path`` states.
+
+    Where it states none, or none that can be read, they are the unknown shop, a negative hash of
+    the path and the time of this load.
+    """
+
+    def stated(group: int) -> Column:
+        return F.nullif(F.regexp_extract("source_path", _STATED_ORIGIN, group), F.lit(""))
+
+    uploaded_at = F.regexp_replace(stated(1), r"^(....)(..)(..)T(..)(..)", "$1-$2-$3 $4:$5:")
+    path_hash = F.xxhash64("source_path").bitwiseOR(-(2**63))
+    return rows.withColumns(
         {
-            "shop_id": F.regexp_extract("inbox_name", r"_shop(-?\d+)_", 1).cast("bigint"),
-            "file_id": F.regexp_extract("inbox_name", r"_file(-?\d+)\.", 1).cast("bigint"),
-            "loaded_at": F.to_timestamp_ntz(uploaded_at, F.lit(_NAME_TIME)),
+            "shop_id": F.coalesce(stated(2).try_cast("bigint"), F.lit(UNKNOWN_SHOP)),
+            "file_id": F.coalesce(stated(3).try_cast("bigint"), path_hash),
+            "loaded_at": F.coalesce(uploaded_at.try_cast("timestamp_ntz"), time_literal(load_time)),
         }
     )
 
 
+def file_problem() -> Column:
+    """Why the file at a ``source_path`` cannot be read as plain text; null if it can."""
+    path = F.col("source_path")
+    return F.when(path.rlike(_PACKED), "compressed").when(path.rlike(":[^/]*$"), "colon_in_name")
+
+
 def parse_lines(lines: DataFrame) -> DataFrame:
     """Split good lines into their fields; bad ones keep their ``line`` and get a ``problem``."""
     line = F.col("line")

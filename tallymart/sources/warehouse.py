@@ -5,8 +5,11 @@ half of its files behind. Here a job writes into fresh folders and then publishe
 manifest that says which folders make up each table::
 
     <root>/_manifests/0000000007.json
-    <root>/clean/<unique id>/part-*.parquet
-    <root>/shop_alerts/<unique id>/month=202412/part-*.parquet
+    <root>/quality/<unique id>/part-*.parquet
+    <root>/shop_alerts/<unique id>/part=2024-12-05/part-*.parquet
+
+A folder holds the rows whose partition starts with its name: a day, a month after a bulk write, or
+any row if it has no name. A merge rewrites only the folders of the partitions that receive rows.
 
 Files are never changed or removed, so a reader keeps a consistent view for as long as it needs,
 and a job that dies leaves nothing that anyone reads.
@@ -19,17 +22,19 @@ import uuid
 from collections import ChainMap
 from collections.abc import Collection, Iterator, MutableMapping
 from contextlib import contextmanager
-from datetime import date
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tallymart.operators.groups import totals
-from tallymart.operators.merge import require_unique_keys, with_stored_values
+from tallymart.operators.merge import require_unique_keys, upserted, with_stored_values
+from tallymart.scratch import materialize
 from tallymart.sources.folders import Folder
 from tallymart.tables import BY_NAME, Table
 
 _MANIFESTS = "_manifests"
+_PART_NAME = re.compile(r"/part=([^/]+)$")
+_MONTH_LENGTH = len("2024-12")
 _PUBLISHING = threading.Lock()
 
 
@@ -37,28 +42,26 @@ class ConcurrentWriteError(RuntimeError):
     """Another job published the same table while this one was preparing it."""
 
 
-def month_key(day: Column | date) -> Column | int:
-    """The monthly partition of a date or of a date column, such as 202412."""
-    if isinstance(day, date):
-        return day.year * 100 + day.month
-    return F.year(day) * 100 + F.month(day)
-
+class LostCheckpointError(RuntimeError):
+    """A stream starts from the beginning although the warehouse holds its earlier batches."""
 
-def _month_of(folder: str) -> int | None:
-    """The month that a folder holds, or None if it may hold any."""
-    found = re.search(r"/month=(\d+)$", folder)
-    return int(found.group(1)) if found else None
 
-
-def _overlaps(folder: str, months: Collection[int | None]) -> bool:
-    month = _month_of(folder)
-    return month is None or month in months
+def parts_of(table: Table, rows: DataFrame) -> set[str] | None:
+    """The partitions of a table that these rows belong to; None if it has no partitions."""
+    if table.part is None:
+        return None
+    return {part for (part,) in rows.selectExpr(table.part).distinct().collect()}
 
 
 def _partitions(root: Folder, folder: str) -> list[str]:
     return [f"{folder}/{name}" for name in root.names(folder) if "=" in name]
 
 
+def _typed(table: Table, rows: DataFrame) -> DataFrame:
+    casts = (f"CAST({column} AS {kind}) AS {column}" for column, kind in table.types.items())
+    return rows.selectExpr(*casts)
+
+
 class Snapshot:
     """All tables as one manifest describes them."""
 
@@ -69,43 +72,42 @@ class Snapshot:
 
     def folders(self, table: Table) -> list[str]:
         """The Parquet folders that make up a table, for readers outside Spark."""
-        return [self._root.resolve(folder) for folder in self._parts(table)]
+        return [self._root.resolve(folder) for folder in self._entries(table)]
 
     def has(self, table: Table) -> bool:
         """Whether anything has been written to a table."""
-        return bool(self._parts(table))
-
-    def size(self, table: Table) -> int:
-        """A table's bytes on disk."""
-        return sum(self._root.size(folder) for folder in self._parts(table))
+        return bool(self._entries(table))
 
-    def read(self, table: Table, months: Collection[int] | None = None) -> DataFrame:
-        """A table's rows; a missing table has none. With ``months``, other partitions stay shut."""
-        folders = self._parts(table)
-        if months is not None:
-            folders = [folder for folder in folders if _overlaps(folder, months)]
-        return self._scan(table, folders)
+    def read(self, table: Table, parts: Collection[str] | None = None) -> DataFrame:
+        """A table's rows; a missing table has none. With ``parts``, other folders stay shut."""
+        return self._scan(table, self._holding(table, parts))
 
     def is_built_from(self, table: Table, *sources: Table) -> bool:
         """Whether a table is marked as built from exactly these tables' present folders."""
-        return self._used_by(table) == self._parts(*sources)
+        return self._used_by(table) == self._entries(*sources)
 
     def has_only_grown(self, table: Table, source: Table) -> bool:
         """Whether ``source`` still has all folders that ``table`` is marked as built from."""
         used = self._used_by(table)
-        return used is not None and set(used) <= set(self._parts(source))
+        return used is not None and set(used) <= set(self._entries(source))
 
     def read_new_to(self, table: Table, source: Table) -> DataFrame:
         """The rows in those folders of ``source`` that ``table`` is not marked as built from."""
         used = set(self._used_by(table) or ())
-        return self._scan(source, [folder for folder in self._parts(source) if folder not in used])
+        return self._scan(source, [entry for entry in self._entries(source) if entry not in used])
 
     def _used_by(self, table: Table) -> list[str] | None:
         return self.manifest.get(f"sources of {table.name}")
 
-    def _parts(self, *tables: Table) -> list[str]:
+    def _entries(self, *tables: Table) -> list[str]:
         return [folder for table in tables for folder in self.manifest.get(table.name, [])]
 
+    def _holding(self, table: Table, parts: Collection[str] | None) -> list[str]:
+        if parts is None:
+            return self._entries(table)
+        names = {part[:length] for part in parts for length in range(len(part) + 1)}
+        return [f for f in self._entries(table) if "".join(_PART_NAME.findall(f)) in names]
+
     def _scan(self, table: Table, folders: list[str]) -> DataFrame:
         if not folders:
             # The limit shows the optimizer that there are no rows, so it drops joins with them.
@@ -119,31 +121,25 @@ class Draft(Snapshot):
     Rows that a method returns are those that it wrote, read back from their files.
     """
 
-    def snapshot(self) -> Snapshot:
-        """The tables as this draft has them now, unaffected by its further changes."""
-        return Snapshot(self._root, dict(self.manifest))
-
     def adopt(self, table: Table, path: str) -> None:
         """Start a table from existing Parquet files, without copying or ever changing them."""
         if self.has(table):
             raise ValueError(f"table {table.name} already exists")
         self.manifest[table.name] = [Folder(self.spark, path).uri]
 
-    def clear(self, table: Table) -> None:
-        """Leave a table without rows."""
-        self.manifest[table.name] = []
-
     def replace(self, table: Table, rows: DataFrame) -> DataFrame:
         """Create a table or replace all of its rows."""
-        self.manifest[table.name] = self._write(table, rows)
+        self.manifest[table.name] = self._write(table, rows, bulk=True)
         return self.read(table)
 
     def append(self, table: Table, rows: DataFrame) -> DataFrame:
         """Add rows to a table."""
         return self._add(table, self._write(table, rows))
 
-    def append_split(self, rows: DataFrame, test: Column, good: Table, bad: Table) -> DataFrame:
-        """Add each row to one of two tables in a single pass; returns those that pass the test."""
+    def append_split(
+        self, rows: DataFrame, test: Column, good: Table, bad: Table
+    ) -> tuple[DataFrame, DataFrame]:
+        """In a single pass, add the rows that pass a test to one table and the rest to another."""
         folder = f"{good.name}/{uuid.uuid4().hex}"
         routed = rows.withColumn("table", F.when(test, good.name).otherwise(bad.name))
         routed.write.partitionBy("table").parquet(self._root.resolve(folder))
@@ -152,91 +148,100 @@ class Draft(Snapshot):
             part = f"{folder}/table={table.name}"
             return self._add(table, [part] if self._root.exists(part) else [])
 
-        attach(bad)
-        return attach(good)
+        return attach(good), attach(bad)
 
     def merge(
-        self, table: Table, rows: DataFrame, *, check_keys: bool = True, day: date | None = None
+        self,
+        table: Table,
+        rows: DataFrame,
+        *,
+        check_keys: bool = True,
+        nulls_match: bool = False,
+        bulk: bool = False,
     ) -> DataFrame:
         """Insert rows or let them replace the stored rows with their key; nothing is deleted.
 
-        Columns that ``rows`` lack keep their stored values, and a null key matches nothing. Rows
-        that share a key raise ``DuplicateKeyError`` before the table changes; ``check_keys=False``
-        saves that shuffle where the key is unique by construction.
+        Columns that ``rows`` lack keep their stored values, and a null key matches nothing unless
+        ``nulls_match``. Rows that share a key raise ``DuplicateKeyError`` before the table changes;
+        ``check_keys=False`` saves that shuffle where the key is unique by construction.
 
-        Of a monthly table only the months that receive rows are rewritten. If all rows belong to
-        one ``day``, say so: then only folders that hold this day are, and for a new day none.
+        A ``bulk`` merge of a whole history keeps the days of a month together, which needs no
+        shuffle. The first later merge into such a month cuts it into days.
         """
         if not set(table.columns) <= set(rows.columns):
             rows = with_stored_values(rows, self.read(table), table.key)
-        added = self._write(table, rows)
-        written = self._scan(table, added)
+        first_folders = None if self.has(table) else self._write(table, rows, bulk)
+        if first_folders is None:
+            written = materialize(_typed(table, rows), table.name)
+        else:
+            written = self._scan(table, first_folders)
         if check_keys:
             require_unique_keys(written, table.key)
 
-        touched = self._sharing_months(table, added)
-        if day is not None:
-            on_day = F.col(table.monthly_by) == day
-            touched = [old for old in touched if self._scan(table, [old]).where(on_day).take(1)]
-        if touched:
-            unmatched = self._scan(table, touched).join(written, list(table.key), "left_anti")
-            self._exchange(table, touched, self._write(table, unmatched))
-        self._exchange(table, [], added)
+        if first_folders is not None:
+            self._exchange(table, [], first_folders)
+        elif (parts := parts_of(table, written)) != set():
+            touched = self._holding(table, parts)
+            merged = upserted(self._scan(table, touched), written, table.key, nulls_match)
+            self._exchange(table, touched, self._write(table, merged, bulk))
         return written
 
     def accumulate(self, table: Table, counts: DataFrame) -> None:
-        """Add counts to those stored under the same key, rewriting only the months concerned."""
-        added = self._write(table, counts)
-        touched = self._sharing_months(table, added)
-        if touched:
-            sums = totals(*(column for column in table.columns if column not in table.key))
-            both = self._scan(table, touched + added)
-            added = self._write(table, both.groupBy(*table.key).agg(*sums))
-        self._exchange(table, touched, added)
+        """Add counts to those stored under the same key, in the partitions concerned."""
+        counts = materialize(_typed(table, counts), table.name)
+        touched = self._holding(table, parts_of(table, counts))
+        sums = totals(*(column for column in table.columns if column not in table.key))
+        both = self._scan(table, touched).unionByName(counts)
+        self._exchange(table, touched, self._write(table, both.groupBy(*table.key).agg(*sums)))
 
     def compact(self, table: Table, small_bytes: int = 1 << 30) -> None:
         """Rewrite the small folders that many appends have left as one; the rows stay the same."""
-        small = [folder for folder in self._parts(table) if self._root.size(folder) < small_bytes]
+        small = [entry for entry in self._entries(table) if self._root.size(entry) < small_bytes]
         if len(small) > 1:
             combined = self._write(table, self._scan(table, small).hint("rebalance"))
             self._exchange(table, small, combined)
 
     def mark_built_from(self, table: Table, *sources: Table) -> None:
         """Record that a table reflects these tables as they are now, for incremental jobs."""
-        self.manifest[f"sources of {table.name}"] = self._parts(*sources)
+        self.manifest[f"sources of {table.name}"] = self._entries(*sources)
 
-    def claim_batch(self, stream: str, batch_id: int) -> bool:
-        """Record that this draft applies a stream's batch; false if it was applied before."""
+    def claim_batch(self, stream: str, query_id: str, batch_id: int, repeatable: bool) -> bool:
+        """Record that this draft applies a stream's batch; false if it was applied before.
+
+        Batch numbers mean something only within one checkpoint, which ``query_id`` stands for. A
+        new checkpoint delivers old rows again, which only a ``repeatable`` job can bear.
+        """
         entry = f"stream {stream}"
-        if batch_id <= self.manifest.get(entry, -1):
+        known_id, last_batch = self.manifest.get(entry) or (query_id, -1)
+        if known_id != query_id and not repeatable:
+            raise LostCheckpointError(
+                f"stream {stream} has a new checkpoint and would count rows twice; "
+                "restore the old checkpoint or start the stream in a new warehouse"
+            )
+        if known_id == query_id and batch_id <= last_batch:
             return False
-        self.manifest[entry] = batch_id
+        self.manifest[entry] = [query_id, batch_id]
         return True
 
-    def _sharing_months(self, table: Table, added: list[str]) -> list[str]:
-        """The stored folders that may share keys with the added ones."""
-        months = {_month_of(folder) for folder in added}
-        return [folder for folder in self._parts(table) if added and _overlaps(folder, months)]
-
     def _add(self, table: Table, folders: list[str]) -> DataFrame:
         self._exchange(table, [], folders)
         return self._scan(table, folders)
 
     def _exchange(self, table: Table, old: list[str], new: list[str]) -> None:
-        kept = [folder for folder in self._parts(table) if folder not in old]
+        kept = [folder for folder in self._entries(table) if folder not in old]
         self.manifest[table.name] = kept + new
 
-    def _write(self, table: Table, rows: DataFrame) -> list[str]:
+    def _write(self, table: Table, rows: DataFrame, bulk: bool = False) -> list[str]:
         folder = f"{table.name}/{uuid.uuid4().hex}"
-        typed = rows.selectExpr(
-            *(f"CAST({column} AS {kind}) AS {column}" for column, kind in table.types.items())
-        )
-        path = self._root.resolve(folder)
-        if table.monthly_by is None:
+        typed, path = _typed(table, rows), self._root.resolve(folder)
+        if table.part is None:
             typed.write.parquet(path)
             return [folder]
-        by_month = typed.withColumn("month", month_key(F.col(table.monthly_by)))
-        by_month.write.partitionBy("month").parquet(path)
+        if bulk:
+            parted = typed.withColumn("part", F.expr(f"left({table.part}, {_MONTH_LENGTH})"))
+        else:
+            parted = typed.withColumn("part", F.expr(table.part)).hint("rebalance", "part")
+        parted.write.partitionBy("part").parquet(path)
         return _partitions(self._root, folder)
 
 

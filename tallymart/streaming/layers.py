@@ -1,32 +1,44 @@
 """Raw, clean and the daily mart, kept current as uploads and records arrive."""
 
+import zlib
+
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
 
 from tallymart.plans.customers import add_records, add_records_and_signups
-from tallymart.plans.ingest import append_lines, register_files
-from tallymart.sources.uploads import read_lines
+from tallymart.plans.ingest import append_files, new_files
+from tallymart.sources.folders import Folder
+from tallymart.sources.uploads import read_lines, source_path, without_wildcards
 from tallymart.sources.warehouse import Draft, Warehouse
 from tallymart.streaming.sink import into_warehouse
 
 
 def ingest_uploads(
-    warehouse: Warehouse, inbox: str, files_per_batch: int = 10_000
+    warehouse: Warehouse, inbox: str, files_per_batch: int = 10_000, subfolders: str = ""
 ) -> DataStreamWriter:
-    """Append uploads to raw as they land, except those that a batch load has already taken."""
+    """Append uploads to raw as they land, except those that the ledger already has.
+
+    A file stream lists and remembers all that it watches. To keep that bounded, let it watch only
+    some ``subfolders``, such as ``2025-01-*``, and start another for the next month. Spark does not
+    report files of no bytes; the next batch load enters those in the ledger.
+    """
+    folder = Folder(warehouse.spark, inbox)
 
-    def apply(draft: Draft, lines: DataFrame) -> None:
-        lines.persist()
-        try:
-            new_files = register_files(draft, lines.select("inbox_name").distinct())
-            append_lines(draft, new_files, lines)
-        finally:
-            lines.unpersist()
+    def apply(draft: Draft, paths: DataFrame) -> None:
+        files, readable = new_files(draft, folder, paths)
+        append_files(draft, files, read_lines(folder, readable))
 
-    reader = warehouse.spark.readStream.option("maxFilesPerTrigger", files_per_batch)
-    # By default the source ignores files that are a week older than the newest it has seen.
-    lines = read_lines(reader.option("maxFileAge", "36500d"), inbox)
-    return into_warehouse(lines, warehouse, "uploads", apply)
+    arrivals = (
+        warehouse.spark.readStream.format("binaryFile")
+        .schema("path string, modificationTime timestamp, length bigint, content binary")
+        # By default the source ignores files that are a week older than the newest it has seen.
+        .options(maxFileAge="36500d", maxFilesPerTrigger=files_per_batch, recursiveFileLookup=True)
+        .load(f"{without_wildcards(folder.uri)}/{subfolders}")
+        .select(source_path(folder, F.col("_metadata.file_path")))
+    )
+    name = f"uploads-{zlib.crc32(f'{folder.uri}/{subfolders}'.encode()):08x}"
+    return into_warehouse(arrivals, warehouse, name, apply, repeatable=True)
 
 
 def maintain_clean(
@@ -37,4 +49,4 @@ def maintain_clean(
     The clean table is the only state. Records are ranked by their own time, so none is too late.
     """
     apply = add_records_and_signups if with_signups else add_records
-    return into_warehouse(raw_stream, warehouse, "clean", apply)
+    return into_warehouse(raw_stream, warehouse, "clean", apply, repeatable=True)

@@ -14,6 +14,7 @@ from tallymart.operators.alerts import ThresholdRule
 from tallymart.operators.groups import stacked, totals
 from tallymart.operators.profiling import defect_counts
 from tallymart.plans.shops import merge_reports
+from tallymart.session import keep_stream_state_on_disk
 from tallymart.sources.warehouse import Draft, Warehouse
 from tallymart.streaming.sink import into_warehouse
 from tallymart.tables import SHOP_DUPLICATES, SHOP_HOURLY_QUALITY, THRESHOLDS
@@ -35,28 +36,40 @@ def count_hourly_defects(warehouse: Warehouse, raw_stream: DataFrame) -> DataStr
 def count_duplicates(warehouse: Warehouse, raw_stream: DataFrame) -> DataStreamWriter:
     """Keep each shop's distinct ids, repeated ids and surplus rows.
 
-    Spark's state store holds every id's running count and emits it when it changes. Beside the
-    batch's own rows that tells what the count was before, so the work follows the batch's size
-    and not the number of known ids.
+    The state, in RocksDB, holds each id's rows and the least, greatest and total time of the
+    batches that brought them. That tells whether all of its rows, or all but one, came with the
+    present batch. So the work follows the batch's size and not the number of known ids.
     """
-    ids = raw_stream.where(~is_empty("customer_id")).select("shop_id", "customer_id")
-    running_counts = ids.groupBy(ids.columns).agg(F.count("*").alias("after"))
+    keep_stream_state_on_disk(raw_stream.sparkSession)
+    batch_time = F.unix_millis(F.current_timestamp()).cast("decimal(19)")
+    # Each row also counts under a null id, whose state is the shop's total.
+    keys = F.explode(F.array("customer_id", F.lit(None))).alias("id")
+    changed_ids = (
+        raw_stream.where(~is_empty("customer_id"))
+        .select("shop_id", keys, batch_time.alias("time"))
+        .groupBy("shop_id", "id")
+        .agg(*map(F.expr, ["count(*) n", "min(time) low", "max(time) high", "sum(time) total"]))
+        .withColumn("now", batch_time)
+    )
+    all_but_one_new = "now IN (low, high) AND total = low + high + (n - 2) * now"
+    gains = changed_ids.selectExpr(
+        "shop_id",
+        "bigint(id IS NOT NULL AND low = high) AS distinct_ids",
+        f"bigint(id IS NOT NULL AND n > 1 AND {all_but_one_new}) AS duplicate_keys",
+        "if(id IS NULL, n, NULL) AS all_rows",
+    )
 
     def apply(draft: Draft, batch: DataFrame) -> None:
-        gains = (
-            batch.groupBy(ids.columns)
-            .agg(F.max("after").alias("after"), F.count_if(F.isnull("after")).alias("arrived"))
-            .selectExpr(
-                "shop_id",
-                "bigint(after = arrived) AS distinct_ids",
-                "bigint(after > 1 AND after - arrived <= 1) AS duplicate_keys",
-                "arrived - distinct_ids AS duplicate_rows",
-            )
+        stored = draft.read(SHOP_DUPLICATES)
+        shops = (
+            stacked(stored.selectExpr("*", "distinct_ids + duplicate_rows AS all_rows"), batch)
+            .groupBy("shop_id")
+            .agg(*totals("distinct_ids", "duplicate_keys"), F.max("all_rows").alias("all_rows"))
+            .withColumn("duplicate_rows", F.expr("all_rows - distinct_ids"))
         )
-        shops = draft.read(SHOP_DUPLICATES).unionByName(gains).groupBy("shop_id")
-        draft.replace(SHOP_DUPLICATES, shops.agg(*totals(*gains.drop("shop_id").columns)))
+        draft.replace(SHOP_DUPLICATES, shops)
 
-    return into_warehouse(stacked(running_counts, ids), warehouse, "duplicates", apply)
+    return into_warehouse(gains, warehouse, "duplicates", apply)
 
 
 def judge_reports(
@@ -67,4 +80,4 @@ def judge_reports(
     def apply(draft: Draft, reports: DataFrame) -> None:
         merge_reports(draft, reports, ThresholdRule(draft.read(THRESHOLDS)), run_time)
 
-    return into_warehouse(report_stream, warehouse, "reports", apply)
+    return into_warehouse(report_stream, warehouse, "reports", apply, repeatable=True)

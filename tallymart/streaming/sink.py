@@ -9,17 +9,25 @@ from tallymart.sources.warehouse import Draft, Warehouse
 
 
 def into_warehouse(
-    stream: DataFrame, warehouse: Warehouse, name: str, apply: Callable[[Draft, DataFrame], object]
+    stream: DataFrame,
+    warehouse: Warehouse,
+    name: str,
+    apply: Callable[[Draft, DataFrame], object],
+    repeatable: bool = False,
 ) -> DataStreamWriter:
     """A writer that lets ``apply`` turn each batch into table changes; set a trigger and start it.
 
     The batch's number is published together with the changes. After a stop Spark repeats the last
     batch, which is then either applied for the first time or recognised and passed over.
+
+    If the checkpoint is lost, Spark starts again from the first row. A job that is ``repeatable``,
+    in that old rows change nothing, then goes on; any other fails with ``LostCheckpointError``.
     """
 
     def publish(batch: DataFrame, batch_id: int) -> None:
+        query_id = warehouse.spark.sparkContext.getLocalProperty("sql.streaming.queryId")
         with warehouse.draft() as draft:
-            if draft.claim_batch(name, batch_id):
+            if draft.claim_batch(name, query_id, batch_id, repeatable):
                 apply(draft, batch)
             else:
                 # Stateful operators save their state only if the batch is computed.

@@ -9,12 +9,12 @@ from dataclasses import dataclass
 
 @dataclass(frozen=True)
 class Table:
-    """A stored table. ``monthly_by`` names the column whose month partitions its files."""
+    """A stored table. If it is partitioned, ``part`` is SQL for the name of a row's partition."""
 
     name: str
     types: Mapping[str, str]
     key: tuple[str, ...] = ()
-    monthly_by: str | None = None
+    part: str | None = None
 
     @property
     def columns(self) -> list[str]:
@@ -31,6 +31,9 @@ PER_SHOP = ("shop_id",)
 SHOP_DAY = ["shop_id", "run_date"]
 SHOP_METRIC = ["shop_id", "metric_name"]
 
+# The partition of rows without a date.
+UNDATED = "undated"
+
 # The figures of a daily quality record.
 QUALITY_COUNTS = (
     "raw_row_count",
@@ -58,6 +61,16 @@ def _counts(*names: str) -> dict[str, str]:
     return dict.fromkeys(names, "bigint")
 
 
+def by_day(column: str) -> str:
+    """Partitions such as ``2024-12-05``, by a date or a time."""
+    return f"coalesce(string(date({column})), '{UNDATED}')"
+
+
+# The partitions of the clean table. The hash is that of Spark's shuffles, so a task that has just
+# ranked customers writes to few of them.
+ID_PARTS = 16
+_BY_ID = f"lpad(pmod(hash(customer_id), {ID_PARTS}), 5, '0')"
+
 _SHOP = {"shop_id": "bigint"}
 _ORIGIN = {**_SHOP, "file_id": "bigint", "loaded_at": "timestamp_ntz"}
 _FIGURES = {**_counts(*QUALITY_COUNTS), **dict.fromkeys(QUALITY_FLAGS, "boolean")}
@@ -65,10 +78,29 @@ _FIGURES = {**_counts(*QUALITY_COUNTS), **dict.fromkeys(QUALITY_FLAGS, "boolean"
 # Raw layer
 
 RECORD_FIELDS = ("customer_id", "email", "created_at")
-RAW = Table("raw", {**dict.fromkeys(RECORD_FIELDS, "string"), **_ORIGIN})
-LOADED_FILES = Table("loaded_files", {"inbox_name": "string", **_ORIGIN}, ("inbox_name",))
-REJECTED_LINES = Table("rejected_lines", {**_ORIGIN, "line": "string", "problem": "string"})
-QUARANTINE = Table("quarantine", {**RAW.types, "id_problem": "string", "time_problem": "string"})
+_SOURCE = {"source_path": "string"}
+# Raw as it is exported, without the paths in the inbox.
+RAW_RECORDS = Table("raw", {**dict.fromkeys(RECORD_FIELDS, "string"), **_ORIGIN})
+RAW = Table("raw", {**RAW_RECORDS.types, **_SOURCE})
+LOADED_FILES = Table(
+    "loaded_files",
+    {
+        "inbox": "string",
+        **_SOURCE,
+        **_ORIGIN,
+        "status": "string",
+        **_counts("loaded_rows", "rejected_lines"),
+        "problem": "string",
+    },
+    ("inbox", "source_path"),
+)
+REJECTED_LINES = Table(
+    "rejected_lines", {**_ORIGIN, "line": "string", "problem": "string", **_SOURCE}
+)
+QUARANTINE = Table(
+    "quarantine", {**RAW_RECORDS.types, "id_problem": "string", "time_problem": "string"}
+)
+REPAIRED = Table("repaired", RAW_RECORDS.types)
 
 # Clean layer
 
@@ -76,8 +108,8 @@ CLEAN = Table(
     "clean",
     {"customer_id": "string", "email": "string", "created_at": "timestamp_ntz"},
     ("customer_id",),
+    _BY_ID,
 )
-CLEAN_CHANGES = Table("clean_changes", CLEAN.types)
 
 # Marts
 
@@ -100,6 +132,7 @@ MONTHLY_GROWTH = Table(
     ("signup_month",),
 )
 MARTS = (DAILY_SIGNUPS, DAILY_CUMULATIVE, MONTHLY_SIGNUPS, MONTHLY_GROWTH)
+MART_NAMES = {f"customer_{mart.name}": mart for mart in MARTS}
 SHOP_DAILY_CUMULATIVE = Table(
     "shop_daily_cumulative", {**_SHOP, **DAILY_CUMULATIVE.types}, ("shop_id", "signup_date")
 )
@@ -152,7 +185,10 @@ ID_SKETCHES = Table(
 
 _REPORT = {"report_id": "bigint", "measured_at": "timestamp_ntz"}
 SHOP_QUALITY = Table(
-    "shop_quality", {**_SHOP, **QUALITY.types, **_REPORT}, ("shop_id", "run_date"), "run_date"
+    "shop_quality",
+    {**_SHOP, **QUALITY.types, **_REPORT},
+    ("shop_id", "run_date"),
+    by_day("run_date"),
 )
 REJECTED_REPORTS = Table("rejected_reports", SHOP_QUALITY.types, ("report_id",))
 SHOP_THRESHOLDS = Table(
@@ -161,7 +197,10 @@ SHOP_THRESHOLDS = Table(
     ("shop_id", "metric_name"),
 )
 SHOP_ALERTS = Table(
-    "shop_alerts", {**_SHOP, **ALERTS.types}, ("shop_id", "run_date", "metric_name"), "run_date"
+    "shop_alerts",
+    {**_SHOP, **ALERTS.types},
+    ("shop_id", "run_date", "metric_name"),
+    by_day("run_date"),
 )
 SHOP_HOURLY_QUALITY = Table(
     "shop_hourly_quality",
@@ -171,7 +210,7 @@ SHOP_HOURLY_QUALITY = Table(
         **_counts("row_count", "empty_id_rows", "invalid_time_rows"),
     },
     ("shop_id", "hour_start"),
-    "hour_start",
+    by_day("hour_start"),
 )
 SHOP_DUPLICATES = Table(
     "shop_duplicates",

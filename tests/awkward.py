@@ -149,6 +149,9 @@ class _Maker(random.Random):
             if self.random() > shop_id / 8
         ]
 
+    def migrated_quality_history(self):
+        return []
+
     def quality_reports(self):
         days = [None, *(LAST_DAY - timedelta(days=back) for back in (-5, -1, 0, 9, 10, 30, 31))]
         reports = [

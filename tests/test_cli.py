@@ -41,6 +41,24 @@ def test_changed_settings_change_the_alerts(spark, run, warehouse, inbox, tmp_pa
     assert bag(spark.read.parquet(str(output))) == bag([("v2_avg3d_thresholds", 0), ("v1.1", 7)])
 
 
+def test_archived_limits_new_settings_and_marts_by_name(spark, run, warehouse, inbox):
+    history = [(day(1), 100, 100, 10), (day(2), 110, 100, 12)]
+    warehouse.replace(tables.QUALITY, frame(spark, tables.QUALITY, history))
+    archived = ("alerts", "--run-date", day(2), "--archived-rule", "avg3d")
+    run(*archived)
+    assert anomalies(warehouse, tables.ALERTS) == set()
+    run(*archived, "--row-abs", 10, "--error-rate", 0.2)
+    assert anomalies(warehouse, tables.ALERTS) == {"raw_row_count", "raw_created_at_invalid_count"}
+
+    run("change-setting", "clean_row_count", "--metric-type", "cumulative", "--enabled")
+    settings = warehouse.read(tables.THRESHOLDS).drop("updated_at")
+    assert bag(settings) == bag([("clean_row_count", "cumulative", None, None, True)])
+
+    (inbox / "customers.csv").write_text(FIRST_UPLOAD)
+    run("incremental", inbox)
+    assert "2024-01-01" in run("sql", "SELECT * FROM customer_monthly_growth")
+
+
 def test_shops_are_judged_by_their_own_settings(spark, run, warehouse, inbox):
     run("seed-settings")
     muted = [

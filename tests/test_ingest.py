@@ -3,30 +3,36 @@
 import csv
 import random
 
+import pytest
+
+from tallymart.plans import ingest
 from tallymart.plans.ingest import load_uploads
 from tallymart.queries import raw_sql
 from tallymart.sources.delivery import deliver
 from tallymart.sources.extracts import Extracts
-from tallymart.sources.uploads import read_lines
+from tallymart.sources.folders import Folder
+from tallymart.sources.uploads import UNKNOWN_SHOP, read_lines
 from tallymart.sources.warehouse import Warehouse
+from tallymart.streaming.layers import ingest_uploads
+from tallymart.streaming.sink import drain
 from tallymart.tables import LOADED_FILES, RAW, RECORD_FIELDS, REJECTED_LINES
 from tests.support import at, bag, run_sql, upload
 
 
 def test_good_lines_load_unchanged_and_bad_ones_are_set_aside(warehouse, inbox):
     content = '\ufeffh1,h2,h3\r\n a ,"",\r"x,""y""",\\,#\n\n \na,b,c,d\n"a\nb",c,d'
-    upload(inbox, 7, content, shop_id=3, uploaded_at="20240310T023000.25")
+    path = upload(inbox, 7, content, shop_id=3, uploaded_at="20240310T023000.25")
     origin = (3, 7, at("2024-03-10 02:30:00.25"))
 
     records = [("h1", "h2", "h3"), (" a ", None, None), ('x,"y"', "\\", "#")]
-    assert bag(load_uploads(warehouse, inbox)) == bag([record + origin for record in records])
+    assert bag(load_uploads(warehouse, inbox)) == bag([(*r, *origin, path.name) for r in records])
     rejected = [
         (" ", "too_few_fields"),
         ("a,b,c,d", "too_many_fields"),
         ('"a', "bad_quoting"),
         ('b",c,d', "bad_quoting"),
     ]
-    assert bag(warehouse.read(REJECTED_LINES)) == bag([origin + line for line in rejected])
+    assert bag(warehouse.read(REJECTED_LINES)) == bag([(*origin, *r, path.name) for r in rejected])
 
 
 def test_whatever_a_csv_writer_writes_comes_back(warehouse, inbox):
@@ -58,7 +64,7 @@ def test_each_file_loads_once_even_if_it_lands_late(warehouse, inbox):
 
     upload(inbox, 2, "a,b,c", uploaded_at="20200101T000000")
     upload(inbox, 3, "\n")
-    (inbox / "notes.txt").write_text("a,b,c")
+    (inbox / ".unfinished").write_text("a,b,c")
     assert bag(load_uploads(warehouse, inbox), "file_id") == bag([(2,)])
     assert bag(warehouse.read(RAW), "file_id") == bag([(1,), (2,)])
     assert bag(warehouse.read(LOADED_FILES), "file_id") == bag([(1,), (2,), (3,)])
@@ -68,20 +74,77 @@ def test_a_file_system_that_only_hadoop_knows(spark, awkward_dir):
     deliver(Extracts(spark, awkward_dir).read("customer_files"), "viewfs://cluster/data/inbox")
     warehouse = Warehouse(spark, "viewfs://cluster/data/warehouse")
     loaded = load_uploads(warehouse, "viewfs://cluster/data/inbox")
-    assert bag(loaded) == bag(run_sql(raw_sql.RAW_CSV_LOAD, awkward_dir))
+    assert bag(loaded.drop("source_path")) == bag(run_sql(raw_sql.RAW_CSV_LOAD, awkward_dir))
+
+
+def stream_uploads(warehouse, inbox):
+    drain(ingest_uploads(warehouse, inbox, files_per_batch=6))
+
+
+@pytest.mark.parametrize("load", [load_uploads, stream_uploads])
+def test_any_name_loads_or_is_set_aside_with_a_reason(warehouse, inbox, load):
+    (inbox / "shop=7").mkdir()
+    ordinary = ["customers.csv", "shop=7/customers.csv", "顧客 (1).CSV", "a+b%20[1]{2}*#?", "x.txt"]
+    ordinary.append("20240105T010000_shop1_file1 (1).csv")
+    misstated = "20241305T990000_shop99999999999999999999_file2.csv"
+    unusable = {"export.csv.gz": "compressed", "at 10:30.csv": "colon_in_name"}
+    for name in [*ordinary, misstated, *unusable]:
+        (inbox / name).write_text("a,b,c\nshort")
+
+    for _ in range(2):
+        load(warehouse, inbox)
+        loaded = [*ordinary, misstated]
+        raw = warehouse.read(RAW).where("loaded_at IS NOT NULL").toArrow()
+        assert bag(raw, "source_path", "shop_id") == bag([(name, UNKNOWN_SHOP) for name in loaded])
+        assert len(bag(raw, "file_id")) == len(loaded)
+        ledger = warehouse.read(LOADED_FILES).drop("inbox", "shop_id", "file_id", "loaded_at")
+        assert bag(ledger) == bag(
+            [(name, "partial", 1, 1, None) for name in loaded]
+            + [(name, "unusable", 0, 0, problem) for name, problem in unusable.items()]
+        )
+
+
+def test_the_ledger_accounts_for_every_file(warehouse, inbox):
+    for file_id, content in enumerate(["", "\n\n", "a,b,c\n" * 2, "short", "a,b,c\nshort"]):
+        upload(inbox, file_id, content)
+    load_uploads(warehouse, inbox)
+    ledger = bag(warehouse.read(LOADED_FILES), "file_id", "status", "loaded_rows", "rejected_lines")
+    assert sorted(ledger.elements()) == [
+        (0, "empty", 0, 0),
+        (1, "empty", 0, 0),
+        (2, "loaded", 2, 0),
+        (3, "rejected", 0, 1),
+        (4, "partial", 1, 1),
+    ]
+
+
+def test_a_run_lists_only_open_days_and_opens_only_new_files(warehouse, inbox, monkeypatch):
+    def arrive(number, file_id):
+        (inbox / f"2024-01-0{number}").mkdir(exist_ok=True)
+        return upload(inbox / f"2024-01-0{number}", file_id, "a,b,c")
+
+    *_, loaded_before = (arrive(number, number) for number in (2, 3, 4, 5))
+    load_uploads(warehouse, inbox)
+    listings = []
 
+    def list_and_hide(*arguments):
+        lines = read_lines(*arguments)
+        listings.append({address.split("/")[-2][-1] for address in lines.inputFiles()})
+        loaded_before.unlink()
+        return lines
 
-def test_a_bound_on_the_name_keeps_older_files_closed(spark, inbox):
-    old = upload(inbox, 1, "a,b,c", uploaded_at="20230101T000000")
-    upload(inbox, 2, "d,e,f")
-    lines = read_lines(spark.read, inbox)
-    old.unlink()
-    assert bag(lines.where("inbox_name >= '2024'"), "line") == bag([("d,e,f",)])
+    for number, file_id in [(1, 11), (2, 12), (5, 15)]:
+        arrive(number, file_id)
+    with monkeypatch.context() as patch:
+        patch.setattr(ingest, "read_lines", list_and_hide)
+        assert bag(load_uploads(warehouse, inbox), "file_id") == bag([(11,), (15,)])
+    assert listings == [{"1", "4", "5"}]
+    assert bag(load_uploads(warehouse, inbox, reopen=True), "file_id") == bag([(12,)])
 
 
 def test_a_large_file_is_split_between_tasks(spark, inbox):
     lines = [f"\ufeff{number},{'x' * 90},é" for number in range(100_000)]
     upload(inbox, 1, "\ufeff" + "\r\n".join(lines))
-    read = read_lines(spark.read, inbox).selectExpr("line", "spark_partition_id() task").toArrow()
+    read = read_lines(Folder(spark, inbox)).selectExpr("*", "spark_partition_id() task").toArrow()
     assert len(bag(read, "task")) > 1
     assert bag(read, "line") == bag([(line,) for line in lines])

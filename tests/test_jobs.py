@@ -4,7 +4,8 @@ import pytest
 
 from tallymart import tables
 from tallymart.functions import times
-from tallymart.plans import customers, daily, monitoring, shops
+from tallymart.operators.clean import clean_customers
+from tallymart.plans import customers, daily, ingest, monitoring, shops
 from tallymart.sources.extracts import Extracts
 from tallymart.sources.warehouse import Warehouse
 from tests.support import at, bag, day, frame, raw_frame, upload
@@ -77,7 +78,7 @@ def test_incremental_runs_equal_a_rebuild(seeded, inbox):
     daily.run_incremental(seeded, inbox)
     upload(inbox, 3, SECOND_UPLOAD)
     daily.run_incremental(seeded, inbox)
-    marts, clean = contents(seeded, tables.MARTS), bag(customers.current_clean(seeded.snapshot()))
+    marts, clean = contents(seeded, tables.MARTS), bag(seeded.read(tables.CLEAN))
     assert marts["daily_signups"] == bag([(day(3), 1), (day(32), 1)])
 
     daily.run_daily(seeded, inbox, stop_after="marts")
@@ -93,20 +94,88 @@ def test_an_incremental_run_completes_what_another_job_left(seeded, inbox, last_
     assert seeded.snapshot().read_new_to(tables.CLEAN, tables.RAW).isEmpty()
 
 
-def test_a_small_batch_leaves_the_clean_tables_files_alone(spark, warehouse):
+def test_the_clean_tables_files_equal_a_rebuild_after_every_batch(spark, warehouse):
+    so_far = []
+
     def add(records):
+        before = set(warehouse.snapshot().folders(tables.CLEAN))
         with warehouse.draft() as draft:
             customers.add_records_and_signups(draft, raw_frame(spark, records))
-        return warehouse.snapshot()
-
-    first = add([(f"C{number}", None, "2024-01-02 00:00:00") for number in range(5_000)])
-    add([("C1", None, "2024-01-03 00:00:00"), ("C2", None, "2024-01-01 00:00:00")])
-    last = add([("C1", None, "2024-01-04 00:00:00"), (None, None, "2024-01-04 00:00:00")])
-
-    assert last.folders(tables.CLEAN) == first.folders(tables.CLEAN)
-    assert bag(last.read(tables.DAILY_SIGNUPS)) == bag([(day(2), 4_999), (day(4), 2)])
-    expected = {(at("2024-01-02"),): 4_999, (at("2024-01-04"),): 2}
-    assert bag(customers.current_clean(last), "created_at") == expected
+        so_far.extend(records)
+        folders = warehouse.snapshot().folders(tables.CLEAN)
+        assert bag(spark.read.parquet(*folders)) == bag(clean_customers(raw_frame(spark, so_far)))
+        return len(set(folders) - before)
+
+    large = [(f"C{number}", None, "2024-01-02 00:00:00") for number in range(5_000)]
+    assert add(large) == tables.ID_PARTS
+    assert add([("C1", None, "2024-01-04 00:00:00"), ("C2", None, "2024-01-01 00:00:00")]) == 1
+    assert add([(None, "b", "2024-01-04 00:00:00")]) == 1
+    assert add([(None, "a", "2024-01-04 00:00:00")]) == 1
+    assert add(so_far[:]) == 0
+    assert bag(warehouse.read(tables.DAILY_SIGNUPS)) == bag([(day(2), 4_999), (day(4), 2)])
+    assert add([(key, None, "2024-01-05 00:00:00") for key, _, _ in large]) == tables.ID_PARTS
+    assert bag(warehouse.read(tables.DAILY_SIGNUPS)) == bag([(day(4), 1), (day(5), 5_000)])
+
+
+def test_named_marts_follow_each_refresh_but_not_a_failed_one(spark, seeded, inbox, monkeypatch):
+    spark.sql(f"CREATE DATABASE dashboards LOCATION '{inbox.parent / 'dashboards'}'")
+
+    def read():
+        return bag(spark.newSession().sql("SELECT * FROM dashboards.customer_monthly_signups"))
+
+    daily.run_daily(seeded, inbox, stop_after="marts", database="dashboards")
+    assert read() == bag([(day(1), 2)])
+    upload(inbox, 2, SECOND_UPLOAD)
+    with monkeypatch.context() as patch, pytest.raises(TypeError):
+        patch.setattr(daily, "derive_marts", None)
+        daily.run_incremental(seeded, inbox, database="dashboards")
+    assert read() == bag([(day(1), 2)])
+    daily.run_incremental(seeded, inbox, database="dashboards")
+    assert read() == bag([(day(1), 1), (day(32), 1)])
+
+
+def test_replayed_rows_reach_the_marts_once_and_outlast_a_rebuild(spark, warehouse):
+    records = [
+        ("A", "old", "2024-01-01 00:00:00"),
+        ("A", "NEW", " 2024/1/3T09:00:00.999+09:00"),
+        ("B", "kept", "2024-01-02 00:00:00"),
+        ("B", "older", "2024-01-02T08:00:00+09:00"),
+        (None, "x", "2024-01-04T00:00:00Z"),
+        ("C", "x", "2024/01-04 00:00:00"),
+    ]
+    warehouse.replace(tables.RAW, raw_frame(spark, records))
+    customers.rebuild_clean(warehouse)
+    ingest.quarantine_defects(warehouse)
+    assert bag(daily.replay_quarantine(warehouse)) == bag(
+        [
+            ("A", "old", at("2024-01-01"), "new", at("2024-01-03")),
+            (None, "x", None, "x", at("2024-01-04")),
+        ]
+    )
+    replayed = warehouse.snapshot()
+    assert bag(replayed.read(tables.MONTHLY_SIGNUPS)) == bag([(day(1), 3)])
+    assert bag(replayed.read(tables.RAW), *tables.RECORD_FIELDS) == bag(records)
+    assert daily.replay_quarantine(warehouse).isEmpty()
+    assert warehouse.snapshot().manifest == replayed.manifest
+    assert bag(customers.rebuild_clean(warehouse)) == bag(replayed.read(tables.CLEAN))
+
+
+def test_settings_are_added_and_changed_value_by_value(seeded):
+    before = bag(seeded.read(tables.THRESHOLDS))
+    changes = {
+        "raw_row_count": {"metric_type": "cumulative", "threshold_rate": None},
+        "Raw_Row_Count ": {"threshold_abs": 3},
+    }
+    for _ in range(2):
+        monitoring.change_settings(seeded, changes, at("2025-01-01"))
+        after = bag(seeded.read(tables.THRESHOLDS))
+        assert len(after & before) == 7
+        assert sorted((after - before).elements()) == [
+            ("Raw_Row_Count ", None, 3, None, None, at("2025-01-01")),
+            ("raw_row_count", "cumulative", 500, None, True, at("2025-01-01")),
+        ]
+    with pytest.raises(ValueError, match="has no limit"):
+        monitoring.change_settings(seeded, {"raw_row_count": {"limit": 1}})
 
 
 def test_catching_up_and_rebuilding_can_be_repeated(spark, seeded):

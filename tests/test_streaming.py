@@ -5,13 +5,16 @@ import os
 import pytest
 from pyspark.errors import StreamingQueryException
 
+from tallymart import tables
 from tallymart.plans.ingest import load_uploads
+from tallymart.plans.monitoring import seed_settings
 from tallymart.queries import streams, streams_sql
 from tallymart.sources.folders import Folder
-from tallymart.streaming.layers import ingest_uploads
+from tallymart.sources.warehouse import Warehouse
+from tallymart.streaming import monitors
+from tallymart.streaming.layers import ingest_uploads, maintain_clean
 from tallymart.streaming.sink import drain
-from tallymart.tables import RAW, REJECTED_LINES
-from tests.support import bag, run_sql, upload
+from tests.support import at, bag, day, frame, raw_frame, run_sql, upload
 
 
 @pytest.mark.parametrize(
@@ -57,5 +60,74 @@ def test_stream_and_batch_loads_share_one_inbox(warehouse, inbox):
     drain(ingest_uploads(warehouse, inbox))
 
     assert load_uploads(warehouse, inbox).isEmpty()
-    assert bag(warehouse.read(RAW), "file_id") == bag([(1,), (2,), (3,)])
-    assert bag(warehouse.read(REJECTED_LINES), "file_id") == bag([(1,), (2,)])
+    assert bag(warehouse.read(tables.RAW), "file_id") == bag([(1,), (2,), (3,)])
+    assert bag(warehouse.read(tables.REJECTED_LINES), "file_id") == bag([(1,), (2,)])
+
+
+@pytest.fixture
+def send(warehouse, tmp_path):
+    """Run a streaming job on one more batch of rows."""
+
+    def run(job, rows, checkpoint="first", warehouse=warehouse):
+        rows.write.mode("append").parquet(str(tmp_path / "arrived"))
+        stream = warehouse.spark.readStream.schema(rows.schema).parquet(str(tmp_path / "arrived"))
+        drain(job(warehouse, stream).option("checkpointLocation", str(tmp_path / checkpoint)))
+
+    return run
+
+
+def test_after_a_lost_checkpoint_new_rows_still_arrive(spark, warehouse, inbox, tmp_path, send):
+    for file_id, checkpoint in enumerate(["first", "fresh"]):
+        upload(inbox, file_id, "a,b,c")
+        writer = ingest_uploads(warehouse, inbox)
+        drain(writer.option("checkpointLocation", str(tmp_path / f"{checkpoint} uploads")))
+        send(maintain_clean, raw_frame(spark, [(checkpoint, None, "soon")]), checkpoint)
+    assert bag(warehouse.read(tables.RAW), "file_id") == bag([(0,), (1,)])
+    assert bag(warehouse.read(tables.CLEAN), "customer_id") == bag([("first",), ("fresh",)])
+
+
+def test_after_a_lost_checkpoint_counting_refuses_to_go_on(spark, warehouse, send):
+    row = raw_frame(spark, [("A", None, "soon")])
+    send(monitors.count_hourly_defects, row)
+    with pytest.raises(StreamingQueryException, match="has a new checkpoint"):
+        send(monitors.count_hourly_defects, row, checkpoint="fresh")
+    assert bag(warehouse.read(tables.SHOP_HOURLY_QUALITY), "row_count") == bag([(1,)])
+
+
+def test_a_batch_of_one_row_rewrites_only_its_days(spark, warehouse, send):
+    def reports(numbers, report_id):
+        same = {"shop_id": 1, "raw_row_count": report_id, "measured_at": at("2024-02-01")}
+        rows = [same | {"run_date": day(number), "report_id": report_id} for number in numbers]
+        return frame(spark, tables.SHOP_QUALITY, rows)
+
+    def rewritten(table):
+        folders = set(warehouse.snapshot().folders(table)) - set(before.folders(table))
+        return sorted(int(folder[-2:]) for folder in folders)
+
+    seed_settings(warehouse)
+    send(monitors.judge_reports, reports(range(1, 13), 1))
+    before = warehouse.snapshot()
+    send(monitors.judge_reports, reports([5], 2))
+    assert rewritten(tables.SHOP_QUALITY) == [5]
+    assert rewritten(tables.SHOP_ALERTS) == [5, 6, 7, 8]
+
+
+def test_one_late_row_rewrites_one_day_of_hourly_counts(spark, warehouse, send):
+    def loads(*numbers):
+        return raw_frame(spark, [("A", None, None, 1, 1, at(f"2024-01-0{n}")) for n in numbers])
+
+    send(monitors.count_hourly_defects, loads(1, 2, 3))
+    first, _, third = warehouse.snapshot().folders(tables.SHOP_HOURLY_QUALITY)
+    send(monitors.count_hourly_defects, loads(2))
+    assert warehouse.snapshot().folders(tables.SHOP_HOURLY_QUALITY)[:2] == [first, third]
+    assert bag(warehouse.read(tables.SHOP_HOURLY_QUALITY), "row_count") == {(1,): 2, (2,): 1}
+
+
+def test_duplicates_are_counted_batch_by_batch_with_state_on_disk(spark, warehouse, tmp_path, send):
+    plain = Warehouse(spark.newSession(), warehouse.root.uri)
+    steps = {"A": (1, 0, 0), "BB": (2, 1, 1), "AAC": (3, 2, 3), "ABB": (3, 2, 6), "C": (3, 3, 7)}
+    for ids, counts in steps.items():
+        rows = raw_frame(spark, [(customer, None, None) for customer in ids])
+        send(monitors.count_duplicates, rows, warehouse=plain)
+        assert bag(warehouse.read(tables.SHOP_DUPLICATES)) == bag([(1, *counts)])
+    assert any((tmp_path / "first" / "state").rglob("*.changelog"))

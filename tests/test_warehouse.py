@@ -9,12 +9,12 @@ from pyspark.sql import functions as F
 from tallymart.operators.merge import DuplicateKeyError
 from tallymart.scratch import scratch_path
 from tallymart.sources.warehouse import ConcurrentWriteError, Warehouse
-from tallymart.tables import DAILY_SIGNUPS, Table
+from tallymart.tables import DAILY_SIGNUPS, Table, by_day
 from tests.support import bag, day, frame
 
 PAIRS = Table("pairs", {"k": "string", "a": "bigint", "b": "bigint"}, ("k",))
 OTHER = Table("other", PAIRS.types, PAIRS.key)
-DAYS = Table("days", {"d": "date", "n": "bigint"}, ("d",), monthly_by="d")
+DAYS = Table("days", {"d": "date", "n": "bigint"}, ("d",), by_day("d"))
 
 
 @pytest.fixture
@@ -62,12 +62,12 @@ def test_only_a_draft_sees_its_changes(spark, filled):
 def test_overlapping_jobs_clash_only_on_the_same_table(spark, filled):
     second = Warehouse(spark, filled.root.uri)
     with filled.draft() as draft:
-        draft.clear(PAIRS)
+        draft.replace(PAIRS, frame(spark, PAIRS, []))
         second.replace(OTHER, frame(spark, OTHER, [("y",)]))
     assert (filled.read(PAIRS).count(), filled.read(OTHER).count()) == (0, 1)
 
     with pytest.raises(ConcurrentWriteError), filled.draft() as draft:
-        draft.clear(OTHER)
+        draft.replace(OTHER, frame(spark, OTHER, []))
         second.replace(OTHER, frame(spark, OTHER, [("z",)]))
     assert bag(filled.read(OTHER), "k") == bag([("z",)])
 
@@ -91,24 +91,24 @@ def test_merge_refuses_repeated_keys(spark, filled):
     assert filled.snapshot().manifest == before
 
 
-def test_only_months_that_receive_rows_are_rewritten(spark, warehouse):
+def test_only_folders_that_receive_rows_are_rewritten(spark, warehouse):
     warehouse.replace(DAYS, frame(spark, DAYS, [(day(1), 1), (day(40), 1), (day(41), 1)]))
     january, february = warehouse.snapshot().folders(DAYS)
     merge(warehouse, DAYS, frame(spark, DAYS, [(day(41), 2)]))
+    _, ninth, tenth = warehouse.snapshot().folders(DAYS)
     with warehouse.draft() as draft:
         draft.accumulate(DAYS, frame(spark, DAYS, [(day(41), 5), (day(70), 5)]))
 
     tables = warehouse.snapshot()
-    assert january in tables.folders(DAYS)
-    assert february not in tables.folders(DAYS)
+    assert set(tables.folders(DAYS)) & {january, february, ninth, tenth} == {january, ninth}
     assert bag(tables.read(DAYS)) == bag([(day(1), 1), (day(40), 1), (day(41), 7), (day(70), 5)])
-    assert bag(tables.read(DAYS, months=[202403])) == bag([(day(70), 5)])
+    assert bag(tables.read(DAYS, parts=["2024-03-10"])) == bag([(day(70), 5)])
 
 
 def test_a_merge_of_one_day_leaves_other_days_files_alone(spark, warehouse):
     def merge_day(number, value):
         with warehouse.draft() as draft:
-            draft.merge(DAYS, frame(spark, DAYS, [(day(number), value)]), day=day(number))
+            draft.merge(DAYS, frame(spark, DAYS, [(day(number), value)]))
         return warehouse.snapshot().folders(DAYS)
 
     (first,) = merge_day(1, 1)
