@@ -1,5 +1,7 @@
 """How far each of a shop's metrics lies from its recent level, in terms that suit any shop size."""
 
+import math
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -10,6 +12,7 @@ from tallymart.tables import MONITORED_METRICS, PER_SHOP, SHOP_DAY
 _SMALL_COUNT = 10
 # The median of this many days ignores faults of up to three.
 LOOKBACK_DAYS = 7
+_CAMPAIGN_LIFT = math.log(1.5)
 
 
 def log_level(count: str) -> Column:
@@ -17,20 +20,30 @@ def log_level(count: str) -> Column:
     return F.expr(f"ln(if({count} < 0, 0, double({count})) + {_SMALL_COUNT})")
 
 
+def log_levels(history: DataFrame) -> DataFrame:
+    """Each shop day with its monitored metrics on that scale."""
+    return history.select(*SHOP_DAY, *(log_level(name).alias(name) for name in MONITORED_METRICS))
+
+
 def deviations(history: DataFrame) -> DataFrame:
     """Per shop day, each monitored metric's relative deviation; null where it cannot be told.
 
-    The level is the median of the week before, so nothing later is used. Growth that the metrics
-    share is taken off: a campaign lifts them all alike, while a fault pulls them apart.
+    The level is the median of the week before, so nothing later is used.
     """
     recent = days_between("run_date", -LOOKBACK_DAYS, -1, PER_SHOP)
-    levels = history.select(*SHOP_DAY, *(log_level(name).alias(name) for name in MONITORED_METRICS))
-    moves = with_moving_medians(levels, MONITORED_METRICS, recent).selectExpr(
-        *SHOP_DAY, *(f"{name} - {name}_median AS {name}" for name in MONITORED_METRICS)
-    )
+    return from_medians(with_moving_medians(log_levels(history), MONITORED_METRICS, recent))
+
+
+def from_medians(levels: DataFrame) -> DataFrame:
+    """Each metric's deviation from its ``<name>_median``, less the growth that the metrics share.
+
+    A campaign lifts them all alike, while a fault pulls them apart. Shared growth beyond what a
+    campaign brings stays in every deviation.
+    """
+    moves = levels.selectExpr(*SHOP_DAY, *(f"{m} - {m}_median AS {m}" for m in MONITORED_METRICS))
     known = " + ".join(f"int({name} IS NOT NULL)" for name in MONITORED_METRICS)
     largest_first = F.sort_array(F.array(*MONITORED_METRICS), asc=False)
     shared_growth = F.greatest(F.get(largest_first, F.expr(f"int(({known}) / 2)")), F.lit(0.0))
-    return moves.withColumn("shared_growth", shared_growth).selectExpr(
-        *SHOP_DAY, *(f"{name} - shared_growth AS {name}" for name in MONITORED_METRICS)
+    return moves.withColumn("harmless", F.least(shared_growth, F.lit(_CAMPAIGN_LIFT))).selectExpr(
+        *SHOP_DAY, *(f"{name} - harmless AS {name}" for name in MONITORED_METRICS)
     )

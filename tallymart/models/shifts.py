@@ -20,6 +20,7 @@ from tallymart.operators.metrics import per_metric
 from tallymart.tables import MONITORED_METRICS, PER_SHOP, SHOP_DAY, SHOP_METRIC
 
 _WEEK = 7
+_OPENING_DAYS = 6 * _WEEK
 # Unexplained movement below this per fortnight neither starts nor continues a stretch.
 _SLACK = 0.02
 # The metric that says how much a shop has grown.
@@ -82,7 +83,9 @@ def _unexplained_moves(levels: DataFrame) -> DataFrame:
     """Add by how much the fortnight's move leaves the normal range, and the day's own ``step``.
 
     The range reaches up to the shop's usual growth in rows or, for the other metrics, to its
-    actual growth if that is larger.
+    actual growth if that is larger. What is usual is learned from the opening weeks, since a drift
+    that covers most of the history would pass for usual itself. The whole history only lowers it,
+    in case the opening weeks held the drift.
     """
 
     def of_shop_size(value: Column) -> Column:
@@ -90,10 +93,14 @@ def _unexplained_moves(levels: DataFrame) -> DataFrame:
 
     is_size = F.col("metric_name") == _SIZE
     gain = F.when(is_size, F.expr("ahead - behind"))
+    shop = Window.partitionBy("shop_id")
+    is_opening = F.date_diff("run_date", F.min("run_date").over(shop)) < _OPENING_DAYS
+    usual_gain = F.least(F.median("opening_gain").over(shop), F.median(gain).over(shop))
     most = f"greatest(0, usual, if(metric_name = '{_SIZE}', 0, actual))"
     least = f"if(metric_name IN {_KEEP_PACE}, greatest(0, least(usual, actual)), 0)"
     return (
-        levels.withColumn("usual_gain", F.median(gain).over(Window.partitionBy("shop_id")))
+        levels.withColumn("opening_gain", F.when(is_opening, gain))
+        .withColumn("usual_gain", usual_gain)
         .withColumn("move", log_level("ahead") - log_level("behind"))
         .withColumn("usual", of_shop_size(log_level("behind + usual_gain") - log_level("behind")))
         .withColumn("actual", of_shop_size(F.col("move")))

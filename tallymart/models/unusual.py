@@ -1,13 +1,20 @@
 """A score for every shop day that needs neither labels nor thresholds."""
 
-from pyspark.sql import DataFrame, Window
+import math
+
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from tallymart.models.deviations import deviations
-from tallymart.tables import MONITORED_METRICS, SHOP_DAY
+from tallymart.models.deviations import LOOKBACK_DAYS, from_medians, log_levels
+from tallymart.operators.calendar import in_order, middle_of, with_moving_medians
+from tallymart.tables import MONITORED_METRICS, PER_SHOP, SHOP_DAY
 
 # Added to every spread, so that a metric that never moved doesn't make its first move infinite.
 _LEAST_SPREAD = 0.002
+# The long-run level is the median of the runs so far before and after a day.
+_LONG_RUN = (-28, -21, -14, -7, 7, 14, 21, 28)
+# A recent level further than this from the long-run one is taken to be a fault that has lasted.
+_LASTING_FAULT = math.log(2)
 
 
 def unusual_scores(history: DataFrame) -> DataFrame:
@@ -16,7 +23,7 @@ def unusual_scores(history: DataFrame) -> DataFrame:
     The usual deviation is the median over the shop's history, which its faults hardly move.
     """
     shop = Window.partitionBy("shop_id")
-    in_spreads = deviations(history).withColumns(
+    in_spreads = from_medians(_with_normal_levels(history)).withColumns(
         {
             name: F.col(name) / (F.median(F.abs(name)).over(shop) + _LEAST_SPREAD)
             for name in MONITORED_METRICS
@@ -24,3 +31,27 @@ def unusual_scores(history: DataFrame) -> DataFrame:
     )
     squares = " + ".join(f"coalesce({name} * {name}, 0)" for name in MONITORED_METRICS)
     return in_spreads.selectExpr(*SHOP_DAY, f"sqrt({squares}) AS unusual_score")
+
+
+def _with_normal_levels(history: DataFrame) -> DataFrame:
+    """Add each metric's ``<name>_median``: that of the last runs, however long ago they were.
+
+    The long-run level stands in where there are none, or where a fault has filled most of them.
+    """
+    runs = in_order("run_date", PER_SHOP)
+
+    def far_values(name: str) -> Column:
+        values = F.array(*(F.lag(name, back).over(runs) for back in _LONG_RUN))
+        return F.sort_array(F.array_compact(values))
+
+    def normal(name: str) -> Column:
+        recent, long_run = F.col(f"{name}_median"), middle_of(f"{name}_far")
+        is_faulty = F.abs(recent - long_run) > _LASTING_FAULT
+        return F.when(F.isnull(recent) | is_faulty, long_run).otherwise(recent)
+
+    last_runs = runs.rowsBetween(-LOOKBACK_DAYS, -1)
+    return (
+        with_moving_medians(log_levels(history), MONITORED_METRICS, last_runs)
+        .withColumns({f"{name}_far": far_values(name) for name in MONITORED_METRICS})
+        .withColumns({f"{name}_median": normal(name) for name in MONITORED_METRICS})
+    )

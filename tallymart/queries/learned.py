@@ -55,3 +55,8 @@ def unusual_shop_days(spark: SparkSession, data_dir: str) -> DataFrame:
 def metric_level_shifts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Find lasting shifts and slow drifts in each shop's metrics."""
     return shifts.level_shifts(Extracts(spark, data_dir).read("shop_quality_history"))
+
+
+def migrated_level_shifts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Find lasting shifts and slow drifts in the shops taken over from another platform."""
+    return shifts.level_shifts(Extracts(spark, data_dir).read("migrated_quality_history"))

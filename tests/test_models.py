@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 
 from tallymart.models.forecast import forecast_signups
 from tallymart.models.shifts import level_shifts
+from tallymart.models.unusual import unusual_scores
 from tallymart.plans.shops import score_incidents, train_incident_model
 from tallymart.queries import learned, marts_sql
 from tallymart.sources.extracts import Extracts
@@ -86,6 +87,21 @@ def test_unusual_days_are_the_faulty_ones(spark, sample):
     assert area_under_roc(rows, "unusual_score") >= 0.85
 
 
+def test_shared_jumps_wipes_after_gaps_and_long_wipes_outrank_all_normal_days(spark):
+    factors = {(1, 40): 100, (2, 49): 0} | {(3, number): 0 for number in range(40, 47)}
+    chance = random.Random(1)
+
+    def record(shop_id, number):
+        level = factors.get((shop_id, number), 1) * (5_000 + 5 * number)
+        counts = {name: int(level * chance.uniform(0.99, 1.01)) for name in MONITORED_METRICS}
+        return {"shop_id": shop_id, "run_date": day(number), **counts}
+
+    runs = [(s, n) for s in (1, 2, 3) for n in range(1, 91) if not (s == 2 and 41 <= n <= 48)]
+    scores = unusual_scores(frame(spark, SHOP_HISTORY, [record(*run) for run in runs]))
+    highest = scores.orderBy(F.desc("unusual_score")).limit(len(factors))
+    assert bag(highest, "shop_id", "run_date") == bag([(shop, day(n)) for shop, n in factors])
+
+
 @pytest.mark.parametrize(
     ("query", "score"),
     [(learned.unusual_shop_days, "unusual_score"), (learned.incident_classifier, "incident_score")],
@@ -125,3 +141,43 @@ def test_shifts_and_drifts_are_found_but_faults_and_growth_are_not(spark):
     assert drift.unexplained_change == pytest.approx(0.52, abs=0.05)
     assert doubling[:5] == (3, "raw_row_count", "shift", "up", day(90))
     assert frozen[:4] == (7, "mart_latest_cumulative", "drift", "down")
+
+
+def test_a_drift_over_most_of_the_history_is_put_down_to_the_metric_that_moved(spark):
+    def record(number):
+        drifted = int(10_000 * (1 + max(number - 60, 0) / 120))
+        counts = dict.fromkeys(MONITORED_METRICS, 5_000) | {"raw_row_count": drifted}
+        return {"shop_id": 1, "run_date": day(number), **counts}
+
+    (drift,) = level_shifts(frame(spark, SHOP_HISTORY, list(map(record, range(1, 181))))).collect()
+    assert drift[:4] == (1, "raw_row_count", "drift", "up")
+    assert day(50) <= drift.start_date <= day(65) and drift.end_date >= day(165)
+
+
+def test_changes_planted_in_the_sample_history_are_found(spark, sample, tmp_path):
+    history = Extracts(spark, sample).read("shop_quality_history")
+    sizes = history.groupBy("shop_id").agg(F.count("*").alias("runs"), F.median("raw_row_count"))
+    shops = sizes.where("runs > 160").orderBy(sizes[2].desc()).select("shop_id").take(3)
+    days_in = "greatest(date_diff(run_date, DATE '2024-09-01'), 0)"
+    planted = [
+        ("raw_row_count", "drift", "up", f"1 + {days_in} / 120"),
+        ("clean_row_count", "shift", "down", f"if({days_in} > 30, 0.5, 1)"),
+        ("raw_created_at_invalid_count", "shift", "up", f"if({days_in} > 60, 2, 1)"),
+    ]
+    expected = set()
+    for (shop_id,), (metric, kind, direction, factor) in zip(shops, planted, strict=True):
+        changed = f"bigint({metric} * if(shop_id = {shop_id}, {factor}, 1))"
+        history = history.withColumn(metric, F.expr(changed))
+        expected.add((shop_id, metric, kind, direction))
+    history.write.parquet(str(tmp_path / "shop_quality_history.parquet"))
+
+    def found(folder):
+        rows = learned.metric_level_shifts(spark, folder)
+        return set(bag(rows, "shop_id", "metric_name", "kind", "direction"))
+
+    assert found(tmp_path) - found(sample) == expected
+
+
+def test_most_migrated_shops_have_moved(spark, sample):
+    shops = bag(Extracts(spark, sample).read("migrated_quality_history"), "shop_id")
+    assert len(bag(learned.migrated_level_shifts(spark, sample), "shop_id")) > len(shops) / 2
