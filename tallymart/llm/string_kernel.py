@@ -45,8 +45,7 @@ def vectors(words: pa.BinaryArray) -> Vectors:
     keys.sort()
     entries, skipped = keys >> _SKIP_BITS, keys & (1 << _SKIP_BITS) - 1
     firsts = run_starts(entries)
-    running = np.append(0, (DECAY ** np.arange(MAX_SKIPPED + 1))[skipped].cumsum())
-    value = np.diff(running[firsts], append=running[-1])
+    value = np.add.reduceat((DECAY ** np.arange(MAX_SKIPPED + 1))[skipped], firsts)
     word, bucket = entries[firsts] >> BUCKET_BITS, entries[firsts] & BUCKETS - 1
     return Vectors(word, bucket, value / np.sqrt(np.bincount(word, value * value))[word])
 

@@ -30,7 +30,6 @@ from tallymart.llm.buffers import (
     offsets_of,
     owners,
     ranges,
-    run_starts,
     sliced_udf,
     slices,
     split_words,
@@ -51,6 +50,8 @@ _LONGEST_WORD = 24
 # The stems of a word are the word itself and those of these beginnings that are half of it or more.
 _STEM_BYTES = range(3, 13)
 _STEM_BITS = 40
+# So many uses of a stem in one text count; a text may well repeat a harmless name.
+_USES_PER_TEXT = 3
 # A telling stem is at least so many times as dense in toxic texts as in clean ones.
 _TELLING_RATIO = 20
 # So many of the commonest toxic words are also taught with a character inserted at each place.
@@ -211,9 +212,12 @@ def _stem_judge(sample: DataFrame, max_stems: int) -> Callable:
     usual = min(max(usual or 0.0, 0.01), 0.75)
     per_toxic, per_clean = math.log(0.95 / usual), math.log(0.05 / (1 - usual))
     stems = (
-        sample.mapInArrow(_stem_counts, "stem bigint, label bigint, texts bigint")
+        sample.mapInArrow(_stem_counts, "stem bigint, label int, texts bigint, uses bigint")
         .groupBy("stem")
-        .agg(F.expr("sum(label * texts) AS toxic"), F.expr("sum((1 - label) * texts) AS clean"))
+        .agg(
+            F.expr("if(sum(label * texts) > 1, sum(label * uses), sum(label * texts)) AS toxic"),
+            F.expr("sum((1 - label) * uses) AS clean"),
+        )
         .where(F.col("toxic") / usual >= _TELLING_RATIO * F.col("clean") / (1 - usual))
         .select("stem", (per_toxic * F.col("toxic") + per_clean * F.col("clean")).alias("evidence"))
         .orderBy(F.desc("evidence"), "stem")
@@ -330,15 +334,26 @@ def _stems(words: pa.BinaryArray) -> tuple[np.ndarray, np.ndarray]:
 
 
 def _stem_counts(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Per stem and label, its texts and its uses."""
     for batch in batches:
         for rows in slices(to_bytes(batch["text"])[1], 2 * SLICE_BYTES):
-            words, per_text = _words(batch["text"][rows])
-            word, stem = _stems(words)
-            pairs = np.sort(owners(per_text)[word] << _STEM_BITS | stem)
-            text, stem = np.divmod(pairs[run_starts(pairs)], 1 << _STEM_BITS)
-            label = batch["label"][rows].to_numpy()[text]
-            keys, texts = np.unique(2 * stem + label, return_counts=True)
-            yield pa.record_batch({"stem": keys // 2, "label": keys % 2, "texts": texts})
+            text, stem, uses = _stem_uses(batch["text"][rows])
+            found = pa.table({"stem": stem, "label": batch["label"][rows].take(text), "uses": uses})
+            by_stem = found.group_by(["stem", "label"], use_threads=False)
+            counted = by_stem.aggregate([("uses", "count"), ("uses", "sum")])
+            yield from counted.rename_columns(["stem", "label", "texts", "uses"]).to_batches()
+
+
+def _stem_uses(texts: pa.Array) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """How often each text uses each of its stems; a word before the same word again is one use."""
+    words, per_text = _words(texts)
+    text_of, codes = owners(per_text), words.dictionary_encode().indices.to_numpy()
+    _, word_in_text = np.unique(text_of << 32 | codes, return_inverse=True)
+    next_word = codes[np.minimum(np.arange(len(codes)) + 1, per_text[text_of + 1] - 1)]
+    _, used = np.unique(word_in_text << 32 | next_word, return_index=True)
+    word, stem = _stems(words.take(used))
+    pairs, uses = np.unique(text_of[used][word] << _STEM_BITS | stem, return_counts=True)
+    return *np.divmod(pairs, 1 << _STEM_BITS), np.minimum(uses, _USES_PER_TEXT)
 
 
 def _stem_ratings(stems: pa.Array, ratings: np.ndarray, words: pa.BinaryArray) -> np.ndarray:
