@@ -32,7 +32,7 @@ from tallymart.llm.buffers import (
 from tallymart.llm.frames import flatten, paired, whole_text
 from tallymart.llm.pieces import PieceModel
 
-# The agendas of about this many characters are worked on together, which bounds their memory.
+# The agendas of about this many bytes are worked on together, which bounds their memory.
 _WINDOW = 1 << 18
 # A longer pre-token keeps its agenda in a heap; scanning it for each merge would be quadratic.
 _LONGEST_SCANNED = 48
@@ -59,7 +59,7 @@ def encode_documents(
     if not 0 <= dropout <= 1:
         raise ValueError("dropout must lie between 0 and 1")
     result_type = "token_ids array<int>, n_tokens bigint, round_trip boolean"
-    encode = sliced_udf(_Encoder(model, dropout).encode, result_type, _WINDOW)
+    encode = sliced_udf(_Encoder(model, dropout).encode, result_type, 6 * _WINDOW)
     return flatten(paired(docs, encode(whole_text(), F.xxhash64(F.lit(seed), "doc_id"))))
 
 
@@ -78,7 +78,7 @@ def decode_documents(encoded: DataFrame, model: PieceModel) -> DataFrame:
 def merge_draw(place, pair):
     """The 32-bit hash that decides about a candidate, for Python integers and uint64 arrays alike.
 
-    ``place`` is the document's key plus the position of the left symbol in characters, and ``pair``
+    ``place`` is the document's key plus the position of the left symbol in bytes, and ``pair``
     is ``left id << 32 | right id``.
     """
     mixed = (place * _STEP ^ pair) * _FIRST_MIX & _ALL_BITS
@@ -124,34 +124,32 @@ class _Encoder:
         return dict(zip(self.pairs.tolist(), rows, strict=True))
 
     def encode(self, texts: pa.Array, keys: pa.Array) -> pa.StructArray:
+        """Encode window by window, so that a long text needs no more working memory than many."""
         data, offsets, is_cut = self.model.pre_tokenize(texts)
-        byte_offsets = np.flatnonzero(np.append(data & 0xC0 != 0x80, True))
-        per_text = np.searchsorted(byte_offsets, offsets)
-        symbols = self.character_ids.take(code_points(data), mode="clip")
-        places = ranges(keys.to_numpy(), np.diff(per_text)).view(np.uint64)
-
-        pre_tokens = np.flatnonzero(is_cut[byte_offsets])
-        for some in slices(pre_tokens, 2 * _WINDOW):
+        pre_tokens, origins = np.flatnonzero(is_cut), keys.to_numpy() - offsets[:-1]
+        id_at = np.empty(len(data), np.int32)
+        for some in slices(pre_tokens, _WINDOW):
             bounds = pre_tokens[some.start : some.stop + 1]
-            window = slice(bounds[0], bounds[-1])
-            symbols[window] = self._merge(symbols[window], places[window], bounds - bounds[0])
+            start, stop = bounds[0], bounds[-1]
+            places = np.arange(start, stop) + origins.repeat(np.diff(offsets.clip(start, stop)))
+            id_at[start:stop] = self._ids(data[start:stop], places.view(np.uint64), bounds - start)
 
-        kept = np.flatnonzero(symbols != _MERGED_AWAY)
-        ids, per_symbol = self._with_byte_fallback(symbols[kept], kept, data, byte_offsets)
-        id_offsets = per_symbol[np.searchsorted(kept, per_text)]
-        token_ids = to_lists(ids, id_offsets)
+        kept = np.flatnonzero(id_at != _MERGED_AWAY)
+        per_text = np.searchsorted(kept, offsets)
+        token_ids = to_lists(id_at[kept], per_text)
         round_trip = pc.equal(_decode(self.model, token_ids), texts.cast(pa.binary()))
-        return to_struct(token_ids=token_ids, n_tokens=np.diff(id_offsets), round_trip=round_trip)
-
-    def _with_byte_fallback(self, symbols, positions, data, byte_offsets):
-        """The ids of symbols, with unknown characters as their bytes, and each symbol's offsets."""
-        unknown = np.flatnonzero(symbols == self.unknown)
-        starts = byte_offsets[positions[unknown]]
-        counts = np.ones(len(symbols), np.int64)
-        counts[unknown] = byte_offsets[positions[unknown] + 1] - starts
-        ids = np.repeat(symbols, counts)
-        ids[ids == self.unknown] = self.model.byte_ids[data[ranges(starts, counts[unknown])]]
-        return ids, offsets_of(counts)
+        return to_struct(token_ids=token_ids, n_tokens=np.diff(per_text), round_trip=round_trip)
+
+    def _ids(self, data: np.ndarray, places: np.ndarray, bounds: np.ndarray) -> np.ndarray:
+        """The id that starts at each byte, if any; an unknown character is spelt byte by byte."""
+        starts = np.flatnonzero(np.append(data & 0xC0 != 0x80, True))
+        characters = self.character_ids.take(code_points(data), mode="clip")
+        ids = np.full(len(data), _MERGED_AWAY)
+        ids[starts[:-1]] = self._merge(characters, places[starts[:-1]], starts.searchsorted(bounds))
+        unknown = np.flatnonzero(characters == self.unknown)
+        spelt = ranges(starts[unknown], starts[unknown + 1] - starts[unknown])
+        ids[spelt] = self.model.byte_ids[data[spelt]]
+        return ids
 
     def _merge(self, characters: np.ndarray, places: np.ndarray, bounds: np.ndarray) -> np.ndarray:
         """Work off the agendas of many pre-tokens in step: each step makes one merge in each.
@@ -186,10 +184,10 @@ class _Encoder:
             offer(np.append(left.compress(following < spare), previous.compress(previous < spare)))
 
         for start, stop in spans[lengths > _LONGEST_SCANNED].tolist():
-            symbols[start:stop] = self._merge_long(symbols[start:stop].tolist(), int(places[start]))
+            symbols[start:stop] = self._merge_long(symbols[start:stop].tolist(), places[start:stop])
         return symbols[:spare]
 
-    def _merge_long(self, symbols: list[int], first_place: int) -> list[int]:
+    def _merge_long(self, symbols: list[int], places: np.ndarray) -> list[int]:
         """The same merges for one long pre-token."""
         end = len(symbols)
         before, after = list(range(-1, end)), list(range(1, end + 1))
@@ -208,7 +206,7 @@ class _Encoder:
             offer(left)
         while agenda:
             _, left, pair = heapq.heappop(agenda)
-            if pair_at(left) == pair and merge_draw(first_place + left, pair) >= self.cutoff:
+            if pair_at(left) == pair and merge_draw(places.item(left), pair) >= self.cutoff:
                 right = after[left]
                 symbols[left], symbols[right] = self.merges[pair][1], _MERGED_AWAY
                 after[left], before[after[right]] = after[right], left

@@ -23,7 +23,8 @@ TEXTS = [*ODD_TEXTS, *map(prose, range(10)), *map(scrambled, range(200))]
 
 def plain_dropout(model, text, key, dropout):
     """BPE over the whole text, one merge at a time."""
-    symbols, ids = list(enumerate(f" {text}" if text else "")), model.pieces
+    spaced, ids = f" {text}" if text else "", model.pieces
+    symbols = [(len(spaced[:at].encode()), symbol) for at, symbol in enumerate(spaced)]
     while candidates := [
         (-model.scores[ids[left + right]], at)
         for at, ((place, left), (_, right)) in enumerate(pairwise(symbols))
