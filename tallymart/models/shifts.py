@@ -3,9 +3,9 @@
 A metric's level is its moving median over a fortnight of runs, which keeps steps sharp and ignores
 short faults. Each day, the level a week ahead is compared with the level a week behind.
 
-Growing with the shop is normal, and for most metrics so is standing still; all other movement is
-*unexplained*. Days on which it keeps one direction form a stretch, and a stretch is reported if it
-adds up to enough: as a ``shift`` if one step made most of it, otherwise as a ``drift``.
+It is normal for a metric to go on as in the history's opening weeks, or to grow with the shop; all
+other movement is *unexplained*. Days on which it keeps one direction form a stretch, and a stretch
+that adds up to enough is a ``shift`` if one step made most of it, and otherwise a ``drift``.
 """
 
 import math
@@ -20,13 +20,13 @@ from tallymart.operators.metrics import per_metric
 from tallymart.tables import MONITORED_METRICS, PER_SHOP, SHOP_DAY, SHOP_METRIC
 
 _WEEK = 7
-_OPENING_DAYS = 6 * _WEEK
+_OPENING_RUNS = 6 * _WEEK
 # Unexplained movement below this per fortnight neither starts nor continues a stretch.
 _SLACK = 0.02
-# The metric that says how much a shop has grown.
-_SIZE = "raw_row_count"
-# These must grow when the shop does; if they stand still, a layer is no longer being refreshed.
-_KEEP_PACE = ("clean_row_count", "mart_latest_cumulative")
+# The middle one of these says how much a shop grows, and none of them may fall behind that.
+_SIZES = ("raw_row_count", "clean_row_count", "mart_latest_cumulative")
+# This one stands still in a growing shop, and a campaign lifts it for a quarter of a year.
+_ROLLING = "mart_daily_signups_sum_90d"
 
 
 def level_shifts(history: DataFrame, least_change: float = 0.15) -> DataFrame:
@@ -49,8 +49,9 @@ def level_shifts(history: DataFrame, least_change: float = 0.15) -> DataFrame:
         )
     )
     beyond_chance = "amount * sqrt(greatest(level_before, level_after)) >= 2"
+    least_amount = math.log1p(least_change) * F.expr(f"if(metric_name = '{_ROLLING}', 2, 1)")
     return (
-        stretches.where((F.col("amount") >= math.log1p(least_change)) & (F.col("runs") > _WEEK))
+        stretches.where((F.col("amount") >= least_amount) & (F.col("runs") > _WEEK))
         .where(beyond_chance)
         .withColumn("is_shift", F.expr("step.size >= amount / 2"))
         .selectExpr(
@@ -79,32 +80,45 @@ def _levels(history: DataFrame) -> DataFrame:
     return per_metric(smoothed, SHOP_DAY, **measures).dropna(subset=["behind", "ahead"])
 
 
+def _with_opening_trend(levels: DataFrame) -> DataFrame:
+    """Add the ``trend``: the fortnight's move if the metric had kept the gain of its opening weeks.
+
+    Nothing later enters it, so a drift cannot pass for usual however long it lasts.
+    """
+    series = Window.partitionBy(SHOP_METRIC)
+
+    def at_first(value: str) -> Column:
+        return F.median(F.expr(f"if(run <= {_OPENING_RUNS}, {value}, NULL)")).over(series)
+
+    since = (F.col("run") - at_first("run")) / (2 * _WEEK)
+    return (
+        levels.withColumn("run", F.row_number().over(series.orderBy("run_date")))
+        .withColumn("gain", F.greatest(at_first("ahead - behind"), F.lit(0.0)))
+        .withColumn("foreseen", at_first("behind") + F.col("gain") * since)
+        .withColumn("trend", log_level("foreseen + gain") - log_level("foreseen"))
+    )
+
+
 def _unexplained_moves(levels: DataFrame) -> DataFrame:
     """Add by how much the fortnight's move leaves the normal range, and the day's own ``step``.
 
-    The range reaches up to the shop's usual growth in rows or, for the other metrics, to its
-    actual growth if that is larger. What is usual is learned from the opening weeks, since a drift
-    that covers most of the history would pass for usual itself. The whole history only lowers it,
-    in case the opening weeks held the drift.
+    The range lies between the metric's trend and the shop's growth. That is what its sizes really
+    did, within what a lull or a campaign makes of their trend.
     """
 
-    def of_shop_size(value: Column) -> Column:
-        return F.max(F.when(is_size, value)).over(Window.partitionBy(SHOP_DAY))
+    def of_sizes(value: str) -> Column:
+        sizes = F.expr(f"if(metric_name IN {_SIZES}, {value}, NULL)")
+        return F.median(sizes).over(Window.partitionBy(SHOP_DAY))
 
-    is_size = F.col("metric_name") == _SIZE
-    gain = F.when(is_size, F.expr("ahead - behind"))
-    shop = Window.partitionBy("shop_id")
-    is_opening = F.date_diff("run_date", F.min("run_date").over(shop)) < _OPENING_DAYS
-    usual_gain = F.least(F.median("opening_gain").over(shop), F.median(gain).over(shop))
-    most = f"greatest(0, usual, if(metric_name = '{_SIZE}', 0, actual))"
-    least = f"if(metric_name IN {_KEEP_PACE}, greatest(0, least(usual, actual)), 0)"
+    own = f"if(metric_name IN {_SIZES}, usual, least(trend, usual))"
+    least = f"if(metric_name = '{_ROLLING}', 0, least({own}, growth))"
     return (
-        levels.withColumn("opening_gain", F.when(is_opening, gain))
-        .withColumn("usual_gain", usual_gain)
+        _with_opening_trend(levels)
         .withColumn("move", log_level("ahead") - log_level("behind"))
-        .withColumn("usual", of_shop_size(log_level("behind + usual_gain") - log_level("behind")))
-        .withColumn("actual", of_shop_size(F.col("move")))
-        .withColumn("excess", F.expr(f"move - greatest({least}, least(move, {most}))"))
+        .withColumns({"usual": of_sizes("trend"), "actual": of_sizes("move")})
+        .withColumn("growth", F.expr("greatest(0, least(actual, 1.5 * usual + 0.01))"))
+        .withColumn("most", F.expr(f"greatest({own}, growth)"))
+        .withColumn("excess", F.expr(f"move - greatest({least}, least(move, most))"))
         .withColumn("step", log_level("today") - log_level("yesterday"))
     )
 
