@@ -1,7 +1,9 @@
 """From raw documents to token ids for training: filter, deduplicate, mix and encode.
 
 Each stage takes a session, the documents that the stage before it kept, and the data folder. All
-but the last return the columns that they were given.
+but the last return the columns that they were given, whatever those are called. Every stage reads
+texts of any length whole, takes null as a language, source or id like any other, and turns no rows
+into no rows.
 """
 
 from pyspark.sql import DataFrame, SparkSession
@@ -13,29 +15,45 @@ from tallymart.scratch import materialize
 
 
 def drop_low_quality(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Drop junk by rules fitted to each language and source; null and empty texts go too."""
+    """Drop junk by rules fitted to each language and source.
+
+    Null and empty texts go, a text just on a cutoff stays, and repeated rows stay or go together.
+    """
     return quality_rules.drop_rejected(docs)
 
 
 def drop_toxic(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Drop what a model of the folder's labelled documents finds toxic; empty texts stay."""
+    """Drop what a model of the folder's labelled documents finds toxic.
+
+    Null and empty texts stay, a score just on the threshold goes, and repeated rows fare alike.
+    """
     return toxicity.drop_toxic(docs, trained_toxicity_model(spark, sf_dir))
 
 
 def drop_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Keep one row, the one with the smallest id, of each group of exact and near copies."""
+    """Keep one row, that with the smallest id, of each group of exact and near copies.
+
+    Repeated rows are copies, and so are all null and empty texts. A hash decides among equal ids.
+    """
     return simhash.drop_near_duplicates(docs, shingle_words=3, max_distance=3)
 
 
 def mix_sources(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Thin out and repeat rows, up to three times, until the sources have their shares of words."""
+    """Thin out and repeat rows, up to three times, until the sources have their shares of words.
+
+    A null or empty text counts no words. Repeated rows each count, and are taken equally often.
+    """
     sizes = mixing.document_sizes(docs)
     plan = mixing.plan_mix(sizes, mixing.repeating_weights(sizes, SOURCE_WEIGHTS))
     return mixing.apply_mix(docs, plan)
 
 
 def encode(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Replace each row's text by its token ids; a null or empty text has none."""
+    """Replace each row's text by ``token_ids``, ``n_tokens`` and ``round_trip``.
+
+    A null or empty text has no tokens, and repeated rows get equal ones. Input columns with these
+    names are replaced.
+    """
     return merge_dropout.encode_documents(docs, load_model()).drop("text")
 
 
