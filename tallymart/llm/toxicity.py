@@ -16,6 +16,7 @@ import string
 from collections.abc import Callable, Iterator
 from dataclasses import dataclass, replace
 from functools import cached_property, partial
+from itertools import combinations, pairwise
 
 import numpy as np
 import pyarrow as pa
@@ -45,6 +46,8 @@ THRESHOLD = 0.3
 
 _SENTENCE_END = r"(?<=\p{L}\p{L}[.!?])\s|\n"
 _IS_PUNCTUATION = np.isin(np.arange(256), list(string.punctuation.encode()))
+_OTHER_SPACE = r"[^\x00-\x7F\PZ]"
+_OTHER_FILLER = r"[^\x00-\x7F\pL\pM\pN]"
 # A word of more bytes, as in scripts without spaces, is read as half-overlapping windows.
 _LONGEST_WORD = 24
 # The stems of a word are the word itself and those of these beginnings that are half of it or more.
@@ -54,7 +57,7 @@ _STEM_BITS = 40
 _USES_PER_TEXT = 3
 # A telling stem is at least so many times as dense in toxic texts as in clean ones.
 _TELLING_RATIO = 20
-# So many of the commonest toxic words are also taught with a character inserted at each place.
+# So many of the commonest toxic words are also taught with characters inserted.
 _VARIED_WORDS = 32
 # The log odds of a word are linear in its margin; the offset is fitted, starting from this one.
 _ODDS_SLOPE, _ODDS_OFFSET = 5.0, 3.0
@@ -137,7 +140,7 @@ def score_toxicity(
 
     The odds of a text are the mean odds of its words. These rise so steeply that one plain insult
     outweighs many thousand words, while a doubtful word counts only in a short text or repeated.
-    Case and ASCII punctuation are ignored, and three or more single letters are read as one word.
+    Case, punctuation and invisible characters are ignored, and a run of single letters is a word.
 
     A null text or one without words scores 0, and a text of any length is scored whole. Repeated
     rows get equal scores, and no rows give no rows.
@@ -258,13 +261,13 @@ def _fit_machine(toxic: dict, clean: dict, landmarks: int, cost: float) -> Toxic
     whitening = axes[:, spread > 1e-3] / np.sqrt(spread[spread > 1e-3])
 
     varied = {
-        word[:at] + b"*" + word[at:]: toxic[word] / len(word) ** 2
+        disguised: (toxic[word] / toxic[common[0]]) ** 2
         for word in common[:_VARIED_WORDS]
-        for at in range(1, len(word))
+        for disguised in _with_insertions(word)
     }
-    points = kernel_matrix(pa.array([*toxic, *varied, *clean], pa.binary()), chosen) @ whitening
-    side = np.repeat([1.0, -1.0], [len(toxic) + len(varied), len(clean)])
-    price = cost * np.sqrt([*toxic.values(), *varied.values(), *clean.values()])
+    points = kernel_matrix(pa.array([*clean, *toxic, *varied], pa.binary()), chosen) @ whitening
+    side = np.repeat([-1.0, 1.0], [len(clean), len(toxic) + len(varied)])
+    price = cost * np.append(np.sqrt([*clean.values(), *toxic.values()]), [*varied.values()])
 
     def objective(plane: np.ndarray) -> tuple[float, np.ndarray]:
         normal, bias = plane[:-1], plane[-1]
@@ -280,12 +283,20 @@ def _fit_machine(toxic: dict, clean: dict, landmarks: int, cost: float) -> Toxic
     return ToxicityModel(buckets, weights, float(plane[-1]))
 
 
+def _with_insertions(word: bytes) -> Iterator[bytes]:
+    """A word with a byte that no word holds put in at any one or two places."""
+    for count in (1, 2):
+        for cuts in combinations(range(1, len(word)), count):
+            yield b"*".join(word[start:stop] for start, stop in pairwise([0, *cuts, len(word)]))
+
+
 def _words(texts: pa.Array) -> tuple[pa.BinaryArray, np.ndarray]:
     """The words as the kernel sees them, and each text's offsets among them."""
     data, offsets = to_bytes(pc.utf8_lower(texts))
     dropped = _IS_PUNCTUATION.take(data)
     plain = from_bytes(data[~dropped], offsets - np.searchsorted(np.flatnonzero(dropped), offsets))
-    words, per_text = split_words(plain)
+    spaced = pc.replace_substring_regex(plain, _OTHER_SPACE, " ")
+    words, per_text = split_words(pc.replace_substring_regex(spaced, _OTHER_FILLER, ""))
 
     is_letter = np.pad(pc.utf8_length(words).to_numpy() == 1, 1)
     between_letters = is_letter[:-1] & is_letter[1:]
