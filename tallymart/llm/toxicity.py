@@ -61,6 +61,8 @@ _TELLING_RATIO = 20
 _VARIED_WORDS = 32
 # The log odds of a word are linear in its margin; the offset is fitted, starting from this one.
 _ODDS_SLOPE, _ODDS_OFFSET = 5.0, 3.0
+# The log odds that a text is labelled toxic for a reason that none of its words shows.
+_UNEXPLAINED = math.log(0.01)
 # Large slices repeat more of their words.
 _SCORED_BYTES = 1 << 22
 
@@ -172,8 +174,9 @@ def _calibrated(model: ToxicityModel, sample: DataFrame) -> ToxicityModel:
 
     def objective(shift: np.ndarray) -> tuple[float, np.ndarray]:
         logits = np.log(odds) + _ODDS_OFFSET + shift
-        loss = weight @ (np.logaddexp(0, logits) - label * logits) + shift @ shift / 2
-        return loss, weight @ (sigmoid(logits) - label) + shift
+        loss = np.logaddexp(0, logits) - label * np.logaddexp(_UNEXPLAINED, logits)
+        slope = sigmoid(logits) - label * sigmoid(logits - _UNEXPLAINED)
+        return weight @ loss + shift @ shift / 2, weight @ slope + shift
 
     return replace(model, odds_offset=_ODDS_OFFSET + minimise(objective, np.zeros(1)).item())
 
