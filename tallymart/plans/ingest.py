@@ -58,27 +58,32 @@ def load_uploads(
 
         addresses = pa.table({"address": pa.array(lines.inputFiles(), pa.string())})
         paths = draft.spark.createDataFrame(addresses).select(source_path(folder, F.col("address")))
-        files, readable = new_files(draft, folder, paths)
-        if len(readable) < len(addresses):
+        files = new_files(draft, folder, paths)
+        if len(readable := readable_paths(files)) < len(addresses):
             lines = _only_from(lines, readable)
         return append_files(draft, files, lines, load_time)
 
 
-def new_files(draft: Draft, inbox: Folder, paths: DataFrame) -> tuple[DataFrame, list[str]]:
-    """Of one listing's ``source_path``, the files that the ledger lacks, and those to be opened."""
+def new_files(draft: Draft, inbox: Folder, paths: DataFrame) -> pa.Table:
+    """Of one listing's ``source_path``, those that the ledger lacks, each with any ``problem``."""
     listed = paths.withColumn("inbox", F.lit(inbox.uri))
     key = list(LOADED_FILES.key)
     # Narrowing the ledger first lets Spark broadcast the listing instead of shuffling the ledger.
     known = draft.read(LOADED_FILES).join(listed, key, "left_semi")
-    files = listed.join(known, key, "left_anti").withColumn("problem", file_problem()).toArrow()
-    readable = files.filter(files["problem"].is_null())["source_path"].to_pylist()
-    return draft.spark.createDataFrame(files), readable
+    return listed.join(known, key, "left_anti").withColumn("problem", file_problem()).toArrow()
+
+
+def readable_paths(files: pa.Table) -> list[str]:
+    """Those of the ``new_files`` that are to be opened."""
+    return files.filter(files["problem"].is_null())["source_path"].to_pylist()
 
 
 def append_files(
-    draft: Draft, files: DataFrame, lines: DataFrame, load_time: datetime | None = None
+    draft: Draft, files: pa.Table, lines: DataFrame, load_time: datetime | None = None
 ) -> DataFrame:
     """Append and return the good lines, set the bad ones aside and put the files in the ledger."""
+    if not files.num_rows:
+        return draft.spark.createDataFrame([], RAW.schema)
     load_time = load_time or utc_now()
     # Rebalancing turns a great many small uploads into few Parquet files of a good size.
     parsed = parse_lines(with_origin(lines, load_time).hint("rebalance"))
@@ -86,7 +91,7 @@ def append_files(
 
     ledger = (
         stacked(
-            files,
+            draft.spark.createDataFrame(files),
             good.selectExpr("source_path", "1 AS loaded_rows"),
             bad.selectExpr("source_path", "1 AS rejected_lines"),
         )

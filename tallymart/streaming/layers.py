@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
 
 from tallymart.plans.customers import add_records, add_records_and_signups
-from tallymart.plans.ingest import append_files, new_files
+from tallymart.plans.ingest import append_files, new_files, readable_paths
 from tallymart.sources.folders import Folder
 from tallymart.sources.uploads import read_lines, source_path, without_wildcards
 from tallymart.sources.warehouse import Draft, Warehouse
@@ -26,8 +26,8 @@ def ingest_uploads(
     folder = Folder(warehouse.spark, inbox)
 
     def apply(draft: Draft, paths: DataFrame) -> None:
-        files, readable = new_files(draft, folder, paths)
-        append_files(draft, files, read_lines(folder, readable))
+        files = new_files(draft, folder, paths)
+        append_files(draft, files, read_lines(folder, readable_paths(files)))
 
     arrivals = (
         warehouse.spark.readStream.format("binaryFile")
