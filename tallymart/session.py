@@ -1,8 +1,7 @@
 """Spark session settings, and getting Python code to the executors."""
 
 import sys
-from collections.abc import Callable, Iterator
-from contextlib import contextmanager
+from collections.abc import Callable
 
 from pyspark import cloudpickle
 from pyspark.sql import SparkSession
@@ -28,15 +27,9 @@ def keep_stream_state_on_disk(spark: SparkSession) -> None:
     spark.conf.set("spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled", "true")
 
 
-@contextmanager
-def one_listing_task_per_core(spark: SparkSession) -> Iterator[None]:
-    """For the length of a block, keep a file stream from starting a task per file to look it up."""
-    before = spark.conf.get(_LISTING_TASKS)
+def list_with_one_task_per_core(spark: SparkSession) -> None:
+    """Keep a read of many files or folders from starting a task for each just to look it up."""
     spark.conf.set(_LISTING_TASKS, spark.sparkContext.defaultParallelism)
-    try:
-        yield
-    finally:
-        spark.conf.set(_LISTING_TASKS, before)
 
 
 def runs_on_executors(function: Callable) -> Callable:

@@ -5,6 +5,7 @@ from collections.abc import Callable
 from pyspark.sql import DataFrame
 from pyspark.sql.streaming import DataStreamWriter
 
+from tallymart.session import list_with_one_task_per_core
 from tallymart.sources.warehouse import Draft, Warehouse
 
 
@@ -33,6 +34,7 @@ def into_warehouse(
                 # Stateful operators save their state only if the batch is computed.
                 batch.write.format("noop").mode("append").save()
 
+    list_with_one_task_per_core(warehouse.spark)
     checkpoint = warehouse.root.resolve(f"_streams/{name}")
     return (
         stream.writeStream.outputMode("update")
