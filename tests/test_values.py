@@ -84,3 +84,29 @@ def test_seconds_ignore_the_sessions_summer_time(spark):
         spark, lambda end: times.seconds_between(start, F.col(end)), expected, "timestamp_ntz"
     )
     assert seconds == expected
+
+
+def test_times_in_other_layouts_are_repaired_to_utc(spark):
+    repaired = {
+        "2024/3/9 7:05:00": "2024-03-09 07:05:00",
+        "\u30002024-03-09T07:05:00.999999999Z ": "2024-03-09 07:05:00",
+        "2024-03-10T02:30:00-00:30": "2024-03-10 03:00:00",
+        "2024/01/01T00:00:00+14:00": "2023-12-31 10:00:00",
+        "0001-01-01T01:00:00+01:00": "0001-01-01 00:00:00",
+    }
+    hopeless = [
+        "2024/03-09 07:05:00",
+        "2024-03-09t07:05:00",
+        "2024-03-09T07:05:00.",
+        "2024-03-09T07:05:00 Z",
+        "2024-03-09T07:05:00+14:01",
+        "2024-03-09T07:05:00+09:60",
+        "2024-03-09T07:05:00+0900",
+        "2024-02-30T07:05:00Z",
+        "2024-03-09T24:00:00Z",
+        "0001-01-01T00:00:00+00:01",
+        "9999-12-31T23:59:59-00:01",
+        None,
+    ]
+    expected = {sent: at(utc) for sent, utc in repaired.items()} | dict.fromkeys(hopeless)
+    assert evaluate(spark, times.repair_time, expected) == expected
