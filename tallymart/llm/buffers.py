@@ -9,11 +9,13 @@ import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 import xxhash
-from pyspark.sql import Column
+from pyspark.sql import Column, SparkSession
 from pyspark.sql import functions as F
 
 # Tasks work on about this many bytes of text at a time, or on one text that is longer.
 SLICE_BYTES = 1 << 19
+# Spark sends a task about this many bytes at a time, a little under the largest slices in use.
+_BATCH_BYTES = 15 << 18
 
 # The five primes of XXH64.
 _P1 = np.uint64(0x9E3779B185EBCA87)
@@ -23,13 +25,23 @@ _P4 = np.uint64(0x85EBCA77C2B2AE63)
 _P5 = np.uint64(0x27D4EB2F165667C5)
 
 
+def use_small_batches(spark: SparkSession) -> None:
+    """Make the session send tasks small Arrow batches.
+
+    By default they grow to 64 MB, and an executor holds several copies of each outside its heap.
+    """
+    spark.conf.set("spark.sql.execution.arrow.maxBytesPerBatch", _BATCH_BYTES)
+
+
 def sliced_udf(
     compute: Callable[..., pa.Array], result_type: str, slice_size: int = SLICE_BYTES
 ) -> Callable[..., Column]:
     """A column function that calls ``compute`` on slices of bounded size.
 
     Its first argument must be a text or array column without nulls, which gives the rows' sizes.
+    The active session is set to ``use_small_batches``.
     """
+    use_small_batches(SparkSession.active())
 
     def over_batches(batches: Iterator[tuple[pa.Array, ...]]) -> Iterator[pa.Array]:
         for batch in batches:

@@ -26,6 +26,7 @@ from tallymart.llm.buffers import (
     to_bytes,
     to_lists,
     to_struct,
+    use_small_batches,
 )
 from tallymart.llm.frames import flatten, paired, whole_text
 from tallymart.llm.pieces import SPACE_MARK, PieceModel
@@ -76,6 +77,7 @@ def count_tokens(docs: DataFrame, model: PieceModel, max_shared: int = 250_000)
 
 def pre_token_vocabulary(docs: DataFrame, model: PieceModel) -> DataFrame:
     """Each distinct ``pre_token`` of a corpus with its ``frequency`` and its ``n_pieces``."""
+    use_small_batches(docs.sparkSession)
     counted = "pre_token string, frequency bigint"
     return (
         docs.select(whole_text())

@@ -36,6 +36,7 @@ from tallymart.llm.buffers import (
     split_words,
     to_bytes,
     to_struct,
+    use_small_batches,
 )
 from tallymart.llm.fitting import minimise, sigmoid
 from tallymart.llm.frames import WORD, flatten, labelled_sample, let, paired, whole_text
@@ -117,6 +118,7 @@ def fit_toxicity_model(
     ``turns`` fetches at most ``max_per_class`` words. Null and other labels are ignored, and of an
     id's labels the highest counts. Without a toxic example, nothing is found toxic.
     """
+    use_small_batches(docs.sparkSession)
     labelled = labels.select("doc_id", F.col("toxic").cast("int").alias("label"))
     sample = materialize(labelled_sample(docs, labelled, 2, max_per_class, seed), "labelled-texts")
     sample = _without_copies(sample)
