@@ -24,7 +24,7 @@ from tallymart.llm.buffers import (
 from tallymart.llm.frames import look_up, whole_text
 from tallymart.llm.vantage_trees import SHARD_SIZE, spanning_links
 from tallymart.operators.components import connected_components
-from tallymart.operators.groups import first_per_group, with_group_leader
+from tallymart.operators.groups import first_per_group
 from tallymart.scratch import materialize
 
 HASH_SEED = 42
@@ -96,13 +96,18 @@ def _with_leaders(
     links = spanning_links(points, max_distance, shard_size)
     components = connected_components(links.selectExpr("string(a) AS a", "string(b) AS b"))
     linked = points.join(components.selectExpr("bigint(node) AS point", "component"), "point")
-    led = with_group_leader(materialize(linked, "linked"), "component", "point", F.col("identity"))
-    leaders = points.join(led.select("point", "leader"), "point", "left").selectExpr(
-        "point AS key", "coalesce(leader, identity) AS value"
-    )
-    joined = look_up(
-        rows, F.col("point"), materialize(leaders, "leaders"), F.col("identity"), broadcast_rows=0
-    )
+    linked = materialize(linked, "linked")
+    per_component = linked.groupBy("component").agg(F.min("identity").alias("leader"))
+    led = _with_leader_of("component", linked, per_component).select("point", "leader")
+    own_leader = F.coalesce("leader", "identity")
+    per_point = points.join(led, "point", "left").withColumn("leader", own_leader)
+    return _with_leader_of("point", rows, per_point)
+
+
+def _with_leader_of(key: str, rows: DataFrame, leaders: DataFrame) -> DataFrame:
+    """The leaders grow with the corpus and one may have a third of it, so the join is salted."""
+    table = materialize(leaders.selectExpr(f"{key} AS key", "leader AS value"), "leaders")
+    joined = look_up(rows, F.col(key), table, F.col("identity"), broadcast_rows=0)
     return joined.selectExpr("row.*", "value AS leader")
 
 
