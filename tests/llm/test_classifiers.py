@@ -59,6 +59,7 @@ def test_the_kernel_equals_counting_subsequences():
 
 def test_disguised_insults_are_found_and_new_clean_text_is_not(spark, insult_model):
     disguised = ["NITWIT!", "n.i.t.w.i.t", "d u n c e", "blockxhead", "imbeciile", "du-nce"]
+    disguised += ["\u200b".join("dunce"), "nit·wit", "bloxckhxead"]
     texts = [f"{prose(k + 900, 4)} {word} {prose(k + 800, 4)}" for k, word in enumerate(disguised)]
     texts += [prose(seed, 5 + seed % 90) for seed in range(1000, 1200)]
     found = by_id(score_toxicity(documents(spark, texts), insult_model), "predicted")

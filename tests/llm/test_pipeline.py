@@ -1,12 +1,13 @@
 """The corpus pipeline stage by stage."""
 
+import numpy as np
 import pytest
 
 import corpus_pipeline
 from tallymart.llm.queries import read_table
 from tallymart.llm.simhash import near_duplicate_groups
 from tallymart.scratch import materialize
-from tests.llm.support import by_id, odd_documents
+from tests.llm.support import by_id, odd_documents, words_of
 from tests.support import bag
 
 
@@ -18,6 +19,11 @@ def stage_results(spark, docs, folder):
     return results[1:]
 
 
+def words_by_source(docs):
+    rows = docs.toPandas()
+    return rows.text.map(lambda text: len(words_of(text))).groupby(rows.source)
+
+
 def test_each_stage_takes_effect(spark, data_root, library):
     folder = data_root / "sf0.01"
     docs = read_table(spark, folder, "documents")
@@ -32,7 +38,12 @@ def test_each_stage_takes_effect(spark, data_root, library):
     assert share_left(polite, 1, 1) < 0.3 and share_left(polite, 1, 0) > 0.93
     assert set(bag(unique, "doc_id")) == set(bag(near_duplicate_groups(polite), "component_id"))
     assert set(bag(mixed)) < set(bag(unique)) <= set(bag(docs))
-    assert set(bag(mixed).values()) == {1, 2, 3}
+
+    # The sample's sources are about equal in size, so none reaches three passes.
+    before, after = words_by_source(unique), words_by_source(mixed)
+    weights = np.resize([5, 2, 1], before.ngroups)
+    targets = before.sum().sum() * weights / weights.sum()
+    assert ((after.sum() - targets).abs() <= before.max() / 2 + 0.5).all()
 
     texts = by_id(docs, "text")
     assert bag(encoded, "doc_id") == bag(mixed, "doc_id")
