@@ -1,13 +1,15 @@
 """Spark session settings, and getting Python code to the executors."""
 
 import sys
-from collections.abc import Callable
+from collections.abc import Callable, Iterator
+from contextlib import contextmanager
 
 from pyspark import cloudpickle
 from pyspark.sql import SparkSession
 
 _STATE_STORE = "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
 _LISTING_TASKS = "spark.sql.sources.parallelPartitionDiscovery.parallelism"
+_LEAST_TASK_BYTES = "spark.sql.adaptive.coalescePartitions.minPartitionSize"
 
 
 def session_builder() -> SparkSession.Builder:
@@ -32,6 +34,17 @@ def list_with_one_task_per_core(spark: SparkSession) -> None:
     spark.conf.set(_LISTING_TASKS, spark.sparkContext.defaultParallelism)
 
 
+@contextmanager
+def on_all_cores(spark: SparkSession) -> Iterator[None]:
+    """For the length of a block, keep Spark from giving a shuffle of few bytes to a single task."""
+    before = spark.conf.get(_LEAST_TASK_BYTES)
+    spark.conf.set(_LEAST_TASK_BYTES, "1k")
+    try:
+        yield
+    finally:
+        spark.conf.set(_LEAST_TASK_BYTES, before)
+
+
 def runs_on_executors(function: Callable) -> Callable:
     """Ship a function and its module's helpers with the task, so executors need no installation."""
     cloudpickle.register_pickle_by_value(sys.modules[function.__module__])

@@ -29,6 +29,7 @@ from pyspark.sql import functions as F
 from tallymart.operators.groups import totals
 from tallymart.operators.merge import require_unique_keys, upserted, with_stored_values
 from tallymart.scratch import materialize
+from tallymart.session import on_all_cores
 from tallymart.sources.folders import Folder
 from tallymart.tables import BY_NAME, Table
 
@@ -241,7 +242,9 @@ class Draft(Snapshot):
             parted = typed.withColumn("part", F.expr(f"left({table.part}, {_MONTH_LENGTH})"))
         else:
             parted = typed.withColumn("part", F.expr(table.part)).hint("rebalance", "part")
-        parted.write.partitionBy("part").parquet(path)
+        # Every partition costs a file, however few its rows.
+        with on_all_cores(parted.sparkSession):
+            parted.write.partitionBy("part").parquet(path)
         return _partitions(self._root, folder)
 
 
