@@ -5,9 +5,10 @@ lane modulo 2^32 (after Bellare and Micciancio, "A new paradigm for collision-fr
 Order does not matter, and inserting or deleting paragraphs is adding or subtracting their vectors,
 without the rest of the text.
 
-A paragraph adds a small signed number to each lane. That makes the sum a random projection of the
-paragraph counts, so two fingerprints also tell how much their texts share. It guards against
-accidents, not against someone who searches for a collision.
+A paragraph's vector has two parts. The *exact* lanes are its SHA-512 and tell any two multisets
+apart, short of a deliberate search for a collision. The *wording* lanes are a signed hash of its
+three-word runs (Weinberger et al., "Feature hashing for large scale multitask learning", 2009), so
+two fingerprints also tell how much their texts share, even if every paragraph was touched.
 """
 
 from collections.abc import Sequence
@@ -17,13 +18,15 @@ from pyspark.sql import functions as F
 
 from tallymart.llm.frames import flatten, let, paired, whole_text
 
-LANES = 64
+LANES = 128
 LANE_BITS = 32
+EXACT_LANES = 512 // LANE_BITS
 PARAGRAPH_BREAK = "\n"
 
-# A paragraph adds an odd number of this many bits to a lane, so no count below 2^32 cancels it.
-_ENTRY_BITS = 10
 _LANE_DIGITS = LANE_BITS // 4
+# Thai, kana and Han are written without spaces, so each of their characters counts as a word.
+_UNSPACED = r"\u0E00-\u0E7F\u3040-\u30FF\u3400-\u9FFF"
+_WORD = rf"[^\x20\x09-\x0D{_UNSPACED}]+|[{_UNSPACED}]"
 
 
 def fingerprint_documents(docs: DataFrame, lanes: int = LANES) -> DataFrame:
@@ -51,17 +54,15 @@ def fingerprint_groups(docs: DataFrame, by: Sequence[str], lanes: int = LANES) -
 
 def fingerprint(text: Column, lanes: int = LANES) -> Column:
     """The sum of the vectors of a text's paragraphs, which are its lines that are not empty."""
-    lines = F.split(F.coalesce(text, F.lit("")), PARAGRAPH_BREAK)
-    digests = F.transform(F.array_remove(lines, ""), lambda line: F.unhex(F.sha2(line, 256)))
-
-    def lane_sum(paragraphs: Column, lane: Column) -> Column:
-        def add(total: Column, digest: Column) -> Column:
-            return total + F.shiftright(F.xxhash64(lane, digest), 64 - _ENTRY_BITS).bitwiseOR(1)
+    if lanes <= EXACT_LANES:
+        raise ValueError(f"need more than {EXACT_LANES} lanes")
 
-        return _wrapped(F.aggregate(paragraphs, F.lit(0).cast("bigint"), add))
+    def both_parts(paragraphs: Column) -> Column:
+        sums = F.concat(_exact_sums(paragraphs), _wording_sums(paragraphs, lanes - EXACT_LANES))
+        return F.transform(sums, _wrapped)
 
-    numbers = F.sequence(F.lit(0), F.lit(lanes - 1))
-    return let(digests, lambda paragraphs: F.transform(numbers, lambda n: lane_sum(paragraphs, n)))
+    lines = F.split(F.coalesce(text, F.lit("")), PARAGRAPH_BREAK)
+    return let(F.array_remove(lines, ""), both_parts)
 
 
 def inserted(vector: Column, paragraphs: Column, lanes: int = LANES) -> Column:
@@ -75,19 +76,21 @@ def deleted(vector: Column, paragraphs: Column, lanes: int = LANES) -> Column:
 
 
 def likeness(first: Column, second: Column) -> Column:
-    """From 0 to 1: an estimate of the cosine between two texts' paragraph counts.
+    """From 0 to 1: an estimate of the cosine between two texts' counts of three-word runs.
 
-    Equal fingerprints give 1, and zero against any other gives 0. For unrelated texts the error is
-    about one over the root of the number of lanes.
+    Equal fingerprints give 1, and a text without words against any other gives 0. For unrelated
+    texts the error is about one over the root of the number of wording lanes.
     """
 
     def dot(a: Column, b: Column) -> Column:
-        products = F.zip_with(a, b, lambda x, y: x * y)
+        products = F.slice(F.zip_with(a, b, lambda x, y: x * y), EXACT_LANES + 1, F.size(a))
         return F.aggregate(products, F.lit(0.0), lambda total, product: total + product)
 
-    cosine = F.try_divide(dot(first, second), F.sqrt(dot(first, first) * dot(second, second)))
-    clipped = F.least(F.greatest(cosine, F.lit(0.0)), F.lit(1.0))
-    return F.when(first == second, 1.0).otherwise(clipped)
+    def compare(a: Column, b: Column) -> Column:
+        cosine = F.try_divide(dot(a, b), F.sqrt(dot(a, a) * dot(b, b)))
+        return F.when(a == b, 1.0).otherwise(F.least(F.greatest(cosine, F.lit(0.0)), F.lit(1.0)))
+
+    return let(first, lambda a: let(second, lambda b: compare(a, b)))
 
 
 def to_hex(vector: Column) -> Column:
@@ -104,6 +107,43 @@ def from_hex(digits: Column) -> Column:
     return F.transform(lanes, lambda lane: _wrapped(F.conv(lane, 16, 10).cast("bigint")))
 
 
+def _exact_sums(paragraphs: Column) -> Column:
+    def add(total: Column, paragraph: Column) -> Column:
+        return F.zip_with(total, from_hex(F.sha2(paragraph, 512)), lambda a, b: a + b)
+
+    return F.aggregate(paragraphs, F.array_repeat(F.lit(0).cast("bigint"), EXACT_LANES), add)
+
+
+def _wording_sums(paragraphs: Column, lanes: int) -> Column:
+    """Each word, with up to two before it in its paragraph, adds 1 or -1 to one lane."""
+
+    def slots_of(words: Column) -> Column:
+        def slot(word: Column, at: Column) -> Column:
+            run = F.xxhash64(F.get(words, at - 2), F.get(words, at - 1), word)
+            return F.pmod(run, F.lit(2 * lanes)).cast("int")
+
+        return F.transform(words, slot)
+
+    def signed(counts: Column) -> Column:
+        numbers = F.sequence(F.lit(0), F.lit(lanes - 1))
+        return F.transform(numbers, lambda n: (counts[2 * n] - counts[2 * n + 1]).cast("bigint"))
+
+    words = F.transform(paragraphs, lambda line: F.regexp_extract_all(line, F.lit(_WORD), 0))
+    return let(_histogram(F.flatten(F.transform(words, slots_of)), 2 * lanes), signed)
+
+
+def _histogram(values: Column, size: int) -> Column:
+    """How often an array holds each number below ``size``, without a pass for each number.
+
+    The values are doubled and sorted in among odd fence posts, whose distances are the counts.
+    """
+    posts = F.sequence(F.lit(-1), F.lit(2 * size - 1), F.lit(2))
+    fenced = F.sort_array(F.concat(F.transform(values, lambda value: 2 * value), posts))
+    places = F.array_compact(F.transform(fenced, lambda item, at: F.when(item % 2 != 0, at)))
+    numbers = F.sequence(F.lit(0), F.lit(size - 1))
+    return let(places, lambda post: F.transform(numbers, lambda n: post[n + 1] - post[n] - 1))
+
+
 def _wrapped(lane: Column) -> Column:
     """A lane modulo 2^32, as the signed number nearest to zero."""
     return F.shiftright(F.shiftleft(lane, 64 - LANE_BITS), 64 - LANE_BITS)

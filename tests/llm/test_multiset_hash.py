@@ -3,6 +3,7 @@
 import hashlib
 import random
 import re
+import struct
 
 import pytest
 import xxhash
@@ -10,19 +11,29 @@ from pyspark.sql import functions as F
 
 from tallymart.llm import multiset_hash
 from tallymart.llm.multiset_hash import fingerprint, fingerprint_documents, likeness, to_hex
-from tests.llm.support import ODD_TEXTS, by_id, documents, prose
+from tests.llm.support import ODD_TEXTS, by_id, documents, prose, words_of
 from tests.support import frame
 
 
 def plain_fingerprint(text):
-    digests = [hashlib.sha256(line.encode()).digest() for line in (text or "").split("\n") if line]
-
-    def lane_sum(lane):
-        seed = xxhash.xxh64_intdigest(lane.to_bytes(4, "little"), 42)
-        hashes = (int.from_bytes(xxhash.xxh64_digest(d, seed), signed=True) for d in digests)
-        return sum(value >> 54 | 1 for value in hashes) % 2**32
-
-    return "".join(f"{lane_sum(lane):08x}" for lane in range(64))
+    lanes = [0] * 128
+    for line in filter(None, (text or "").split("\n")):
+        for lane, value in enumerate(struct.unpack(">16I", hashlib.sha512(line.encode()).digest())):
+            lanes[lane] += value
+        words = words_of(re.sub("[\u0e00-\u0e7f\u3040-\u30ff\u3400-\u9fff]", r" \g<0> ", line))
+        for at in range(len(words)):
+            run = 42
+            for word in words[max(at - 2, 0) : at + 1]:
+                run = xxhash.xxh64_intdigest(word.encode(), run)
+            lane, negative = divmod(int.from_bytes(run.to_bytes(8), signed=True) % 224, 2)
+            lanes[16 + lane] += -1 if negative else 1
+    return "".join(f"{lane % 2**32:08x}" for lane in lanes)
+
+
+def mean_likeness(spark, rows):
+    pairs = frame(spark, "kind bigint, a string, b string", rows)
+    alike = likeness(fingerprint(F.col("a")), fingerprint(F.col("b")))
+    return dict(pairs.groupBy("kind").agg(F.avg(alike)).collect())
 
 
 def test_fingerprints_equal_a_plain_reading_without_python(spark):
@@ -43,7 +54,7 @@ def test_a_stored_fingerprint_follows_an_edit_without_the_text(spark):
 
 
 def test_lanes_wrap_around(spark):
-    edge = multiset_hash.from_hex(F.lit("7fffffff" * 32 + "80000000" * 32))
+    edge = multiset_hash.from_hex(F.lit("7fffffff80000000" * 64))
     there = multiset_hash.from_hex(to_hex(multiset_hash.inserted(edge, F.lit("a"))))
     assert spark.range(1).select(multiset_hash.deleted(there, F.lit("a")) == edge).first()[0]
 
@@ -51,7 +62,7 @@ def test_lanes_wrap_around(spark):
 def test_a_group_has_the_fingerprint_of_its_texts_together(spark):
     rows = [(1, "a\nb", "en", None), (1, "a\nb", "en", None), (2, None, "en", "s")]
     found = dict(multiset_hash.fingerprint_groups(documents(spark, rows), ["source"]).collect())
-    assert found == {None: plain_fingerprint("b\nb\na\na"), "s": "0" * 512}
+    assert found == {None: plain_fingerprint("b\nb\na\na"), "s": "0" * 1024}
 
 
 def test_likeness_follows_the_share_of_common_paragraphs(spark):
@@ -63,7 +74,26 @@ def test_likeness_follows_the_share_of_common_paragraphs(spark):
 
     rows = [pair(common) for common in (0, 5, 9, 10) for _ in range(40)]
     rows += [(-1, "", "x"), (-2, "", None)]
-    pairs = frame(spark, "common bigint, a string, b string", rows)
-    alike = likeness(fingerprint(F.col("a")), fingerprint(F.col("b")))
-    means = dict(pairs.groupBy("common").agg(F.avg(alike)).collect())
+    means = mean_likeness(spark, rows)
     assert means == pytest.approx({-2: 1, -1: 0, 0: 0.05, 5: 0.5, 9: 0.9, 10: 1}, abs=0.05)
+
+
+@pytest.mark.parametrize("space", [" ", ""])
+def test_likeness_sees_how_much_of_a_single_paragraph_was_kept(spark, space):
+    chance = random.Random(0)
+
+    def pair(common):
+        words = [chr(0x4E00 + chance.randrange(2000)) for _ in range(200 - common)]
+        words = [f"w{ord(word)}" for word in words] if space else words
+        return common, space.join(words[:100]), space.join(words[-100:])
+
+    means = mean_likeness(spark, [pair(common) for common in (0, 50, 90) for _ in range(40)])
+    assert means == pytest.approx({0: 0.04, 50: 0.48, 90: 0.88}, abs=0.05)
+
+
+def test_texts_with_the_same_words_still_have_different_fingerprints(spark):
+    texts = ["a b", "a  b", "a b ", "a\tb", " ", "\t", ""]
+    found = by_id(fingerprint_documents(documents(spark, texts), lanes=17), "fingerprint")
+    assert len(set(found.values())) == len(texts)
+    with pytest.raises(ValueError, match="lanes"):
+        fingerprint(F.col("text"), lanes=16)
