@@ -1,6 +1,7 @@
 """A SentencePiece BPE model as arrays, and the pre-tokens that its vocabulary implies."""
 
 import os
+from collections.abc import Callable
 from dataclasses import dataclass
 from itertools import pairwise
 from pathlib import Path
@@ -10,7 +11,7 @@ import pyarrow as pa
 import pyarrow.compute as pc
 from sentencepiece import SentencePieceProcessor
 
-from tallymart.llm.buffers import to_bytes
+from tallymart.llm.buffers import from_bytes, to_bytes
 
 DEFAULT_MODEL = "piece_bpe_32k.model"
 
@@ -46,6 +47,26 @@ class PieceModel:
         is_cut[offsets] = True
         return data, offsets, is_cut
 
+    def pre_tokens(self, texts: pa.Array) -> tuple[pa.StringArray, np.ndarray]:
+        """The pre-tokens as the library sees them, and each text's offsets among them."""
+        data, offsets, is_cut = self.pre_tokenize(pc.replace_substring(texts, SPACE_MARK, " "))
+        cuts = np.flatnonzero(is_cut)
+        return from_bytes(data, cuts), np.searchsorted(cuts, offsets)
+
+    def piece_counter(self) -> Callable[[pa.Array], np.ndarray]:
+        """A function that gives the number of pieces of each pre-token."""
+        tokenizer = SentencePieceProcessor(model_proto=self.serialized)
+        # A character outside the vocabulary keeps the model's leading space apart from a pre-token.
+        fence = "\U0010ffff"
+        fence_pieces = len(tokenizer.encode(fence))
+
+        def count(pre_tokens: pa.Array) -> np.ndarray:
+            fenced = pc.binary_replace_slice(pre_tokens, 0, 0, fence).to_pylist()
+            counts = np.fromiter(map(len, tokenizer.encode(fenced, num_threads=1)), np.int64)
+            return counts - fence_pieces
+
+        return count
+
 
 def load_model(path: str | None = None) -> PieceModel:
     """Read a ``.model`` file where the application starts; by default one in ``TOKENIZER_DIR``.

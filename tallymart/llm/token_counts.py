@@ -8,18 +8,17 @@ That join is as skewed as language is, so it is split. The most frequent pre-tok
 number, are joined inside the scan. All others are rare, and are joined by an ordinary shuffle.
 """
 
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from functools import partial
+from typing import Protocol
 
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
-from sentencepiece import SentencePieceProcessor
 
 from tallymart.llm.buffers import (
-    from_bytes,
     offsets_of,
     sliced_udf,
     slices,
@@ -29,7 +28,6 @@ from tallymart.llm.buffers import (
     use_small_batches,
 )
 from tallymart.llm.frames import flatten, paired, whole_text
-from tallymart.llm.pieces import SPACE_MARK, PieceModel
 from tallymart.scratch import materialize
 
 # Large slices repeat more of their pre-tokens, which saves look-ups and rows to aggregate.
@@ -39,8 +37,18 @@ _LONGEST_SHARED = 32
 _SPLIT_TYPE = "shared_tokens bigint, rare array<struct<pre_token: string, frequency: bigint>>"
 
 
-def count_tokens(docs: DataFrame, model: PieceModel, max_shared: int = 250_000) -> DataFrame:
-    """``doc_id``, ``n_bytes`` and ``n_tokens`` of each row, as the SentencePiece library counts.
+class Tokenizer(Protocol):
+    """What counting needs of a model from ``load_model`` or ``load_json_tokenizer``."""
+
+    def pre_tokens(self, texts: pa.Array) -> tuple[pa.StringArray, np.ndarray]:
+        """The parts of texts that no token spans, and each text's offsets among them."""
+
+    def piece_counter(self) -> Callable[[pa.Array], np.ndarray]:
+        """A function that gives the number of tokens of each pre-token."""
+
+
+def count_tokens(docs: DataFrame, model: Tokenizer, max_shared: int = 250_000) -> DataFrame:
+    """``doc_id``, ``n_bytes`` and ``n_tokens`` of each row, as the model's own library counts.
 
     No begin or end token is counted. At most ``max_shared`` pre-tokens are sent to all tasks; the
     counts do not depend on that number.
@@ -75,7 +83,7 @@ def count_tokens(docs: DataFrame, model: PieceModel, max_shared: int = 250_000)
     )
 
 
-def pre_token_vocabulary(docs: DataFrame, model: PieceModel) -> DataFrame:
+def pre_token_vocabulary(docs: DataFrame, model: Tokenizer) -> DataFrame:
     """Each distinct ``pre_token`` of a corpus with its ``frequency`` and its ``n_pieces``."""
     use_small_batches(docs.sparkSession)
     counted = "pre_token string, frequency bigint"
@@ -84,7 +92,7 @@ def pre_token_vocabulary(docs: DataFrame, model: PieceModel) -> DataFrame:
         .mapInArrow(partial(_frequencies, model), counted)
         .groupBy("pre_token")
         .agg(F.sum("frequency").alias("frequency"))
-        .mapInArrow(partial(_with_piece_counts, model.serialized), f"{counted}, n_pieces bigint")
+        .mapInArrow(partial(_with_piece_counts, model), f"{counted}, n_pieces bigint")
     )
 
 
@@ -98,35 +106,24 @@ def _most_frequent(vocabulary: DataFrame, limit: int) -> pa.Table:
     return chosen.select("pre_token", "n_pieces").toArrow().combine_chunks()
 
 
-def _pre_tokens(model: PieceModel, texts: pa.Array) -> tuple[pa.StringArray, np.ndarray]:
-    data, offsets, is_cut = model.pre_tokenize(pc.replace_substring(texts, SPACE_MARK, " "))
-    cuts = np.flatnonzero(is_cut)
-    return from_bytes(data, cuts), np.searchsorted(cuts, offsets)
-
-
-def _frequencies(model: PieceModel, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+def _frequencies(model: Tokenizer, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for (texts,) in (batch.columns for batch in batches):
         for rows in slices(to_bytes(texts)[1], _SLICE_BYTES):
-            counted = _pre_tokens(model, texts[rows])[0].value_counts()
+            counted = model.pre_tokens(texts[rows])[0].value_counts()
             yield pa.record_batch(counted.flatten(), ["pre_token", "frequency"])
 
 
 def _with_piece_counts(
-    serialized_model: bytes, batches: Iterator[pa.RecordBatch]
+    model: Tokenizer, batches: Iterator[pa.RecordBatch]
 ) -> Iterator[pa.RecordBatch]:
-    tokenizer = SentencePieceProcessor(model_proto=serialized_model)
-    # A character outside the vocabulary keeps the model's leading space apart from the pre-token.
-    fence = "\U0010ffff"
-    fence_pieces = len(tokenizer.encode(fence))
+    count = model.piece_counter()
     for batch in batches:
-        fenced = pc.binary_replace_slice(batch["pre_token"], 0, 0, fence).to_pylist()
-        counts = np.fromiter(map(len, tokenizer.encode(fenced, num_threads=1)), np.int64)
-        yield batch.append_column("n_pieces", pa.array(counts - fence_pieces))
+        yield batch.append_column("n_pieces", pa.array(count(batch["pre_token"])))
 
 
-def _join_shared(model: PieceModel, shared: pa.Table, texts: pa.Array) -> pa.StructArray:
+def _join_shared(model: Tokenizer, shared: pa.Table, texts: pa.Array) -> pa.StructArray:
     """Per text, the tokens of its shared pre-tokens and the frequencies of all others."""
-    pre_tokens, per_text = _pre_tokens(model, texts)
+    pre_tokens, per_text = model.pre_tokens(texts)
     row = pc.index_in(pre_tokens, shared["pre_token"]).fill_null(-1).to_numpy()
     running_tokens = offsets_of(np.append(shared["n_pieces"].to_numpy(), 0)[row])
 
