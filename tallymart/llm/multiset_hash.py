@@ -16,7 +16,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tallymart.llm.frames import flatten, let, paired, whole_text
+from tallymart.llm.frames import WORD, flatten, let, paired, whole_text
 
 LANES = 128
 LANE_BITS = 32
@@ -25,8 +25,7 @@ PARAGRAPH_BREAK = "\n"
 
 _LANE_DIGITS = LANE_BITS // 4
 # Thai, kana and Han are written without spaces, so each of their characters counts as a word.
-_UNSPACED = r"\u0E00-\u0E7F\u3040-\u30FF\u3400-\u9FFF"
-_WORD = rf"[^\x20\x09-\x0D{_UNSPACED}]+|[{_UNSPACED}]"
+_UNSPACED = r"[\u0E00-\u0E7F\u3040-\u30FF\u3400-\u9FFF]"
 
 
 def fingerprint_documents(docs: DataFrame, lanes: int = LANES) -> DataFrame:
@@ -117,6 +116,9 @@ def _exact_sums(paragraphs: Column) -> Column:
 def _wording_sums(paragraphs: Column, lanes: int) -> Column:
     """Each word, with up to two before it in its paragraph, adds 1 or -1 to one lane."""
 
+    def words_of(paragraph: Column) -> Column:
+        return F.regexp_extract_all(F.regexp_replace(paragraph, _UNSPACED, " $0 "), F.lit(WORD), 0)
+
     def slots_of(words: Column) -> Column:
         def slot(word: Column, at: Column) -> Column:
             run = F.xxhash64(F.get(words, at - 2), F.get(words, at - 1), word)
@@ -128,8 +130,8 @@ def _wording_sums(paragraphs: Column, lanes: int) -> Column:
         numbers = F.sequence(F.lit(0), F.lit(lanes - 1))
         return F.transform(numbers, lambda n: (counts[2 * n] - counts[2 * n + 1]).cast("bigint"))
 
-    words = F.transform(paragraphs, lambda line: F.regexp_extract_all(line, F.lit(_WORD), 0))
-    return let(_histogram(F.flatten(F.transform(words, slots_of)), 2 * lanes), signed)
+    slots = F.flatten(F.transform(paragraphs, lambda line: let(words_of(line), slots_of)))
+    return let(_histogram(slots, 2 * lanes), signed)
 
 
 def _histogram(values: Column, size: int) -> Column:
