@@ -74,15 +74,13 @@ class Extracts:
     def replay(self, name: str, batches: int) -> DataFrame:
         """An extract as a stream of about this many batches.
 
-        A file stream cannot split a file between batches, so an extract of too few files is
-        first cut into more. Any other is streamed from where it lies.
+        A file stream cannot split a file between batches, so the extract is first cut into files
+        in scratch space. This is for trials; a live job is given the stream of its own source.
         """
-        rows, folder = self.read(name), self.path(name)
-        if len(rows.inputFiles()) <= batches:
-            folder = scratch_path(self.spark, "replay")
-            rows_per_file = math.ceil(rows.count() / (batches * _FILES_PER_BATCH))
-            rows.write.option("maxRecordsPerFile", rows_per_file).parquet(folder)
-            rows = self.spark.read.schema(SCHEMAS[name]).parquet(folder)
-        files_per_batch = max(len(rows.inputFiles()) // batches, 1)
+        rows, folder = self.read(name), scratch_path(self.spark, "replay")
+        rows_per_file = math.ceil(rows.count() / (batches * _FILES_PER_BATCH))
+        rows.write.option("maxRecordsPerFile", rows_per_file).parquet(folder)
+        files = self.spark.read.schema(SCHEMAS[name]).parquet(folder).inputFiles()
+        files_per_batch = max(len(files) // batches, 1)
         reader = self.spark.readStream.schema(SCHEMAS[name])
         return reader.option("maxFilesPerTrigger", files_per_batch).parquet(folder)
