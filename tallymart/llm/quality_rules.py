@@ -101,13 +101,15 @@ def text_counts(text: Column) -> Column:
     return let(all_words, lambda words: let(all_lines, lambda lines: counts(words, lines)))
 
 
-def sketch_signals(measured: DataFrame) -> DataFrame:
+def sketch_signals(measured: DataFrame, text_hash: Column | None = None) -> DataFrame:
     """The sketches of rows with ``lang``, ``source`` and ``counts``, as ``documents`` per bucket.
 
-    Texts that fail the base rules are no evidence of what is usual. Texts with equal counts are
-    taken once, so that thousands of copies of one text do not become the norm.
+    Texts that fail the base rules are no evidence of what is usual. Every other text counts, once
+    per language and source, so that thousands of copies of one text do not become the norm. Rows
+    that no longer have their ``text`` are told apart by a ``text_hash``.
     """
     counts = F.col("counts")
+    text_hash = _text_hash() if text_hash is None else text_hash
 
     def bucket_of(signal: Signal) -> Column:
         bucket = F.ceil(F.log(_GROWTH, F.greatest(signal.of(counts), F.lit(_LEAST_VALUE))))
@@ -115,7 +117,7 @@ def sketch_signals(measured: DataFrame) -> DataFrame:
 
     return (
         measured.where(~_fails_base(counts))
-        .select("lang", "source", "counts")
+        .select("lang", "source", "counts", text_hash)
         .distinct()
         .select("lang", "source", F.inline(F.array(*map(bucket_of, SIGNALS))))
         .groupBy("lang", "source", "signal", "bucket")
@@ -138,9 +140,11 @@ def learn_fences(sketches: DataFrame, width: float = 3.0, min_documents: int = 5
 
 def _judged(docs: DataFrame, columns: Sequence[str], width: float, min_documents: int) -> DataFrame:
     counts = text_counts(whole_text()).alias("counts")
-    measured = docs.select(F.struct(*columns).alias("document"), "lang", "source", counts)
+    document = F.struct(*columns).alias("document")
+    measured = docs.select(document, "lang", "source", counts, _text_hash())
     measured = materialize(measured, "text-counts")
-    fences = learn_fences(materialize(sketch_signals(measured), "sketches"), width, min_documents)
+    sketches = materialize(sketch_signals(measured, F.col("text_hash")), "sketches")
+    fences = learn_fences(sketches, width, min_documents)
 
     group = F.struct("lang", "source")
     by_group = fences.select(group.alias("key"), F.col("fences").alias("value"))
@@ -149,6 +153,10 @@ def _judged(docs: DataFrame, columns: Sequence[str], width: float, min_documents
     return joined.select(F.col("row.document").alias("row"), verdict.alias("value"))
 
 
+def _text_hash() -> Column:
+    return F.xxhash64("text").alias("text_hash")
+
+
 def _verdict(counts: Column, fences: Column) -> Column:
     def if_outside(signal: Signal) -> Column:
         fence = fences[signal.name]

@@ -10,6 +10,7 @@ import pytest
 from tallymart.llm import queries
 from tallymart.llm.frames import whole_text
 from tallymart.llm.quality_rules import judge_documents, learn_fences, sketch_signals, text_counts
+from tallymart.scratch import materialize
 from tests.llm.support import ODD_TEXTS, by_id, documents, prose, words_of
 
 
@@ -33,6 +34,16 @@ def with_symbols(seed):
     return prose(seed).replace(" ", " | ")
 
 
+def short_texts(size):
+    """Different made-up texts of 10 to 40 words; 7 in 100 are spoilt with symbols on purpose."""
+    chance = random.Random(0)
+    vocabulary = sorted(set(words_of(prose(0, 5000))))
+    for key in range(size):
+        words = chance.choices(vocabulary, k=chance.randint(10, 40))
+        symbols = chance.randint(len(words) // 2, len(words)) if key % 100 < 7 else 0
+        yield " ".join(words) + "#" * symbols
+
+
 def test_counts_equal_a_plain_reading(spark):
     chance = random.Random(1)
     repetitive = ["".join(chance.choices(["a ", "b ", "#\n", "\n"], k=n)) for n in range(120)]
@@ -70,6 +81,25 @@ def test_a_flood_of_copies_does_not_become_the_norm(spark):
     assert {key for key, kept in by_id(judged, "kept").items() if kept} == set(range(60))
 
 
+def test_different_texts_with_equal_counts_all_count_and_copies_count_once(spark):
+    texts = [f"{prose(0)} {k:03d}" for k in range(100)]
+    measured = documents(spark, texts * 2).withColumn("counts", text_counts(whole_text()))
+    assert {row.documents for row in sketch_signals(measured).collect()} == {100}
+
+
+def test_a_source_of_short_texts_keeps_its_fences_as_it_grows(spark):
+    fences = []
+    for size in (10_000, 200_000):
+        docs = documents(spark, short_texts(size), partitions=8)
+        judged = judge_documents(docs, ["doc_id"])
+        assert judged.where("kept = (doc_id % 100 < 7)").count() == 0
+        measured = docs.withColumn("counts", text_counts(whole_text()))
+        fences.append(learn_fences(sketch_signals(materialize(measured, "counts"))).first().fences)
+    small, large = fences
+    for signal, fence in small.items():
+        assert tuple(large[signal]) == pytest.approx(tuple(fence), rel=0.05)
+
+
 def test_merged_sketches_give_the_quartiles_of_the_whole(spark):
     texts = [f"{prose(k, 100)} {'#' * (k * k // 40)}" for k in range(200)]
     measured = documents(spark, texts).withColumn("counts", text_counts(whole_text()))
