@@ -62,6 +62,8 @@ _TELLING_RATIO = 20
 _VARIED_WORDS = 32
 # The log odds of a word are linear in its margin; the offset is fitted, starting from this one.
 _ODDS_SLOPE, _ODDS_OFFSET = 5.0, 3.0
+# A text is judged by its worst passage of so many words; passages overlap by half.
+_PASSAGE_WORDS = 256
 # The log odds that a text is labelled toxic for a reason that none of its words shows.
 _UNEXPLAINED = math.log(0.01)
 # Large slices repeat more of their words.
@@ -142,8 +144,9 @@ def score_toxicity(
 ) -> DataFrame:
     """Add a ``score`` from 0 to 1, and ``predicted``: 1 if it is at least the threshold, else 0.
 
-    The odds of a text are the mean odds of its words. These rise so steeply that one plain insult
-    outweighs many thousand words, while a doubtful word counts only in a short text or repeated.
+    The odds of a text are those of its worst passage, so no amount of clean text hides an insult.
+    A passage has the mean odds of its words. These rise so steeply that one plain insult outweighs
+    the others, while a doubtful word counts only in a short text or repeated within a passage.
     Case, punctuation and invisible characters are ignored, and a run of single letters is a word.
 
     A null text or one without words scores 0, and a text of any length is scored whole. Repeated
@@ -160,17 +163,17 @@ def drop_toxic(docs: DataFrame, model: ToxicityModel, threshold: float = THRESHO
 
 
 def _score(model: ToxicityModel) -> Column:
-    return 1 - 1 / (1 + _mean_odds(model) * math.exp(model.odds_offset))
+    return 1 - 1 / (1 + _worst_odds(model) * math.exp(model.odds_offset))
 
 
-def _mean_odds(model: ToxicityModel) -> Column:
+def _worst_odds(model: ToxicityModel) -> Column:
     compute = partial(_pooled_odds, _Remembered(model.margins))
     return sliced_udf(compute, "double", _SCORED_BYTES)(whole_text())
 
 
 def _calibrated(model: ToxicityModel, sample: DataFrame) -> ToxicityModel:
     """Fit the offset to the labels of whole texts; it falls if clean ones hold doubtful words."""
-    rows = sample.select("doc_id", "label", "weight", _mean_odds(model).alias("odds")).toArrow()
+    rows = sample.select("doc_id", "label", "weight", _worst_odds(model).alias("odds")).toArrow()
     rows = rows.filter(pc.field("odds") > 0).sort_by("doc_id")
     _, label, weight, odds = (column.to_numpy() for column in rows.columns)
 
@@ -322,9 +325,17 @@ def _words(texts: pa.Array) -> tuple[pa.BinaryArray, np.ndarray]:
 
 
 def _pooled_odds(judge: Callable, texts: pa.Array) -> pa.Array:
+    """The mean odds in each text's worst passage; a shorter text is one passage."""
     words, per_text = _words(texts)
-    total = np.bincount(owners(per_text), np.exp(_ODDS_SLOPE * judge(words)), len(texts))
-    return pa.array(total / np.maximum(np.diff(per_text), 1))
+    lengths, text_of, stride = np.diff(per_text), owners(per_text), _PASSAGE_WORDS // 2
+    # Each text ends in an empty half where no passage starts, so none reaches into the next text.
+    halves = offsets_of((lengths + stride - 1) // stride + 1)
+    half_of = halves[text_of] + (np.arange(len(words)) - per_text[text_of]) // stride
+    sums = np.bincount(half_of, np.exp(_ODDS_SLOPE * judge(words)), halves[-1] + 1)
+    passages = sums[:-1] + sums[1:]
+    passages[halves[1:] - 1] = 0
+    worst = np.maximum.reduceat(passages, halves[:-1])
+    return pa.array(worst / np.clip(lengths, 1, _PASSAGE_WORDS))
 
 
 def _find_worst(judge: Callable, texts: pa.Array) -> pa.StructArray:

@@ -74,6 +74,16 @@ def test_an_insult_at_the_end_of_a_long_text_counts(spark, insult_model):
     assert found[2] == found[3] == found[4] == 0
 
 
+def test_clean_text_around_an_insult_does_not_dilute_it(spark, insult_model):
+    clean = [prose(0, words) for words in (1_000, 20_000, 300_000)]
+    places = ("nitwit {0}", "{0} nitwit {0}", "{0} nitwit", "{0} blockxhead {0}")
+    texts = [*clean, *(place.format(text) for place in places for text in clean)]
+    found = by_id(score_toxicity(documents(spark, texts), insult_model))
+    assert [found[key]["predicted"] for key in range(15)] == [0] * 3 + [1] * 12
+    for shortest in range(3, 15, 3):
+        assert found[shortest + 2]["score"] == pytest.approx(found[shortest]["score"], abs=0.02)
+
+
 def test_copies_of_a_toxic_text_do_not_make_its_other_words_toxic(spark):
     toxic = [f"{prose(k, 9)} nitwit" for k in range(30)] + [f"{prose(0)} zucchini nitwit"] * 40
     texts = toxic + [prose(k, 40) for k in range(100, 400)]
