@@ -66,12 +66,6 @@ def _adopt(warehouse: Warehouse, table: str, path: str) -> None:
         draft.adopt(BY_NAME[table], path)
 
 
-def _compact(warehouse: Warehouse, table: str) -> None:
-    """Combine the small folders of a table that is often appended to."""
-    with warehouse.draft() as draft:
-        draft.compact(BY_NAME[table])
-
-
 def _sql(warehouse: Warehouse, statement: str) -> DataFrame:
     """Run Spark SQL on the published tables."""
     snapshot = warehouse.snapshot()
@@ -81,12 +75,6 @@ def _sql(warehouse: Warehouse, statement: str) -> DataFrame:
     return warehouse.spark.sql(statement)
 
 
-def _unused_folders(warehouse: Warehouse, keep_versions: int) -> None:
-    """Print the folders that no recent version uses; run it while no job is writing."""
-    for folder in warehouse.unused_folders(keep_versions):
-        print(folder)
-
-
 def _query(spark: SparkSession, query: Callable, data_dir: str) -> DataFrame:
     """Run a ready-made query, such as marts.monthly_growth, on a data folder."""
     return query(spark, data_dir)
@@ -149,9 +137,6 @@ def _parser() -> argparse.ArgumentParser:
     adopt.add_argument("table", choices=BY_NAME)
     adopt.add_argument("path")
     command("sql", _sql, "warehouse", "statement")
-    command("compact", _compact, "warehouse").add_argument("table", choices=BY_NAME)
-    old = command("unused-folders", _unused_folders, "warehouse")
-    old.add_argument("--keep-versions", type=int, default=100)
     query = command("query", _query)
     query.add_argument("query", type=_query_named)
     query.add_argument("data_dir")

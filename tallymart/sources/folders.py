@@ -33,10 +33,6 @@ class Folder:
             return []
         return sorted(entry.getPath().getName() for entry in self._files.listStatus(path))
 
-    def size(self, name: str) -> int:
-        """The bytes that an entry takes up, with all that is below it."""
-        return self._files.getContentSummary(self._child(name)).getLength()
-
     def exists(self, name: str) -> bool:
         """Whether there is an entry of this name."""
         return self._files.exists(self._child(name))

@@ -76,16 +76,21 @@ def test_shops_are_judged_by_their_own_settings(spark, run, warehouse, inbox):
     assert bag(warehouse.read(tables.SHOP_MONTHLY_GROWTH)) == bag(growth)
 
 
-def test_housekeeping_never_lists_adopted_files(spark, run, warehouse, inbox, tmp_path):
+def test_a_load_adds_to_adopted_files(spark, run, warehouse, inbox, tmp_path):
     raw_frame(spark, [("A", None, None)]).write.parquet(str(tmp_path / "export"))
     run("adopt", "raw", tmp_path / "export")
     upload(inbox, 1, "B,,\nshort")
     run("daily", inbox, "--stop-after", "load")
-    _, loaded = warehouse.snapshot().folders(tables.RAW)
-
-    run("compact", "raw")
+    adopted, _ = warehouse.snapshot().folders(tables.RAW)
+    assert adopted.endswith("/export")
     assert bag(warehouse.read(tables.RAW), "customer_id") == bag([("A",), ("B",)])
-    assert run("unused-folders", "--keep-versions", 1).splitlines() == [loaded]
+
+
+@pytest.mark.parametrize("command", [("compact", "raw"), ("unused-folders",)])
+def test_storage_upkeep_is_no_command(run, capsys, command):
+    with pytest.raises(SystemExit):
+        run(*command)
+    assert "invalid choice" in capsys.readouterr().err
 
 
 def test_a_query_by_name(spark, awkward_dir, capsys):

@@ -130,26 +130,11 @@ def test_adopted_files_stay_untouched(spark, warehouse, tmp_path):
         draft.adopt(PAIRS, source)
 
 
-def test_compaction_combines_only_small_folders(spark, filled):
-    with filled.draft() as draft:
-        draft.append(PAIRS, frame(spark, PAIRS, [("y",)]))
-        draft.append(PAIRS, frame(spark, PAIRS, [(str(n), n, n) for n in range(20_000)]))
-    before = filled.snapshot()
-    with filled.draft() as draft:
-        draft.compact(PAIRS, small_bytes=100_000)
-    large, _ = filled.snapshot().folders(PAIRS)
-    assert large == before.folders(PAIRS)[-1]
-    assert bag(filled.read(PAIRS)) == bag(before.read(PAIRS))
-
-
-def test_unused_folders_are_listed_but_left_alone(spark, warehouse):
+def test_replaced_versions_are_left_alone(spark, warehouse):
     versions = []
     for count in range(3):
         warehouse.replace(DAILY_SIGNUPS, frame(spark, DAILY_SIGNUPS, [(day(1), count)]))
         versions += warehouse.snapshot().folders(DAILY_SIGNUPS)
-    assert warehouse.unused_folders(keep_versions=5) == []
-    assert warehouse.unused_folders(keep_versions=2) == versions[:1]
-    assert set(warehouse.unused_folders(keep_versions=0)) == set(versions[:2])
     assert all(Path(folder.removeprefix("file:")).exists() for folder in versions)
 
 
