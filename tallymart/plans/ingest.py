@@ -5,18 +5,18 @@ An inbox is never emptied, so a busy one should have a subfolder per arrival day
 again. A run then costs what the last days hold, however old the inbox is.
 """
 
-import hashlib
 import re
-from collections.abc import Sequence
 from datetime import datetime
 
+import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tallymart.functions.times import utc_now
 from tallymart.operators.groups import stacked, totals
 from tallymart.operators.profiling import defective_rows
+from tallymart.scratch import materialize
 from tallymart.sources.folders import Folder
 from tallymart.sources.uploads import (
     file_problem,
@@ -30,6 +30,7 @@ from tallymart.tables import LOADED_FILES, QUARANTINE, RAW, REJECTED_LINES
 
 _DAY_FOLDER = re.compile(r"\d{4}-\d\d-\d\d")
 _OPEN_DAYS = 2
+_BITMAP_BYTES = 1 << 17
 
 _STATUS = """
     CASE WHEN problem IS NOT NULL THEN 'unusable'
@@ -59,30 +60,31 @@ def load_uploads(
         addresses = pa.table({"address": pa.array(lines.inputFiles(), pa.string())})
         paths = draft.spark.createDataFrame(addresses).select(source_path(folder, F.col("address")))
         files = new_files(draft, folder, paths)
-        if len(readable := readable_paths(files)) < len(addresses):
+        if (readable := readable_files(files)).count() < len(addresses):
             lines = _only_from(lines, readable)
         return append_files(draft, files, lines, load_time)
 
 
-def new_files(draft: Draft, inbox: Folder, paths: DataFrame) -> pa.Table:
+def new_files(draft: Draft, inbox: Folder, paths: DataFrame) -> DataFrame:
     """Of one listing's ``source_path``, those that the ledger lacks, each with any ``problem``."""
     listed = paths.withColumn("inbox", F.lit(inbox.uri))
     key = list(LOADED_FILES.key)
     # Narrowing the ledger first lets Spark broadcast the listing instead of shuffling the ledger.
     known = draft.read(LOADED_FILES).join(listed, key, "left_semi")
-    return listed.join(known, key, "left_anti").withColumn("problem", file_problem()).toArrow()
+    unknown = listed.join(known, key, "left_anti")
+    return materialize(unknown.withColumn("problem", file_problem()), "new-files")
 
 
-def readable_paths(files: pa.Table) -> list[str]:
-    """Those of the ``new_files`` that are to be opened."""
-    return files.filter(files["problem"].is_null())["source_path"].to_pylist()
+def readable_files(files: DataFrame) -> DataFrame:
+    """The ``source_path`` of those ``new_files`` that are to be opened."""
+    return files.where(F.isnull("problem")).select("source_path")
 
 
 def append_files(
-    draft: Draft, files: pa.Table, lines: DataFrame, load_time: datetime | None = None
+    draft: Draft, files: DataFrame, lines: DataFrame, load_time: datetime | None = None
 ) -> DataFrame:
     """Append and return the good lines, set the bad ones aside and put the files in the ledger."""
-    if not files.num_rows:
+    if files.isEmpty():
         return draft.spark.createDataFrame([], RAW.schema)
     load_time = load_time or utc_now()
     # Rebalancing turns a great many small uploads into few Parquet files of a good size.
@@ -91,7 +93,7 @@ def append_files(
 
     ledger = (
         stacked(
-            draft.spark.createDataFrame(files),
+            files,
             good.selectExpr("source_path", "1 AS loaded_rows"),
             bad.selectExpr("source_path", "1 AS rejected_lines"),
         )
@@ -111,7 +113,19 @@ def quarantine_defects(warehouse: Warehouse) -> DataFrame:
     return warehouse.replace(QUARANTINE, defective_rows(warehouse.read(RAW)))
 
 
-def _only_from(lines: DataFrame, paths: Sequence[str]) -> DataFrame:
-    """A filter on constants, unlike a join, keeps other files from being opened."""
-    digests = ", ".join(f"'{hashlib.sha1(path.encode()).hexdigest()}'" for path in ["", *paths])
-    return lines.where(f"sha1(source_path) IN ({digests})")
+def _only_from(lines: DataFrame, paths: DataFrame) -> DataFrame:
+    """The join chooses the lines; only a filter on the path keeps other files from being opened."""
+    opened = lines.where(file_problem().isNull() & _may_be_among(paths))
+    return opened.join(paths, "source_path", "left_semi")
+
+
+def _may_be_among(paths: DataFrame) -> Column:
+    """True for each of these paths and a few others, by a hash bitmap of a fixed size."""
+    path_hash = F.xxhash64("source_path")
+    byte = F.pmod(F.shiftright(path_hash, 3), F.lit(_BITMAP_BYTES)).cast("int")
+    bit = F.call_function("shiftleft", F.lit(1), path_hash.bitwiseAND(7).cast("int"))
+    marked = paths.groupBy(byte.alias("byte")).agg(F.bit_or(bit).alias("bits")).toArrow()
+    bitmap = np.zeros(_BITMAP_BYTES, np.uint8)
+    bitmap[marked["byte"].to_numpy()] = marked["bits"].to_numpy()
+    bits = F.conv(F.hex(F.substring(F.lit(bitmap.tobytes()), byte + 1, 1)), 16, 10)
+    return bits.cast("int").bitwiseAND(bit) != 0

@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
 
 from tallymart.plans.customers import add_records, add_records_and_signups
-from tallymart.plans.ingest import append_files, new_files, readable_paths
+from tallymart.plans.ingest import append_files, new_files, readable_files
 from tallymart.sources.folders import Folder
 from tallymart.sources.uploads import read_lines, source_path, without_wildcards
 from tallymart.sources.warehouse import Draft, Warehouse
@@ -27,7 +27,9 @@ def ingest_uploads(
 
     def apply(draft: Draft, paths: DataFrame) -> None:
         files = new_files(draft, folder, paths)
-        append_files(draft, files, read_lines(folder, readable_paths(files)))
+        # Spark's reader takes paths as a list; a batch has at most ``files_per_batch`` of them.
+        readable = [path for (path,) in readable_files(files).collect()]
+        append_files(draft, files, read_lines(folder, readable))
 
     arrivals = (
         warehouse.spark.readStream.format("binaryFile")

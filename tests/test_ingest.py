@@ -142,6 +142,30 @@ def test_a_run_lists_only_open_days_and_opens_only_new_files(warehouse, inbox, m
     assert bag(load_uploads(warehouse, inbox, reopen=True), "file_id") == bag([(12,)])
 
 
+@pytest.mark.parametrize("crowded_bitmap", [False, True])
+def test_new_files_are_chosen_without_fetching_paths(warehouse, inbox, monkeypatch, crowded_bitmap):
+    def without_paths(fetch):
+        def guarded(rows):
+            assert "source_path" not in rows.columns
+            return fetch(rows)
+
+        return guarded
+
+    upload(inbox, 0, "a,b,c")
+    frame_class = type(load_uploads(warehouse, inbox))
+    for file_id in range(1, 60):
+        upload(inbox, file_id, "a,b,c")
+    (inbox / "broken.csv.gz").write_text("a,b,c")
+    with monkeypatch.context() as patch:
+        for name in ("collect", "toArrow", "toPandas", "toLocalIterator"):
+            patch.setattr(frame_class, name, without_paths(getattr(frame_class, name)))
+        if crowded_bitmap:
+            patch.setattr(ingest, "_BITMAP_BYTES", 1)
+        load_uploads(warehouse, inbox)
+    assert bag(warehouse.read(RAW), "file_id") == bag([(file_id,) for file_id in range(60)])
+    assert warehouse.read(LOADED_FILES).count() == 61
+
+
 def test_a_large_file_is_split_between_tasks(spark, inbox):
     lines = [f"\ufeff{number},{'x' * 90},é" for number in range(100_000)]
     upload(inbox, 1, "\ufeff" + "\r\n".join(lines))
