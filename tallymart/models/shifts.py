@@ -16,6 +16,7 @@ from pyspark.sql import functions as F
 
 from tallymart.models.deviations import log_level
 from tallymart.operators.calendar import in_order, with_moving_medians
+from tallymart.operators.groups import task_count
 from tallymart.operators.metrics import per_metric
 from tallymart.tables import MONITORED_METRICS, PER_SHOP, SHOP_DAY, SHOP_METRIC
 
@@ -27,6 +28,8 @@ _SLACK = 0.02
 _SIZES = ("raw_row_count", "clean_row_count", "mart_latest_cumulative")
 # This one stands still in a growing shop, and a campaign lifts it for a quarter of a year.
 _ROLLING = "mart_daily_signups_sum_90d"
+# A shop day becomes a row per metric, and one task holds those in several sorts at once.
+_DAYS_PER_TASK = 50_000
 
 
 def level_shifts(history: DataFrame, least_change: float = 0.15) -> DataFrame:
@@ -34,8 +37,9 @@ def level_shifts(history: DataFrame, least_change: float = 0.15) -> DataFrame:
 
     A shift starts and ends on the day of its step. It is found a week later, once it has lasted.
     """
+    by_shop = history.repartition(task_count(history, _DAYS_PER_TASK), *PER_SHOP)
     stretches = (
-        _stretch_days(_unexplained_moves(_levels(history)))
+        _stretch_days(_unexplained_moves(_levels(by_shop)))
         .groupBy(*SHOP_METRIC, "sign", "stretch")
         .agg(
             F.count("*").alias("runs"),

@@ -1,5 +1,6 @@
 """Per-group operations that stay spread out when one group holds a large share of the rows."""
 
+import math
 from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame, Window
@@ -9,6 +10,15 @@ from pyspark.sql import functions as F
 SALTS = 2048
 
 
+def task_count(rows: DataFrame, rows_per_task: int) -> int:
+    """How many tasks give each at most about this many rows, and every core one; counts the rows.
+
+    Spark sizes tasks by compressed bytes, which misleads it where rows multiply within a task.
+    """
+    cores = rows.sparkSession.sparkContext.defaultParallelism
+    return max(math.ceil(rows.count() / rows_per_task), cores)
+
+
 def first_per_group(
     rows: DataFrame, group: Sequence[str], order: Sequence[Column | str]
 ) -> DataFrame:

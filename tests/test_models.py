@@ -7,6 +7,7 @@ import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
+from tallymart.models import shifts
 from tallymart.models.forecast import forecast_signups
 from tallymart.models.shifts import level_shifts
 from tallymart.models.unusual import unusual_scores
@@ -154,6 +155,22 @@ def test_a_drift_over_most_of_the_history_is_put_down_to_the_metric_that_moved(s
     assert day(50) <= drift.start_date <= day(65) and drift.end_date >= day(165)
 
 
+def test_more_shops_make_more_tasks_instead_of_larger_ones(spark, monkeypatch):
+    monkeypatch.setattr(shifts, "_DAYS_PER_TASK", 200, raising=False)
+    counts = dict.fromkeys(MONITORED_METRICS, 5_000)
+    days = [
+        counts | {"run_date": day(number), "raw_row_count": 5_000 if number < 70 else 9_000}
+        for number in range(1, 101)
+    ]
+    cores = spark.sparkContext.defaultParallelism
+    for tasks in (cores + 1, 2 * cores + 1):
+        shops = range(2 * tasks)
+        history = [record | {"shop_id": shop_id} for record in days for shop_id in shops]
+        found = level_shifts(frame(spark, SHOP_HISTORY, history))
+        assert found.rdd.getNumPartitions() == tasks
+        assert bag(found, "shop_id", "start_date") == bag([(shop, day(70)) for shop in shops])
+
+
 def test_changes_planted_in_the_sample_history_are_found(spark, sample, tmp_path):
     history = Extracts(spark, sample).read("shop_quality_history")
     sizes = history.groupBy("shop_id").agg(F.count("*").alias("runs"), F.median("raw_row_count"))
