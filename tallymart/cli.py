@@ -12,7 +12,7 @@ from pyspark.sql import DataFrame, SparkSession
 from tallymart.operators.alerts import Limits, PreviousDayRule, ThreeDayMeanRule
 from tallymart.operators.settings import CUMULATIVE, ERROR_OR_KPI, ROW
 from tallymart.plans import daily, ingest, marts, monitoring
-from tallymart.session import session_builder
+from tallymart.session import for_small_files, session_builder
 from tallymart.sources.warehouse import Warehouse
 from tallymart.streaming.layers import ingest_uploads
 from tallymart.streaming.sink import drain
@@ -54,10 +54,11 @@ def _change_setting(warehouse: Warehouse, metric_name: str, **values: object) ->
 def _stream_uploads(warehouse: Warehouse, inbox: str, every: str | None, subfolders: str) -> None:
     """Load uploads into raw as a stream: what is there now, or on and on at an interval."""
     writer = ingest_uploads(warehouse, inbox, subfolders=subfolders)
-    if every:
-        writer.trigger(processingTime=every).start().awaitTermination()
-    else:
-        drain(writer)
+    with for_small_files(warehouse.spark):
+        if every:
+            writer.trigger(processingTime=every).start().awaitTermination()
+        else:
+            drain(writer)
 
 
 def _adopt(warehouse: Warehouse, table: str, path: str) -> None:

@@ -76,8 +76,8 @@ def new_files(draft: Draft, inbox: Folder, paths: DataFrame) -> DataFrame:
 
 
 def readable_files(files: DataFrame) -> DataFrame:
-    """The ``source_path`` of those ``new_files`` that are to be opened."""
-    return files.where(F.isnull("problem")).select("source_path")
+    """Those ``new_files`` that are to be opened."""
+    return files.where(F.isnull("problem"))
 
 
 def append_files(

@@ -5,6 +5,7 @@ import math
 from pyspark.sql import DataFrame, SparkSession
 
 from tallymart import tables
+from tallymart.session import for_small_files
 from tallymart.sources.extracts import Extracts
 from tallymart.streaming import layers, monitors
 from tallymart.streaming.sink import drain
@@ -17,7 +18,8 @@ def stream_csv_ingest(spark: SparkSession, data_dir: str, batches: int = BATCHES
     data = Extracts(spark, data_dir)
     warehouse = data.warehouse()
     files_per_batch = math.ceil(data.read("customer_files").count() / batches) or 1
-    drain(layers.ingest_uploads(warehouse, data.inbox(), files_per_batch))
+    with for_small_files(spark):
+        drain(layers.ingest_uploads(warehouse, data.inbox(), files_per_batch))
     return warehouse.read(tables.RAW_RECORDS)
 
 

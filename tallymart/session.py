@@ -2,7 +2,7 @@
 
 import sys
 from collections.abc import Callable, Iterator
-from contextlib import contextmanager
+from contextlib import AbstractContextManager, contextmanager
 
 from pyspark import cloudpickle
 from pyspark.sql import SparkSession
@@ -10,6 +10,8 @@ from pyspark.sql import SparkSession
 _STATE_STORE = "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
 _LISTING_TASKS = "spark.sql.sources.parallelPartitionDiscovery.parallelism"
 _LEAST_TASK_BYTES = "spark.sql.adaptive.coalescePartitions.minPartitionSize"
+_BYTES_PER_OPEN = "spark.sql.files.openCostInBytes"
+_IGNORE_BLOCKS = "spark.sql.sources.ignoreDataLocality"
 
 
 def session_builder() -> SparkSession.Builder:
@@ -34,15 +36,30 @@ def list_with_one_task_per_core(spark: SparkSession) -> None:
     spark.conf.set(_LISTING_TASKS, spark.sparkContext.defaultParallelism)
 
 
-@contextmanager
-def on_all_cores(spark: SparkSession) -> Iterator[None]:
+def on_all_cores(spark: SparkSession) -> AbstractContextManager[None]:
     """For the length of a block, keep Spark from giving a shuffle of few bytes to a single task."""
-    before = spark.conf.get(_LEAST_TASK_BYTES)
-    spark.conf.set(_LEAST_TASK_BYTES, "1k")
+    return _with_settings(spark, {_LEAST_TASK_BYTES: "1k"})
+
+
+def for_small_files(spark: SparkSession) -> AbstractContextManager[None]:
+    """For the length of a block, suit Spark's readers to a great many small files.
+
+    A task takes up to a thousand of them instead of 32, and a listing does not fetch the hosts of
+    each file's blocks.
+    """
+    return _with_settings(spark, {_BYTES_PER_OPEN: "128k", _IGNORE_BLOCKS: "true"})
+
+
+@contextmanager
+def _with_settings(spark: SparkSession, settings: dict[str, str]) -> Iterator[None]:
+    before = {name: spark.conf.get(name) for name in settings}
+    for name, value in settings.items():
+        spark.conf.set(name, value)
     try:
         yield
     finally:
-        spark.conf.set(_LEAST_TASK_BYTES, before)
+        for name, value in before.items():
+            spark.conf.set(name, value)
 
 
 def runs_on_executors(function: Callable) -> Callable:

@@ -5,7 +5,6 @@ import uuid
 from collections.abc import Iterable
 from functools import partial
 
-from pyarrow import ArrowException
 from pyarrow.fs import FileSystem
 from pyspark.sql import Column, DataFrame, Row
 from pyspark.sql import functions as F
@@ -25,11 +24,7 @@ def deliver(uploads: DataFrame, inbox: str, path: Column | None = None) -> None:
     folder.make()
     path = stating_path() if path is None else path
     files = uploads.select(path.alias("upload"), F.coalesce("content", F.lit("")))
-    address = folder.uri.removeprefix("file:").replace("s3a://", "s3://", 1)
-    try:
-        store, root = FileSystem.from_uri(address)
-        store.get_file_info(root)
-    except (ArrowException, OSError):
+    if (reached := folder.through_arrow()) is None:
         by_name = files.withColumns(
             {
                 "folder": F.regexp_extract("upload", "(.*)/", 1),
@@ -38,7 +33,7 @@ def deliver(uploads: DataFrame, inbox: str, path: Column | None = None) -> None:
         )
         by_name.write.mode("append").partitionBy("folder", "upload").text(folder.uri)
     else:
-        files.foreachPartition(partial(_write_files, store, root))
+        files.foreachPartition(partial(_write_files, *reached))
 
 
 @runs_on_executors

@@ -2,6 +2,8 @@
 
 import uuid
 
+from pyarrow import ArrowException
+from pyarrow.fs import FileSystem
 from pyspark.sql import SparkSession
 
 
@@ -22,6 +24,16 @@ class Folder:
         """The full address of an entry; an address that is already full stays as it is."""
         return name if ":" in name else f"{self.uri}/{name}"
 
+    def through_arrow(self) -> tuple[FileSystem, str] | None:
+        """The file system and path by which tasks reach the folder; None if Arrow cannot."""
+        address = self.uri.removeprefix("file:").replace("s3a://", "s3://", 1)
+        try:
+            store, root = FileSystem.from_uri(address)
+            store.get_file_info(root)
+        except (ArrowException, OSError):
+            return None
+        return store, root
+
     def make(self) -> None:
         """Create the folder if it is missing."""
         self._files.mkdirs(self._child(""))

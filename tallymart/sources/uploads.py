@@ -10,15 +10,21 @@ Files are read as lines, and good lines are parsed as CSV under a schema of thre
 CSV file source would skip lines of spaces and mend wrong quoting; both are to be set aside.
 """
 
+import codecs
 import re
-from collections.abc import Sequence
+from collections.abc import Iterable, Iterator, Sequence
 from datetime import datetime
+from functools import partial
 
+import pyarrow as pa
+from pyarrow.fs import FileSystem
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tallymart.functions.csv_lines import line_fields, line_problem
 from tallymart.functions.times import time_literal
+from tallymart.operators.groups import task_count
+from tallymart.session import runs_on_executors
 from tallymart.sources.folders import Folder
 
 # The shop of a file whose name does not state one.
@@ -29,6 +35,9 @@ _STATED_ORIGIN = r"(?:^|[/=])(\d{8}T[\d.]+)_shop(-?\d+)_file(-?\d+)\.(?i:csv)(?:
 # Hadoop unpacks files with these endings as it reads them, and fails the job if it cannot.
 _PACKED = r"(?i)\.(bz2|deflate|gz|gzip|lz4|snappy|zip|zst|zstd)\z"
 
+_SMALL_FILE_BYTES = 4 << 20
+_SMALL_FILES_PER_TASK = 5_000
+
 
 def read_lines(inbox: Folder, entries: Sequence[str] = ("",)) -> DataFrame:
     """The non-empty lines, with their ``source_path``, of an inbox or some of its entries.
@@ -42,6 +51,49 @@ def read_lines(inbox: Folder, entries: Sequence[str] = ("",)) -> DataFrame:
     return lines.where("value != ''").select(path, F.col("value").alias("line"))
 
 
+def read_listed_lines(inbox: Folder, files: DataFrame) -> DataFrame:
+    """``read_lines`` for the files that a table names by ``source_path`` and ``length`` in bytes.
+
+    Spark's reader takes its paths from the driver and sends it the status of each. So tasks open
+    small files themselves, and the reader gets only those that are worth splitting or that Arrow
+    cannot reach.
+    """
+
+    def through_spark(chosen: DataFrame) -> DataFrame:
+        return read_lines(inbox, [path for (path,) in chosen.select("source_path").collect()])
+
+    if (reached := inbox.through_arrow()) is None:
+        return through_spark(files)
+    is_small = F.col("length") <= _SMALL_FILE_BYTES
+    small, large = files.where(is_small).select("source_path"), files.where(~is_small)
+    lines = (
+        small.repartition(task_count(small, _SMALL_FILES_PER_TASK), "source_path")
+        .mapInArrow(partial(_read_files, *reached), "source_path string, line binary")
+        .withColumn("line", F.col("line").cast("string"))
+    )
+    return lines if large.isEmpty() else lines.unionByName(through_spark(large))
+
+
+@runs_on_executors
+def _read_files(
+    store: FileSystem, root: str, batches: Iterable[pa.RecordBatch]
+) -> Iterator[pa.RecordBatch]:
+    paths, lines, held_bytes = [], [], 0
+    for batch in batches:
+        for path in batch["source_path"].to_pylist():
+            with store.open_input_file(f"{root}/{path}") as file:
+                content = file.read()
+            found = list(filter(None, content.removeprefix(codecs.BOM_UTF8).splitlines()))
+            paths += [path] * len(found)
+            lines += found
+            held_bytes += len(content) + len(path) * len(found)
+            if lines and held_bytes >= _SMALL_FILE_BYTES:
+                yield pa.record_batch({"source_path": paths, "line": lines})
+                paths, lines, held_bytes = [], [], 0
+    if lines:
+        yield pa.record_batch({"source_path": paths, "line": lines})
+
+
 def without_wildcards(path: str) -> str:
     """A path that Spark's readers take as it is."""
     return re.sub(r"[\\{}\[\]*?]", r"\\\g<0>", path)

@@ -9,7 +9,7 @@ from pyspark.sql.streaming import DataStreamWriter
 from tallymart.plans.customers import add_records, add_records_and_signups
 from tallymart.plans.ingest import append_files, new_files, readable_files
 from tallymart.sources.folders import Folder
-from tallymart.sources.uploads import read_lines, source_path, without_wildcards
+from tallymart.sources.uploads import read_listed_lines, source_path, without_wildcards
 from tallymart.sources.warehouse import Draft, Warehouse
 from tallymart.streaming.sink import into_warehouse
 
@@ -22,14 +22,14 @@ def ingest_uploads(
     A file stream lists and remembers all that it watches. To keep that bounded, let it watch only
     some ``subfolders``, such as ``2025-01-*``, and start another for the next month. Spark does not
     report files of no bytes; the next batch load enters those in the ledger.
+
+    For a busy inbox, run the stream within ``session.for_small_files``.
     """
     folder = Folder(warehouse.spark, inbox)
 
     def apply(draft: Draft, paths: DataFrame) -> None:
         files = new_files(draft, folder, paths)
-        # Spark's reader takes paths as a list; a batch has at most ``files_per_batch`` of them.
-        readable = [path for (path,) in readable_files(files).collect()]
-        append_files(draft, files, read_lines(folder, readable))
+        append_files(draft, files, read_listed_lines(folder, readable_files(files)))
 
     arrivals = (
         warehouse.spark.readStream.format("binaryFile")
@@ -37,7 +37,7 @@ def ingest_uploads(
         # By default the source ignores files that are a week older than the newest it has seen.
         .options(maxFileAge="36500d", maxFilesPerTrigger=files_per_batch, recursiveFileLookup=True)
         .load(f"{without_wildcards(folder.uri)}/{subfolders}")
-        .select(source_path(folder, F.col("_metadata.file_path")))
+        .select(source_path(folder, F.col("_metadata.file_path")), "length")
     )
     name = f"uploads-{zlib.crc32(f'{folder.uri}/{subfolders}'.encode()):08x}"
     return into_warehouse(arrivals, warehouse, name, apply, repeatable=True)

@@ -8,6 +8,7 @@ import pytest
 from tallymart.plans import ingest
 from tallymart.plans.ingest import load_uploads
 from tallymart.queries import raw_sql
+from tallymart.sources import uploads
 from tallymart.sources.delivery import deliver
 from tallymart.sources.extracts import Extracts
 from tallymart.sources.folders import Folder
@@ -16,7 +17,7 @@ from tallymart.sources.warehouse import Warehouse
 from tallymart.streaming.layers import ingest_uploads
 from tallymart.streaming.sink import drain
 from tallymart.tables import LOADED_FILES, RAW, RECORD_FIELDS, REJECTED_LINES
-from tests.support import at, bag, run_sql, upload
+from tests.support import at, bag, frame, run_sql, upload
 
 
 def test_good_lines_load_unchanged_and_bad_ones_are_set_aside(warehouse, inbox):
@@ -166,6 +167,46 @@ def test_new_files_are_chosen_without_fetching_paths(warehouse, inbox, monkeypat
     assert warehouse.read(LOADED_FILES).count() == 61
 
 
+def test_a_stream_fetches_only_the_paths_of_large_files(warehouse, inbox, monkeypatch):
+    frame_class, fetched = type(warehouse.read(RAW)), []
+    collect = frame_class.collect
+
+    def recorded(rows):
+        fetched.extend(found := collect(rows))
+        return found
+
+    for file_id in range(40):
+        upload(inbox, file_id, "a,b,c")
+    large = upload(inbox, 40, "a,b,c\n" * 50)
+    monkeypatch.setattr(uploads, "_SMALL_FILE_BYTES", 100, raising=False)
+    monkeypatch.setattr(frame_class, "collect", recorded)
+    drain(ingest_uploads(warehouse, inbox))
+    assert fetched == [(large.name,)]
+    assert bag(warehouse.read(RAW), "file_id") == {(n,): 1 for n in range(40)} | {(40,): 50}
+
+
+def test_tasks_split_files_into_the_same_lines_as_sparks_reader(spark, inbox):
+    mark = "\ufeff".encode()
+    contents = [mark, mark * 2 + b"a\n" + mark, mark + b"\na", b"a\r\r\nb\n\rc\r \n", b"\n\n"]
+    contents += [b"\x83\x65,\xff\0\x85\nb", "a\v\f\x1c\x85\u2028b".encode()]
+    for number, content in enumerate(contents):
+        (inbox / str(number)).write_bytes(content)
+    listed = [(str(number), len(content)) for number, content in enumerate(contents)]
+    files, folder = frame(spark, "source_path string, length bigint", listed), Folder(spark, inbox)
+    by_tasks, by_spark = (
+        bag(lines.selectExpr("source_path", "hex(line)"))
+        for lines in (uploads.read_listed_lines(folder, files), read_lines(folder))
+    )
+    assert by_tasks == by_spark
+
+
+def test_a_stream_from_a_file_system_that_only_hadoop_knows(spark, warehouse, awkward_dir):
+    deliver(Extracts(spark, awkward_dir).read("customer_files"), "viewfs://cluster/data/watched")
+    drain(ingest_uploads(warehouse, "viewfs://cluster/data/watched"))
+    loaded = warehouse.read(RAW).drop("source_path")
+    assert bag(loaded) == bag(run_sql(raw_sql.RAW_CSV_LOAD, awkward_dir))
+
+
 def test_a_large_file_is_split_between_tasks(spark, inbox):
     lines = [f"\ufeff{number},{'x' * 90},é" for number in range(100_000)]
     upload(inbox, 1, "\ufeff" + "\r\n".join(lines))
