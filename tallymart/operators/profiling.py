@@ -10,9 +10,13 @@ from pyspark.sql import functions as F
 from tallymart.functions.text import is_blank, is_empty, normalized, shape, trimmed
 from tallymart.functions.times import business_date, business_month, parse_time
 from tallymart.operators.clean import HEADER_TIME, clean_with_origin, is_record
-from tallymart.operators.groups import stacked, totals
+from tallymart.operators.groups import stacked, task_count, totals
 from tallymart.tables import RECORD_FIELDS
 
+_PROFILED_ROWS_PER_TASK = 250_000
+# Hashing deals salts unevenly, which evens out when a task gets many of them.
+_SALTS_PER_TASK = 64
+
 
 def _load_date() -> Column:
     return business_date("loaded_at").alias("load_date")
@@ -101,12 +105,26 @@ def arrival_delays(raw: DataFrame) -> DataFrame:
 
 
 def column_profile(raw: DataFrame) -> DataFrame:
-    """Per load date and text column: nulls, blanks, padding, distinct values, greatest length."""
+    """Per load date and text column: nulls, blanks, padding, distinct values, greatest length.
+
+    Most values differ, so a task that counts them holds nearly all that it reads. So both counts
+    run in tasks sized by rows: first per salt, which shrinks a dominant value, then whole.
+    """
+    tasks = task_count(raw, _PROFILED_ROWS_PER_TASK)
+    salt = F.pmod(F.xxhash64("loaded_at", *RECORD_FIELDS), F.lit(tasks * _SALTS_PER_TASK))
+    fields = ", ".join(f"'{name}', {name}" for name in RECORD_FIELDS)
+    # Unlike unpivot, stack keeps the partitioning, so the first count needs no further shuffle.
+    cells = f"stack({len(RECORD_FIELDS)}, {fields}) AS (column_name, value)"
+    key = ["load_date", "column_name", "value"]
     values = (
-        raw.select(_load_date(), *RECORD_FIELDS)
-        .unpivot("load_date", list(RECORD_FIELDS), "column_name", "value")
-        .groupBy("load_date", "column_name", "value")
+        raw.select(_load_date(), *RECORD_FIELDS, salt.alias("salt"))
+        .repartition(tasks, "salt")
+        .selectExpr("salt", "load_date", cells)
+        .groupBy("salt", *key)
         .count()
+        .repartition(tasks, *key)
+        .groupBy(*key)
+        .agg(F.sum("count").alias("count"))
         .withColumn("core", trimmed("value"))
     )
     return values.groupBy("load_date", "column_name").agg(

@@ -4,17 +4,18 @@ The ids and emails are made up.
 """
 
 import random
+import re
 from datetime import timedelta
 
 import pyarrow.parquet as pq
 import pytest
 
-from tallymart.operators import clean, marts
+from tallymart.operators import clean, marts, profiling
 from tallymart.operators.alerts import ThresholdRule, judge_date
 from tallymart.operators.components import connected_components
 from tallymart.operators.identity import identity_clusters
 from tallymart.operators.versions import version_history
-from tallymart.queries import clean_sql
+from tallymart.queries import clean_sql, raw_sql
 from tallymart.sources.extracts import Extracts
 from tallymart.tables import PER_SHOP
 from tests.support import at, bag, day, frame, raw_frame, run_sql
@@ -38,6 +39,22 @@ def test_versions_when_one_id_holds_a_third_of_the_rows(spark, tmp_path, plan_of
     assert bag(versions) == bag(run_sql(clean_sql.CLEAN_VERSION_HISTORY, tmp_path))
 
 
+def test_values_are_profiled_in_tasks_sized_by_rows(spark, tmp_path, plan_of, monkeypatch):
+    def record(number):
+        customer = "GUEST" if number % 3 == 0 else f"C{number % 500}"
+        email = [None, "", "\u3000", f" {number}", str(number)][number % 5]
+        return customer, email, None, 1, 1, [None, at("2024-01-01")][number % 2]
+
+    monkeypatch.setattr(profiling, "_PROFILED_ROWS_PER_TASK", 100, raising=False)
+    tasks = spark.sparkContext.defaultParallelism + 15
+    raw = raw_frame(spark, list(map(record, range(100 * tasks))))
+    pq.write_table(raw.toArrow(), tmp_path / "raw_customers.parquet")
+    profile = profiling.column_profile(raw)
+    sizes = re.findall(r"hashpartitioning\(.*(?:salt|value)#\w+, (\d+)\)", plan_of(profile))
+    assert sizes == [str(tasks)] * 2
+    assert bag(profile) == bag(run_sql(raw_sql.RAW_COLUMN_PROFILE, tmp_path))
+
+
 def test_components_across_many_chunks(spark):
     chain = [(f"chain {n}", f"chain {n + 1}") for n in range(400)]
     star = [("star 0", f"star {n}") for n in range(1, 200)]
