@@ -9,7 +9,6 @@ import re
 from datetime import datetime
 
 import numpy as np
-import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -17,12 +16,14 @@ from tallymart.functions.times import utc_now
 from tallymart.operators.groups import stacked, totals
 from tallymart.operators.profiling import defective_rows
 from tallymart.scratch import materialize
+from tallymart.session import for_small_files
 from tallymart.sources.folders import Folder
 from tallymart.sources.uploads import (
     file_problem,
+    listed_paths,
     parse_lines,
     read_lines,
-    source_path,
+    read_listed_lines,
     with_origin,
 )
 from tallymart.sources.warehouse import Draft, Warehouse
@@ -51,18 +52,22 @@ def load_uploads(
     """
     folder = Folder(warehouse.spark, inbox)
     closed_entry = f"closed days of {folder.uri}"
-    with warehouse.draft() as draft:
+    with for_small_files(warehouse.spark), warehouse.draft() as draft:
         entries = [name for name in folder.names("") if not name.startswith((".", "_"))]
         closed = set() if reopen else set(draft.manifest.get(closed_entry, ()))
         lines = read_lines(folder, sorted(set(entries) - closed)) if closed else read_lines(folder)
         draft.manifest[closed_entry] = list(filter(_DAY_FOLDER.fullmatch, entries))[:-_OPEN_DAYS]
 
-        addresses = pa.table({"address": pa.array(lines.inputFiles(), pa.string())})
-        paths = draft.spark.createDataFrame(addresses).select(source_path(folder, F.col("address")))
+        paths = listed_paths(folder, lines)
         files = new_files(draft, folder, paths)
-        if (readable := readable_files(files)).count() < len(addresses):
-            lines = _only_from(lines, readable)
-        return append_files(draft, files, lines, load_time)
+        if files.isEmpty():
+            return draft.spark.createDataFrame([], RAW.schema)
+
+        def through_spark(chosen: DataFrame) -> DataFrame:
+            return _only_from(lines, chosen) if chosen.count() < paths.count() else lines
+
+        new_lines = read_listed_lines(folder, readable_files(files), through_spark)
+        return append_files(draft, files, new_lines, load_time)
 
 
 def new_files(draft: Draft, inbox: Folder, paths: DataFrame) -> DataFrame:

@@ -3,8 +3,8 @@
 import uuid
 
 from pyarrow import ArrowException
-from pyarrow.fs import FileSystem
-from pyspark.sql import SparkSession
+from pyarrow.fs import FileSystem, FileType
+from pyspark.sql import DataFrame, SparkSession
 
 
 class Folder:
@@ -29,10 +29,10 @@ class Folder:
         address = self.uri.removeprefix("file:").replace("s3a://", "s3://", 1)
         try:
             store, root = FileSystem.from_uri(address)
-            store.get_file_info(root)
+            is_there = store.get_file_info(root).type == FileType.Directory
         except (ArrowException, OSError):
             return None
-        return store, root
+        return (store, root) if is_there else None
 
     def make(self) -> None:
         """Create the folder if it is missing."""
@@ -62,6 +62,20 @@ class Folder:
         finally:
             stream.close()
 
+    def write_input_files(self, name: str, rows: DataFrame) -> None:
+        """Write the percent-encoded addresses of the files that ``rows`` read, one to a line.
+
+        They stay in the JVM: Python's ``inputFiles`` fetches each with calls of its own.
+        """
+        jvm = self.spark._jvm
+        listed = jvm.scala.Predef.genericWrapArray(rows._jdf.inputFiles())
+        addresses = jvm.scala.jdk.javaapi.CollectionConverters.asJavaCollection(listed)
+        stream = self._files.create(self._child(name), False)
+        try:
+            jvm.org.apache.commons.io.IOUtils.writeLines(addresses, "\n", stream, "UTF-8")
+        finally:
+            stream.close()
+
     def create_text(self, name: str, text: str) -> bool:
         """Let a complete small file appear under a new name; false if the name is taken."""
         unfinished = self._child(f".{uuid.uuid4().hex}")

@@ -12,7 +12,7 @@ CSV file source would skip lines of spaces and mend wrong quoting; both are to b
 
 import codecs
 import re
-from collections.abc import Iterable, Iterator, Sequence
+from collections.abc import Callable, Iterable, Iterator, Sequence
 from datetime import datetime
 from functools import partial
 
@@ -24,6 +24,7 @@ from pyspark.sql import functions as F
 from tallymart.functions.csv_lines import line_fields, line_problem
 from tallymart.functions.times import time_literal
 from tallymart.operators.groups import task_count
+from tallymart.scratch import materialize, scratch_path
 from tallymart.session import runs_on_executors
 from tallymart.sources.folders import Folder
 
@@ -51,29 +52,58 @@ def read_lines(inbox: Folder, entries: Sequence[str] = ("",)) -> DataFrame:
     return lines.where("value != ''").select(path, F.col("value").alias("line"))
 
 
-def read_listed_lines(inbox: Folder, files: DataFrame) -> DataFrame:
-    """``read_lines`` for the files that a table names by ``source_path`` and ``length`` in bytes.
+def listed_paths(inbox: Folder, lines: DataFrame) -> DataFrame:
+    """The ``source_path`` of every file that ``read_lines`` listed, those of no bytes included."""
+    listing = Folder(inbox.spark, scratch_path(inbox.spark, "listing"))
+    listing.write_input_files("addresses", lines)
+    addresses = inbox.spark.read.text(without_wildcards(listing.resolve("addresses")))
+    return addresses.select(source_path(inbox, F.col("value")))
 
-    Spark's reader takes its paths from the driver and sends it the status of each. So tasks open
-    small files themselves, and the reader gets only those that are worth splitting or that Arrow
-    cannot reach.
-    """
 
-    def through_spark(chosen: DataFrame) -> DataFrame:
-        return read_lines(inbox, [path for (path,) in chosen.select("source_path").collect()])
+def read_listed_lines(
+    inbox: Folder, files: DataFrame, through_spark: Callable[[DataFrame], DataFrame] | None = None
+) -> DataFrame:
+    """``read_lines`` for a table of files: their ``source_path`` and, if known, byte ``length``.
 
+    Spark's reader spends far longer on finding and opening a small file than on its lines, so
+    tasks open those themselves. Files that are worth splitting or that Arrow cannot reach are read
+    ``through_spark``, by default from a list of their paths.
+    """
+    through_spark = through_spark or partial(_read_by_path, inbox)
     if (reached := inbox.through_arrow()) is None:
         return through_spark(files)
-    is_small = F.col("length") <= _SMALL_FILE_BYTES
-    small, large = files.where(is_small).select("source_path"), files.where(~is_small)
+    if "length" not in files.columns:
+        schema = "source_path string, length bigint"
+        measured = _dealt(files).mapInArrow(partial(_measure_files, *reached), schema)
+        files = materialize(measured, "file-lengths")
+    is_small = F.coalesce(F.col("length") <= _SMALL_FILE_BYTES, F.lit(False))
+    small, large = files.where(is_small), files.where(~is_small)
     lines = (
-        small.repartition(task_count(small, _SMALL_FILES_PER_TASK), "source_path")
+        _dealt(small)
         .mapInArrow(partial(_read_files, *reached), "source_path string, line binary")
         .withColumn("line", F.col("line").cast("string"))
     )
     return lines if large.isEmpty() else lines.unionByName(through_spark(large))
 
 
+def _read_by_path(inbox: Folder, files: DataFrame) -> DataFrame:
+    return read_lines(inbox, [path for (path,) in files.select("source_path").collect()])
+
+
+def _dealt(files: DataFrame) -> DataFrame:
+    tasks = task_count(files, _SMALL_FILES_PER_TASK)
+    return files.select("source_path").repartition(tasks, "source_path")
+
+
+@runs_on_executors
+def _measure_files(
+    store: FileSystem, root: str, batches: Iterable[pa.RecordBatch]
+) -> Iterator[pa.RecordBatch]:
+    for batch in batches:
+        found = store.get_file_info([f"{root}/{path}" for path in batch["source_path"].to_pylist()])
+        yield batch.append_column("length", pa.array([file.size for file in found], pa.int64()))
+
+
 @runs_on_executors
 def _read_files(
     store: FileSystem, root: str, batches: Iterable[pa.RecordBatch]

@@ -167,6 +167,62 @@ def test_new_files_are_chosen_without_fetching_paths(warehouse, inbox, monkeypat
     assert warehouse.read(LOADED_FILES).count() == 61
 
 
+@pytest.mark.parametrize("bitmap_bytes", [1, 1 << 17])
+def test_large_and_small_files_each_load_once(warehouse, inbox, monkeypatch, bitmap_bytes):
+    monkeypatch.setattr(uploads, "_SMALL_FILE_BYTES", 10)
+    monkeypatch.setattr(ingest, "_BITMAP_BYTES", bitmap_bytes)
+    (inbox / "broken.csv.gz").write_text("a,b,c\n" * 3)
+    for file_ids in (range(20), range(20, 60)):
+        for file_id in file_ids:
+            upload(inbox, file_id, "a,b,c\n" * (1 + file_id % 2))
+        load_uploads(warehouse, inbox)
+    assert bag(warehouse.read(RAW), "file_id") == {(n,): 1 + n % 2 for n in range(60)}
+
+
+@pytest.fixture
+def jvm_calls(spark, monkeypatch):
+    """Count the calls that a job makes from Python to the JVM, releases of objects aside."""
+
+    def count(job, *arguments):
+        client, sent = spark.sparkContext._gateway._gateway_client, []
+        send = client.send_command
+
+        def recorded(command, *rest, **options):
+            sent.append(command)
+            return send(command, *rest, **options)
+
+        with monkeypatch.context() as patch:
+            patch.setattr(client, "send_command", recorded)
+            job(*arguments)
+        return sum(not command.startswith("m\n") for command in sent)
+
+    return count
+
+
+def test_a_repeated_load_makes_no_call_per_file(warehouse, inbox, jvm_calls):
+    calls = []
+    for file_ids in (range(2), range(2, 400)):
+        (inbox / "2024-01-05").mkdir(exist_ok=True)
+        for file_id in file_ids:
+            upload(inbox / "2024-01-05", file_id, "a,b,c")
+        assert load_uploads(warehouse, inbox).count() == len(file_ids)
+        calls.append(jvm_calls(load_uploads, warehouse, inbox))
+    assert calls[1] - calls[0] < 100
+
+
+def test_small_files_share_tasks_for_the_length_of_a_load(spark, warehouse, inbox, monkeypatch):
+    def count_tasks(draft, files, lines, load_time):
+        return lines.rdd.getNumPartitions()
+
+    cores = spark.sparkContext.defaultParallelism
+    for file_id in range(100 * cores):
+        upload(inbox, file_id, "a,b,c")
+    open_cost = spark.conf.get("spark.sql.files.openCostInBytes")
+    monkeypatch.setattr(ingest, "append_files", count_tasks)
+    assert load_uploads(warehouse, inbox) <= cores + 1
+    assert spark.conf.get("spark.sql.files.openCostInBytes") == open_cost
+
+
 def test_a_stream_fetches_only_the_paths_of_large_files(warehouse, inbox, monkeypatch):
     frame_class, fetched = type(warehouse.read(RAW)), []
     collect = frame_class.collect
