@@ -44,10 +44,13 @@ def on_all_cores(spark: SparkSession) -> AbstractContextManager[None]:
 def for_small_files(spark: SparkSession) -> AbstractContextManager[None]:
     """For the length of a block, suit Spark's readers to a great many small files.
 
-    A task takes up to a thousand of them instead of 32, and a listing does not fetch the hosts of
-    each file's blocks.
+    A task takes up to a thousand of them instead of 32. A listing has one task per core instead of
+    one per folder, and does not fetch the hosts of each file's blocks.
     """
-    return _with_settings(spark, {_BYTES_PER_OPEN: "128k", _IGNORE_BLOCKS: "true"})
+    cores = str(spark.sparkContext.defaultParallelism)
+    return _with_settings(
+        spark, {_BYTES_PER_OPEN: "128k", _IGNORE_BLOCKS: "true", _LISTING_TASKS: cores}
+    )
 
 
 @contextmanager

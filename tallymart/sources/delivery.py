@@ -38,9 +38,13 @@ def deliver(uploads: DataFrame, inbox: str, path: Column | None = None) -> None:
 
 @runs_on_executors
 def _write_files(store: FileSystem, root: str, files: Iterable[Row]) -> None:
+    made = None
     for path, content in files:
-        unfinished, finished = f"{root}/.{uuid.uuid4().hex}", f"{root}/{path}"
+        finished = f"{root}/{path}"
+        if (parent := posixpath.dirname(finished)) != made:
+            store.create_dir(made := parent)
+        # Beside its final place, so that tasks do not queue for the root folder.
+        unfinished = f"{parent}/.{uuid.uuid4().hex}"
         with store.open_output_stream(unfinished) as stream:
             stream.write(content.encode())
-        store.create_dir(posixpath.dirname(finished))
         store.move(unfinished, finished)

@@ -43,7 +43,11 @@ class Folder:
         path = self._child(subfolder)
         if not self._files.exists(path):
             return []
-        return sorted(entry.getPath().getName() for entry in self._files.listStatus(path))
+        jvm = self.spark._jvm
+        entries = jvm.org.apache.hadoop.fs.FileUtil.stat2Paths(self._files.listStatus(path))
+        # Fetched as one text, since asking the JVM for each name takes longer than the listing.
+        addresses = jvm.scala.Predef.genericWrapArray(entries).mkString("\0").split("\0")
+        return sorted(address.rpartition("/")[2] for address in addresses if address)
 
     def exists(self, name: str) -> bool:
         """Whether there is an entry of this name."""

@@ -210,6 +210,24 @@ def test_a_repeated_load_makes_no_call_per_file(warehouse, inbox, jvm_calls):
     assert calls[1] - calls[0] < 100
 
 
+def test_a_folder_per_upload_costs_neither_a_call_nor_a_task(spark, inbox, tmp_path, jvm_calls):
+    names = [*map(str, range(300)), "顧客 (1)", "a+b%20", "two\nlines"]
+    for name in names:
+        (inbox / name).mkdir()
+        (inbox / name / "customers.csv").write_text("a,b,c")
+    folder = Folder(spark, inbox)
+    assert folder.names("") == sorted(names)
+    assert jvm_calls(folder.names, "") < 50
+
+    context, warehouse = spark.sparkContext, Warehouse(spark.newSession(), tmp_path / "tables")
+    tracker = context.statusTracker()
+    earlier = set(tracker.getJobIdsForGroup())
+    loaded = load_uploads(warehouse, inbox)
+    (listing,) = tracker.getJobInfo(min(set(tracker.getJobIdsForGroup()) - earlier)).stageIds
+    assert tracker.getStageInfo(listing).numTasks <= context.defaultParallelism
+    assert bag(loaded, "source_path") == bag([(f"{name}/customers.csv",) for name in names])
+
+
 def test_small_files_share_tasks_for_the_length_of_a_load(spark, warehouse, inbox, monkeypatch):
     def count_tasks(draft, files, lines, load_time):
         return lines.rdd.getNumPartitions()
