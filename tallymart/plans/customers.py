@@ -34,11 +34,17 @@ def add_records(draft: Draft, raw_rows: DataFrame) -> DataFrame:
 
     Applying a batch again changes no file.
     """
-    incoming = materialize(clean.clean_customers(raw_rows), "incoming")
+    newest = clean.clean_customers(raw_rows)
+    if not draft.has(CLEAN):
+        # Every customer of a first batch is new, so the table itself serves as the batch's copy.
+        nobody = draft.read(CLEAN)
+        return clean.winning_records(nobody, draft.merge(CLEAN, newest, check_keys=False))
+
+    incoming = materialize(newest, "incoming")
     stored = draft.read(CLEAN, parts_of(CLEAN, incoming))
     changes = materialize(clean.winning_records(stored, incoming), "changes")
     winners = changes.selectExpr("customer_id", "new_email email", "new_created_at created_at")
-    draft.merge(CLEAN, winners, check_keys=False, nulls_match=True)
+    draft.merge(CLEAN, winners, check_keys=False, nulls_match=True, materialized=True)
     return changes
 
 

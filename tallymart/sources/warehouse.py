@@ -159,6 +159,7 @@ class Draft(Snapshot):
         check_keys: bool = True,
         nulls_match: bool = False,
         bulk: bool = False,
+        materialized: bool = False,
     ) -> DataFrame:
         """Insert rows or let them replace the stored rows with their key; nothing is deleted.
 
@@ -166,6 +167,9 @@ class Draft(Snapshot):
         ``nulls_match``. Rows that share a key raise ``DuplicateKeyError`` before the table changes;
         ``check_keys=False`` saves that shuffle where the key is unique by construction.
 
+        The rows are read several times, so they are first copied to scratch space;
+        ``materialized=True`` saves that copy where they come straight from files that never change.
+
         A ``bulk`` merge of a whole history keeps the days of a month together, which needs no
         shuffle. The first later merge into such a month cuts it into days.
         """
@@ -173,7 +177,8 @@ class Draft(Snapshot):
             rows = with_stored_values(rows, self.read(table), table.key)
         first_folders = None if self.has(table) else self._write(table, rows, bulk)
         if first_folders is None:
-            written = materialize(_typed(table, rows), table.name)
+            typed = _typed(table, rows)
+            written = typed if materialized else materialize(typed, table.name)
         else:
             written = self._scan(table, first_folders)
         if check_keys:
