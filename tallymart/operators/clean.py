@@ -13,6 +13,7 @@ from pyspark.sql import functions as F
 from tallymart.functions.text import normalized
 from tallymart.functions.times import business_day_end, parse_time, repair_time, time_literal
 from tallymart.operators.groups import first_per_group
+from tallymart.scratch import fits_broadcast
 from tallymart.tables import RECORD_FIELDS
 
 # What a header line has in the place of a time.
@@ -116,11 +117,13 @@ def merge_newest(stored: DataFrame, incoming: DataFrame) -> DataFrame:
 def winning_records(stored: DataFrame, incoming: DataFrame) -> DataFrame:
     """The incoming customers that are new or outrank their stored row, with both sides' values.
 
-    The stored rows are narrowed first: that join can broadcast a small batch, an outer one cannot.
+    A small batch narrows the stored rows first: that join can broadcast it, an outer one cannot.
+    With a large batch they are shuffled either way, so narrowing would only read it a second time.
     """
     wanted = incoming.selectExpr("customer_id AS wanted_id")
-    concerned = stored.join(wanted, F.expr("customer_id <=> wanted_id"), "left_semi")
-    winners = _paired(concerned, incoming, "right").where(_new_side_wins())
+    if fits_broadcast(wanted):
+        stored = stored.join(wanted, F.expr("customer_id <=> wanted_id"), "left_semi")
+    winners = _paired(stored, incoming, "right").where(_new_side_wins())
     return winners.selectExpr("new_id AS customer_id", *_BOTH_SIDES)
 
 

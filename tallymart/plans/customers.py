@@ -7,7 +7,7 @@ rewrites those in which one of its records wins, so the stored table is always c
 from pyspark.sql import DataFrame
 
 from tallymart.operators import clean, marts
-from tallymart.scratch import materialize
+from tallymart.scratch import fits_broadcast, materialize
 from tallymart.sources.warehouse import Draft, Warehouse, parts_of
 from tallymart.tables import CLEAN, DAILY_SIGNUPS, RAW, RAW_RECORDS, REPAIRED
 
@@ -41,7 +41,9 @@ def add_records(draft: Draft, raw_rows: DataFrame) -> DataFrame:
         return clean.winning_records(nobody, draft.merge(CLEAN, newest, check_keys=False))
 
     incoming = materialize(newest, "incoming")
-    stored = draft.read(CLEAN, parts_of(CLEAN, incoming))
+    # The ids of a large batch hash to every partition, so a scan to find out which saves nothing.
+    is_small = fits_broadcast(incoming.select("customer_id"))
+    stored = draft.read(CLEAN, parts_of(CLEAN, incoming) if is_small else None)
     changes = materialize(clean.winning_records(stored, incoming), "changes")
     winners = changes.selectExpr("customer_id", "new_email email", "new_created_at created_at")
     draft.merge(CLEAN, winners, check_keys=False, nulls_match=True, materialized=True)

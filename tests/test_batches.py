@@ -1,9 +1,13 @@
 """What it takes to upsert a batch into the clean table. The ids and emails are made up."""
 
 from pathlib import Path
+from unittest.mock import Mock
+
+import pytest
 
 from tallymart import tables
 from tallymart.plans import customers
+from tallymart.scratch import materialize
 from tests.support import at, bag, day, raw_frame
 
 EARLY, LATE = "2024-01-02 00:00:00", "2024-01-04 00:00:00"
@@ -11,6 +15,17 @@ NO_RECORDS = [("customer_id", "email", "created_at"), ("A", "a", None)]
 FIRST = [(None, "b", EARLY), ("", None, "soon"), ("A", " A ", EARLY), ("B", "b", LATE)] * 2
 SECOND = [(None, None, EARLY), ("", "x", LATE), ("A", "z", LATE), ("B", "a", EARLY), ("C", "", "")]
 
+BROADCAST_LIMIT = "spark.sql.autoBroadcastJoinThreshold"
+
+
+@pytest.fixture(params=["small", "large"])
+def batch_size(request, spark):
+    """Under a broadcast limit of one byte, even a few rows are a large batch."""
+    before = spark.conf.get(BROADCAST_LIMIT)
+    spark.conf.set(BROADCAST_LIMIT, "1" if request.param == "large" else before)
+    yield request.param
+    spark.conf.set(BROADCAST_LIMIT, before)
+
 
 def add(warehouse, records):
     with warehouse.draft() as draft:
@@ -29,6 +44,31 @@ def test_rows_that_lie_in_files_are_not_copied_again(spark, warehouse):
     assert copies(SECOND) == ["changes", "incoming"]
 
 
+def test_only_a_small_batch_is_read_again_to_narrow_the_stored_rows(
+    warehouse, batch_size, monkeypatch, capsys
+):
+    computed = {}
+
+    def remember(rows, purpose):
+        computed[purpose] = rows
+        return materialize(rows, purpose)
+
+    add(warehouse, [(f"C{number}", None, EARLY) for number in range(500)])
+    monkeypatch.setattr(customers, "materialize", remember)
+    monkeypatch.setattr(customers, "parts_of", searches := Mock(wraps=customers.parts_of))
+    assert add(warehouse, [("C1", None, LATE)]) == bag([("C1", None, at(EARLY), None, at(LATE))])
+
+    computed["changes"].explain("formatted")
+    plan = capsys.readouterr().out
+    if batch_size == "large":
+        assert (plan.count(") Scan parquet"), searches.call_count) == (2, 0)
+    else:
+        opened = {Path(file).parent for file in computed["changes"].inputFiles() if "part=" in file}
+        assert "BroadcastHashJoin LeftSemi" in plan
+        assert len(opened) == 1
+
+
+@pytest.mark.usefixtures("batch_size")
 def test_changes_of_empty_first_later_and_repeated_batches(warehouse):
     assert add(warehouse, []) == add(warehouse, NO_RECORDS) == {}
     assert not warehouse.snapshot().has(tables.CLEAN)
