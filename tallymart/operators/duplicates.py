duplicate_id_report: shuffle the rows of usual ids once

Symptom: The report wrote and read 333 MB of shuffle for 0.06 GB of input.
Evidence: Every id was grouped by record, by email and by id, in shuffles of 105, 101 and 127 MB. Those steps spread a flooding id over tasks, but hardly reduce the others.
Fix: The hot-id sketch, whose share now follows the number of shuffle partitions, names the few ids that still take the three steps. All other rows are shuffled once by id and counted in sorted order. Both ways are exact.
Effect, together with 2 more commits on this code: at 1 GB of input CPU 496 -> 430 s, shuffle 3.40 -> 1.11 GB, spill 0.00 -> 0.00 GB, read 0.61 -> 1.33 GB, longest task 11 -> 11 s, peak JVM execution memory of a task 503 -> 336 MB; at 6 GB of input CPU 2111 -> 1378 s, shuffle 20.64 -> 6.70 GB, spill 0.00 -> 0.00 GB, read 3.64 -> 7.94 GB, longest task 21 -> 12 s, peak JVM execution memory of a task 570 -> 436 MB; with hot keys, at 1 GB of input CPU 506 -> 417 s, shuffle 3.40 -> 1.11 GB, spill 0.00 -> 0.00 GB, read 0.61 -> 1.33 GB, longest task 12 -> 12 s, peak JVM execution memory of a task 503 -> 336 MB.

@@ -1,23 +1,78 @@
 """Customers that occur more than once: under one id, under variants of it, or under one email."""
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from tallymart.functions.text import is_empty, normalized
 from tallymart.functions.times import parse_time
 from tallymart.operators.clean import precedence
 from tallymart.operators.groups import totals, with_group_leader
+from tallymart.operators.sketches import FINEST_SHARE, HOT_SHARE, hot_ids
 from tallymart.tables import RECORD_FIELDS
 
 
 def repeated_ids(raw: DataFrame) -> DataFrame:
     """Per id with several raw rows: whether they are repeats, real changes or a tie on time.
 
-    Rows collapse to records, records to emails and emails to ids. Every step combines before its
-    shuffle, so the distinct counts are exact without gathering an id's values.
+    An id's rows meet in one task after a single shuffle. Only the few ids that flood raw are
+    reduced step by step instead. This call runs a sketch over the ids to name those; both ways
+    are exact, so its error cannot reach the result.
     """
-    records = raw.where(~is_empty("customer_id")).groupBy(*RECORD_FIELDS).count()
-    emails = (
+    rows = raw.where(~is_empty("customer_id")).select(*RECORD_FIELDS)
+    floods = F.col("customer_id").isin(_flooding_ids(raw))
+    usual = _id_summaries(_counted_in_order(rows.where(~floods)))
+    flooding = _id_summaries(_counted_in_steps(rows.where(floods)))
+    return usual.unionByName(flooding)
+
+
+def _flooding_ids(raw: DataFrame) -> list[str]:
+    """The hot ids, and any other with enough rows to fill a shuffle partition by itself."""
+    partitions = int(raw.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    share = max(min(1 / partitions, HOT_SHARE), FINEST_SHARE)
+    return [row.customer_id for row in hot_ids(raw, share).collect()]
+
+
+def _counted_in_order(rows: DataFrame) -> DataFrame:
+    """What each row of a repeated id adds to its counts: records and emails count where they start.
+
+    Emails are normalised only after the shuffle, so that it carries one spelling of each.
+    """
+    in_order = Window.partitionBy("customer_id").orderBy("address", "email", "created_at")
+    whole_id = in_order.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
+    starts_record = F.row_number().over(in_order) == F.rank().over(in_order)
+    # Null sorts first and equals the missing row before it, so it never starts an email.
+    starts_email = ~F.col("address").eqNullSafe(F.lag("address").over(in_order))
+    return (
+        rows.repartition("customer_id")
+        .withColumn("address", normalized("email"))
+        .withColumns(
+            {
+                "rows_of_id": F.count("*").over(whole_id),
+                "distinct_records": starts_record.cast("int"),
+                "distinct_emails": starts_email.cast("int"),
+            }
+        )
+        .where("rows_of_id > 1")
+        .withColumn("time", parse_time("created_at"))
+        .selectExpr(
+            "customer_id",
+            "address AS email",
+            "1 AS row_count",
+            "distinct_records",
+            "distinct_emails",
+            "time AS first_time",
+            "time AS last_time",
+        )
+    )
+
+
+def _counted_in_steps(rows: DataFrame) -> DataFrame:
+    """What each email of an id adds to its counts: rows collapse to records, records to emails.
+
+    Every step combines before its shuffle, so no task gathers the values of an id or an email.
+    """
+    records = rows.groupBy(*RECORD_FIELDS).count()
+    return (
         records.withColumn("time", parse_time("created_at"))
         .groupBy("customer_id", normalized("email").alias("email"))
         .agg(
@@ -26,15 +81,18 @@ def repeated_ids(raw: DataFrame) -> DataFrame:
             F.min("time").alias("first_time"),
             F.max("time").alias("last_time"),
         )
+        .withColumn("distinct_emails", F.isnotnull("email").cast("int"))
     )
+
+
+def _id_summaries(counted: DataFrame) -> DataFrame:
     smallest_at_last = F.min(precedence("last_time"))["email"]
     largest_at_last = F.max(F.struct("last_time", "email"))["email"]
     is_tie = F.isnotnull(F.max("last_time")) & ~smallest_at_last.eqNullSafe(largest_at_last)
     return (
-        emails.groupBy("customer_id")
+        counted.groupBy("customer_id")
         .agg(
-            *totals("row_count", "distinct_records"),
-            F.count("email").alias("distinct_emails"),
+            *totals("row_count", "distinct_records", "distinct_emails"),
             F.min("first_time").alias("first_created_at"),
             F.max("last_time").alias("last_created_at"),
             is_tie.alias("decided_by_email"),

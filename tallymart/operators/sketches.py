@@ -17,6 +17,8 @@ _REGISTER_BITS = 14
 HOT_SHARE = 0.001
 _TRACKED_IDS = 10_000
 _LISTED_IDS = 2_000
+# Both grow in proportion for a smaller share, up to the million items that Spark can track.
+FINEST_SHARE = 0.00001
 
 # A KLL sketch of this size misses a quantile's rank by less than 0.1% in 99 cases of 100.
 _QUANTILE_SKETCH_SIZE = 3_000
@@ -54,19 +56,20 @@ def distinct_id_estimates(sketches: DataFrame) -> DataFrame:
     )
 
 
-def hot_ids(raw: DataFrame) -> DataFrame:
-    """Every id that holds 0.1% of the rows with an id, and perhaps some just below that."""
+def hot_ids(raw: DataFrame, share: float = HOT_SHARE) -> DataFrame:
+    """Every id that holds this share of the rows with an id, and perhaps some just below that."""
+    tracked, listed = (round(size * HOT_SHARE / share) for size in (_TRACKED_IDS, _LISTED_IDS))
     sketch = _sketch(
         raw.where(~is_empty("customer_id")),
         key=F.lit("all"),
         value=F.col("customer_id"),
-        build=f"approx_top_k_accumulate(value, {_TRACKED_IDS})",
-        merge=f"approx_top_k_combine(sketch, {_TRACKED_IDS})",
+        build=f"approx_top_k_accumulate(value, {tracked})",
+        merge=f"approx_top_k_combine(sketch, {tracked})",
     )
     return sketch.selectExpr(
-        f"inline(approx_top_k_estimate(sketch, {_LISTED_IDS})) AS (customer_id, estimated_rows)",
+        f"inline(approx_top_k_estimate(sketch, {listed})) AS (customer_id, estimated_rows)",
         "row_count AS total_rows",
-    ).where(f"estimated_rows >= {HOT_SHARE} * total_rows")
+    ).where(f"estimated_rows >= {share} * total_rows")
 
 
 def load_delay_quantiles(raw: DataFrame) -> DataFrame:
